@@ -13,13 +13,20 @@ _TIME = rf"^ *\d\d\d\d-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|{_OFFSET})? *\z
 _WHOLE_NUMBER = r"^ *[+-]?\d+ *\z"
 _DECIMAL_NUMBER = r"^ *[+-]?\d+(?:\.\d+)? *\z"
 
+# The form of nearly all times. It can be cast as it stands, at half the cost.
+_USUAL_TIME = r"^\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
+
 
 def parse_time(column: str) -> Column:
     """An ISO-8601 time as a timestamp of whole seconds. A time without a zone is UTC."""
     text = f"trim({column})"
     zone = f"if(substr({text}, -6, 1) IN ('+', '-'), substr({text}, -6), 'Z')"
-    instant = f"try_cast(concat(substr({text}, 1, 19), {zone}) AS TIMESTAMP_LTZ)"
-    return F.expr(f"CASE WHEN {column} RLIKE r'{_TIME}' THEN {instant} END")
+    zoned = f"""
+        CASE
+            WHEN {column} RLIKE r'{_USUAL_TIME}' THEN {column}
+            WHEN {column} RLIKE r'{_TIME}' THEN concat(substr({text}, 1, 19), {zone})
+        END"""
+    return F.expr(f"try_cast({zoned} AS TIMESTAMP_LTZ)")
 
 
 def parse_direction(column: str) -> Column:

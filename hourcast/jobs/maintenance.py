@@ -19,6 +19,7 @@ from hourcast.jobs.summary_tables import (
 )
 from hourcast.operators.upsert import upsert
 from hourcast.plans.bulletins import RANK
+from hourcast.plans.hours import covered_months
 from hourcast.plans.summary import MEASURES, summarise
 from hourcast.sources.inputs import scan_bulletins, scan_legacy_hours
 
@@ -35,7 +36,8 @@ def upsert_bulletins(
     rows = ranked_summary(bulletins, per_station=per_station)
     summary.widen(rows.schema)
     outranks = f"{_side('new', RANK)} > {_side('old', RANK)}"
-    _merge(summary, rows, load_id, on_match=f"if({outranks}, 'updated', NULL)")
+    months = covered_months(bulletins, per_station=per_station)
+    _merge(summary, rows, months, load_id, on_match=f"if({outranks}, 'updated', NULL)")
     return summary
 
 
@@ -45,14 +47,15 @@ def merge_recomputed(spark: SparkSession, source: str, table: str, load_id: str)
     Rows whose measures come out the same are marked ``unchanged``.
     """
     summary = ensure_ranked_summary(spark, table, per_station=True)
-    rows = summary.pick(summarise(scan_bulletins(spark, source), per_station=True))
+    bulletins = scan_bulletins(spark, source)
+    rows = summary.pick(summarise(bulletins, per_station=True))
     # A row that this load has written before keeps its label when the load is run again.
     on_match = f"""
         CASE
             WHEN {_side("new", MEASURES)} != {_side("old", MEASURES)} THEN 'updated'
             WHEN NOT old.load_id <=> new.load_id THEN 'unchanged'
         END"""
-    _merge(summary, rows, load_id, on_match)
+    _merge(summary, rows, covered_months(bulletins, per_station=True), load_id, on_match)
     return summary
 
 
@@ -94,11 +97,14 @@ def migrate_legacy_table(spark: SparkSession, source: str, table: str) -> Summar
     return summary
 
 
-def _merge(summary: SummaryTable, rows: DataFrame, load_id: str, on_match: str) -> None:
+def _merge(
+    summary: SummaryTable, rows: DataFrame, months: list[str], load_id: str, on_match: str
+) -> None:
     keys = [key for key in ("station_id", "hour_label") if key in rows.columns]
     summary.widen(StructType().add("load_id", "string").add("change", "string"))
     summary.merge(
         rows.withColumn("load_id", F.lit(load_id)),
+        months,
         lambda stored, incoming: upsert(stored, incoming, keys, on_match),
     )
 

@@ -52,13 +52,13 @@ def rank_by_implausibility(bulletins: DataFrame, stations: DataFrame) -> DataFra
         "issued_after_arrival": f"-delay_micros / 3.6e9 * {_SCORE_PER_HOUR_EARLY}",
     }
     scored = ", ".join(
-        f"struct(round(coalesce(double({score}), 0), 3) AS score, '{reason}' AS reason)"
+        f"struct(coalesce(double({score}), 0) AS score, '{reason}' AS reason)"
         for reason, score in aspects.items()
     )
     judged = (
         readings.join(_context(readings, stations), ["station_id", "period"])
         .selectExpr(*_SHOWN, f"greatest({scored}) AS worst")
-        .select(*_SHOWN, "worst.*")
+        .selectExpr(*_SHOWN, "rint(worst.score * 1000) / 1000 AS score", "worst.reason")
     )
     return number_rows(judged, [F.desc("score"), "seq"], "suspicion_rank")
 

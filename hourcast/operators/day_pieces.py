@@ -51,6 +51,14 @@ def hours_from(hour: str) -> Column:
     return F.expr(f"hours & shiftleft(-1, int(least(greatest(({hour}) - day * 24, 0), 24)))")
 
 
+def count_per_hour(pieces: DataFrame, *keys: str) -> DataFrame:
+    """Merge the pieces of each key and day into one; ``counts[h]`` of them cover hour *h*."""
+    counts = ", ".join(f"sum(getbit(hours, {hour}))" for hour in range(24))
+    return pieces.groupBy(*keys, "day", "phase").agg(
+        F.expr("bit_or(hours) AS hours"), F.expr(f"array({counts}) AS counts")
+    )
+
+
 def expand_hours(pieces: DataFrame) -> DataFrame:
     """One row per piece and covered hour.
 

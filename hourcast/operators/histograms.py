@@ -14,10 +14,13 @@ _UPPER_MIDDLE = "total_weight DIV 2 + 1"
 
 
 def most_common(value: str, weight: str) -> Column:
-    """Aggregate a histogram to its heaviest non-null value; ties go to the smallest."""
-    return F.expr(
-        f"min(struct(-{weight}, {value} AS value)) FILTER (WHERE {value} IS NOT NULL).value"
-    )
+    """Aggregate a histogram of 32-bit integers to its heaviest non-null value, the smallest of ties.
+
+    Weight and value are folded into one decimal. A struct would order the same way, but would
+    make Spark sort the rows instead of hashing them.
+    """
+    order = f"{weight} * {1 << 32}BD - {value}"
+    return F.expr(f"max_by({value}, {order})")
 
 
 def accumulate(histogram: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:

@@ -134,11 +134,10 @@ def faults(bulletins: DataFrame) -> DataFrame:
         "bad_layer": "exists(layers, layer -> layer.cover IS NULL OR layer.base_height IS NULL)",
     }
     reasons = [f"if({applies}, '{reason}', NULL)" for reason, applies in value_faults.items()]
+    found = F.expr(f"array_compact(array({VALIDITY_FAULT}, {', '.join(reasons)}))")
     return (
-        read.selectExpr(
-            *bulletins.columns, f"explode(array({VALIDITY_FAULT}, {', '.join(reasons)})) AS reason"
-        )
-        .where("reason IS NOT NULL")
+        evaluate_once(read, "_reasons", found)
+        .selectExpr(*bulletins.columns, "explode(_reasons) AS reason")
         .withColumn("dropped", F.col("reason").isin(*VALIDITY_FAULTS))
     )
 

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from hourcast.functions import utc, wind
 from hourcast.operators import histograms
-from hourcast.operators.day_pieces import expand_hours
+from hourcast.operators.day_pieces import count_per_hour, expand_hours
 from hourcast.plans.bulletins import with_clouds, with_wind
 from hourcast.plans.hours import STATION_DAY, grid_pieces, with_station
 from hourcast.plans.totals import add_up, tally
 
-_INTERVAL = ("day", "phase", "hours")
+_VOTES = "if(wind_direction IS NULL, 0, counts[hour_of_day])"
 
 
 def hourly_metrics(bulletins: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def hourly_metrics(bulletins: DataFrame) -> DataFrame:
     """
     totals = ("row_count", "speed_sum", "speed_count", "max_cover", "base_sum", "base_count")
     pieces = grid_pieces(with_clouds(with_wind(bulletins)))
-    per_interval = pieces.groupBy(*_INTERVAL, "wind_direction").agg(*tally(totals))
+    per_interval = pieces.groupBy("day", "phase", "hours", "wind_direction").agg(*tally(totals))
     return (
         expand_hours(per_interval)
         .groupBy("hour_label", "wind_direction")
@@ -44,29 +44,24 @@ def hourly_metrics(bulletins: DataFrame) -> DataFrame:
 
 def direction_counts(bulletins: DataFrame) -> DataFrame:
     """Count and rank the directions of each grid hour; an unknown one counts 0 and ranks last."""
-    ranking = "PARTITION BY hour_label ORDER BY direction_count DESC, wind_direction"
-    return (
-        expand_hours(_votes(bulletins))
-        .groupBy("hour_label", "wind_direction")
-        .agg(F.expr("sum(votes) AS direction_count"))
-        .selectExpr(
-            "hour_label",
-            f"row_number() OVER ({ranking}) AS direction_rank",
-            "wind_direction",
-            "direction_count",
-        )
+    per_direction = count_per_hour(grid_pieces(with_wind(bulletins)), "wind_direction")
+    ranking = f"PARTITION BY hour, phase ORDER BY {_VOTES} DESC, wind_direction"
+    return expand_hours(per_direction).selectExpr(
+        "hour_label",
+        f"row_number() OVER ({ranking}) AS direction_rank",
+        "wind_direction",
+        f"{_VOTES} AS direction_count",
     )
 
 
 def direction_mode(bulletins: DataFrame) -> DataFrame:
-    """Each station hour's most forecast direction, with the votes that show how far issues agree."""
-    station_hour = (*STATION_DAY, "hour_label")
-    votes = _votes(with_station(bulletins), "station_id").repartition(*STATION_DAY)
+    """Each station hour's most forecast direction, with votes that show how far issues agree."""
+    pieces = grid_pieces(with_wind(with_station(bulletins)))
+    per_direction = count_per_hour(pieces, "station_id", "wind_direction")
     return (
-        expand_hours(votes)
-        .groupBy(*station_hour, "wind_direction")
-        .agg(F.expr("sum(votes) AS votes"))
-        .groupBy(*station_hour)
+        expand_hours(per_direction.repartition(*STATION_DAY))
+        .selectExpr("*", f"{_VOTES} AS votes")
+        .groupBy(*STATION_DAY, "hour_label")
         .agg(
             histograms.most_common("wind_direction", "votes").alias("wind_direction"),
             F.expr("max(votes) AS votes"),
@@ -99,11 +94,3 @@ def speed_quantiles(bulletins: DataFrame) -> DataFrame:
             *(histograms.quantile("wind_speed", p).alias(name) for name, p in quantiles.items()),
         )
     )
-
-
-def _votes(bulletins: DataFrame, *keys: str) -> DataFrame:
-    return (
-        grid_pieces(with_wind(bulletins))
-        .groupBy(*keys, *_INTERVAL, "wind_direction")
-        .agg(F.expr("count(wind_direction) AS votes"))
-    )

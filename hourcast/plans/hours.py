@@ -8,9 +8,10 @@ hours*: the same validity covers 05:00, 06:00 and 07:00. Both are held as day pi
 
 from pyspark.sql import DataFrame
 
+from hourcast.functions import utc
 from hourcast.operators.day_pieces import cut_into_days, expand_hours
 from hourcast.operators.latest import decide_hours
-from hourcast.plans.bulletins import IS_USABLE, RANK, with_times, with_wind
+from hourcast.plans.bulletins import IS_USABLE, RANK, with_times, with_validity, with_wind
 
 STATION = ("station_id",)
 STATION_DAY = ("station_id", "day")
@@ -51,6 +52,14 @@ def current_forecast(bulletins: DataFrame) -> DataFrame:
     return with_wind(decide_hours(clock_pieces(bulletins), STATION, RANK, colocate=STATION))
 
 
+def covered_months(bulletins: DataFrame, *, per_station: bool) -> list[str]:
+    """The months in which these bulletins win grid hours, found from their distinct validities."""
+    competing = with_station(bulletins) if per_station else bulletins
+    validities = competing.select("forecast_valid_from", "forecast_valid_to").distinct()
+    pieces = cut_into_days(with_validity(validities), "valid_from", "valid_to", keep=IS_USABLE)
+    return [row[0] for row in pieces.select(utc.month_of_day("day")).distinct().collect()]
+
+
 def spine(bulletins: DataFrame) -> DataFrame:
     """One row per usable bulletin and grid hour, with the hour's label and month."""
     hours = expand_hours(grid_pieces(bulletins))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from hourcast.functions import clouds, parsing, utc, wind
 from hourcast.operators.as_of import as_of_join
-from hourcast.operators.day_pieces import expand_hours
+from hourcast.operators.day_pieces import expand_hours, hours_from
+from hourcast.operators.latest import newest_per_key
 from hourcast.operators.reuse import evaluate_once
 from hourcast.plans.bulletins import RANK
 from hourcast.plans.hours import STATION_DAY, clock_pieces, with_station
@@ -45,29 +46,52 @@ def candidates(bulletins: DataFrame, weather: dict[str, str]) -> DataFrame:
 def pair_up(report_rows: DataFrame, pieces: DataFrame, leads: Sequence[int] = (0,)) -> DataFrame:
     """One row per report and lead, with the bulletin in force ``lead_hours`` earlier, if any.
 
-    Takes the output of :func:`reports` and :func:`candidates`. Bulletins are spread only over the
-    hours that have a report. Within an hour, all that were issued before its start count as issued
-    at its start, so an hour's timeline has at most 3,600 rows.
+    Takes the output of :func:`reports` and :func:`candidates`.
     """
     each_lead = f"explode(array({', '.join(map(str, leads))})) AS lead_hours"
     reported = report_rows.groupBy(*STATION_DAY).agg(
         F.expr("bit_or(shiftleft(1, hour - day * 24)) AS reported")
     )
-    wanted = pieces.join(reported, list(STATION_DAY)).withColumn(
-        "hours", F.expr("hours & reported")
+    wanted = pieces.join(reported, list(STATION_DAY)).selectExpr(
+        "* EXCEPT (hours, reported)", "hours & reported AS hours", each_lead
     )
-    in_force = "greatest(unix_seconds(issue_time) + lead_hours * 3600L, hour * 3600L)"
-    keys = ("hour", "station_id", "lead_hours")
+    paired = as_of_join(
+        report_rows.selectExpr("*", each_lead),
+        _coming_into_force(wanted),
+        ("station_id", "hour", "lead_hours"),
+        "observed_time",
+        RANK,
+    )
+    lead_seconds = "unix_seconds(observed_time) - unix_seconds(issue_time)"
+    return paired.withColumn("lead_seconds", F.expr(lead_seconds))
+
+
+def _coming_into_force(pieces: DataFrame) -> DataFrame:
+    """Per hour, the bulletins that may be in force, each with the ``observed_time`` from which on.
+
+    A bulletin comes into force within one hour at most, and holds from the start of its later
+    hours. So an hour has at most 3,600 such times, and of the bulletins that hold for the same
+    whole hours only the newest needs to be spread over them.
+    """
     bulletin = [column for column in pieces.columns if column not in _PIECE]
-    versions = (
-        expand_hours(wanted)
-        .selectExpr("*", each_lead)
-        .where(f"{in_force} < (hour + 1) * 3600L")
-        .selectExpr(*keys, f"timestamp_seconds({in_force}) AS observed_time", *bulletin)
+    whole_hours = hours_from("ceil(admitted / 3600)")
+    opening_hour = hours_from("floor(admitted / 3600)").bitwiseXOR(whole_hours)
+    spans = (
+        pieces.selectExpr("*", "unix_seconds(issue_time) + lead_hours * 3600L AS admitted")
+        .withColumns({"whole_hours": whole_hours, "opening_hour": opening_hour})
+        .selectExpr(
+            "* EXCEPT (hours)",
+            "inline(array(struct(whole_hours AS hours, day * 86400L AS since),"
+            " struct(opening_hour AS hours, admitted AS since)))",
+        )
+        .where("hours != 0")
     )
-    probes = report_rows.selectExpr("*", each_lead)
-    return as_of_join(probes, versions, keys, "observed_time", RANK).withColumn(
-        "lead_seconds", F.expr("unix_seconds(observed_time) - unix_seconds(issue_time)")
+    contenders = newest_per_key(spans, (*_PIECE, "lead_hours", "since"), RANK)
+    return expand_hours(contenders).selectExpr(
+        "station_id",
+        "hour",
+        "timestamp_seconds(greatest(since, hour * 3600L)) AS observed_time",
+        *bulletin,
     )
 
 

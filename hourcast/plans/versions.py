@@ -115,9 +115,10 @@ def ties(bulletins: DataFrame) -> DataFrame:
         f"{outcome} AS winner_outcome",
     )
     same_issue = " AND ".join(f"{column} <=> winner_{column}" for column in issue)
+    is_tied = F.expr(f"{same_issue} AND hours & winner_hours != 0 AND seq != winner_seq")
     tied = (
         grid_pieces(with_station(bulletins))
-        .join(winners, F.expr(f"{same_issue} AND hours & winner_hours != 0 AND seq != winner_seq"))
+        .join(winners.hint("merge"), is_tied)
         .withColumn("hours", F.expr("hours & winner_hours"))
     )
     judged = with_measures(tied).selectExpr("*", f"{outcome} != winner_outcome AS differs")

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from hourcast.operators.reuse import cached
 from hourcast.storage.folders import Folder, fresh_name
 
 _VERSION = "version-"
@@ -132,15 +131,19 @@ class Table:
         if additions:
             self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(additions)}")
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that ``rows`` fall in as ``combine(stored, rows)``.
+    def merge(
+        self,
+        rows: DataFrame,
+        partitions: Collection[str],
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> None:
+        """Rewrite ``partitions``, those that ``rows`` fall in, as ``combine(stored, rows)``.
 
         If combining the same rows twice changes nothing, a stopped merge can simply be run again.
         """
-        with cached(rows):
-            touched = [row[0] for row in rows.select(self.partition_column).distinct().collect()]
-            if touched:
-                self.replace_partitions(combine(self.read(touched), rows), touched)
+        if partitions:
+            stored = self.read(set(partitions).intersection(self.partitions()))
+            self.replace_partitions(combine(stored, rows), partitions)
 
     def partitions(self) -> list[str]:
         """The partition values that the catalog knows, as text."""

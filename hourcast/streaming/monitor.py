@@ -51,9 +51,14 @@ def update_issue_counts(
     )
     stored = Table.ensure(spark, table, counts.schema, "year_month")
 
-    def highest_totals(old: DataFrame, new: DataFrame) -> DataFrame:
-        period = ("region_name", "period_start")
-        return newest_per_key(old.unionByName(new), period, ["bulletin_count"])
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            months = [row.year_month for row in batch.select("year_month").distinct().collect()]
+            stored.merge(batch, months, _highest_totals)
 
-    run_available(counts, checkpoint, lambda batch, _: stored.merge(batch, highest_totals), "update")
+    run_available(counts, checkpoint, apply, "update")
     return stored.read().drop("year_month")
+
+
+def _highest_totals(old: DataFrame, new: DataFrame) -> DataFrame:
+    return newest_per_key(old.unionByName(new), ("region_name", "period_start"), ["bulletin_count"])
