@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hourcast.functions import utc
 from hourcast.operators.latest import newest_per_key
 from hourcast.operators.lookup import lookup
-from hourcast.operators.reuse import evaluate_once
+from hourcast.operators.reuse import cached, evaluate_once
 from hourcast.plans.bulletins import IS_LATE, IS_USABLE, with_delay, with_times, with_wind
 from hourcast.sources.schemas import BULLETINS
 from hourcast.storage.tables import Table
