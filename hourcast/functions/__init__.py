@@ -1 +1 @@
-"""Column expressions. Arguments are column names or SQL expressions; everything runs in the JVM."""
+"""Column expressions. They take column names or SQL expressions, and all run in the JVM."""

@@ -9,6 +9,9 @@ from hourcast.functions import strict_json
 CEILING_COVER = 50
 LOW_CEILING_FT = 1000
 
+# The types of towering cloud: cumulonimbus and towering cumulus.
+CONVECTIVE_TYPES = ("CB", "TCU")
+
 # The spelling that nearly all senders use.
 _COUNT = r"(?:0|[1-9]\d{0,17})"
 _USUAL_LAYER = rf'\{{"cover":{_COUNT},"baseHeight":{_COUNT},"type":"\w*+"\}}'
@@ -60,6 +63,12 @@ def _any_layers(text: str, fields: tuple[str, ...]) -> str:
             END)[0]"""
 
 
+def convective_layers(column: str) -> Column:
+    """The layers of towering cloud in a cloud text, with ``base_height`` and ``cloud_type``."""
+    layers = parse_layers(column, ("base_height", "cloud_type"))
+    return F.filter(layers, lambda layer: layer["cloud_type"].isin(*CONVECTIVE_TYPES))
+
+
 def max_cover(layers: str) -> Column:
     """The greatest cover of any layer."""
     return F.expr(f"array_max({layers}.cover)")

@@ -13,8 +13,9 @@ _TIME = rf"^ *\d\d\d\d-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|{_OFFSET})? *\z
 _WHOLE_NUMBER = r"^ *[+-]?\d+ *\z"
 _DECIMAL_NUMBER = r"^ *[+-]?\d+(?:\.\d+)? *\z"
 
-# The form of nearly all times. It can be cast as it stands, at half the cost.
-_USUAL_TIME = r"^\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
+# Nearly all times are whole minutes in UTC. Of the texts with these marks, Spark's cast accepts
+# only the standard form, so they are spared the pattern, which costs as much as the cast.
+_IS_USUAL_TIME = "octet_length({0}) = 20 AND instr({0}, '-') = 5 AND endswith({0}, ':00Z')"
 
 
 def parse_time(column: str) -> Column:
@@ -23,7 +24,7 @@ def parse_time(column: str) -> Column:
     zone = f"if(substr({text}, -6, 1) IN ('+', '-'), substr({text}, -6), 'Z')"
     zoned = f"""
         CASE
-            WHEN {column} RLIKE r'{_USUAL_TIME}' THEN {column}
+            WHEN {_IS_USUAL_TIME.format(column)} THEN {column}
             WHEN {column} RLIKE r'{_TIME}' THEN concat(substr({text}, 1, 19), {zone})
         END"""
     return F.expr(f"try_cast({zoned} AS TIMESTAMP_LTZ)")

@@ -9,6 +9,8 @@ turn a tagged value back into its text, its integer or its kind.
 The fragments are strings, not columns, so that they nest inside SQL lambdas.
 """
 
+from collections.abc import Collection
+
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _SCALAR = rf'"({_STRING_BODY})"|(-?\d[\d.eE+-]*+)'
 _TAGGED_SCALAR = rf'"([^"|]++)\|"|(")\|({_STRING_BODY}")'
@@ -17,6 +19,37 @@ _STRICT = (
     " 'columnNameOfCorruptRecord', 'error')"
 )
 
+# A valid object of nothing but strings, as nearly all feed lines are, needs neither check nor tags.
+_VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_STRING_MEMBER = f"{_VALID_STRING}: ?{_VALID_STRING}"
+_OBJECT_OF_STRINGS = rf"^\{{{_STRING_MEMBER}(?:, ?{_STRING_MEMBER})*+\}}\z"
+
+
+def object_texts(text: str, keys: Collection[str]) -> str:
+    """A struct with the value of each key :func:`as_text`; null unless ``text`` is one object."""
+    plain_type = ", ".join(f"`{key}` STRING" for key in keys)
+    texts = ", ".join(f"{as_text(member('found', key))} AS `{key}`" for key in keys)
+    return f"""
+        if({text} RLIKE r'{_OBJECT_OF_STRINGS}',
+            from_json({text}, '{plain_type}'),
+            transform({parse(text, object_type(*keys))}, found ->
+                if(found IS NULL, NULL, struct({texts})))[0])"""
+
+
+def object_kinds(text: str) -> str:
+    """Each ``key_name`` with its last ``value_kind``; null unless ``text`` is one object."""
+    later_keys = "slice(map_keys(found), place + 2, size(found))"
+    last_of_each = (
+        f"filter(map_entries(found), (entry, place) -> NOT array_contains({later_keys}, entry.key))"
+    )
+    described = f"{as_text('entry.key')} AS key_name, {kind_of('entry.value')} AS value_kind"
+    return f"""
+        if({text} RLIKE r'{_OBJECT_OF_STRINGS}',
+            transform(array_distinct(json_object_keys({text})), key ->
+                struct(key AS key_name, 'string' AS value_kind)),
+            transform({parse(text, "MAP<STRING, STRING>")}, found ->
+                transform({last_of_each}, entry -> struct({described})))[0])"""
+
 
 def parse(text: str, value_type: str) -> str:
     """An array of one tagged value; null unless ``text`` is exactly one JSON value of that type.

@@ -5,6 +5,8 @@ Days and hours are numbered from 1970-01-01. Labels are built from these numbers
 the same label.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,11 +37,6 @@ def month_of_day(day: str) -> Column:
     return F.expr(f"substr({_date_text(day)}, 1, 7)")
 
 
-def month_of_instant(timestamp: str) -> Column:
-    """``yyyy-MM`` for an instant."""
-    return month_of_day(f"floor(unix_seconds({timestamp}) / 86400)")
-
-
 def month_of_label(label: str) -> Column:
     """``yyyy-MM`` for an hour label or a timestamp without a zone."""
     return F.expr(f"substr(string({label}), 1, 7)")
@@ -51,5 +48,11 @@ def as_instant(zoneless: str) -> Column:
     return F.expr(f"timestamp_seconds({seconds})")
 
 
+def instant(text: str) -> Column:
+    """An ISO-8601 date or time as a constant; without a zone it is UTC."""
+    moment = datetime.fromisoformat(text)
+    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
+
+
 def _date_text(day: str) -> str:
     return f"string(date_from_unix_date(int({day})))"

@@ -3,11 +3,10 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from hourcast.operators.reuse import cached
 from hourcast.plans.bulletins import faults, usable
-from hourcast.plans.versions import with_retention
+from hourcast.plans.versions import hours_won, with_retention
 from hourcast.sources.inputs import scan_bulletins
 from hourcast.storage.tables import Table
 
@@ -27,13 +26,13 @@ class Purge(NamedTuple):
 
     current: Table
     archive: Table
-    decisions: Table
+    decisions: DataFrame
 
 
 def validate(spark: SparkSession, source: str, table: str) -> Validation:
-    """Write the usable bulletins, typed, to ``table``, and every fault to ``<table>_quarantine``.
+    """Write the usable bulletins, typed, to a table, and quarantine every fault.
 
-    A bulletin that only loses a value is in both.
+    The faults go to ``<table>_quarantine``. A bulletin that only loses a value is in both tables.
     """
     bulletins = scan_bulletins(spark, source)
     quarantine = Table.save(faults(bulletins).hint("rebalance"), f"{table}_quarantine")
@@ -44,18 +43,16 @@ def validate(spark: SparkSession, source: str, table: str) -> Validation:
 
 
 def purge_superseded(spark: SparkSession, source: str, table: str) -> Purge:
-    """Copy the bulletins that still win a station hour to ``table``, the rest to ``<table>_archive``.
+    """Copy the bulletins that still win a station hour to a table, and the rest to an archive.
 
-    The station summary of the kept bulletins equals that of all. ``<table>_decisions`` records the
-    hours that each bulletin covers and wins. The source is left as it is.
+    The station summary of the kept bulletins equals that of all. The others go to
+    ``<table>_archive``, and ``<table>_hours_won`` records what each kept one wins. The source is
+    left as it is.
     """
     bulletins = scan_bulletins(spark, source)
-    with cached(with_retention(bulletins)) as judged:
-        kept = judged.where("action = 'keep'").select(*bulletins.columns)
-        others = judged.where("action = 'archive'").select(*bulletins.columns)
-        decisions = judged.select("seq", "hours_covered", "hours_won", "action")
-        return Purge(
-            Table.save(kept, table),
-            Table.save(others, f"{table}_archive"),
-            Table.save(decisions, f"{table}_decisions"),
-        )
+    won = Table.save(hours_won(bulletins), f"{table}_hours_won")
+    judged = with_retention(bulletins, won.read())
+    targets = {"archive": f"{table}_archive", "keep": table}
+    parts = Table.save_apart(judged.select(*bulletins.columns, "action"), "action", targets)
+    decisions = judged.select("seq", "hours_covered", "hours_won", "action")
+    return Purge(parts["keep"], parts["archive"], decisions)

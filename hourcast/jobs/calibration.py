@@ -6,9 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourcast.functions import utc
 from hourcast.models import low_ceiling, wind_speed
 from hourcast.operators.reuse import cached
 from hourcast.plans import verification
+from hourcast.sources.inputs import scan_bulletins, scan_observations
 from hourcast.storage.releases import current_release, next_release
 from hourcast.storage.tables import Table
 
@@ -30,10 +32,10 @@ def load_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def calibrate_wind_speed(
-    observations: DataFrame, bulletins: DataFrame, cut: str, model_folder: str, table: str
+    spark: SparkSession, observations: str, bulletins: str, cut: str, model_folder: str, table: str
 ) -> Calibration:
-    """Correct the forecast speeds of the reports from ``cut`` on, a UTC time such as an hour label."""
-    pairs = verification.wind_pairs(observations, bulletins)
+    """Learn from the reports before ``cut``, a UTC time, to correct later forecast speeds."""
+    pairs = verification.wind_pairs(*_both_sides(spark, observations, bulletins))
     with cached(pairs.select(*_REPORT, "forecast_speed", "observed_speed")) as pairs:
         earlier, later = _split(pairs, cut)
         model = _save(wind_speed.train(earlier), model_folder)
@@ -46,10 +48,10 @@ def calibrate_wind_speed(
 
 
 def calibrate_low_ceiling(
-    observations: DataFrame, bulletins: DataFrame, cut: str, model_folder: str, table: str
+    spark: SparkSession, observations: str, bulletins: str, cut: str, model_folder: str, table: str
 ) -> Calibration:
-    """Give the reports from ``cut`` on, a UTC time, their probability of a low ceiling."""
-    pairs = verification.ceiling_pairs(observations, bulletins)
+    """Learn from the reports before ``cut``, a UTC time, how likely later ceilings are low."""
+    pairs = verification.ceiling_pairs(*_both_sides(spark, observations, bulletins))
     ceilings = ("forecast_ceiling_ft", "forecast_low", "observed_low")
     with cached(pairs.select(*_REPORT, *ceilings)) as pairs:
         earlier, later = _split(pairs, cut)
@@ -63,8 +65,14 @@ def calibrate_low_ceiling(
     )
 
 
+def _both_sides(
+    spark: SparkSession, observations: str, bulletins: str
+) -> tuple[DataFrame, DataFrame]:
+    return scan_observations(spark, observations), scan_bulletins(spark, bulletins)
+
+
 def _split(pairs: DataFrame, cut: str) -> tuple[DataFrame, DataFrame]:
-    is_earlier = F.col("observed_time") < F.lit(f"{cut}Z").cast("timestamp_ltz")
+    is_earlier = F.col("observed_time") < utc.instant(cut)
     return pairs.where(is_earlier), pairs.where(~is_earlier)
 
 

@@ -11,7 +11,7 @@ from hourcast.operators.reuse import cached
 from hourcast.plans import feed
 from hourcast.plans.bulletins import unusable
 from hourcast.plans.summary import summarise
-from hourcast.sources.feed_files import read_feed_folder
+from hourcast.sources.feed_files import number_feed_folder, read_feed_folder, restore_feed_folder
 from hourcast.sources.inputs import scan_feed_lines
 from hourcast.sources.schemas import BULLETIN_TEXTS, BULLETINS
 from hourcast.storage.tables import Table
@@ -29,8 +29,13 @@ class FeedLoad(NamedTuple):
     quarantine: Table
 
 
+def archive_files(spark: SparkSession, folder: str, target: str, *, first_line_id: int = 1) -> None:
+    """Number the lines of landed JSON Lines files into a new folder, which the feed jobs read."""
+    number_feed_folder(spark, folder, first_line_id).write.parquet(target)
+
+
 def ingest_lines(spark: SparkSession, source: str, table: str) -> FeedLoad:
-    """Add the ok lines to the raw bulletin ``table``, and the others to ``<table>_quarantine``.
+    """Add the feed's ok lines to a raw bulletin table, and the others to ``<table>_quarantine``.
 
     Each table takes only the line ids that it doesn't hold, so a second delivery, a second run and
     a restart between the two writes all add nothing twice.
@@ -58,22 +63,21 @@ def publish_feed_summary(spark: SparkSession, source: str, table: str) -> Summar
     return summary
 
 
-def record_manifest(
-    spark: SparkSession, folder: str, table: str, names: DataFrame | None = None
-) -> Table:
-    """Store what each JSON Lines file under ``folder`` held.
+def record_manifest(spark: SparkSession, folder: str, table: str) -> Table:
+    """Store what each JSON Lines file under a folder held."""
+    return Table.save(feed.file_manifest(read_feed_folder(spark, folder)), table)
 
-    For a restored folder, ``names`` leads from each ``stored_name`` back to its ``file_name``.
-    """
+
+def restore_files(spark: SparkSession, source: str, folder: str, table: str) -> Table:
+    """Write archived lines back as files into a new folder, and store what each file held."""
+    names = restore_feed_folder(scan_feed_lines(spark, source), folder)
     manifest = feed.file_manifest(read_feed_folder(spark, folder))
-    if names is not None:
-        stored = manifest.withColumnRenamed("file_name", "stored_name")
-        manifest = names.join(stored, "stored_name").select(*manifest.columns)
-    return Table.save(manifest, table)
+    stored = manifest.withColumnRenamed("file_name", "stored_name")
+    return Table.save(names.join(stored, "stored_name").select(*manifest.columns), table)
 
 
 def merge_into_store(spark: SparkSession, source: str, table: str) -> Table:
-    """Insert the feed's bulletins that the store ``table`` doesn't hold yet, after its last ``seq``.
+    """Insert the feed's bulletins that a bulletin table doesn't hold yet, after its last seq.
 
     Returns ``<table>_last_merge``, which says what became of each ok line. Only content decides
     what is new, so a second run, or one after a stop, inserts nothing twice.

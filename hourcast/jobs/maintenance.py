@@ -1,43 +1,50 @@
-"""Keep a stored summary current: upserts, backfills and the move from the old table.
+"""Keep a stored summary current: upserts, backfills, compaction and the move from the old table.
 
 All jobs rewrite only the months that they touch, and can be run again after a stop.
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hourcast.functions import utc
 from hourcast.jobs.summary_tables import (
+    HOUR_COLUMNS,
     STATION_HOUR_COLUMNS,
     SummaryTable,
-    ensure_ranked_summary,
     ensure_summary,
-    ranked_summary,
 )
 from hourcast.operators.upsert import upsert
 from hourcast.plans.bulletins import RANK
 from hourcast.plans.hours import covered_months
 from hourcast.plans.summary import MEASURES, summarise
 from hourcast.sources.inputs import scan_bulletins, scan_legacy_hours
+from hourcast.storage.compaction import FileCounts, compact
+from hourcast.storage.tables import Table
 
 
-def upsert_bulletins(
-    bulletins: DataFrame, table: str, load_id: str, *, per_station: bool = True
-) -> SummaryTable:
+def open_for_loads(spark: SparkSession, table: str, *, per_station: bool = True) -> SummaryTable:
+    """Open a summary table that records each row's rank and the load that last changed it."""
+    published = STATION_HOUR_COLUMNS if per_station else HOUR_COLUMNS
+    return ensure_summary(spark, table, *published, *RANK, "load_id", "change")
+
+
+def upsert_bulletins(summary: SummaryTable, bulletins: DataFrame, load_id: str) -> None:
     """Let newly arrived bulletins compete for the hours that they cover.
 
     A stored row carries its winner's rank, so earlier bulletins are not read again, a late arrival
     never displaces a later issue, and loading the same bulletins twice changes nothing.
     """
-    summary = ensure_ranked_summary(bulletins.sparkSession, table, per_station=per_station)
-    rows = ranked_summary(bulletins, per_station=per_station)
-    summary.widen(rows.schema)
     outranks = f"{_side('new', RANK)} > {_side('old', RANK)}"
-    months = covered_months(bulletins, per_station=per_station)
-    _merge(summary, rows, months, load_id, on_match=f"if({outranks}, 'updated', NULL)")
+    _merge(summary, bulletins, load_id, on_match=f"if({outranks}, 'updated', NULL)")
+
+
+def load_bulletins(spark: SparkSession, source: str, table: str, load_id: str) -> SummaryTable:
+    """Bring a station summary up to date with the newly arrived bulletins of the source."""
+    summary = open_for_loads(spark, table)
+    upsert_bulletins(summary, scan_bulletins(spark, source), load_id)
     return summary
 
 
@@ -46,16 +53,14 @@ def merge_recomputed(spark: SparkSession, source: str, table: str, load_id: str)
 
     Rows whose measures come out the same are marked ``unchanged``.
     """
-    summary = ensure_ranked_summary(spark, table, per_station=True)
-    bulletins = scan_bulletins(spark, source)
-    rows = summary.pick(summarise(bulletins, per_station=True))
     # A row that this load has written before keeps its label when the load is run again.
     on_match = f"""
         CASE
             WHEN {_side("new", MEASURES)} != {_side("old", MEASURES)} THEN 'updated'
             WHEN NOT old.load_id <=> new.load_id THEN 'unchanged'
         END"""
-    _merge(summary, rows, covered_months(bulletins, per_station=True), load_id, on_match)
+    summary = open_for_loads(spark, table)
+    _merge(summary, scan_bulletins(spark, source), load_id, on_match)
     return summary
 
 
@@ -66,13 +71,13 @@ def changes_by(summary: SummaryTable, load_id: str) -> DataFrame:
 
 
 def backfill_month(spark: SparkSession, source: str, table: str, month: str) -> SummaryTable:
-    """Rebuild one month (``yyyy-MM``) of a station summary; it ends empty if nothing covers it.
+    """Rebuild one month (yyyy-MM) of a station summary; it ends empty if nothing covers it.
 
     Bulletins from any month count. Their days outside the month are dropped before the shuffle.
     """
     if not re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])", month):
         raise ValueError(f"{month!r} is not a month of the form yyyy-MM.")
-    summary = ensure_ranked_summary(spark, table, per_station=True)
+    summary = ensure_summary(spark, table, *STATION_HOUR_COLUMNS, *RANK)
     rows = summarise(scan_bulletins(spark, source), per_station=True)
     summary.replace_partitions(summary.pick(rows.where(F.col("year_month") == month)), [month])
     return summary
@@ -97,17 +102,23 @@ def migrate_legacy_table(spark: SparkSession, source: str, table: str) -> Summar
     return summary
 
 
-def _merge(
-    summary: SummaryTable, rows: DataFrame, months: list[str], load_id: str, on_match: str
-) -> None:
-    keys = [key for key in ("station_id", "hour_label") if key in rows.columns]
-    summary.widen(StructType().add("load_id", "string").add("change", "string"))
-    summary.merge(
-        rows.withColumn("load_id", F.lit(load_id)),
-        months,
-        lambda stored, incoming: upsert(stored, incoming, keys, on_match),
-    )
+def compact_table(spark: SparkSession, table: str) -> list[FileCounts]:
+    """Rewrite the small files of a partitioned table as a few large ones."""
+    return compact(Table(spark, table))
+
+
+def list_retired(spark: SparkSession, table: str) -> list[str]:
+    """List the folders that a table no longer reads, for a retention policy to remove."""
+    return Table(spark, table).retired_folders()
+
+
+def _merge(summary: SummaryTable, bulletins: DataFrame, load_id: str, on_match: str) -> None:
+    per_station = summary.is_per_station()
+    keys = ("station_id", "hour_label") if per_station else ("hour_label",)
+    rows = summarise(bulletins, per_station=per_station).withColumn("load_id", F.lit(load_id))
+    stored = summary.read_matching(covered_months(bulletins, per_station=per_station))
+    summary.replace_partitions(upsert(stored, summary.pick(rows), keys, on_match))
 
 
-def _side(side: str, columns: tuple[str, ...]) -> str:
+def _side(side: str, columns: Sequence[str]) -> str:
     return "struct(" + ", ".join(f"{side}.{column}" for column in columns) + ")"

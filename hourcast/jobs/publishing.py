@@ -5,17 +5,16 @@ after the target with the suffix ``_quarantine``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hourcast.functions import utc
 from hourcast.jobs.summary_tables import (
     HOUR_COLUMNS,
     STATION_HOUR_COLUMNS,
     SummaryTable,
-    ensure_ranked_summary,
     ensure_summary,
 )
-from hourcast.plans.bulletins import unusable
+from hourcast.operators.reuse import cached
+from hourcast.plans.bulletins import RANK, newest_per_validity, unusable
 from hourcast.plans.summary import summarise
 from hourcast.sources.inputs import scan_bulletins
 from hourcast.storage.compaction import compact
@@ -25,13 +24,13 @@ from hourcast.storage.tables import Table
 def publish_hourly_summary(spark: SparkSession, source: str, table: str) -> SummaryTable:
     """Append one row per hour, decided over all stations together, and compact the table.
 
-    Every run adds its rows, so give each run new bulletins only.
+    Every run adds its rows, so give each run new bulletins only. The source is read once.
     """
-    bulletins = scan_bulletins(spark, source)
-    rejected = unusable(bulletins).hint("rebalance")
-    Table.ensure(spark, f"{table}_quarantine", rejected.schema).append(rejected)
     summary = ensure_summary(spark, table, *HOUR_COLUMNS)
-    summary.append(summary.pick(summarise(bulletins, per_station=False)))
+    with cached(newest_per_validity(scan_bulletins(spark, source))) as bulletins:
+        rejected = unusable(bulletins).hint("rebalance")
+        Table.ensure(spark, f"{table}_quarantine", rejected.schema).append(rejected)
+        summary.append(summary.pick(summarise(bulletins, per_station=False)))
     compact(summary)
     return summary
 
@@ -39,8 +38,14 @@ def publish_hourly_summary(spark: SparkSession, source: str, table: str) -> Summ
 def publish_station_summary(spark: SparkSession, source: str, table: str) -> SummaryTable:
     """Make the table hold one row per station and hour of the source. It is safe to run again."""
     bulletins = scan_bulletins(spark, source)
+    summary = store_station_summary(bulletins, table)
     Table.save(unusable(bulletins, need_station=True).hint("rebalance"), f"{table}_quarantine")
-    summary = ensure_ranked_summary(spark, table, per_station=True)
+    return summary
+
+
+def store_station_summary(bulletins: DataFrame, table: str) -> SummaryTable:
+    """Replace the table's rows. Each keeps its winner's rank, so later loads can compete for it."""
+    summary = ensure_summary(bulletins.sparkSession, table, *STATION_HOUR_COLUMNS, *RANK)
     summary.replace(summary.pick(summarise(bulletins, per_station=True)))
     return summary
 
@@ -57,7 +62,11 @@ def append_monthly_runs(spark: SparkSession, source: str, table: str) -> Summary
     summary = ensure_summary(spark, table, *HOUR_COLUMNS, partition_by="run_month")
     months = {row.run_month for row in bulletins.select("run_month").distinct().collect()}
     for month in sorted(months.difference(summary.partitions())):
-        arrived = bulletins.where(F.col("run_month") == month)
+        # As a range, the condition reaches the scan and skips the files of other months.
+        start = f"TIMESTAMP_NTZ '{month}-01'"
+        arrived = bulletins.where(
+            f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH"
+        )
         summary.replace_partitions(summary.pick(summarise(arrived, per_station=False)))
     compact(summary)
     return summary

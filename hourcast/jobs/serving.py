@@ -1,12 +1,16 @@
 """Hand the summaries to SQL users and downstream services."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.functions import utc
-from hourcast.jobs.summary_tables import STATION_HOUR_COLUMNS, SummaryTable
+from hourcast.jobs.summary_tables import HOUR_COLUMNS, STATION_HOUR_COLUMNS, SummaryTable
 from hourcast.operators.numbering import number_rows
 from hourcast.plans import coverage
+from hourcast.plans.bulletins import layers, typed
+from hourcast.plans.hours import spine
 from hourcast.plans.summary import day_documents, summarise, winner_layers
 from hourcast.sources.inputs import scan_bulletins
 from hourcast.storage.releases import current_release, next_release
@@ -17,23 +21,43 @@ DAY_DOCUMENT = """
     hours ARRAY<STRUCT<hour_label: STRING, wind_speed: DECIMAL(3, 1), wind_direction: INT,
         max_cover: FLOAT, avg_base_height: INT>>"""
 
+# The stages of the summary that SQL users can read, each made from the raw bulletins.
+VIEWS = {
+    "typed_bulletins": typed,
+    "cloud_layers": layers,
+    "hour_spine": spine,
+    "hour_layers": winner_layers,
+    "hourly_summary": lambda raw: summarise(raw, per_station=False).select(*HOUR_COLUMNS),
+    "station_summary": lambda raw: summarise(raw, per_station=True).select(*STATION_HOUR_COLUMNS),
+}
+
+# The summary's cloud measures, split by type of cloud.
+CLOUDS_BY_TYPE = """
+    SELECT hour_label, cloud_type, count(*) AS layer_count, max(cover) AS max_cover,
+        min(base_height) AS min_base_height,
+        double(sum(CAST(base_height AS DECIMAL(28, 0)))) / count(base_height) AS avg_base_height
+    FROM hour_layers
+    WHERE layer_no > 0
+    GROUP BY hour_label, cloud_type"""
+
 
-def create_layer_view(bulletins: DataFrame, view: str = "hour_layers") -> DataFrame:
-    """Offer each hour's winner with its cloud layers to SQL under the name ``view``."""
-    winner_layers(bulletins).createOrReplaceTempView(view)
-    return bulletins.sparkSession.table(view)
+def create_views(bulletins: DataFrame, names: Collection[str] = tuple(VIEWS)) -> None:
+    """Offer stages of the summary to SQL as temporary views. Nothing runs until one is read."""
+    for name in names:
+        VIEWS[name](bulletins).createOrReplaceTempView(name)
 
 
 def read_period(spark: SparkSession, table: str, start: str, end: str) -> DataFrame:
-    """A station summary's rows from the hour label ``start`` up to ``end``, numbered in time order.
+    """A station summary's rows from the hour label ``start`` up to ``end``, in time order.
 
     Only the months that the period touches are read.
     """
     month, hour = F.col("year_month"), F.col("hour_label")
     month_is_touched = (month >= start[:7]) & (F.concat(month, F.lit("-01 00:00:00")) < end)
-    rows = SummaryTable(spark, table).read().where(month_is_touched & (hour >= start) & (hour < end))
-    numbered = number_rows(rows.select(*STATION_HOUR_COLUMNS), ["hour_label", "station_id"], "row_no")
-    return numbered.select("row_no", *STATION_HOUR_COLUMNS).orderBy("row_no")
+    stored = SummaryTable(spark, table).read().where(month_is_touched)
+    period = stored.where((hour >= start) & (hour < end)).select(*STATION_HOUR_COLUMNS)
+    numbered = number_rows(period, ["hour_label", "station_id"], "row_no")
+    return numbered.select("row_no", *STATION_HOUR_COLUMNS)
 
 
 def export_station_days(spark: SparkSession, source: str, folder: str) -> str:
@@ -54,5 +78,5 @@ def read_station_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_daily_coverage(spark: SparkSession, source: str, table: str) -> Table:
-    """Store a small summary per day, from which ``coverage.by_period`` answers any period."""
+    """Store a small summary per day of the stations and hours that have a forecast."""
     return Table.save(coverage.daily_summaries(scan_bulletins(spark, source)), table)

@@ -1,9 +1,9 @@
 """The stored form of the summaries."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from hourcast.plans.bulletins import RANK
-from hourcast.plans.summary import MEASURES, summarise
+from hourcast.plans.summary import MEASURES
 from hourcast.storage.tables import Table
 
 # The names under which people see the summary's columns.
@@ -28,6 +28,8 @@ _TYPES = {
     "average_cloud_base_height": "INT",
     "issue_time": "TIMESTAMP_LTZ",
     "seq": "BIGINT",
+    "load_id": "STRING",
+    "change": "STRING",
     "line_id": "BIGINT",
     "file_name": "STRING",
     "run_id": "BIGINT",
@@ -42,6 +44,10 @@ class SummaryTable(Table):
 
     stored_names = DISPLAY_NAMES
 
+    def is_per_station(self) -> bool:
+        """Whether a row stands for one station's hour, not for an hour of all stations."""
+        return "station_id" in self.read().columns
+
     def pick(self, rows: DataFrame) -> DataFrame:
         """Those columns of ``rows`` that the table has."""
         offered = set(rows.columns)
@@ -51,24 +57,14 @@ class SummaryTable(Table):
 def ensure_summary(
     spark: SparkSession, name: str, *columns: str, partition_by: str = "year_month"
 ) -> SummaryTable:
-    """Open a summary table, creating it with these columns if it is missing.
+    """Open a summary table, first creating it or adding those of the columns that it lacks.
 
     Months make partitions of a useful size; hours would make 8,760 tiny ones a year.
     """
-    schema = ", ".join(f"{column} {_TYPES[column]}" for column in (*columns, partition_by))
-    return SummaryTable.ensure(spark, name, schema, partition_by)
-
-
-def ensure_ranked_summary(spark: SparkSession, name: str, *, per_station: bool) -> SummaryTable:
-    """Open a summary table that keeps its winners' ranks, so that later bulletins can compete."""
-    return ensure_summary(spark, name, *_ranked_columns(per_station))
-
-
-def ranked_summary(bulletins: DataFrame, *, per_station: bool) -> DataFrame:
-    """The rows that ``bulletins`` give for such a table."""
-    rows = summarise(bulletins, per_station=per_station)
-    return rows.select(*_ranked_columns(per_station), "year_month")
-
-
-def _ranked_columns(per_station: bool) -> tuple[str, ...]:
-    return (*(STATION_HOUR_COLUMNS if per_station else HOUR_COLUMNS), *RANK)
+    declared = ", ".join(f"{column} {_TYPES[column]}" for column in (*columns, partition_by))
+    schema = StructType.fromDDL(declared)
+    summary = SummaryTable.ensure(spark, name, schema, partition_by)
+    if summary.is_per_station() != ("station_id" in columns):
+        raise ValueError(f"{name} can't hold both hours per station and hours of all stations.")
+    summary.widen(schema)
+    return summary

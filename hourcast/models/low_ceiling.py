@@ -23,7 +23,7 @@ def train(pairs: DataFrame) -> DataFrame:
 
 def predict(pairs: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``probability``. A model trained on nothing says one half."""
-    return pooling.with_means(_classified(pairs), model, spread_by="obs_id").selectExpr(
+    return pooling.with_means(_classified(pairs), model).selectExpr(
         *pairs.columns, "coalesce(low_share, 0.5D) AS probability"
     )
 

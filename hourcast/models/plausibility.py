@@ -83,15 +83,18 @@ def _context(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Per station and period: the station's whole history, and its neighbours' mean anomaly."""
     sums, history, anomalies = [], [], []
     for name in _READINGS:
-        moments = {"count": f"count({name})", "sum": f"sum({name})", "squares": f"sum({name} * {name})"}
+        moments = {
+            "count": f"count({name})",
+            "sum": f"sum({name})",
+            "squares": f"sum({name} * {name})",
+        }
         for moment, total in moments.items():
             sums.append(F.expr(f"{total} AS period_{name}_{moment}"))
             history.append(
                 f"sum(period_{name}_{moment}) OVER (PARTITION BY station_id) AS {name}_{moment}"
             )
         period_mean = f"try_divide(period_{name}_sum, period_{name}_count)"
-        anomaly = _deviations(period_mean, f"{name}_count", f"{name}_sum", f"{name}_squares")
-        anomalies.append(f"{anomaly} AS {name}_anomaly")
+        anomalies.append(f"{period_mean} - try_divide({name}_sum, {name}_count) AS {name}_anomaly")
     periods = (
         readings.groupBy("station_id", "period")
         .agg(*sums)
@@ -125,14 +128,11 @@ def _around_cells(periods: DataFrame) -> DataFrame:
 
 
 def _surprise(name: str) -> str:
+    """Standard deviations from what is usual here, or from that shifted as it is nearby."""
     # The value is taken out of the history that judges it.
-    own = _deviations(
-        name, f"({name}_count - 1)", f"({name}_sum - {name})", f"({name}_squares - {name} * {name})"
-    )
-    return f"least(abs({own}), abs({own} - {name}_nearby))"
-
-
-def _deviations(value: str, count: str, total: str, squares: str) -> str:
+    count, total = f"({name}_count - 1)", f"({name}_sum - {name})"
     mean = f"try_divide({total}, {count})"
-    scatter = f"{squares} - {total} * {mean} + {_PRIOR_COUNT} * pow({_PRIOR_SPREAD}, 2)"
-    return f"({value} - {mean}) / sqrt(({scatter}) / ({count} + {_PRIOR_COUNT}))"
+    scatter = f"{name}_squares - {name} * {name} - {total} * {mean}"
+    padding = f"{_PRIOR_COUNT} * pow({_PRIOR_SPREAD}, 2)"
+    variance = f"({scatter} + {padding}) / ({count} + {_PRIOR_COUNT})"
+    return f"least(abs({name} - {mean}), abs({name} - {mean} - {name}_nearby)) / sqrt({variance})"

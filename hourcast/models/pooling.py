@@ -11,8 +11,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.operators.lookup import lookup
-
 # The extra examples that a class borrows from all examples, and a station from its class.
 CLASS_PRIOR = 2
 STATION_PRIOR = 40
@@ -21,7 +19,7 @@ _KEYS = ("station_id", "class_no")
 
 
 def fit_means(examples: DataFrame, class_count: int, statistics: Mapping[str, str]) -> DataFrame:
-    """The pooled mean of each SQL expression in ``statistics``, per ``station_id`` and ``class_no``.
+    """The pooled mean of each SQL expression in ``statistics``, per station and ``class_no``.
 
     Every class also gets a row with a null station, for stations that were not seen in it. Without
     any examples the means are null.
@@ -36,13 +34,7 @@ def fit_means(examples: DataFrame, class_count: int, statistics: Mapping[str, st
         per_station.unionByName(classes.selectExpr("int(id) AS class_no"), allowMissingColumns=True)
         .groupBy("class_no")
         .agg(*(F.expr(f"coalesce(sum({total}), 0) AS {total}") for total in totals))
-        .selectExpr(
-            "class_no",
-            *(
-                _blend(name, f"try_divide(sum({name}_sum) OVER (), sum(examples) OVER ())", CLASS_PRIOR)
-                for name in statistics
-            ),
-        )
+        .selectExpr("class_no", *(_blend(name, _overall(name), CLASS_PRIOR) for name in statistics))
     )
     return (
         per_station.join(F.broadcast(per_class), "class_no", "left")
@@ -51,18 +43,26 @@ def fit_means(examples: DataFrame, class_count: int, statistics: Mapping[str, st
     )
 
 
-def with_means(rows: DataFrame, model: DataFrame, spread_by: str) -> DataFrame:
-    """Add the model's means for each row's station and class, or else for its class."""
+def with_means(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the model's means for each row's station and class, or else for its class.
+
+    The rows per station grow with the data, so Spark picks that join by their size, and splits it
+    for a hot station.
+    """
     names = [column for column in model.columns if column not in _KEYS]
     per_class = model.where("station_id IS NULL").selectExpr(
         "class_no", *(f"{name} AS class_{name}" for name in names)
     )
     return (
-        lookup(rows, model.where("station_id IS NOT NULL"), _KEYS, spread_by)
+        rows.join(model.where("station_id IS NOT NULL"), list(_KEYS), "left")
         .join(F.broadcast(per_class), "class_no", "left")
         .selectExpr(*rows.columns, *(f"coalesce({name}, class_{name}) AS {name}" for name in names))
     )
 
 
+def _overall(name: str) -> str:
+    return f"try_divide(sum({name}_sum) OVER (), sum(examples) OVER ())"
+
+
 def _blend(name: str, prior_mean: str, prior_weight: int) -> str:
     return f"({name}_sum + {prior_weight} * {prior_mean}) / (examples + {prior_weight}) AS {name}"

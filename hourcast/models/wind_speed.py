@@ -46,7 +46,7 @@ def predict(pairs: DataFrame, model: DataFrame) -> DataFrame:
     variance = "(mean_square - mean_forecast * mean_forecast)"
     slope = f"if({variance} > 1e-9, (mean_product - mean_forecast * mean_observed) / {variance}, 1)"
     on_line = f"greatest(mean_observed + {slope} * (forecast_speed - mean_forecast), 0)"
-    return pooling.with_means(_classified(pairs), model, spread_by="obs_id").selectExpr(
+    return pooling.with_means(_classified(pairs), model).selectExpr(
         *pairs.columns, f"if(mean_observed IS NULL, forecast_speed, {on_line}) AS corrected_speed"
     )
 

@@ -1,30 +1,82 @@
-"""Find the version that was in force at a moment, without pairing versions with moments."""
+"""Find the version that was in force at a moment, without pairing versions with moments.
+
+Versions and moments are merged into one timeline per key and hour, where a single ordered pass
+answers every moment. Both are thinned out before they are shuffled, so what a task holds of a hot
+key is bounded by the clock, not by the number of its rows.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourcast.functions import utc
+from hourcast.operators.day_pieces import explode_bits, hour_bit
+from hourcast.operators.latest import newest_per_key
+
 
-def as_of_join(
-    probes: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, rank: Sequence[str]
+def in_force(
+    moments: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    rank: Sequence[str],
+    leads: Sequence[int] = (0,),
 ) -> DataFrame:
-    """Add to each probe the highest-ranked version of its key whose ``time`` is not later.
+    """One row per key, distinct ``time`` of ``moments`` and lead, with the version in force.
 
-    Probes without such a version stay, with nulls. Both sides are merged into one timeline and
-    reduced to a row per key and distinct time before they are shuffled, and a running maximum
-    answers all probes. The work is linear, and no task holds more of a key than its distinct
-    times; put a time bucket among the keys to bound those.
+    ``versions`` are day pieces of clock hours, and their first ``rank`` column is the time of
+    issue. In force is the highest-ranked one that covers the moment's hour and was issued at least
+    ``lead_hours`` before the moment. Without one, the version's columns are null. Times are whole
+    seconds.
     """
-    moment = [*keys, time]
-    payload = [column for column in versions.columns if column not in (*moment, *rank)]
-    offered = versions.select(*moment, F.struct(*rank, *payload).alias("_version"))
-    asked = probes.selectExpr(*moment, "true AS _asked")
-    timeline = (
-        offered.unionByName(asked, allowMissingColumns=True)
-        .groupBy(*moment)
-        .agg(F.expr("max(_version) AS _version"), F.expr("max(_asked) AS _asked"))
+    key_day = [*keys, "day"]
+    events = _offers(versions, key_day, rank, leads).unionByName(
+        _questions(moments, keys, time), allowMissingColumns=True
+    )
+    timeline = newest_per_key(events, [*key_day, "hours", "_slot", time], rank)
+
+    day = ", ".join(key_day)
+    is_question = f"{time} IS NOT NULL"
+    asked_about = f"bit_or(if({is_question}, hours, 0)) OVER (PARTITION BY {day})"
+    each_lead = f"explode_outer(if({is_question}, array({', '.join(map(str, leads))}), NULL))"
+    second = f"coalesce(unix_seconds({time}) - lead_hours * 3600L, unix_seconds({rank[0]}))"
+    so_far = (
+        f"PARTITION BY {day}, hour_of_day ORDER BY {second}, {is_question}, {', '.join(rank)}"
+        " ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+    )
+    wanted = timeline.repartition(*key_day).withColumn("hours", F.expr(f"hours & {asked_about}"))
+    return (
+        explode_bits(wanted, "hours", "hour_of_day")
+        .selectExpr("*", f"{each_lead} AS lead_hours")
+        .selectExpr(*keys, time, "lead_hours", f"last(_version, true) OVER ({so_far}) AS _answer")
+        .where(is_question)
+        .select(*keys, time, "lead_hours", "_answer.*")
     )
-    so_far = Window.partitionBy(*keys).orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
-    answers = timeline.withColumn("_version", F.max("_version").over(so_far)).where("_asked")
-    return probes.join(answers.select(*moment, "_version.*"), moment, "left")
+
+
+def _questions(moments: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Each moment as a piece of one hour."""
+    own_hour = hour_bit(f"floor(unix_seconds({time}) / 3600)")
+    dated = moments.select(*keys, time, utc.day_number(time).alias("day"))
+    return dated.selectExpr("*", f"{own_hour} AS hours")
+
+
+def _offers(
+    versions: DataFrame, key_day: Sequence[str], rank: Sequence[str], leads: Sequence[int]
+) -> DataFrame:
+    """Each version's hours, with the ``_slot`` of issue within which only the newest can matter.
+
+    The second of issue decides only in the hours that lie exactly a lead after the hour of issue.
+    In all others, the versions of one hour of issue are either all in time or all too late.
+    """
+    issue_second = f"unix_seconds({rank[0]})"
+    issue_hour = f"floor({issue_second} / 3600)"
+    close = " | ".join(hour_bit(f"{issue_hour} + {lead}") for lead in leads)
+    parts = f"""array(
+        struct(hours & ({close}) AS hours, {issue_second} AS _slot),
+        struct(hours & ~({close}) AS hours, {issue_hour} * 3600 AS _slot))"""
+    version = [column for column in versions.columns if column not in (*key_day, "hours")]
+    return versions.selectExpr(
+        *key_day, *rank, f"struct({', '.join(version)}) AS _version", f"inline({parts})"
+    ).where("hours != 0")

@@ -24,18 +24,22 @@ def label_components(
     distinct edges that cross the borders between ``widening`` solved blocks.
     """
     labelled = nodes.selectExpr("*", "node AS component")
-    edges = checkpointed(edges.distinct())
-    origin = edges.selectExpr("min(least(source, target))").first()[0]
-    while not edges.isEmpty():
-        source_block = f"(source - {origin}) DIV {block_width}"
-        inside = f"{source_block} = (target - {origin}) DIV {block_width}"
-        blocks = edges.where(inside).selectExpr("*", f"{source_block} AS block")
+    while True:
+        edges = checkpointed(edges.distinct())
+        ends = edges.selectExpr("min(least(source, target))", "max(greatest(source, target))")
+        lowest, highest = ends.first()
+        if lowest is None:
+            return labelled
+        block = f"(source - {lowest}) DIV {block_width}"
+        is_inside = f"{block} = (target - {lowest}) DIV {block_width}"
+        blocks = edges.where(is_inside).selectExpr("*", f"{block} AS block")
         roots = checkpointed(_solve_blocks(blocks))
         labelled = _relabel(labelled, "component", roots)
-        crossing = _relabel(edges.where(f"NOT {inside}"), "source", roots)
-        edges = checkpointed(_relabel(crossing, "target", roots).distinct())
+        if highest - lowest < block_width:
+            return labelled
+        crossing = edges.where(f"NOT {is_inside}")
+        edges = _relabel(_relabel(crossing, "source", roots), "target", roots)
         block_width *= widening
-    return labelled
 
 
 def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:

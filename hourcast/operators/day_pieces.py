@@ -51,6 +51,12 @@ def hours_from(hour: str) -> Column:
     return F.expr(f"hours & shiftleft(-1, int(least(greatest(({hour}) - day * 24, 0), 24)))")
 
 
+def hour_bit(hour: str) -> str:
+    """SQL for the mask of one hour number; it is 0 if the hour is not on the piece's day."""
+    position = f"({hour}) - day * 24"
+    return f"if({position} BETWEEN 0 AND 23, shiftleft(1, int({position})), 0)"
+
+
 def count_per_hour(pieces: DataFrame, *keys: str) -> DataFrame:
     """Merge the pieces of each key and day into one; ``counts[h]`` of them cover hour *h*."""
     counts = ", ".join(f"sum(getbit(hours, {hour}))" for hour in range(24))
@@ -70,7 +76,7 @@ def expand_hours(pieces: DataFrame) -> DataFrame:
     labelled = pieces.withColumns(
         {"_date": utc.day_label("day"), "_past": F.expr(f"concat(':', {minutes}, ':', {seconds})")}
     )
-    return _explode_bits(labelled, "hours", "hour_of_day").selectExpr(
+    return explode_bits(labelled, "hours", "hour_of_day").selectExpr(
         "* EXCEPT (_date, _past)",
         "day * 24 + hour_of_day AS hour",
         f"concat(_date, {_HOUR_TEXTS}[hour_of_day], _past) AS hour_label",
@@ -83,14 +89,15 @@ def expand_stretches(pieces: DataFrame) -> DataFrame:
     starts = pieces.selectExpr("*", "hours & ~shiftleft(hours, 1) AS _starts")
     rest = "shiftright(hours, _start)"
     length = f"bit_count({rest} & ~({rest} + 1))"
-    return _explode_bits(starts, "_starts", "_start").selectExpr(
+    return explode_bits(starts, "_starts", "_start").selectExpr(
         "* EXCEPT (_starts, _start)",
         "day * 24 + _start AS first_hour",
         f"day * 24 + _start + {length} - 1 AS last_hour",
     )
 
 
-def _explode_bits(rows: DataFrame, mask: str, position: str) -> DataFrame:
+def explode_bits(rows: DataFrame, mask: str, position: str) -> DataFrame:
+    """One row per set bit of the column ``mask``, with the bit's number as ``position``."""
     lowest = f"bit_count(({mask} & -{mask}) - 1)"
     highest = f"int(log2({mask} + 0.5D))"
     candidates = f"if({mask} > 0, sequence({lowest}, {highest}), NULL)"

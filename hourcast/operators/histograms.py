@@ -14,7 +14,7 @@ _UPPER_MIDDLE = "total_weight DIV 2 + 1"
 
 
 def most_common(value: str, weight: str) -> Column:
-    """Aggregate a histogram of 32-bit integers to its heaviest non-null value, the smallest of ties.
+    """Aggregate a histogram of 32-bit integers to its heaviest non-null value, the least of ties.
 
     Weight and value are folded into one decimal. A struct would order the same way, but would
     make Spark sort the rows instead of hashing them.

@@ -1,9 +1,9 @@
 """Number the rows of a whole table without sending them through one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from hourcast.operators.reuse import checkpointed
 
@@ -12,7 +12,7 @@ _POSITION_MASK = (1 << 33) - 1
 
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
-    """Add the column ``name``, which counts from 1 in ``order`` without gaps.
+    """Sort the rows by ``order`` and add the column ``name``, which counts them from 1.
 
     ``order`` must tell all rows apart; ranges then split even a run of equal leading values. Each
     range numbers its own rows and adds the size of the ranges before it. The sorted rows are
@@ -27,12 +27,10 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Da
             f"monotonically_increasing_id() & {_POSITION_MASK} AS _position",
         )
     )
-    # One row per shuffle partition, whatever the size of the data.
-    offsets = (
-        placed.groupBy("_range")
-        .count()
-        .selectExpr("_range", "sum(count) OVER (ORDER BY _range) - count AS _before")
-    )
-    return placed.join(F.broadcast(offsets), "_range").selectExpr(
-        "* EXCEPT (_range, _position, _before)", f"_before + _position + 1 AS {name}"
+    # One count per shuffle partition, whatever the size of the data.
+    counts = dict(placed.groupBy("_range").count().collect())
+    sizes = (counts.get(number, 0) for number in range(max(counts, default=0)))
+    firsts = ", ".join(f"{first}L" for first in accumulate(sizes, initial=1))
+    return placed.selectExpr(
+        "* EXCEPT (_range, _position)", f"array({firsts})[_range] + _position AS {name}"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions import clouds, parsing, utc
+from hourcast.operators.latest import newest_per_key
 from hourcast.operators.numbering import number_rows
 from hourcast.operators.reuse import evaluate_once
 from hourcast.sources.schemas import BULLETIN_TEXTS
@@ -21,9 +22,10 @@ MAX_VALIDITY_HOURS = 384
 # The bulletin types that forecast passing conditions, not the prevailing ones.
 IS_TEMPORARY = r"coalesce(bulletin_type RLIKE r'(?i)^ *(?:TEMPO|PROB30) *\z', false)"
 
-# SQL conditions on the output of with_times and with_delay.
+# SQL expressions on the output of with_times and with_delay.
 _VALIDITY_SECONDS = "unix_seconds(valid_to) - unix_seconds(valid_from)"
 IS_USABLE = f"coalesce({_VALIDITY_SECONDS} BETWEEN 0 AND {MAX_VALIDITY_HOURS * 3600}, false)"
+HOURS_COVERED = f"if({IS_USABLE}, ({_VALIDITY_SECONDS}) DIV 3600 + 1, 0)"
 IS_LATE = "delay_micros > 3600 * 1000000L"
 
 # Why a bulletin is not usable, or null.
@@ -74,8 +76,8 @@ def with_wind(rows: DataFrame) -> DataFrame:
 
 def with_clouds(rows: DataFrame) -> DataFrame:
     """Add the ``layers`` of ``cloud_coverage`` and their measures; unused measures cost nothing."""
-    layers = clouds.parse_layers("cloud_coverage", ("cover", "base_height"))
-    return evaluate_once(rows, "layers", layers).withColumns(
+    parsed = clouds.parse_layers("cloud_coverage", ("cover", "base_height"))
+    return evaluate_once(rows, "layers", parsed).withColumns(
         {
             "layer_count": F.expr("coalesce(array_size(layers), 0)"),
             "max_cover": clouds.max_cover("layers"),
@@ -93,7 +95,7 @@ def with_delay(timed: DataFrame) -> DataFrame:
 
 
 def typed(bulletins: DataFrame) -> DataFrame:
-    """Every bulletin with typed times and wind. An unreadable value becomes null; no row is lost."""
+    """Every bulletin with typed times and wind. An unreadable value is null; no row is lost."""
     return with_wind(with_times(bulletins)).select("seq", *TYPED_COLUMNS)
 
 
@@ -112,6 +114,19 @@ def unusable(bulletins: DataFrame, *, need_station: bool = False) -> DataFrame:
     return judged.where("reason IS NOT NULL").drop("valid_from", "valid_to")
 
 
+def newest_per_validity(bulletins: DataFrame) -> DataFrame:
+    """The raw bulletins without those that a newer one of the same validity hides, at any station.
+
+    What is left gives the same summary of all stations together, and all unusable bulletins stay.
+    The usable ones are bounded by the calendar, so the result is cheap to keep for several writes.
+    """
+    judged = with_validity(bulletins).withColumns(
+        {"_issued": parsing.parse_time("issue_time"), "_own": F.expr(f"if({IS_USABLE}, NULL, seq)")}
+    )
+    newest = newest_per_key(judged, ("valid_from", "valid_to", "_own"), ("_issued", "seq"))
+    return newest.select(*bulletins.columns)
+
+
 def faults(bulletins: DataFrame) -> DataFrame:
     """The raw columns of each faulty bulletin, once per ``reason`` that applies.
 
@@ -143,17 +158,23 @@ def faults(bulletins: DataFrame) -> DataFrame:
 
 
 def layer_rows(rows: DataFrame, *, keep_empty: bool = False) -> DataFrame:
-    """One row per cloud layer, with ``layer_no`` from 1, ``cover``, ``base_height``, ``cloud_type``.
+    """One row per cloud layer, with its ``cover``, ``base_height`` and ``cloud_type``.
 
-    With ``keep_empty``, a row without readable layers stays as layer 0 with null values.
+    ``layer_no`` counts from 1. With ``keep_empty``, a row without readable layers stays as layer 0
+    with null values.
     """
     unnest = F.posexplode_outer if keep_empty else F.posexplode
-    layers = unnest(clouds.parse_layers("cloud_coverage")).alias("_index", "_layer")
-    return rows.select("*", layers).selectExpr(
+    each_layer = unnest(clouds.parse_layers("cloud_coverage")).alias("_index", "_layer")
+    return rows.select("*", each_layer).selectExpr(
         "* EXCEPT (_index, _layer)", "coalesce(_index + 1, 0) AS layer_no", "_layer.*"
     )
 
 
+def layers(bulletins: DataFrame) -> DataFrame:
+    """The cloud layers of every bulletin, usable or not, by ``seq`` and ``layer_no``."""
+    return layer_rows(bulletins).select("seq", "layer_no", "cover", "base_height", "cloud_type")
+
+
 def number_by_issue(bulletins: DataFrame) -> DataFrame:
     """Give every bulletin a consecutive ``bulletin_no``; the higher number always wins an hour."""
     return number_rows(with_times(bulletins).select("seq", "issue_time"), RANK, "bulletin_no")

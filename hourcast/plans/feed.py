@@ -19,18 +19,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A line is ``ok`` if it is exactly one valid JSON object, ``blank`` if it holds only white space,
     and ``corrupt`` otherwise. A number or list sent in place of a string gives its JSON text.
     """
-    declared = strict_json.object_type(*FEED_KEYS.values())
-    bulletin = F.expr(f"({strict_json.parse('raw_line', declared)})[0]")
+    bulletin = F.expr(strict_json.object_texts("raw_line", FEED_KEYS.values()))
     status = r"""
         CASE
             WHEN _bulletin IS NOT NULL THEN 'ok'
             WHEN raw_line RLIKE r'[^ \t\r\n]' THEN 'corrupt'
             ELSE 'blank'
         END"""
-    texts = [
-        f"{strict_json.as_text(strict_json.member('_bulletin', key))} AS {column}"
-        for column, key in FEED_KEYS.items()
-    ]
+    texts = [f"_bulletin.{key} AS {column}" for column, key in FEED_KEYS.items()]
     parsed = evaluate_once(lines, "_bulletin", bulletin)
     return parsed.selectExpr(*lines.columns, f"{status} AS status", *texts)
 
@@ -58,22 +54,13 @@ def file_manifest(lines: DataFrame) -> DataFrame:
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:
-    """Every top-level key and kind of value in the feed, when it was seen, and if it is declared."""
-    members = F.expr(f"({strict_json.parse('raw_line', 'MAP<STRING, STRING>')})[0]")
-    # Of a repeated key only the last counts; the search is spared for lines without repeats.
-    last_of_each = """
-        if(size(array_distinct(keys)) = size(keys), map_entries(members),
-            filter(map_entries(members), (entry, i) ->
-                NOT array_contains(slice(keys, i + 2, size(keys)), entry.key)))"""
+    """Each top-level key and kind of value in the feed, when it was seen, and if it is declared."""
+    members = F.expr(strict_json.object_kinds("raw_line"))
     is_declared = F.col("key_name").isin(*FEED_KEYS.values())
     return (
         evaluate_once(delivered_once(lines), "members", members)
-        .selectExpr("*", "map_keys(members) AS keys")
-        .selectExpr("file_name", "date(landed_at) AS landed_on", f"inline({last_of_each})")
-        .groupBy(
-            F.expr(f"{strict_json.as_text('key')} AS key_name"),
-            F.expr(f"{strict_json.kind_of('value')} AS value_kind"),
-        )
+        .selectExpr("file_name", "date(landed_at) AS landed_on", "inline(members)")
+        .groupBy("key_name", "value_kind")
         .agg(
             F.expr("count(*) AS line_count"),
             F.expr("count(DISTINCT file_name) AS file_count"),

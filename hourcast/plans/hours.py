@@ -52,12 +52,19 @@ def current_forecast(bulletins: DataFrame) -> DataFrame:
     return with_wind(decide_hours(clock_pieces(bulletins), STATION, RANK, colocate=STATION))
 
 
-def covered_months(bulletins: DataFrame, *, per_station: bool) -> list[str]:
-    """The months in which these bulletins win grid hours, found from their distinct validities."""
-    competing = with_station(bulletins) if per_station else bulletins
-    validities = competing.select("forecast_valid_from", "forecast_valid_to").distinct()
-    pieces = cut_into_days(with_validity(validities), "valid_from", "valid_to", keep=IS_USABLE)
-    return [row[0] for row in pieces.select(utc.month_of_day("day")).distinct().collect()]
+def validity_pieces(bulletins: DataFrame) -> DataFrame:
+    """The grid hours of each usable validity, with the ``count`` of the bulletins that have it.
+
+    Bulletins are grouped by their texts, so each spelling is parsed once.
+    """
+    validities = bulletins.groupBy("forecast_valid_from", "forecast_valid_to").count()
+    return cut_into_days(with_validity(validities), "valid_from", "valid_to", keep=IS_USABLE)
+
+
+def covered_months(bulletins: DataFrame, *, per_station: bool) -> DataFrame:
+    """Each ``year_month`` in which these bulletins win grid hours."""
+    pieces = validity_pieces(with_station(bulletins) if per_station else bulletins)
+    return pieces.select(utc.month_of_day("day").alias("year_month")).distinct()
 
 
 def spine(bulletins: DataFrame) -> DataFrame:

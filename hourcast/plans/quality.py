@@ -1,12 +1,19 @@
 """Reports for those who run the feed and lay out its tables."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.operators import histograms
 from hourcast.operators.day_pieces import expand_hours
-from hourcast.plans.bulletins import IS_LATE, IS_USABLE, with_delay, with_times, with_validity
-from hourcast.plans.hours import STATION, grid_pieces, with_station
+from hourcast.plans.bulletins import (
+    HOURS_COVERED,
+    IS_LATE,
+    IS_USABLE,
+    with_delay,
+    with_times,
+    with_validity,
+)
+from hourcast.plans.hours import STATION, validity_pieces, with_station
 from hourcast.sources.schemas import BULLETIN_TEXTS
 
 
@@ -79,25 +86,15 @@ def key_profile(bulletins: DataFrame) -> DataFrame:
 
 
 def _group_sizes(bulletins: DataFrame) -> DataFrame:
-    # One scan serves all keys. A station's total passes through the expansion as a single hour.
-    interval = ["day", "phase", "hours"]
-    totals = (
-        grid_pieces(bulletins)
-        .selectExpr("*", "bit_count(hours) AS length")
-        .groupingSets([["station_id"], interval], "station_id", *interval)
-        .agg(F.expr("if(grouping(day) = 1, sum(length), count(*)) AS size"))
-        .withColumn("hours", F.expr("coalesce(hours, 1)"))
+    by_station = with_validity(bulletins).selectExpr(
+        "'station_id' AS key_name", "station_id AS key", f"{HOURS_COVERED} AS size"
     )
-    keys = F.when(F.expr("day IS NULL"), _named("station_id")).otherwise(
-        _named("hour_label", "year_month")
+    by_time = expand_hours(validity_pieces(bulletins)).selectExpr(
+        "explode(map('hour_label', hour_label, 'year_month', year_month))", "count"
     )
     return (
-        expand_hours(totals)
-        .select(F.explode(keys).alias("key_name", "key"), "size")
+        by_station.union(by_time)
         .groupBy("key_name", "key")
         .agg(F.expr("sum(size) AS size"))
+        .where("size > 0")
     )
-
-
-def _named(*columns: str) -> Column:
-    return F.expr("map(" + ", ".join(f"'{column}', {column}" for column in columns) + ")")

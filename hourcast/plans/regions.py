@@ -16,7 +16,7 @@ from hourcast.plans.totals import add_up, tally
 
 
 def with_region(rows: DataFrame, stations: DataFrame) -> DataFrame:
-    """Add ``region_name``. The register grows with the data, so Spark picks the join by its size."""
+    """Add ``region_name``. The register grows with the data, so Spark picks the join by size."""
     return rows.join(stations.select("station_id", "region_name"), "station_id", "left")
 
 
@@ -42,7 +42,7 @@ def hourly_summary(forecast: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def month_rollup(forecast: DataFrame, stations: DataFrame) -> DataFrame:
-    """Wind and cloud per region and month, per region, per month and in total, told by ``level``."""
+    """Wind and cloud per region and month, per region, per month and in total, by ``level``."""
     per_station = (
         with_clouds(forecast)
         .withColumns({"year_month": utc.month_of_day("day"), "tenths": wind.tenths("wind_speed")})
@@ -70,9 +70,7 @@ def month_rollup(forecast: DataFrame, stations: DataFrame) -> DataFrame:
     group = ("level", "region_name", "year_month")
     return (
         with_region(marked, stations)
-        .groupingSets(
-            [[*keys, "wind_direction"] for keys in levels], *levels[0], "wind_direction"
-        )
+        .groupingSets([[*keys, "wind_direction"] for keys in levels], *levels[0], "wind_direction")
         .agg(
             *add_up(totals),
             F.expr(f"{level} AS level"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hourcast.functions import clouds, utc, wind
 from hourcast.operators.day_pieces import expand_hours, expand_stretches
+from hourcast.operators.reuse import evaluate_once
 from hourcast.operators.runs import merge_runs
 from hourcast.plans.bulletins import with_clouds
 from hourcast.plans.hours import STATION
@@ -33,7 +34,7 @@ def hourly_rows(forecast: DataFrame) -> DataFrame:
 
 
 def timeline(forecast: DataFrame) -> DataFrame:
-    """Periods that don't overlap, each the longest run of a station's hours that one bulletin wins."""
+    """Periods that don't overlap, each a longest run of station hours that one bulletin wins."""
     stretches = expand_stretches(with_clouds(forecast))
     periods = merge_runs(stretches, (*STATION, *_WINNER_VALUES), "first_hour", "last_hour")
     return _labelled_periods(periods, *_WINNER_VALUES)
@@ -54,6 +55,23 @@ def low_ceiling_spells(forecast: DataFrame) -> DataFrame:
     return _labelled_periods(spells, "min_ceiling_ft", "max_wind_speed", "bulletin_count")
 
 
+def convective_spells(forecast: DataFrame) -> DataFrame:
+    """The unbroken runs of hours with towering cloud, and how many of them have cumulonimbus."""
+    typed = evaluate_once(forecast, "towers", clouds.convective_layers("cloud_coverage"))
+    with_cumulonimbus = "if(array_contains(towers.cloud_type, 'CB'), last_hour - first_hour + 1, 0)"
+    lowest_base = "array_min(filter(towers.base_height, height -> height >= 0))"
+    spells = merge_runs(
+        expand_stretches(typed.where("array_size(towers) > 0")),
+        STATION,
+        "first_hour",
+        "last_hour",
+        F.expr(f"sum({with_cumulonimbus}) AS cumulonimbus_hours"),
+        F.expr(f"min({lowest_base}) AS min_base_height"),
+        F.expr("max(wind_speed) AS max_wind_speed"),
+    )
+    return _labelled_periods(spells, "cumulonimbus_hours", "min_base_height", "max_wind_speed")
+
+
 def gaps(forecast: DataFrame) -> DataFrame:
     """The runs of uncovered hours inside a station's series, with the winners on either side."""
     return (

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.operators.day_pieces import expand_hours
-from hourcast.plans.bulletins import RANK, layer_rows, with_clouds, with_wind
-from hourcast.plans.hours import grid_pieces, grid_winners
+from hourcast.operators.day_pieces import cut_into_days, expand_hours
+from hourcast.plans.bulletins import IS_USABLE, RANK, layer_rows, with_clouds, with_times, with_wind
+from hourcast.plans.hours import grid_winners
 
 # The four published measures, from the one bulletin that wins an hour.
 _MEASURE_SQL = {
@@ -20,7 +20,7 @@ _WINNER = ("seq", "station_id", "issue_time", "wind_direction", "wind_speed", "b
 
 
 def with_measures(pieces: DataFrame) -> DataFrame:
-    """Add the measures that each row would publish as a winner. The mean base is cut, not rounded."""
+    """Add the measures that each row would publish as a winner. The mean base is cut off."""
     measures = {name: F.expr(sql) for name, sql in _MEASURE_SQL.items()}
     return with_clouds(with_wind(pieces)).withColumns(measures)
 
@@ -37,13 +37,13 @@ def summarise(bulletins: DataFrame, *, per_station: bool) -> DataFrame:
 def winners_with_candidates(bulletins: DataFrame) -> DataFrame:
     """Each grid hour's winner over all stations, and the number of ``candidates`` that it had."""
     contender = ", ".join([*RANK, *(column for column in _WINNER if column not in RANK)])
-    per_interval = (
-        grid_pieces(bulletins)
-        .groupBy("day", "phase", "hours")
+    per_validity = (
+        with_times(bulletins)
+        .groupBy("valid_from", "valid_to")
         .agg(F.expr(f"max(struct({contender})) AS winner"), F.expr("count(*) AS candidates"))
     )
     per_hour = (
-        expand_hours(per_interval)
+        expand_hours(cut_into_days(per_validity, "valid_from", "valid_to", keep=IS_USABLE))
         .groupBy("hour_label")
         .agg(F.expr("max(winner) AS winner"), F.expr("sum(candidates) AS candidates"))
     )

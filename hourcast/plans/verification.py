@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions import clouds, parsing, utc, wind
-from hourcast.operators.as_of import as_of_join
-from hourcast.operators.day_pieces import expand_hours, hours_from
-from hourcast.operators.latest import newest_per_key
+from hourcast.operators.as_of import in_force
 from hourcast.operators.reuse import evaluate_once
 from hourcast.plans.bulletins import RANK
-from hourcast.plans.hours import STATION_DAY, clock_pieces, with_station
+from hourcast.plans.hours import STATION, STATION_DAY, clock_pieces
+from hourcast.plans.observed import timed_reports
 from hourcast.plans.regions import with_region
 
 # The weather texts that both sides have, and what they are called after the side's prefix.
@@ -23,80 +22,36 @@ WIND = {"wind_speed": "speed", "wind_direction": "direction"}
 CLOUDS = {"cloud_coverage": "clouds"}
 
 _SIDES = ("forecast", "observed")
-_PIECE = (*STATION_DAY, "phase", "hours")
 
 
 def reports(observations: DataFrame, weather: dict[str, str]) -> DataFrame:
-    """Each report with a station and a readable time, once, with its ``weather`` texts."""
+    """The reports with a station and a readable time, with their ``day`` and ``weather`` texts."""
     texts = [f"{column} AS observed_{name}" for column, name in weather.items()]
-    once = with_station(observations).selectExpr("obs_id", "station_id", "observed_time", *texts)
-    timed = evaluate_once(once.distinct(), "observed_time", parsing.parse_time("observed_time"))
-    return timed.where("observed_time IS NOT NULL").withColumns(
-        {"day": utc.day_number("observed_time"), "hour": utc.hour_number("observed_time")}
-    )
+    named = observations.selectExpr("obs_id", "station_id", "observed_time", *texts)
+    return timed_reports(named).withColumn("day", utc.day_number("observed_time"))
 
 
 def candidates(bulletins: DataFrame, weather: dict[str, str]) -> DataFrame:
     """The clock hours of the bulletins that can be in force, with their ``weather`` texts."""
     texts = [f"{column} AS forecast_{name}" for column, name in weather.items()]
     pieces = clock_pieces(bulletins, need_issue_time=True)
-    return pieces.selectExpr(*_PIECE, *RANK, "bulletin_type", *texts)
+    return pieces.selectExpr(*STATION_DAY, "hours", *RANK, "bulletin_type", *texts)
 
 
 def pair_up(report_rows: DataFrame, pieces: DataFrame, leads: Sequence[int] = (0,)) -> DataFrame:
-    """One row per report and lead, with the bulletin in force ``lead_hours`` earlier, if any.
+    """One row per distinct report and lead, with the bulletin in force ``lead_hours`` earlier.
 
-    Takes the output of :func:`reports` and :func:`candidates`.
+    Takes the output of :func:`reports` and :func:`candidates`. The forecast is found once per
+    station and second, and adaptive execution splits the join where many reports share one.
     """
-    each_lead = f"explode(array({', '.join(map(str, leads))})) AS lead_hours"
-    reported = report_rows.groupBy(*STATION_DAY).agg(
-        F.expr("bit_or(shiftleft(1, hour - day * 24)) AS reported")
-    )
-    wanted = pieces.join(reported, list(STATION_DAY)).selectExpr(
-        "* EXCEPT (hours, reported)", "hours & reported AS hours", each_lead
-    )
-    paired = as_of_join(
-        report_rows.selectExpr("*", each_lead),
-        _coming_into_force(wanted),
-        ("station_id", "hour", "lead_hours"),
-        "observed_time",
-        RANK,
-    )
+    forecasts = in_force(report_rows, pieces, STATION, "observed_time", RANK, leads)
+    paired = report_rows.distinct().join(forecasts, ["station_id", "observed_time"], "left")
     lead_seconds = "unix_seconds(observed_time) - unix_seconds(issue_time)"
     return paired.withColumn("lead_seconds", F.expr(lead_seconds))
 
 
-def _coming_into_force(pieces: DataFrame) -> DataFrame:
-    """Per hour, the bulletins that may be in force, each with the ``observed_time`` from which on.
-
-    A bulletin comes into force within one hour at most, and holds from the start of its later
-    hours. So an hour has at most 3,600 such times, and of the bulletins that hold for the same
-    whole hours only the newest needs to be spread over them.
-    """
-    bulletin = [column for column in pieces.columns if column not in _PIECE]
-    whole_hours = hours_from("ceil(admitted / 3600)")
-    opening_hour = hours_from("floor(admitted / 3600)").bitwiseXOR(whole_hours)
-    spans = (
-        pieces.selectExpr("*", "unix_seconds(issue_time) + lead_hours * 3600L AS admitted")
-        .withColumns({"whole_hours": whole_hours, "opening_hour": opening_hour})
-        .selectExpr(
-            "* EXCEPT (hours)",
-            "inline(array(struct(whole_hours AS hours, day * 86400L AS since),"
-            " struct(opening_hour AS hours, admitted AS since)))",
-        )
-        .where("hours != 0")
-    )
-    contenders = newest_per_key(spans, (*_PIECE, "lead_hours", "since"), RANK)
-    return expand_hours(contenders).selectExpr(
-        "station_id",
-        "hour",
-        "timestamp_seconds(greatest(since, hour * 3600L)) AS observed_time",
-        *bulletin,
-    )
-
-
 def with_winds(paired: DataFrame) -> DataFrame:
-    """Type the speed and direction of both sides, and add ``speed_error``: forecast less observed."""
+    """Type the wind of both sides, and add ``speed_error``: forecast less observed."""
     typed = {}
     for side in _SIDES:
         typed[f"{side}_speed"] = parsing.parse_speed(f"{side}_speed")
@@ -142,7 +97,7 @@ def ceiling_pairs(observations: DataFrame, bulletins: DataFrame) -> DataFrame:
 
 
 def error_by_lead(pairs: DataFrame) -> DataFrame:
-    """Bias, mean absolute and root mean square error of :func:`wind_pairs`, per station and lead."""
+    """The bias and the mean errors of :func:`wind_pairs`, per station and lead."""
     return pairs.groupBy("station_id", "lead_hours").agg(
         F.expr("count(*) AS pair_count"),
         F.expr("double(sum(speed_error)) / count(*) AS speed_bias"),
@@ -160,9 +115,9 @@ def ceiling_skill(pairs: DataFrame, stations: DataFrame) -> DataFrame:
         "false_alarms": "forecast_low AND NOT observed_low",
         "correct_negatives": "NOT forecast_low AND NOT observed_low",
     }
-    per_station = pairs.groupBy(
-        "station_id", utc.month_of_day("day").alias("year_month")
-    ).agg(*(F.expr(f"count_if({met}) AS {outcome}") for outcome, met in outcomes.items()))
+    per_station = pairs.groupBy("station_id", utc.month_of_day("day").alias("year_month")).agg(
+        *(F.expr(f"count_if({met}) AS {outcome}") for outcome, met in outcomes.items())
+    )
     return (
         with_region(per_station, stations)
         .groupBy("region_name", "year_month")

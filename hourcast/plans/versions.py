@@ -7,8 +7,8 @@ from hourcast.functions import utc
 from hourcast.operators.day_pieces import expand_hours, hours_from
 from hourcast.operators.latest import decide_hours
 from hourcast.plans.bulletins import (
+    HOURS_COVERED,
     IS_TEMPORARY,
-    IS_USABLE,
     RANK,
     with_clouds,
     with_validity,
@@ -26,6 +26,7 @@ from hourcast.plans.hours import (
 from hourcast.plans.summary import MEASURES, with_measures
 
 _HOUR_MICROS = 3_600_000_000
+_BY_ISSUE = "OVER (PARTITION BY hour, day, station_id ORDER BY issue_time)"
 
 
 def as_known_ahead(bulletins: DataFrame, lead_hours: int = 6) -> DataFrame:
@@ -52,29 +53,60 @@ def as_known_ahead(bulletins: DataFrame, lead_hours: int = 6) -> DataFrame:
 
 
 def revision_history(bulletins: DataFrame) -> DataFrame:
-    """One row per station, clock hour and issue, with when it was superseded and what changed.
-
-    The bulletin latest in the input stands for its issue, so resends add no version, and an hour
-    has at most one version per second of issue however many rows its station sends.
-    """
-    pieces = clock_pieces(bulletins, need_issue_time=True)
-    issues = decide_hours(pieces, (*STATION, "issue_time"), ("seq",), colocate=STATION_DAY)
-    by_issue = "OVER (PARTITION BY hour, day, station_id ORDER BY issue_time)"
-    return expand_hours(with_wind(issues)).selectExpr(
+    """One row per station, clock hour and issue, with when it was superseded and what changed."""
+    return _issues_per_hour(bulletins).selectExpr(
         "station_id",
         "hour_label",
-        f"row_number() {by_issue} AS version_no",
+        f"row_number() {_BY_ISSUE} AS version_no",
         "seq",
         "issue_time",
-        f"lead(issue_time) {by_issue} AS superseded_at",
+        f"lead(issue_time) {_BY_ISSUE} AS superseded_at",
         "wind_speed",
         "wind_direction",
-        f"wind_speed - lag(wind_speed) {by_issue} AS speed_change",
+        f"wind_speed - lag(wind_speed) {_BY_ISSUE} AS speed_change",
     )
 
 
+def stability(bulletins: DataFrame) -> DataFrame:
+    """How much successive issues went back and forth on the wind speed, per station and month.
+
+    An hour with three or more speeds has a flip-flop index (Griffiths et al., 2019): the knots that
+    its revisions travel beyond the range that they span, per issue between the first and the last.
+    Revisions that only go one way score 0; the other hours are ``reversed_hours``.
+    """
+    return (
+        _issues_per_hour(bulletins)
+        .where("wind_speed IS NOT NULL")
+        .selectExpr("*", f"abs(wind_speed - lag(wind_speed) {_BY_ISSUE}) AS step")
+        .groupBy(*STATION_DAY, "hour")
+        .agg(
+            F.expr("count(*) AS issues"),
+            F.expr("double(sum(step) - max(wind_speed) + min(wind_speed)) AS detour"),
+        )
+        .where("issues >= 3")
+        .groupBy("station_id", utc.month_of_day("day").alias("year_month"))
+        .agg(
+            F.expr("count(*) AS hour_count"),
+            F.expr("count_if(detour > 0) AS reversed_hours"),
+            F.expr("avg(issues) AS mean_issues"),
+            F.expr("avg(detour / (issues - 2)) AS flip_flop_index"),
+        )
+    )
+
+
+def _issues_per_hour(bulletins: DataFrame) -> DataFrame:
+    """One row per station, clock hour and issue, partitioned by station and day.
+
+    The bulletin latest in the input stands for its issue, so resends add no row, and an hour has at
+    most one per second of issue however many rows its station sends.
+    """
+    pieces = clock_pieces(bulletins, need_issue_time=True)
+    issues = decide_hours(pieces, (*STATION, "issue_time"), ("seq",), colocate=STATION_DAY)
+    return expand_hours(with_wind(issues))
+
+
 def prevailing_and_worst(bulletins: DataFrame) -> DataFrame:
-    """Each station hour's prevailing forecast, and the worst case with its issue's temporary groups."""
+    """Each station hour's prevailing forecast, and the worst with its issue's temporary groups."""
     issue = [*STATION_DAY, "issue_time"]
     prevailing = with_clouds(current_forecast(bulletins.where(f"NOT {IS_TEMPORARY}")))
     # One row per issue and interval, so a winner meets at most the 300 intervals of a day.
@@ -89,10 +121,10 @@ def prevailing_and_worst(bulletins: DataFrame) -> DataFrame:
         .withColumnsRenamed({column: f"tempo_{column}" for column in (*issue, "hours")})
     )
     same_issue = " AND ".join(f"{column} <=> tempo_{column}" for column in issue)
-    paired = prevailing.join(temporary, F.expr(f"{same_issue} AND hours & tempo_hours != 0"), "left")
+    overlaps = F.expr(f"{same_issue} AND hours & tempo_hours != 0")
     covering = "FILTER (WHERE getbit(tempo_hours, hour_of_day) = 1)"
     return (
-        expand_hours(paired)
+        expand_hours(prevailing.join(temporary, overlaps, "left"))
         .groupBy(*issue, "hour_label", "seq", "wind_speed", "ceiling_ft")
         .agg(
             F.expr(f"coalesce(sum(tempo_count) {covering}, 0) AS tempo_count"),
@@ -122,32 +154,36 @@ def ties(bulletins: DataFrame) -> DataFrame:
         .withColumn("hours", F.expr("hours & winner_hours"))
     )
     judged = with_measures(tied).selectExpr("*", f"{outcome} != winner_outcome AS differs")
+    hour = ("station_id", "hour_label")
     return (
         expand_hours(judged)
-        .groupBy("station_id", "hour_label", "winner_seq", "differs", *MEASURES)
+        .groupBy(*hour, "winner_seq", "differs", *MEASURES)
         .agg(F.expr("count(*) AS losers"), F.expr("max(seq) AS seq"))
-        .groupBy("station_id", "hour_label", "winner_seq")
+        .groupBy(*hour, "winner_seq")
         .agg(
             F.expr("sum(losers) + 1 AS tied_count"),
             F.expr("count_if(differs) + 1 AS outcome_count"),
             F.expr("max(seq) FILTER (WHERE differs) AS rival_seq"),
         )
         .where("outcome_count > 1")
-        .select("station_id", "hour_label", "tied_count", "outcome_count", "winner_seq", "rival_seq")
+        .select(*hour, "tied_count", "outcome_count", "winner_seq", "rival_seq")
     )
 
 
-def with_retention(bulletins: DataFrame) -> DataFrame:
-    """Add ``hours_covered``, ``hours_won`` and ``action``: keep a bulletin if it still wins an hour."""
-    won = (
-        grid_winners(bulletins, per_station=True)
-        .groupBy("seq")
-        .agg(F.expr("sum(bit_count(hours)) AS hours_won"))
-    )
-    steps = "(unix_seconds(valid_to) - unix_seconds(valid_from)) DIV 3600"
+def hours_won(bulletins: DataFrame) -> DataFrame:
+    """The ``seq`` of each bulletin that wins station grid hours, with their number."""
+    winners = grid_winners(bulletins, per_station=True)
+    return winners.groupBy("seq").agg(F.expr("sum(bit_count(hours)) AS hours_won"))
+
+
+def with_retention(bulletins: DataFrame, won: DataFrame) -> DataFrame:
+    """Add ``hours_covered``, ``hours_won`` and ``action``: keep a bulletin that wins an hour.
+
+    ``won`` is the output of :func:`hours_won`.
+    """
     return with_validity(bulletins.join(won, "seq", "left")).selectExpr(
         *bulletins.columns,
-        f"if({IS_USABLE}, {steps} + 1, 0) AS hours_covered",
+        f"{HOURS_COVERED} AS hours_covered",
         "coalesce(hours_won, 0) AS hours_won",
         "if(hours_won > 0, 'keep', 'archive') AS action",
     )

@@ -4,3 +4,20 @@ A query returns a DataFrame. One that runs a job gives it fresh tables in a scra
 :class:`~hourcast.storage.workspace.Workspace` and returns what the job stored. The folder ``sql``
 restates the results in plain SQL, which the tests run on DuckDB as an independent check.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hourcast.queries import hourly, intake, reports, scoring, streams, tables
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries by name."""
+    return {
+        name: function
+        for module in (intake, hourly, reports, scoring, tables, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -20,7 +20,14 @@ def latest_bulletin_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hour_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's winner with its cloud layers, also offered to SQL as the view ``hour_layers``."""
-    return serving.create_layer_view(read_bulletins(spark, data_dir))
+    serving.create_views(read_bulletins(spark, data_dir), ["hour_layers"])
+    return spark.table("hour_layers")
+
+
+def hourly_cloud_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's cloud measures by type of cloud, asked of the view ``hour_layers`` in SQL."""
+    serving.create_views(read_bulletins(spark, data_dir), ["hour_layers"])
+    return spark.sql(serving.CLOUDS_BY_TYPE)
 
 
 def all_bulletin_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +72,11 @@ def forecast_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.revision_history(read_bulletins(spark, data_dir))
 
 
+def forecast_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each station's successive issues went back and forth on the wind, per month."""
+    return versions.stability(read_bulletins(spark, data_dir))
+
+
 def prevailing_and_tempo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station hour's prevailing forecast, and the worst case of the same issue."""
     return versions.prevailing_and_worst(read_bulletins(spark, data_dir))

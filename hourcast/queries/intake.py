@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from hourcast.jobs import bulletin_store, feed_loading
 from hourcast.plans import bulletins, feed, quality
-from hourcast.sources.feed_files import restore_feed_folder
 from hourcast.sources.inputs import location, read_bulletins, read_feed_lines, read_stations
 from hourcast.sources.schemas import BULLETIN_TEXTS
 from hourcast.storage.tables import Table
@@ -24,8 +23,7 @@ def typed_bulletins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cloud_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per cloud layer of every bulletin."""
-    layers = bulletins.layer_rows(read_bulletins(spark, data_dir))
-    return layers.select("seq", "layer_no", "cover", "base_height", "cloud_type")
+    return bulletins.layers(read_bulletins(spark, data_dir))
 
 
 def issue_order_number(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +42,7 @@ def superseded_bulletin_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the bulletins into current and archived ones, and tell why for each."""
     table = Workspace(spark).table("bulletins")
     purge = bulletin_store.purge_superseded(spark, location(data_dir, "bulletins"), table)
-    return purge.decisions.read()
+    return purge.decisions
 
 
 def station_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +65,8 @@ def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the landed files from their archived lines, and record what each file held."""
     workspace = Workspace(spark)
-    folder = workspace.path("landed")
-    names = restore_feed_folder(read_feed_lines(spark, data_dir), folder)
-    return feed_loading.record_manifest(spark, folder, workspace.table("manifest"), names).read()
+    source, folder = location(data_dir, "feed_lines"), workspace.path("landed")
+    return feed_loading.restore_files(spark, source, folder, workspace.table("manifest")).read()
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,11 @@ def low_ceiling_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.low_ceiling_spells(_forecast(spark, data_dir))
 
 
+def convective_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unbroken spells with towering cloud, which may bring thunderstorms."""
+    return series.convective_spells(_forecast(spark, data_dir))
+
+
 def low_ceiling_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Low ceilings that touch in space and time, grouped into weather systems."""
     forecast = _forecast(spark, data_dir)

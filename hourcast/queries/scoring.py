@@ -1,18 +1,25 @@
 """How good the forecasts are, and what can be learnt from them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.jobs import calibration
 from hourcast.models import plausibility, regimes, wind_speed
-from hourcast.plans import verification
+from hourcast.plans import observed, verification
 from hourcast.plans.hours import current_forecast
-from hourcast.sources.inputs import read_bulletins, read_observations, read_stations
+from hourcast.sources.inputs import location, read_bulletins, read_observations, read_stations
 from hourcast.storage.workspace import Workspace
 
 # Models learn from the reports before this UTC time and are scored on the others.
 TRAINING_CUT = "2024-11-10 00:00:00"
 
 
+def observed_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four measures per station and hour as they were measured, after corrections."""
+    return observed.hourly_summary(read_observations(spark, data_dir))
+
+
 def forecast_observation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every weather report beside the forecast that was in force."""
     return verification.all_pairs(*_both_sides(spark, data_dir))
@@ -37,28 +44,14 @@ def wind_bias_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wind_speed_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later forecast speeds, corrected by a model of the earlier ones."""
-    workspace = Workspace(spark)
-    result = calibration.calibrate_wind_speed(
-        *_both_sides(spark, data_dir),
-        cut=TRAINING_CUT,
-        model_folder=workspace.path("model"),
-        table=workspace.table("scored"),
-    )
-    return result.scored.read().select(
+    return _scored(spark, data_dir, calibration.calibrate_wind_speed).select(
         "obs_id", "station_id", "forecast_speed", "observed_speed", "corrected_speed"
     )
 
 
 def low_ceiling_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later reports' probability of a low ceiling, by a model of the earlier ones."""
-    workspace = Workspace(spark)
-    result = calibration.calibrate_low_ceiling(
-        *_both_sides(spark, data_dir),
-        cut=TRAINING_CUT,
-        model_folder=workspace.path("model"),
-        table=workspace.table("scored"),
-    )
-    return result.scored.read().select(
+    return _scored(spark, data_dir, calibration.calibrate_low_ceiling).select(
         "obs_id", "station_id", "forecast_low", "observed_low", "probability"
     )
 
@@ -77,3 +70,18 @@ def implausible_bulletin_scores(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _both_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_observations(spark, data_dir), read_bulletins(spark, data_dir)
+
+
+def _scored(
+    spark: SparkSession, data_dir: str, calibrate: Callable[..., calibration.Calibration]
+) -> DataFrame:
+    workspace = Workspace(spark)
+    result = calibrate(
+        spark,
+        location(data_dir, "observations"),
+        location(data_dir, "bulletins"),
+        cut=TRAINING_CUT,
+        model_folder=workspace.path("model"),
+        table=workspace.table("scored"),
+    )
+    return result.scored.read()

@@ -1,8 +1,8 @@
 """The queries' results restated in DuckDB SQL, a row per hour and without regard for scale.
 
 Each file is one ``SELECT`` over the input tables. Its ``-- uses:`` line names the other files whose
-results it reads. For a query whose result is partly open, the file states the fixed part under
-another name.
+results it reads. For a query whose result is partly open, a file of another name states the fixed
+part.
 """
 
 import re

@@ -8,4 +8,5 @@ UNION ALL
 SELECT *, 'unchanged' FROM (SELECT * FROM fresh INTERSECT SELECT * FROM stored)
 UNION ALL
 SELECT *, 'updated'
-FROM (SELECT * FROM fresh EXCEPT SELECT * FROM stored) SEMI JOIN stored USING (station_id, hour_label)
+FROM (SELECT * FROM fresh EXCEPT SELECT * FROM stored)
+SEMI JOIN stored USING (station_id, hour_label)

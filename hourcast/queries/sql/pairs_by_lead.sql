@@ -19,4 +19,5 @@ FROM reports r
 LEFT JOIN clock_hours f ON f.station_id = r.station_id
     AND f.hour = date_trunc('hour', r.observed_time)
     AND f.issue_time <= r.observed_time - to_hours(r.lead_hours)
-QUALIFY row_number() OVER (PARTITION BY obs_id, lead_hours ORDER BY f.issue_time DESC, f.seq DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY obs_id, lead_hours ORDER BY f.issue_time DESC, f.seq DESC) = 1

@@ -8,8 +8,8 @@ WITH levelled AS (
         FROM clock_winners LEFT JOIN stations USING (station_id)
     )
 ), voted AS (
-    SELECT *,
-        count(wind_direction) OVER (PARTITION BY level, region_name, year_month, wind_direction) AS n
+    SELECT *, count(wind_direction) OVER (
+        PARTITION BY level, region_name, year_month, wind_direction) AS n
     FROM levelled
 )
 SELECT level, region_name, year_month, count(*) AS hour_count,

@@ -4,7 +4,8 @@ WITH marked AS (
     FROM bulletins
     WHERE station_id IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_silence) OVER (PARTITION BY station_id ORDER BY received_at) AS n
+    SELECT *,
+        count(*) FILTER (after_silence) OVER (PARTITION BY station_id ORDER BY received_at) AS n
     FROM marked
 )
 SELECT station_id, min(received_at) AS first_received, max(received_at) AS last_received,

@@ -3,7 +3,8 @@
 WITH split AS (
     SELECT text, regexp_extract(
         trim(text, ' '),
-        '^(\d{4}-\d\d-\d\d)[T ]([01]\d|2[0-3])((?::[0-5]\d){2})(?:\.\d+)?(?:Z|([+-])(\d\d):([0-5]\d))?$',
+        '^(\d{4}-\d\d-\d\d)[T ]([01]\d|2[0-3])((?::[0-5]\d){2})(?:\.\d+)?'
+            || '(?:Z|([+-])(\d\d):([0-5]\d))?$',
         ['ymd', 'hh', 'rest', 'sign', 'zone_hh', 'zone_mm']) AS part
     FROM (SELECT DISTINCT unnest(times) AS text FROM all_texts)
 ), local_times AS (

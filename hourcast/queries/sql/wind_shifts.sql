@@ -5,11 +5,13 @@ WITH steps AS (
             THEN abs(a.wind_direction - b.wind_direction) END AS apart,
         least(apart, 360 - apart) AS turn_degrees,
         coalesce(abs(speed_change) >= 10, false) AS by_speed,
-        coalesce(turn_degrees >= 60 AND (a.wind_speed >= 10 OR b.wind_speed >= 10), false) AS by_turn
+        coalesce(turn_degrees >= 60 AND (a.wind_speed >= 10 OR b.wind_speed >= 10), false)
+            AS by_turn
     FROM clock_winners a
     JOIN clock_winners b ON a.station_id = b.station_id AND b.hour = a.hour + INTERVAL 1 HOUR
 )
 SELECT station_id, hour_label, speed_change, turn_degrees,
-    CASE WHEN NOT by_turn THEN 'speed' WHEN NOT by_speed THEN 'direction' ELSE 'both' END AS shift_kind
+    CASE WHEN NOT by_turn THEN 'speed' WHEN NOT by_speed THEN 'direction' ELSE 'both' END
+        AS shift_kind
 FROM steps
 WHERE by_speed OR by_turn

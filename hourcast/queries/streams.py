@@ -1,11 +1,11 @@
-"""The streaming jobs, fed with the stored history in several deliveries with a restart after each."""
+"""The streaming jobs, fed the stored history in several deliveries with a restart after each."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.jobs.summary_tables import HOUR_COLUMNS, STATION_HOUR_COLUMNS
-from hourcast.sources.inputs import read_bulletins, read_feed_lines, read_observations, read_stations
+from hourcast.sources.inputs import location, read_bulletins, read_feed_lines, read_observations
 from hourcast.storage.workspace import Workspace
 from hourcast.streaming import busts, feed, monitor, resends, sessions, summary
 from hourcast.streaming.replay import replay
@@ -14,7 +14,7 @@ from hourcast.streaming.replay import replay
 def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly summary, kept current as bulletin files arrive."""
     inbox, targets = _places(spark)
-    job = partial(summary.update_summary, spark, inbox, per_station=False, **targets)
+    job = partial(summary.update_hourly_summary, spark, inbox, **targets)
     table = replay({inbox: read_bulletins(spark, data_dir)}, "received_at", job)
     return table.read().select(*HOUR_COLUMNS)
 
@@ -24,7 +24,7 @@ def stream_station_summary(
 ) -> DataFrame:
     """The station summary, kept current across a stop and a restart."""
     inbox, targets = _places(spark)
-    job = partial(summary.update_summary, spark, inbox, per_station=True, **targets)
+    job = partial(summary.update_station_summary, spark, inbox, **targets)
     table = replay({inbox: read_bulletins(spark, data_dir)}, "received_at", job, [stop_at])
     return table.read().select(*STATION_HOUR_COLUMNS, "seq")
 
@@ -46,8 +46,8 @@ def stream_bulletin_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_issue_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issued, late and unusable bulletins per region, in sliding six-hour periods."""
     inbox, targets = _places(spark)
-    stations = read_stations(spark, data_dir)
-    job = partial(monitor.update_issue_counts, spark, inbox, stations, **targets)
+    register = location(data_dir, "stations")
+    job = partial(monitor.update_issue_counts, spark, inbox, register, **targets)
     return replay({inbox: read_bulletins(spark, data_dir)}, "received_at", job)
 
 

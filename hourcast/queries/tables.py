@@ -1,5 +1,6 @@
 """The life of the summary tables: publishing, updating, serving and tidying them."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +9,7 @@ from hourcast.jobs import feed_loading, maintenance, publishing, serving
 from hourcast.jobs.summary_tables import HOUR_COLUMNS, STATION_HOUR_COLUMNS, ensure_summary
 from hourcast.plans.summary import summarise
 from hourcast.sources.inputs import location, read_bulletins, scan_legacy_hours
-from hourcast.storage.compaction import compact
+from hourcast.storage.compaction import FileCounts, compact
 from hourcast.storage.workspace import Workspace
 
 
@@ -44,10 +45,11 @@ def summary_incremental_upsert(
     spark: SparkSession, data_dir: str, second_load_from: str = "2024-11-10 00:00:00"
 ) -> DataFrame:
     """The station summary built in two loads by arrival, with what the second did to each row."""
-    bulletins, table = read_bulletins(spark, data_dir), _new_table(spark)
+    bulletins = read_bulletins(spark, data_dir)
+    summary = maintenance.open_for_loads(spark, _new_table(spark))
     is_early = F.col("received_at") < F.lit(second_load_from).cast("timestamp_ntz")
-    maintenance.upsert_bulletins(bulletins.where(is_early), table, "first")
-    summary = maintenance.upsert_bulletins(bulletins.where(~is_early), table, "second")
+    maintenance.upsert_bulletins(summary, bulletins.where(is_early), "first")
+    maintenance.upsert_bulletins(summary, bulletins.where(~is_early), "second")
     return maintenance.changes_by(summary, "second").select(*STATION_HOUR_COLUMNS, "seq", "change")
 
 
@@ -91,16 +93,15 @@ def summary_compaction(spark: SparkSession, data_dir: str, writers: int = 16) ->
     legacy = scan_legacy_hours(spark, location(data_dir, "legacy_hours")).select("*", month)
     summary = ensure_summary(spark, _new_table(spark), "run_id", *STATION_HOUR_COLUMNS)
     summary.append(legacy.repartition(max(writers, spark.sparkContext.defaultParallelism)))
-    files = spark.createDataFrame(
-        compact(summary), "year_month STRING, files_before BIGINT, files_after BIGINT"
-    )
+    files = _file_counts(spark, compact(summary))
+    speed_sum = "CAST(sum(CAST(average_wind_speed AS DECIMAL(10, 1))) AS DECIMAL(20, 1))"
     totals = (
         summary.read()
         .groupBy(month)
         .agg(
             F.expr("count(*) AS row_count"),
             F.expr("count(DISTINCT station_id, hour_label) AS station_hours"),
-            F.expr("CAST(sum(CAST(average_wind_speed AS DECIMAL(10, 1))) AS DECIMAL(20, 1)) AS speed_sum"),
+            F.expr(f"{speed_sum} AS speed_sum"),
             F.expr("sum(average_cloud_base_height) AS base_height_sum"),
         )
     )
@@ -114,8 +115,7 @@ def summary_period_read(
     end: str = "2024-11-05 00:00:00",
 ) -> DataFrame:
     """A forecast period, served in time order from the stored station summary."""
-    source = location(data_dir, "bulletins")
-    summary = publishing.publish_station_summary(spark, source, _new_table(spark))
+    summary = publishing.store_station_summary(read_bulletins(spark, data_dir), _new_table(spark))
     return serving.read_period(spark, summary.name, start, end)
 
 
@@ -133,3 +133,9 @@ def _new_table(spark: SparkSession) -> str:
 def _migrated_table(spark: SparkSession, data_dir: str) -> str:
     source = location(data_dir, "legacy_hours")
     return maintenance.migrate_legacy_table(spark, source, _new_table(spark)).name
+
+
+def _file_counts(spark: SparkSession, counts: list[FileCounts]) -> DataFrame:
+    schema = pa.schema({"partition": "string", "files_before": "int64", "files_after": "int64"})
+    rows = pa.Table.from_pylist([month._asdict() for month in counts], schema)
+    return spark.createDataFrame(rows).withColumnRenamed("partition", "year_month")

@@ -5,20 +5,34 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results don't depend on these; hot join keys rely on adaptive execution to be split.
-_SETTINGS = {
+# Results don't depend on these, and each yields to a value that the deployment has set.
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Bulletins compress tenfold and are costly to parse, so small inputs are worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The state that recognises resent bulletins never expires, so it must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
-def build_session(name: str = "hourcast", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or start a session. ``settings`` win over the defaults, e.g. for the broadcast limit."""
-    builder = SparkSession.builder.appName(name)
-    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+def build_session(
+    name: str = "hourcast", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Get or start a session with the library's defaults and any further Spark ``settings``."""
+    spark = (
+        SparkSession.builder.appName(name)
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config(map=dict(settings or {}))
+        .getOrCreate()
+    )
+    for key, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,7 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hourcast-"))
     return context.getCheckpointDir()

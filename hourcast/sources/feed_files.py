@@ -3,30 +3,53 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourcast.operators.numbering import number_rows
+
 # A restored file is a folder of this prefix. It holds one part, or several if it is huge.
 _RESTORED = "landed_file"
 
+_FILE_NAME = f"""
+    coalesce(
+        nullif(regexp_extract(_metadata.file_path, '/{_RESTORED}=([^/]+)/[^/]+$'), ''),
+        url_decode(replace(_metadata.file_name, '+', '%2B'))) AS file_name"""
+_LANDED_AT = """
+    TIMESTAMP_NTZ '1970-01-01'
+    + make_dt_interval(0, 0, 0, unix_seconds(_metadata.file_modification_time)) AS landed_at"""
+
 
 def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``raw_line`` for every line of the files under ``folder``."""
     lines = spark.read.text(folder, recursiveFileLookup=True)
-    restored_name = f"regexp_extract(_metadata.file_path, '/{_RESTORED}=([^/]+)/[^/]+$')"
-    own_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    return lines.selectExpr(
-        f"coalesce(nullif({restored_name}, ''), {own_name}) AS file_name", "value AS raw_line"
+    return lines.selectExpr(_FILE_NAME, "value AS raw_line")
+
+
+def number_feed_folder(spark: SparkSession, folder: str, first_line_id: int = 1) -> DataFrame:
+    """The files under ``folder`` as feed lines, numbered by when they landed and then in order."""
+    lines = spark.read.text(folder, recursiveFileLookup=True).selectExpr(
+        _FILE_NAME,
+        _LANDED_AT,
+        "value AS raw_line",
+        "_metadata.file_path AS file_path",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS position",
+    )
+    numbered = number_rows(lines, ["landed_at", "file_path", "block", "position"], "number")
+    return numbered.selectExpr(
+        f"number + {first_line_id - 1} AS line_id", "file_name", "landed_at", "raw_line"
     )
 
 
 def restore_feed_folder(lines: DataFrame, folder: str) -> DataFrame:
     """Write archived feed lines back as the files they landed in, into a new ``folder``.
 
-    A line delivered twice is written once, and line breaks inside a line become spaces. Not every
-    name is fit for a file system, so files are stored under a safe spelling with a digest.
+    A line delivered twice is written once, and line breaks inside a line become spaces. A leading
+    byte order mark gets a space too, since readers drop it from whichever line comes first. Not
+    every name is fit for a file system, so files are stored under a safe spelling with a digest.
     Returns each ``file_name`` with its ``stored_name``.
     """
     readable = "regexp_replace(substr(file_name, 1, 100), '[^A-Za-z0-9._-]', '_')"
     stored_name = F.expr(f"concat({readable}, '-', sha2(file_name, 256))")
-    text = F.expr(r"regexp_replace(coalesce(raw_line, ''), r'[\r\n]', ' ') AS value")
+    text = F.expr(r"regexp_replace(coalesce(raw_line, ''), r'[\r\n]|^(?=\x{FEFF})', ' ') AS value")
     (
         lines.distinct()
         .hint("rebalance", "file_name")

@@ -1,4 +1,7 @@
-"""Read the input tables of a data folder, where each is ``<name>.parquet``."""
+"""Read the input tables from any location, or from a data folder of ``<name>.parquet``."""
+
+from collections.abc import Iterable, Mapping
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +18,21 @@ def scan_bulletins(spark: SparkSession, path: str, file_format: str = "parquet")
     return spark.read.schema(schemas.BULLETINS).format(file_format).load(path)
 
 
+def bulletins_from_records(spark: SparkSession, records: Iterable[Mapping[str, str]]) -> DataFrame:
+    """Raw bulletins, received now, from a few records under the feed's keys, for trying things."""
+    now = datetime.now(UTC).replace(tzinfo=None)
+    rows = [
+        (position, *(record.get(key) for key in schemas.FEED_KEYS.values()), now)
+        for position, record in enumerate(records)
+    ]
+    return spark.createDataFrame(rows, schemas.BULLETINS)
+
+
+def scan_observations(spark: SparkSession, path: str) -> DataFrame:
+    """Raw reports of measured weather from any location."""
+    return spark.read.schema(schemas.OBSERVATIONS).parquet(path)
+
+
 def scan_feed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Unparsed feed lines from any location."""
     return spark.read.schema(schemas.FEED_LINES).parquet(path)
@@ -42,7 +60,7 @@ def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data folder's raw reports of measured weather."""
-    return spark.read.schema(schemas.OBSERVATIONS).parquet(location(data_dir, "observations"))
+    return scan_observations(spark, location(data_dir, "observations"))
 
 
 def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:

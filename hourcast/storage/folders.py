@@ -1,7 +1,7 @@
 """The few file operations that Spark's own API lacks, on any Hadoop file system."""
 
 import uuid
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -16,7 +16,7 @@ class Usage(NamedTuple):
 
 def fresh_name(prefix: str) -> str:
     """A name that no other run uses. Names with the same prefix sort by age."""
-    return f"{prefix}{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}_{uuid.uuid4().hex[:8]}"
+    return f"{prefix}{datetime.now(UTC):%Y%m%d%H%M%S%f}_{uuid.uuid4().hex[:8]}"
 
 
 class Folder:

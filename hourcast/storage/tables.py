@@ -11,7 +11,7 @@ takes one writer at a time.
 
 import json
 import re
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from typing import Self
 from urllib.parse import unquote
 
@@ -64,15 +64,32 @@ class Table:
         layout = f"PARTITIONED BY ({partition_by})" if partition_by else ""
         columns = cls._declare(list(fields))
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout}")
-        return cls(spark, name)
+        table = cls(spark, name)
+        if table.partition_column != partition_by:
+            raise ValueError(f"{name} exists with other partitions than this job writes.")
+        return table
 
     @classmethod
     def save(cls, rows: DataFrame, name: str, partition_by: str | None = None) -> Self:
-        """Make ``rows`` the content of the table, creating it with their schema if it is missing."""
+        """Make ``rows`` the content of the table, creating it with their schema if needed."""
         table = cls.ensure(rows.sparkSession, name, rows.schema, partition_by)
         table.replace(rows)
         return table
 
+    @classmethod
+    def save_apart(cls, rows: DataFrame, by: str, names: Mapping[str, str]) -> dict[str, Self]:
+        """Fill several tables in one pass. ``names`` has the table for each value of ``by``."""
+        spark, schema = rows.sparkSession, rows.drop(by).schema
+        tables = {value: cls.ensure(spark, name, schema) for value, name in names.items()}
+        written = next(iter(tables.values()))._new_version()
+        rows.write.partitionBy(by).parquet(written)
+        for value, table in tables.items():
+            part, version = Folder(spark, f"{written}/{by}={value}"), table._new_version()
+            part.create()
+            part.move_to(version)
+            table._point_at(version)
+        return tables
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows of the table, or of some partitions, under the names used in code."""
         plain_names = {stored: plain for plain, stored in self.stored_names.items()}
@@ -81,6 +98,12 @@ class Table:
             return rows
         return rows.where(F.col(self.partition_column).isin(list(partitions)))
 
+    def read_matching(self, values: DataFrame) -> DataFrame:
+        """The rows of the partitions whose value occurs in the same column of ``values``."""
+        stored = values.where(F.col(self.partition_column).isin(self.partitions()))
+        matches = stored.select(self.partition_column).distinct().collect()
+        return self.read([value for (value,) in matches])
+
     def widen(self, schema: StructType) -> None:
         """Add the columns that the table lacks. No file changes; old rows read null there."""
         known = self.read().columns
@@ -102,7 +125,7 @@ class Table:
             return
         version = self._new_version()
         self._conform(rows).write.parquet(version)
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(version)}")
+        self._point_at(version)
 
     def replace_partitions(self, rows: DataFrame, including: Collection = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and leave the files of the others alone.
@@ -123,28 +146,13 @@ class Table:
 
         additions = []
         for value, folder in written.items():
-            partition, location = self._partition(value), f"LOCATION {sql_text(folder)}"
             if value in existing:
-                self.spark.sql(f"ALTER TABLE {self.name} {partition} SET {location}")
+                self._point_at(folder, self._partition(value))
             else:
-                additions.append(f"{partition} {location}")
+                additions.append(f"{self._partition(value)} LOCATION {sql_text(folder)}")
         if additions:
             self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(additions)}")
 
-    def merge(
-        self,
-        rows: DataFrame,
-        partitions: Collection[str],
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> None:
-        """Rewrite ``partitions``, those that ``rows`` fall in, as ``combine(stored, rows)``.
-
-        If combining the same rows twice changes nothing, a stopped merge can simply be run again.
-        """
-        if partitions:
-            stored = self.read(set(partitions).intersection(self.partitions()))
-            self.replace_partitions(combine(stored, rows), partitions)
-
     def partitions(self) -> list[str]:
         """The partition values that the catalog knows, as text."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
@@ -187,6 +195,9 @@ class Table:
         statement = f"DESCRIBE TABLE EXTENDED {self.name} {partition} AS JSON"
         return json.loads(self.spark.sql(statement).collect()[0][0])
 
+    def _point_at(self, folder: str, partition: str = "") -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {partition} SET LOCATION {sql_text(folder)}")
+
     def _new_version(self) -> str:
         return f"{self._root}/{fresh_name(_VERSION)}"
 

@@ -1,6 +1,7 @@
 """Structured Streaming jobs over folders in which Parquet files arrive.
 
-Each job takes in the files that are present, saves its progress in its checkpoint folder and
-stops; the next start reads only newer files. Data can be weeks late and must still count, so there
-are no watermarks. A job's checkpoint and its tables belong together: start afresh with both.
+A job takes in the files that are present, saves its progress in its checkpoint folder and stops;
+the next start reads only newer files. Given an ``interval`` such as ``"5 minutes"``, it keeps
+running instead. Data can be weeks late and must still count, so there are no watermarks. A job's
+checkpoint and its tables belong together: start afresh with both.
 """

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from hourcast.functions import utc
 from hourcast.operators.reuse import cached
 from hourcast.plans import verification
-from hourcast.plans.hours import STATION_DAY
 from hourcast.plans.verification import WIND
 from hourcast.sources.schemas import BULLETINS, OBSERVATIONS
 from hourcast.storage.tables import Table
-from hourcast.streaming.runner import BatchLog, read_inbox, run_available
+from hourcast.streaming.runner import BatchLog, read_inbox, run_stream
 
 BUST_KNOTS = 10
 
@@ -19,58 +18,64 @@ _ALERTS = """
     forecast_speed DECIMAL(3, 1), observed_speed DECIMAL(3, 1), speed_error DECIMAL(4, 1),
     year_month STRING"""
 
+_STATION_DAY = "concat(day, ' ', station_id) AS station_day"
+
 
 def update_alerts(
-    spark: SparkSession, bulletin_inbox: str, observation_inbox: str, table: str, checkpoint: str
+    spark: SparkSession,
+    bulletin_inbox: str,
+    observation_inbox: str,
+    table: str,
+    checkpoint: str,
+    *,
+    interval: str | None = None,
 ) -> DataFrame:
-    """Keep one alert per busted report in ``table``, and return its rows.
+    """Keep one alert per report whose wind is far off the forecast, and return the alerts.
 
     A stream-stream join can't withdraw a match, but a late bulletin must be able to. So both sides
-    are kept, in ``<table>_forecasts`` and ``<table>_reports``, and each batch judges again the
-    reports of exactly those station days for which it brought something new.
+    are kept in ``<table>_history``, and each batch judges again the reports of just those station
+    days for which it brought something new.
     """
-    bulletins = read_inbox(spark, bulletin_inbox, BULLETINS)
-    observations = read_inbox(spark, observation_inbox, OBSERVATIONS)
-    forecasts = BatchLog(spark, f"{table}_forecasts", verification.candidates(bulletins, WIND).schema)
-    reports = BatchLog(spark, f"{table}_reports", verification.reports(observations, WIND).schema)
+    forecasts = verification.candidates(read_inbox(spark, bulletin_inbox, BULLETINS), WIND)
+    reports = verification.reports(read_inbox(spark, observation_inbox, OBSERVATIONS), WIND)
+    arrivals = forecasts.unionByName(reports, allowMissingColumns=True)
+    history = BatchLog(spark, f"{table}_history", arrivals.schema)
     alerts = Table.ensure(spark, table, _ALERTS, "year_month")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new_forecasts = verification.candidates(batch.where("obs_id IS NULL"), WIND)
-        new_reports = verification.reports(batch.where("obs_id IS NOT NULL"), WIND)
         # In order of days, so that later batches can skip most of these files.
-        forecasts.add(new_forecasts.sortWithinPartitions("day"), batch_id)
-        reports.add(new_reports.sortWithinPartitions("day"), batch_id)
-        touched = (
-            forecasts.read_batch(batch_id)
-            .select(*STATION_DAY)
-            .union(reports.read_batch(batch_id).select(*STATION_DAY))
-        )
-        with cached(touched.distinct()) as station_days:
-            _judge_again(station_days, reports.read(), forecasts.read(), alerts)
-
-    run_available(bulletins.unionByName(observations, allowMissingColumns=True), checkpoint, apply)
-    return alerts.read().drop("year_month")
+        history.add(batch.sortWithinPartitions("day"), batch_id)
+        station_days = history.read_batch(batch_id).selectExpr("day", _STATION_DAY).distinct()
+        with cached(station_days) as touched:
+            month_by_day = dict(touched.select("day", utc.month_of_day("day")).distinct().collect())
+            on_these_days = history.read().where(F.col("day").isin(list(month_by_day)))
+            evidence = _match(on_these_days, touched, "left_semi")
+            raised = _busts(
+                evidence.where("obs_id IS NOT NULL").select(*reports.columns),
+                evidence.where("obs_id IS NULL").select(*forecasts.columns),
+            )
+            _replace_alerts(alerts, set(month_by_day.values()), touched, raised)
 
+    run_stream(arrivals, apply, checkpoint, interval)
+    return alerts.read().drop("year_month")
 
-def _judge_again(
-    station_days: DataFrame, reports: DataFrame, forecasts: DataFrame, alerts: Table
-) -> None:
-    month_by_day = dict(station_days.select("day", utc.month_of_day("day")).distinct().collect())
-    months = set(month_by_day.values())
-    on_these_days = F.col("day").isin(list(month_by_day))
-    keys = list(STATION_DAY)
 
-    judged = reports.where(on_these_days).join(station_days, keys, "left_semi").distinct()
-    paired = verification.pair_up(judged, forecasts.where(on_these_days))
-    raised = (
-        verification.with_winds(paired)
+def _busts(reports: DataFrame, forecasts: DataFrame) -> DataFrame:
+    return (
+        verification.with_winds(verification.pair_up(reports, forecasts))
         .where(f"abs(speed_error) >= {BUST_KNOTS}")
         .withColumn("year_month", utc.month_of_day("day"))
     )
+
+
+def _replace_alerts(alerts: Table, months: set[str], touched: DataFrame, raised: DataFrame) -> None:
     stored = alerts.read(months)
-    standing = stored.withColumn("day", utc.day_number("observed_time")).join(
-        station_days, keys, "left_anti"
-    )
+    dated = stored.withColumn("day", utc.day_number("observed_time"))
+    standing = _match(dated, touched, "left_anti")
     current = standing.select(*stored.columns).union(raised.select(*stored.columns))
     alerts.replace_partitions(current.hint("rebalance", "year_month"), months)
+
+
+def _match(rows: DataFrame, touched: DataFrame, how: str) -> DataFrame:
+    """Spark broadcasts the cached side if it is small, or else splits a hot station's days."""
+    return rows.selectExpr("*", _STATION_DAY).join(touched.drop("day"), "station_day", how)

@@ -10,7 +10,7 @@ from hourcast.operators.reuse import cached
 from hourcast.plans import feed
 from hourcast.plans.bulletins import TYPED_COLUMNS, VALIDITY_FAULT, with_times, with_wind
 from hourcast.sources.schemas import FEED_LINES
-from hourcast.streaming.runner import BatchLog, read_inbox, run_available
+from hourcast.streaming.runner import BatchLog, read_inbox, run_stream
 
 
 class RoutedLines(NamedTuple):
@@ -31,11 +31,13 @@ class RoutedLines(NamedTuple):
         )
 
 
-def route_lines(spark: SparkSession, inbox: str, table: str, checkpoint: str) -> RoutedLines:
-    """Append usable bulletins to ``table`` and all other lines to ``<table>_quarantine``.
+def route_lines(
+    spark: SparkSession, inbox: str, table: str, checkpoint: str, *, interval: str | None = None
+) -> RoutedLines:
+    """Append the usable bulletins among arriving feed lines to a table, and quarantine the rest.
 
-    A line delivered again is recognised by its id in these tables, however much later it comes.
-    Only the range of ids that a batch holds is looked up.
+    The rest go to ``<table>_quarantine``. A line delivered again is recognised by its id in these
+    tables, however much later it comes. Only the range of ids that a batch holds is looked up.
     """
     lines = read_inbox(spark, inbox, FEED_LINES)
     layout = _route(_judge(lines))
@@ -56,7 +58,7 @@ def route_lines(spark: SparkSession, inbox: str, table: str, checkpoint: str) ->
             accepted.add(routed.accepted, batch_id)
             quarantine.add(routed.quarantined.hint("rebalance"), batch_id)
 
-    run_available(lines, checkpoint, apply)
+    run_stream(lines, apply, checkpoint, interval)
     return RoutedLines(accepted.read(), quarantine.read())
 
 

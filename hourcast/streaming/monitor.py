@@ -8,9 +8,12 @@ from hourcast.operators.latest import newest_per_key
 from hourcast.operators.lookup import lookup
 from hourcast.operators.reuse import cached, evaluate_once
 from hourcast.plans.bulletins import IS_LATE, IS_USABLE, with_delay, with_times, with_wind
+from hourcast.sources.inputs import scan_stations
 from hourcast.sources.schemas import BULLETINS
 from hourcast.storage.tables import Table
-from hourcast.streaming.runner import read_inbox, run_available
+from hourcast.streaming.runner import read_inbox, run_stream
+
+_PERIOD = ("region_name", "period_start")
 
 
 def period_counts(bulletins: DataFrame, stations: DataFrame) -> DataFrame:
@@ -39,26 +42,28 @@ def period_counts(bulletins: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def update_issue_counts(
-    spark: SparkSession, inbox: str, stations: DataFrame, table: str, checkpoint: str
+    spark: SparkSession,
+    inbox: str,
+    register: str,
+    table: str,
+    checkpoint: str,
+    *,
+    interval: str | None = None,
 ) -> DataFrame:
-    """Keep :func:`period_counts` of all bulletins so far in ``table``, and return its rows.
+    """Keep the counts of issued, late and unusable bulletins per region and period in a table.
 
-    The state has one row per region and period. A batch stores the new totals of the periods that
-    it touched, not increments, so a repeated batch counts nothing twice.
+    ``register`` is the location of the stations. The state has one row per region and period. A
+    batch stores the new totals of the periods that it touched, not increments, so a repeated batch
+    counts nothing twice. Returns the table's rows.
     """
-    counts = period_counts(read_inbox(spark, inbox, BULLETINS), stations).withColumn(
-        "year_month", utc.month_of_label("period_start")
-    )
+    counts = period_counts(read_inbox(spark, inbox, BULLETINS), scan_stations(spark, register))
+    counts = counts.withColumn("year_month", utc.month_of_label("period_start"))
     stored = Table.ensure(spark, table, counts.schema, "year_month")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            months = [row.year_month for row in batch.select("year_month").distinct().collect()]
-            stored.merge(batch, months, _highest_totals)
+            old_and_new = stored.read_matching(batch).unionByName(batch)
+            stored.replace_partitions(newest_per_key(old_and_new, _PERIOD, ["bulletin_count"]))
 
-    run_available(counts, checkpoint, apply, "update")
+    run_stream(counts, apply, checkpoint, interval)
     return stored.read().drop("year_month")
-
-
-def _highest_totals(old: DataFrame, new: DataFrame) -> DataFrame:
-    return newest_per_key(old.unionByName(new), ("region_name", "period_start"), ["bulletin_count"])

@@ -34,7 +34,7 @@ def replay(
         first, last = (micros or 0 for micros in times.agg(*span).first())
         cuts = [first + (last - first) * part // deliveries for part in range(1, deliveries)]
     else:
-        cuts = [F.unix_micros(F.lit(f"{cut}Z").cast("timestamp_ltz")) for cut in deliveries]
+        cuts = [F.unix_micros(utc.instant(cut)) for cut in deliveries]
     delivery = sum(((arrived >= cut).cast("int") for cut in cuts), F.lit(0))
 
     workspace = Workspace(spark)

@@ -4,15 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.sources.schemas import BULLETIN_TEXTS, BULLETINS
-from hourcast.streaming.runner import BatchLog, read_inbox, run_available
+from hourcast.streaming.runner import BatchLog, read_inbox, run_stream
 
 
-def pass_first_copies(spark: SparkSession, inbox: str, table: str, checkpoint: str) -> DataFrame:
-    """Append each new combination of the eight texts to ``table``, and return the table's rows.
+def pass_first_copies(
+    spark: SparkSession, inbox: str, table: str, checkpoint: str, *, interval: str | None = None
+) -> DataFrame:
+    """Append each new combination of the eight texts to a table, and return the table's rows.
 
     ``dropDuplicates`` would shuffle all copies of a bulletin to one task. An aggregate reduces them
     first and keeps the same state. In a stream ``current_timestamp`` identifies the batch, so a
     bulletin is new while its first and its last batch are the same.
+
+    The state grows with the distinct bulletins. It needs the RocksDB state store, which
+    :func:`hourcast.session.build_session` selects.
     """
     first_copies = (
         read_inbox(spark, inbox, BULLETINS)
@@ -23,5 +28,5 @@ def pass_first_copies(spark: SparkSession, inbox: str, table: str, checkpoint: s
         .drop("is_new")
     )
     passed_on = BatchLog(spark, table, first_copies.schema)
-    run_available(first_copies, checkpoint, passed_on.add, "update")
+    run_stream(first_copies, passed_on.add, checkpoint, interval)
     return passed_on.read()

@@ -24,21 +24,23 @@ def read_inbox(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
     )
 
 
-def run_available(
+def run_stream(
     stream: DataFrame,
-    checkpoint: str,
     handle_batch: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
+    checkpoint: str,
+    interval: str | None = None,
 ) -> None:
-    """Pass everything that has arrived since the last run to ``handle_batch``, then stop.
+    """Pass the rows that are new or changed since the last run to ``handle_batch``.
 
-    After a failure Spark repeats the unfinished batch with the same rows and number.
+    Without an ``interval`` this returns when it has caught up; with one it runs until the query is
+    stopped. After a failure Spark repeats the unfinished batch with the same rows and number.
     """
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     (
         stream.writeStream.foreachBatch(handle_batch)
-        .outputMode(output_mode)
+        .outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
         .awaitTermination()
     )
@@ -47,8 +49,9 @@ def run_available(
 class BatchLog:
     """A table that grows by one partition per batch; a repeated batch replaces its own rows."""
 
-    def __init__(self, spark: SparkSession, name: str, schema: StructType):
-        numbered = StructType(list(schema)).add("batch_id", "long")
+    def __init__(self, spark: SparkSession, name: str, schema: StructType | str):
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        numbered = StructType(list(fields)).add("batch_id", "long")
         self.table = Table.ensure(spark, name, numbered, "batch_id")
 
     def add(self, rows: DataFrame, batch_id: int) -> None:

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hourcast.operators.runs import merge_runs
 from hourcast.plans.hours import STATION, with_station
 from hourcast.sources.schemas import BULLETINS
-from hourcast.streaming.runner import BatchLog, read_inbox, run_available
+from hourcast.streaming.runner import BatchLog, read_inbox, run_stream
 
 # A longer silence ends a session.
 _MAX_SILENCE = "INTERVAL 30 HOURS"
@@ -17,14 +16,16 @@ _SESSIONS = """
     bulletin_count BIGINT, is_open BOOLEAN"""
 
 
-def track_sessions(spark: SparkSession, inbox: str, table: str, checkpoint: str) -> DataFrame:
-    """Write each station's sessions to ``table``, and return all of them, open ones included.
+def track_sessions(
+    spark: SparkSession, inbox: str, table: str, checkpoint: str, *, interval: str | None = None
+) -> DataFrame:
+    """Write each station's sessions to a table, and return all of them, open ones included.
 
     A batch continues the sessions that the batch before it left open, one per station, and stores
     those that it closes with those that it leaves open, so its work doesn't grow with history.
     Spark's session windows can't do this: they report open sessions only by repeating all others.
     """
-    sessions = BatchLog(spark, table, StructType.fromDDL(_SESSIONS))
+    sessions = BatchLog(spark, table, _SESSIONS)
 
     def left_open(batch_ids: list[int]) -> DataFrame:
         return sessions.read_batch(max(batch_ids, default=-1)).where("is_open").drop("is_open")
@@ -32,9 +33,10 @@ def track_sessions(spark: SparkSession, inbox: str, table: str, checkpoint: str)
     def apply(batch: DataFrame, batch_id: int) -> None:
         carried = left_open([earlier for earlier in sessions.batch_ids() if earlier < batch_id])
         is_open = "last_received = max(last_received) OVER (PARTITION BY station_id) AS is_open"
-        sessions.add(_join_up(carried.unionByName(_bursts(batch))).selectExpr("*", is_open), batch_id)
+        continued = _join_up(carried.unionByName(_bursts(batch)))
+        sessions.add(continued.selectExpr("*", is_open), batch_id)
 
-    run_available(read_inbox(spark, inbox, BULLETINS), checkpoint, apply)
+    run_stream(read_inbox(spark, inbox, BULLETINS), apply, checkpoint, interval)
     closed = sessions.read().where("NOT is_open").drop("is_open")
     # Files that arrive out of order can bridge sessions that were already closed.
     return _join_up(closed.unionByName(left_open(sessions.batch_ids())))

@@ -1,31 +1,48 @@
-"""Keep a summary table current as bulletin files arrive."""
+"""Keep a summary table current as bulletin files arrive.
+
+The table is the state: each row keeps its winner's rank, so every hour stays open to revision and
+a repeated batch changes nothing. Only the months that a batch covers are rewritten. Bulletins that
+can't win an hour go to ``<table>_quarantine``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourcast.jobs.maintenance import upsert_bulletins
-from hourcast.jobs.summary_tables import SummaryTable, ensure_ranked_summary
-from hourcast.plans.bulletins import unusable
+from hourcast.jobs.maintenance import open_for_loads, upsert_bulletins
+from hourcast.jobs.summary_tables import SummaryTable
+from hourcast.operators.reuse import cached
+from hourcast.plans.bulletins import newest_per_validity, unusable
 from hourcast.sources.schemas import BULLETINS
-from hourcast.streaming.runner import BatchLog, read_inbox, run_available
+from hourcast.streaming.runner import BatchLog, read_inbox, run_stream
+
+_QUARANTINE = f"{BULLETINS}, reason STRING"
 
 
-def update_summary(
-    spark: SparkSession, inbox: str, table: str, checkpoint: str, *, per_station: bool
+def update_hourly_summary(
+    spark: SparkSession, inbox: str, table: str, checkpoint: str, *, interval: str | None = None
 ) -> SummaryTable:
-    """Decide again the hours that new bulletins cover, and replace those rows of the table.
+    """Decide again, over all stations together, the hours that arriving bulletins cover."""
+    summary = open_for_loads(spark, table, per_station=False)
+    quarantine = BatchLog(spark, f"{table}_quarantine", _QUARANTINE)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with cached(newest_per_validity(batch)) as bulletins:
+            quarantine.add(unusable(bulletins).hint("rebalance"), batch_id)
+            upsert_bulletins(summary, bulletins, f"batch {batch_id}")
 
-    The table is the state: each row keeps its winner's rank, so every hour stays open to revision
-    and a repeated batch changes nothing. Only the months that a batch covers are rewritten.
-    Bulletins that can't win an hour go to ``<table>_quarantine``.
-    """
-    bulletins = read_inbox(spark, inbox, BULLETINS)
-    summary = ensure_ranked_summary(spark, table, per_station=per_station)
-    quarantine = BatchLog(spark, f"{table}_quarantine", unusable(bulletins).schema)
+    run_stream(read_inbox(spark, inbox, BULLETINS), apply, checkpoint, interval)
+    return summary
+
+
+def update_station_summary(
+    spark: SparkSession, inbox: str, table: str, checkpoint: str, *, interval: str | None = None
+) -> SummaryTable:
+    """Decide again the station hours that arriving bulletins cover."""
+    summary = open_for_loads(spark, table)
+    quarantine = BatchLog(spark, f"{table}_quarantine", _QUARANTINE)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        quarantine.add(unusable(batch, need_station=per_station).hint("rebalance"), batch_id)
-        upsert_bulletins(batch, table, f"batch {batch_id}", per_station=per_station)
+        quarantine.add(unusable(batch, need_station=True).hint("rebalance"), batch_id)
+        upsert_bulletins(summary, batch, f"batch {batch_id}")
 
-    run_available(bulletins, checkpoint, apply)
-    spark.catalog.refreshTable(table)
+    run_stream(read_inbox(spark, inbox, BULLETINS), apply, checkpoint, interval)
     return summary
