@@ -31,7 +31,7 @@ def in_force(
     seconds.
     """
     key_day = [*keys, "day"]
-    events = _offers(versions, key_day, rank, leads).unionByName(
+    events = _offers(versions, rank[0], leads).unionByName(
         _questions(moments, keys, time), allowMissingColumns=True
     )
     timeline = newest_per_key(events, [*key_day, "hours", "_slot", time], rank)
@@ -45,11 +45,13 @@ def in_force(
         f"PARTITION BY {day}, hour_of_day ORDER BY {second}, {is_question}, {', '.join(rank)}"
         " ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
     )
+    version = ", ".join(column for column in versions.columns if column not in (*key_day, "hours"))
+    newest_so_far = f"last(if({is_question}, NULL, struct({version})), true) OVER ({so_far})"
     wanted = timeline.repartition(*key_day).withColumn("hours", F.expr(f"hours & {asked_about}"))
     return (
         explode_bits(wanted, "hours", "hour_of_day")
         .selectExpr("*", f"{each_lead} AS lead_hours")
-        .selectExpr(*keys, time, "lead_hours", f"last(_version, true) OVER ({so_far}) AS _answer")
+        .selectExpr(*keys, time, "lead_hours", f"{newest_so_far} AS _answer")
         .where(is_question)
         .select(*keys, time, "lead_hours", "_answer.*")
     )
@@ -62,21 +64,16 @@ def _questions(moments: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     return dated.selectExpr("*", f"{own_hour} AS hours")
 
 
-def _offers(
-    versions: DataFrame, key_day: Sequence[str], rank: Sequence[str], leads: Sequence[int]
-) -> DataFrame:
+def _offers(versions: DataFrame, issued: str, leads: Sequence[int]) -> DataFrame:
     """Each version's hours, with the ``_slot`` of issue within which only the newest can matter.
 
     The second of issue decides only in the hours that lie exactly a lead after the hour of issue.
     In all others, the versions of one hour of issue are either all in time or all too late.
     """
-    issue_second = f"unix_seconds({rank[0]})"
+    issue_second = f"unix_seconds({issued})"
     issue_hour = f"floor({issue_second} / 3600)"
     close = " | ".join(hour_bit(f"{issue_hour} + {lead}") for lead in leads)
     parts = f"""array(
         struct(hours & ({close}) AS hours, {issue_second} AS _slot),
         struct(hours & ~({close}) AS hours, {issue_hour} * 3600 AS _slot))"""
-    version = [column for column in versions.columns if column not in (*key_day, "hours")]
-    return versions.selectExpr(
-        *key_day, *rank, f"struct({', '.join(version)}) AS _version", f"inline({parts})"
-    ).where("hours != 0")
+    return versions.selectExpr("* EXCEPT (hours)", f"inline({parts})").where("hours != 0")

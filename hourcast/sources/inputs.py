@@ -1,51 +1,55 @@
-"""Read the input tables from any location, or from a data folder of ``<name>.parquet``."""
+"""Read the input tables from any location, or from a data folder of ``<name>.parquet``.
+
+A location is a file or a folder. It holds Parquet unless its name ends in ``.orc``, ``.json`` or
+``.jsonl``. JSON here has the table's own columns and must be well formed; the raw lines of relay
+gateways are read by :mod:`hourcast.sources.feed_files`.
+"""
 
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.sources import schemas
 
+_JSON = {"format": "json", "mode": "FAILFAST"}
+_OPTIONS_BY_SUFFIX = {".orc": {"format": "orc"}, ".json": _JSON, ".jsonl": _JSON}
 
-def location(data_dir: str, table: str) -> str:
-    """Where a table lies in a data folder."""
-    return f"{data_dir}/{table}.parquet"
 
+def format_options(path: str) -> Mapping[str, str]:
+    """The reader options for a location, for batches and streams alike."""
+    return _OPTIONS_BY_SUFFIX.get(PurePosixPath(path).suffix, {"format": "parquet"})
 
-def scan_bulletins(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Raw bulletins from any location, in a format with named columns such as Parquet or JSON."""
-    return spark.read.schema(schemas.BULLETINS).format(file_format).load(path)
 
-
-def bulletins_from_records(spark: SparkSession, records: Iterable[Mapping[str, str]]) -> DataFrame:
-    """Raw bulletins, received now, from a few records under the feed's keys, for trying things."""
-    now = datetime.now(UTC).replace(tzinfo=None)
-    rows = [
-        (position, *(record.get(key) for key in schemas.FEED_KEYS.values()), now)
-        for position, record in enumerate(records)
-    ]
-    return spark.createDataFrame(rows, schemas.BULLETINS)
+def scan_bulletins(spark: SparkSession, path: str) -> DataFrame:
+    """Raw bulletins from any location."""
+    return _scan(spark, path, schemas.BULLETINS)
 
 
 def scan_observations(spark: SparkSession, path: str) -> DataFrame:
     """Raw reports of measured weather from any location."""
-    return spark.read.schema(schemas.OBSERVATIONS).parquet(path)
+    return _scan(spark, path, schemas.OBSERVATIONS)
 
 
 def scan_feed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Unparsed feed lines from any location."""
-    return spark.read.schema(schemas.FEED_LINES).parquet(path)
+    return _scan(spark, path, schemas.FEED_LINES)
 
 
 def scan_legacy_hours(spark: SparkSession, path: str) -> DataFrame:
     """Rows of the old append-only summary table from any location."""
-    return spark.read.schema(schemas.LEGACY_HOURS).parquet(path)
+    return _scan(spark, path, schemas.LEGACY_HOURS)
 
 
 def scan_stations(spark: SparkSession, path: str) -> DataFrame:
     """The station register from any location."""
-    return spark.read.schema(schemas.STATIONS).parquet(path)
+    return _scan(spark, path, schemas.STATIONS)
+
+
+def location(data_dir: str, table: str) -> str:
+    """Where a table lies in a data folder."""
+    return f"{data_dir}/{table}.parquet"
 
 
 def read_bulletins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +70,17 @@ def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data folder's station register."""
     return scan_stations(spark, location(data_dir, "stations"))
+
+
+def bulletins_from_records(spark: SparkSession, records: Iterable[Mapping[str, str]]) -> DataFrame:
+    """Raw bulletins, received now, from a few records under the feed's keys, for trying things."""
+    now = datetime.now(UTC).replace(tzinfo=None)
+    rows = [
+        (position, *(record.get(key) for key in schemas.FEED_KEYS.values()), now)
+        for position, record in enumerate(records)
+    ]
+    return spark.createDataFrame(rows, schemas.BULLETINS)
+
+
+def _scan(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.load(path, schema=schema, **format_options(path))

@@ -1,4 +1,4 @@
-"""Structured Streaming jobs over folders in which Parquet files arrive.
+"""Structured Streaming jobs over folders in which files arrive.
 
 A job takes in the files that are present, saves its progress in its checkpoint folder and stops;
 the next start reads only newer files. Given an ``interval`` such as ``"5 minutes"``, it keeps

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.functions import utc
+from hourcast.operators.latest import newest_per_key
 from hourcast.operators.reuse import cached
 from hourcast.plans import verification
 from hourcast.plans.verification import WIND
@@ -43,8 +44,7 @@ def update_alerts(
     alerts = Table.ensure(spark, table, _ALERTS, "year_month")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # In order of days, so that later batches can skip most of these files.
-        history.add(batch.sortWithinPartitions("day"), batch_id)
+        history.add(_without_resends(batch), batch_id)
         station_days = history.read_batch(batch_id).selectExpr("day", _STATION_DAY).distinct()
         with cached(station_days) as touched:
             month_by_day = dict(touched.select("day", utc.month_of_day("day")).distinct().collect())
@@ -60,6 +60,12 @@ def update_alerts(
     return alerts.read().drop("year_month")
 
 
+def _without_resends(arrivals: DataFrame) -> DataFrame:
+    """Also sorts the rows by day, so that later batches can skip most of what is stored."""
+    same = ("day", "station_id", "hours", "issue_time", "obs_id")
+    return newest_per_key(arrivals, same, ["seq"]).sortWithinPartitions("day")
+
+
 def _busts(reports: DataFrame, forecasts: DataFrame) -> DataFrame:
     return (
         verification.with_winds(verification.pair_up(reports, forecasts))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hourcast.sources.inputs import format_options
 from hourcast.storage.tables import Table
 
 # A backlog is worked off in batches of this size, so that a failure repeats a bounded amount.
@@ -13,14 +14,14 @@ MAX_BATCH_BYTES = 256 << 30
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
-    """The rows of the Parquet files that arrive anywhere below ``inbox``."""
+    """The rows of the files that arrive anywhere below ``inbox``."""
     return spark.readStream.schema(schema).load(
         inbox,
-        format="parquet",
         recursiveFileLookup=True,
         maxBytesPerTrigger=MAX_BATCH_BYTES,
         # By default a file is ignored if it was written a week before the newest one.
         maxFileAge="36500d",
+        **format_options(inbox),
     )
 
 

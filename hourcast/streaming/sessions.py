@@ -27,19 +27,26 @@ def track_sessions(
     """
     sessions = BatchLog(spark, table, _SESSIONS)
 
-    def left_open(batch_ids: list[int]) -> DataFrame:
-        return sessions.read_batch(max(batch_ids, default=-1)).where("is_open").drop("is_open")
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        carried = left_open([earlier for earlier in sessions.batch_ids() if earlier < batch_id])
+        earlier = [number for number in sessions.batch_ids() if number < batch_id]
+        continued = _join_up(_left_open(sessions, earlier).unionByName(_bursts(batch)))
         is_open = "last_received = max(last_received) OVER (PARTITION BY station_id) AS is_open"
-        continued = _join_up(carried.unionByName(_bursts(batch)))
         sessions.add(continued.selectExpr("*", is_open), batch_id)
 
     run_stream(read_inbox(spark, inbox, BULLETINS), apply, checkpoint, interval)
+    return read_sessions(spark, table)
+
+
+def read_sessions(spark: SparkSession, table: str) -> DataFrame:
+    """The closed sessions in such a table, and those that its last batch left open."""
+    sessions = BatchLog(spark, table, _SESSIONS)
     closed = sessions.read().where("NOT is_open").drop("is_open")
     # Files that arrive out of order can bridge sessions that were already closed.
-    return _join_up(closed.unionByName(left_open(sessions.batch_ids())))
+    return _join_up(closed.unionByName(_left_open(sessions, sessions.batch_ids())))
+
+
+def _left_open(sessions: BatchLog, batch_ids: list[int]) -> DataFrame:
+    return sessions.read_batch(max(batch_ids, default=-1)).where("is_open").drop("is_open")
 
 
 def _bursts(bulletins: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Builders of input rows. All stations and weather here are made up for the tests."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
 
@@ -121,8 +121,10 @@ def write_rows(path: Path, table: str, rows: Iterable[dict]) -> str:
     return str(path)
 
 
-def write_data_folder(folder: Path, **tables: Iterable[dict]) -> str:
-    """Write all input tables; those that are not given stay empty."""
+def write_data_folder(folder: Path, files: int = 2, **tables: Sequence[dict]) -> str:
+    """Write all input tables, each spread over several files; those not given stay empty."""
     for table in SCHEMAS:
-        write_rows(folder / f"{table}.parquet", table, tables.get(table, ()))
+        for part in range(files):
+            rows = tables.get(table, ())[part::files]
+            write_rows(folder / f"{table}.parquet" / f"{part}.parquet", table, rows)
     return str(folder)

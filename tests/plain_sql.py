@@ -3,6 +3,7 @@
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from hourcast.queries import sql
 from tests.made_up import SCHEMAS
@@ -12,7 +13,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view on each input table of the folder."""
     database = duckdb.connect()
     for table in SCHEMAS:
-        database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        database.register(table, pq.read_table(f"{data_dir}/{table}.parquet"))
     return database
 
 

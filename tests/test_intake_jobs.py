@@ -4,6 +4,8 @@ import gzip
 import os
 from datetime import datetime
 
+import pytest
+
 from hourcast.jobs import bulletin_store, feed_loading
 from hourcast.sources.inputs import scan_bulletins, scan_feed_lines
 from hourcast.storage.tables import Table
@@ -18,6 +20,13 @@ REVERSED = bulletin(3, "10-02 00:00", "10-01 00:00", wind_direction="VRB")
 CUT_OFF = '{"stationId":"AA'
 
 
+@pytest.mark.parametrize("file_format", ["json", "orc"])
+def test_a_location_is_read_in_the_format_that_its_name_gives(spark, stored, tmp_path, file_format):
+    rows, path = [MORNING | {"station_id": ""}, EVENING], f"{tmp_path}/bulletins.{file_format}/"
+    scan_bulletins(spark, stored(rows)).write.save(path, format=file_format)
+    assert scan_bulletins(spark, path).toArrow().to_pylist() == rows
+
+
 def test_validation_keeps_bulletins_that_only_lose_a_value(spark, stored, table):
     source = stored([MORNING | {"wind_direction": "VRB"}, EVENING, REVERSED])
     outcome = bulletin_store.validate(spark, source, table)

@@ -28,6 +28,16 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, table):
     assert all(Path(urlparse(folder).path).exists() for folder in replaced)
 
 
+def test_rewrites_stay_below_a_table_whose_path_needs_escaping(spark, tmp_path):
+    home = tmp_path / "100% full"
+    spark.sql(f"CREATE SCHEMA escaped LOCATION '{home}'")
+    for value in (1, 2):
+        stored = Table.save(numbers(spark, (value, "a")), "escaped.numbers", "part")
+    assert listed(stored, "value") == [2]
+    assert list(tmp_path.iterdir()) == [home]
+    assert len(stored.retired_folders()) == 1
+
+
 def test_a_stopped_rewrite_leaves_each_partition_wholly_old_or_new(spark, table):
     stored = Table.save(numbers(spark, (1, "a"), (2, "a"), (3, "b"), (4, "b")), table, "part")
     with stopped_at_switch(spark, 2):
