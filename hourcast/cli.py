@@ -71,13 +71,15 @@ COMMANDS: dict[str, Callable] = {
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command, by default in a session whose catalog keeps tables between runs."""
+    """Run one command, in the given session or a new one."""
     options = vars(_parser().parse_args(arguments))
     job, settings = options.pop("job"), dict(options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("hourcast").setLevel(logging.INFO)
-    spark = spark or build_session(settings={"spark.sql.catalogImplementation": "hive", **settings})
-    result = job(spark, **options)
+    # Jobs keep their tables between runs; named queries use scratch tables only.
+    catalog_kind = "in-memory" if job is run_query else "hive"
+    settings.setdefault("spark.sql.catalogImplementation", catalog_kind)
+    result = job(spark or build_session(settings=settings), **options)
     if isinstance(result, list):
         print(*result, sep="\n")
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.functions import utc
+from hourcast.functions.literals import is_one_of
 from hourcast.jobs.summary_tables import (
     HOUR_COLUMNS,
     STATION_HOUR_COLUMNS,
@@ -18,7 +19,7 @@ from hourcast.jobs.summary_tables import (
 )
 from hourcast.operators.upsert import upsert
 from hourcast.plans.bulletins import RANK
-from hourcast.plans.hours import covered_months
+from hourcast.plans.hours import covered_dates
 from hourcast.plans.summary import MEASURES, summarise
 from hourcast.sources.inputs import scan_bulletins, scan_legacy_hours
 from hourcast.storage.compaction import FileCounts, compact
@@ -113,11 +114,17 @@ def list_retired(spark: SparkSession, table: str) -> list[str]:
 
 
 def _merge(summary: SummaryTable, bulletins: DataFrame, load_id: str, on_match: str) -> None:
+    """Rewrite the months that the bulletins cover; their other days are copied unshuffled."""
     per_station = summary.is_per_station()
-    keys = ("station_id", "hour_label") if per_station else ("hour_label",)
+    covered = covered_dates(bulletins, per_station=per_station)
+    month_by_date = dict(covered.where(is_one_of("year_month", summary.partitions())).collect())
+    stored = summary.read(set(month_by_date.values()))
+    is_contested = is_one_of("substr(hour_label, 1, 10)", month_by_date)
+
     rows = summarise(bulletins, per_station=per_station).withColumn("load_id", F.lit(load_id))
-    stored = summary.read_matching(covered_months(bulletins, per_station=per_station))
-    summary.replace_partitions(upsert(stored, summary.pick(rows), keys, on_match))
+    keys = ("station_id", "hour_label") if per_station else ("hour_label",)
+    merged = upsert(stored.where(is_contested), summary.pick(rows), keys, on_match)
+    summary.replace_partitions(merged.unionByName(stored.where(f"NOT {is_contested}")))
 
 
 def _side(side: str, columns: Sequence[str]) -> str:

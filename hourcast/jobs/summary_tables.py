@@ -46,12 +46,12 @@ class SummaryTable(Table):
 
     def is_per_station(self) -> bool:
         """Whether a row stands for one station's hour, not for an hour of all stations."""
-        return "station_id" in self.read().columns
+        return "station_id" in self.schema.names
 
     def pick(self, rows: DataFrame) -> DataFrame:
         """Those columns of ``rows`` that the table has."""
         offered = set(rows.columns)
-        return rows.select(*(column for column in self.read().columns if column in offered))
+        return rows.select(*(column for column in self.schema.names if column in offered))
 
 
 def ensure_summary(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.operators.numbering import number_rows
-from hourcast.operators.reuse import checkpointed, evaluate_once
+from hourcast.operators.reuse import checkpointed, filter_once
 from hourcast.plans.bulletins import IS_USABLE, with_clouds, with_delay, with_times, with_wind
 from hourcast.plans.hours import with_station
 from hourcast.plans.weather_systems import station_cells
@@ -65,9 +65,9 @@ def rank_by_implausibility(bulletins: DataFrame, stations: DataFrame) -> DataFra
 
 def _readings(bulletins: DataFrame) -> DataFrame:
     is_well_formed = F.expr(f"{IS_USABLE} AND issue_time IS NOT NULL")
-    timed = evaluate_once(with_times(with_station(bulletins)), "_keep", is_well_formed)
+    well_formed = filter_once(with_times(with_station(bulletins)), is_well_formed)
     return (
-        with_delay(with_clouds(with_wind(timed.where("_keep"))))
+        with_delay(with_clouds(with_wind(well_formed)))
         .withColumn("lowest_base_ft", F.expr("array_min(layers.base_height)"))
         .selectExpr(
             *_SHOWN,
@@ -81,33 +81,30 @@ def _readings(bulletins: DataFrame) -> DataFrame:
 
 def _context(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Per station and period: the station's whole history, and its neighbours' mean anomaly."""
-    sums, history, anomalies = [], [], []
+    periods = _station_periods(readings).join(station_cells(stations), "station_id", "left")
+    of_others = [
+        f"try_divide({name}_around - {name}_anomaly, {name}_stations - 1) AS {name}_nearby"
+        for name in _READINGS
+    ]
+    surrounded = periods.join(_around_cells(periods), list(_CELL_PERIOD), "left")
+    return surrounded.selectExpr("*", *of_others)
+
+
+def _station_periods(readings: DataFrame) -> DataFrame:
+    """Each reading's count, sum and squares at the station, and its anomaly in the period."""
+    moments, anomalies = {}, []
     for name in _READINGS:
-        moments = {
-            "count": f"count({name})",
-            "sum": f"sum({name})",
-            "squares": f"sum({name} * {name})",
-        }
-        for moment, total in moments.items():
-            sums.append(F.expr(f"{total} AS period_{name}_{moment}"))
-            history.append(
-                f"sum(period_{name}_{moment}) OVER (PARTITION BY station_id) AS {name}_{moment}"
-            )
+        moments[f"{name}_count"] = f"count({name})"
+        moments[f"{name}_sum"] = f"sum({name})"
+        moments[f"{name}_squares"] = f"sum({name} * {name})"
         period_mean = f"try_divide(period_{name}_sum, period_{name}_count)"
         anomalies.append(f"{period_mean} - try_divide({name}_sum, {name}_count) AS {name}_anomaly")
-    periods = (
+    history = [f"sum(period_{name}) OVER (PARTITION BY station_id) AS {name}" for name in moments]
+    return (
         readings.groupBy("station_id", "period")
-        .agg(*sums)
+        .agg(*(F.expr(f"{total} AS period_{name}") for name, total in moments.items()))
         .selectExpr("*", *history)
-        .selectExpr("*", *anomalies)
-        .join(station_cells(stations), "station_id", "left")
-    )
-    of_others = [
-        f"try_divide({name}_around - {name}_anomaly, {name}_stations - 1) AS {name}_nearby"
-        for name in _READINGS
-    ]
-    return periods.join(_around_cells(periods), list(_CELL_PERIOD), "left").selectExpr(
-        "*", *of_others
+        .selectExpr("station_id", "period", *moments, *anomalies)
     )
 
 

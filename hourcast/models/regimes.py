@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions import wind
-from hourcast.operators.reuse import checkpointed
+from hourcast.operators.reuse import checkpointed, filter_once
 
 # The quarters of the compass, clockwise from the one centred on north.
 _SHARES = ("north_share", "east_share", "south_share", "west_share")
@@ -29,7 +29,7 @@ def wind_profiles(forecast: DataFrame) -> DataFrame:
         for number, share in enumerate(_SHARES)
     ]
     return (
-        forecast.where(wind.is_physical("wind_direction", "wind_speed"))
+        filter_once(forecast, wind.is_physical("wind_direction", "wind_speed"))
         .withColumn("tenths", wind.tenths("wind_speed"))
         .groupBy("station_id")
         .agg(*shares, wind.mean_speed("sum(tenths * bit_count(hours))", hours).alias("mean_speed"))

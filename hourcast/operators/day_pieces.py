@@ -10,7 +10,8 @@ data tenfold, so intervals are only cut at midnight (UTC), into *pieces* with th
 ``hours``
     A mask whose bit *h* is set if the piece covers hour *h* of that day.
 
-Shuffles, joins and aggregates work on pieces. Hours become rows last, if at all.
+So 22:30 to 01:30 is two pieces of phase 1800: one with bits 22 and 23, and one on the next day with
+bits 0 and 1. Shuffles, joins and aggregates work on pieces. Hours become rows last, if at all.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -86,7 +87,9 @@ def expand_hours(pieces: DataFrame) -> DataFrame:
 
 def expand_stretches(pieces: DataFrame) -> DataFrame:
     """One row per piece and unbroken stretch of its hours, from ``first_hour`` to ``last_hour``."""
+    # A stretch starts at each set bit whose lower neighbour is clear.
     starts = pieces.selectExpr("*", "hours & ~shiftleft(hours, 1) AS _starts")
+    # Adding one to the bits from there on clears just those of the stretch.
     rest = "shiftright(hours, _start)"
     length = f"bit_count({rest} & ~({rest} + 1))"
     return explode_bits(starts, "_starts", "_start").selectExpr(
@@ -98,6 +101,7 @@ def expand_stretches(pieces: DataFrame) -> DataFrame:
 
 def explode_bits(rows: DataFrame, mask: str, position: str) -> DataFrame:
     """One row per set bit of the column ``mask``, with the bit's number as ``position``."""
+    # Only the positions from the lowest set bit to the highest are generated and tested.
     lowest = f"bit_count(({mask} & -{mask}) - 1)"
     highest = f"int(log2({mask} + 0.5D))"
     candidates = f"if({mask} > 0, sequence({lowest}, {highest}), NULL)"

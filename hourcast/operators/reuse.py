@@ -35,3 +35,8 @@ def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     can't push one below the generator that produces the column.
     """
     return rows.withColumn(name, costly).withColumn(name, F.expr(f"explode(array({name}))"))
+
+
+def filter_once(rows: DataFrame, condition: Column) -> DataFrame:
+    """Like ``where``, but on costly columns that are then not computed again for the filter."""
+    return evaluate_once(rows, "_keep", condition).where("_keep").drop("_keep")

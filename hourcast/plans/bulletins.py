@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hourcast.functions import clouds, parsing, utc
 from hourcast.operators.latest import newest_per_key
 from hourcast.operators.numbering import number_rows
-from hourcast.operators.reuse import evaluate_once
+from hourcast.operators.reuse import evaluate_once, filter_once
 from hourcast.sources.schemas import BULLETIN_TEXTS
 
 # Of two bulletins the one issued later wins, then the one later in the input.
@@ -101,8 +101,7 @@ def typed(bulletins: DataFrame) -> DataFrame:
 
 def usable(bulletins: DataFrame) -> DataFrame:
     """The typed bulletins whose validity is readable, in order and not overlong."""
-    judged = evaluate_once(typed(bulletins), "_usable", F.expr(IS_USABLE))
-    return judged.where("_usable").drop("_usable")
+    return filter_once(typed(bulletins), F.expr(IS_USABLE))
 
 
 def unusable(bulletins: DataFrame, *, need_station: bool = False) -> DataFrame:

@@ -61,10 +61,11 @@ def validity_pieces(bulletins: DataFrame) -> DataFrame:
     return cut_into_days(with_validity(validities), "valid_from", "valid_to", keep=IS_USABLE)
 
 
-def covered_months(bulletins: DataFrame, *, per_station: bool) -> DataFrame:
-    """Each ``year_month`` in which these bulletins win grid hours."""
+def covered_dates(bulletins: DataFrame, *, per_station: bool) -> DataFrame:
+    """Each ``date`` on which these bulletins win grid hours, as text, with its ``year_month``."""
     pieces = validity_pieces(with_station(bulletins) if per_station else bulletins)
-    return pieces.select(utc.month_of_day("day").alias("year_month")).distinct()
+    date, month = utc.day_label("day"), utc.month_of_day("day")
+    return pieces.select(date.alias("date"), month.alias("year_month")).distinct()
 
 
 def spine(bulletins: DataFrame) -> DataFrame:

@@ -18,6 +18,9 @@ from hourcast.plans.hours import STATION
 _IN_TIME_ORDER = "OVER (PARTITION BY station_id ORDER BY first_hour)"
 _WINNER_VALUES = ("seq", "wind_direction", "wind_speed", "ceiling_ft")
 
+# Far more than the number of any hour with a four-digit year.
+_HOUR_SPAN = 10**10
+
 
 def hourly_rows(forecast: DataFrame) -> DataFrame:
     """One row per station and covered clock hour, with the winner's wind, cover and ceiling."""
@@ -159,9 +162,8 @@ def outlook(forecast: DataFrame, reach_hours: int = 24) -> DataFrame:
         f" RANGE BETWEEN CURRENT ROW AND {reach_hours - 1} FOLLOWING)"
     )
     # A sliding frame is aggregated anew for each row, so it is given plain integers only. The
-    # peak holds the speed above the negated hour: its maximum is the earliest strongest hour.
-    peak = "shiftleft(tenths, 32) - hour"
-    peak_tenths = "shiftright(peak + shiftleft(1L, 31), 32)"
+    # greatest of these is the earliest strongest hour, from which both parts can be read back.
+    peak = f"tenths * {_HOUR_SPAN} - hour"
     return (
         expand_hours(with_clouds(forecast).withColumn("tenths", wind.tenths("wind_speed")))
         .selectExpr(
@@ -172,13 +174,14 @@ def outlook(forecast: DataFrame, reach_hours: int = 24) -> DataFrame:
             f"max({peak}) {ahead} AS peak",
             f"min(ceiling_ft) {ahead} AS min_ceiling_ft",
         )
+        .selectExpr("*", f"smallint(rint(peak / {_HOUR_SPAN})) AS peak_tenths")
         .select(
             "station_id",
             "hour_label",
             "hour_count",
             "mean_wind_speed",
-            F.expr(f"CAST(smallint({peak_tenths}) * 0.1 AS DECIMAL(3, 1)) AS max_wind_speed"),
-            utc.hour_label(f"shiftleft({peak_tenths}, 32) - peak").alias("peak_hour"),
+            F.expr("CAST(peak_tenths * 0.1 AS DECIMAL(3, 1)) AS max_wind_speed"),
+            utc.hour_label(f"peak_tenths * {_HOUR_SPAN} - peak").alias("peak_hour"),
             "min_ceiling_ft",
         )
     )

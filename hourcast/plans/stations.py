@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hourcast.functions import wind
 from hourcast.operators import histograms
 from hourcast.operators.day_pieces import expand_hours
+from hourcast.operators.reuse import filter_once
 from hourcast.plans.bulletins import with_clouds
 from hourcast.plans.totals import add_up, tally
 
@@ -32,7 +33,7 @@ def wind_rose(forecast: DataFrame) -> DataFrame:
     sector = f"(wind_direction + {SECTOR_DEGREES // 2}) % 360 DIV {SECTOR_DEGREES}"
     bands = " ".join(f"WHEN wind_speed >= {low} THEN {low}" for low in reversed(SPEED_BANDS))
     return (
-        forecast.where(wind.is_physical("wind_direction", "wind_speed"))
+        filter_once(forecast, wind.is_physical("wind_direction", "wind_speed"))
         .groupBy(
             "station_id",
             F.expr(f"int({sector}) * {SECTOR_DEGREES} AS sector"),

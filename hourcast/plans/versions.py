@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hourcast.functions import utc
 from hourcast.operators.day_pieces import expand_hours, hours_from
 from hourcast.operators.latest import decide_hours
+from hourcast.operators.reuse import filter_once
 from hourcast.plans.bulletins import (
     HOURS_COVERED,
     IS_TEMPORARY,
@@ -54,7 +55,7 @@ def as_known_ahead(bulletins: DataFrame, lead_hours: int = 6) -> DataFrame:
 
 def revision_history(bulletins: DataFrame) -> DataFrame:
     """One row per station, clock hour and issue, with when it was superseded and what changed."""
-    return _issues_per_hour(bulletins).selectExpr(
+    return expand_hours(_issues(bulletins)).selectExpr(
         "station_id",
         "hour_label",
         f"row_number() {_BY_ISSUE} AS version_no",
@@ -75,8 +76,7 @@ def stability(bulletins: DataFrame) -> DataFrame:
     Revisions that only go one way score 0; the other hours are ``reversed_hours``.
     """
     return (
-        _issues_per_hour(bulletins)
-        .where("wind_speed IS NOT NULL")
+        expand_hours(filter_once(_issues(bulletins), F.expr("wind_speed IS NOT NULL")))
         .selectExpr("*", f"abs(wind_speed - lag(wind_speed) {_BY_ISSUE}) AS step")
         .groupBy(*STATION_DAY, "hour")
         .agg(
@@ -94,15 +94,15 @@ def stability(bulletins: DataFrame) -> DataFrame:
     )
 
 
-def _issues_per_hour(bulletins: DataFrame) -> DataFrame:
-    """One row per station, clock hour and issue, partitioned by station and day.
+def _issues(bulletins: DataFrame) -> DataFrame:
+    """The clock hours for which each bulletin stands for its issue, partitioned by station and day.
 
-    The bulletin latest in the input stands for its issue, so resends add no row, and an hour has at
-    most one per second of issue however many rows its station sends.
+    That is the issue's bulletin latest in the input, so resends add nothing, and an hour has at
+    most one bulletin per second of issue however many its station sends.
     """
     pieces = clock_pieces(bulletins, need_issue_time=True)
     issues = decide_hours(pieces, (*STATION, "issue_time"), ("seq",), colocate=STATION_DAY)
-    return expand_hours(with_wind(issues))
+    return with_wind(issues)
 
 
 def prevailing_and_worst(bulletins: DataFrame) -> DataFrame:

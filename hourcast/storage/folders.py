@@ -31,7 +31,7 @@ class Folder:
         """Make the folder and its parents if they are missing."""
         self._files.mkdirs(self._path)
 
-    def names(self, prefix: str = "") -> list[str]:
+    def names(self, prefix: str | tuple[str, ...] = "") -> list[str]:
         """The sorted names of the entries that start with ``prefix``; none if it is missing."""
         if not self._files.exists(self._path):
             return []

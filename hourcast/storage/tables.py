@@ -16,17 +16,14 @@ from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
+from hourcast.functions.literals import is_one_of, sql_text
 from hourcast.storage.folders import Folder, fresh_name
 
+# How the folder of a rewrite is named, and that of a partition which it left without rows.
 _VERSION = "version-"
-
-
-def sql_text(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+_EMPTIED = "emptied-"
 
 
 def _checked(name: str) -> str:
@@ -35,8 +32,17 @@ def _checked(name: str) -> str:
     return name
 
 
+def _sql_type(field: StructField) -> str:
+    # A session setting decides whether a plain TIMESTAMP has a zone.
+    return "TIMESTAMP_LTZ" if field.dataType == TimestampType() else field.dataType.simpleString()
+
+
 class Table:
-    """An existing catalog table with at most one partition column."""
+    """An existing catalog table with at most one partition column.
+
+    ``schema`` has the columns, under the names used in code, as they were when the table was opened
+    or last widened through this object.
+    """
 
     # Columns that the table stores under another name than the one used in code.
     stored_names: Mapping[str, str] = {}
@@ -47,6 +53,7 @@ class Table:
         description = self._describe()
         (self.partition_column,) = description.get("partition_columns") or [None]
         self._root = re.sub(f"/{_VERSION}[^/]+$", "", description["location"])
+        self.schema = self.read().schema
 
     @classmethod
     def ensure(
@@ -96,20 +103,14 @@ class Table:
         rows = self.spark.table(self.name).withColumnsRenamed(plain_names)
         if partitions is None:
             return rows
-        return rows.where(F.col(self.partition_column).isin(list(partitions)))
-
-    def read_matching(self, values: DataFrame) -> DataFrame:
-        """The rows of the partitions whose value occurs in the same column of ``values``."""
-        stored = values.where(F.col(self.partition_column).isin(self.partitions()))
-        matches = stored.select(self.partition_column).distinct().collect()
-        return self.read([value for (value,) in matches])
+        return rows.where(is_one_of(self.partition_column, partitions))
 
     def widen(self, schema: StructType) -> None:
         """Add the columns that the table lacks. No file changes; old rows read null there."""
-        known = self.read().columns
-        missing = [field for field in schema if field.name not in known]
+        missing = [field for field in schema if field.name not in self.schema.names]
         if missing:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({self._declare(missing)})")
+            self.schema = self.read().schema
 
     def append(self, rows: DataFrame, *, evolve: bool = False) -> None:
         """Add rows, matching columns by name. New columns are an error unless ``evolve`` is set."""
@@ -141,7 +142,7 @@ class Table:
         }
         emptied = existing.intersection(map(str, including)).difference(written)
         for number, value in enumerate(emptied):
-            written[value] = f"{version}/emptied-{number}"
+            written[value] = f"{version}/{_EMPTIED}{number}"
             Folder(self.spark, written[value]).create()
 
         additions = []
@@ -167,28 +168,31 @@ class Table:
 
         They may be removed once no job is writing and no earlier query is still running.
         """
-        root = Folder(self.spark, self._root)
-        versions = [f"{self._root}/{name}" for name in root.names(_VERSION)]
-        if not self.partition_column:
-            return sorted(set(versions) - {self._describe()["location"]})
-        written = {
-            f"{parent}/{name}"
-            for parent in (self._root, *versions)
-            for name in Folder(self.spark, parent).names()
-            if not name.startswith((_VERSION, "_", "."))
-        }
-        return sorted(written - {self.partition_folder(value) for value in self.partitions()})
+        if self.partition_column:
+            live = {self.partition_folder(value) for value in self.partitions()}
+        else:
+            live = {self._describe()["location"]} - {self._root}
+        holders = {self._root} | {folder.rpartition("/")[0] for folder in live}
+        top_level = self._written_folders(self._root)
+        written = top_level.union(*map(self._written_folders, holders & top_level))
+        if not live <= written:
+            raise ValueError(f"{self.name} reads files that are not found below {self._root}.")
+        return sorted(written - live - holders)
+
+    def _written_folders(self, parent: str) -> set[str]:
+        prefixes = (_VERSION, _EMPTIED, f"{self.partition_column}=")
+        return {f"{parent}/{name}" for name in Folder(self.spark, parent).names(prefixes)}
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        schema, given = self.read().schema, set(rows.columns)
-        unknown = sorted(given - set(schema.names))
+        """The rows with the table's column order, types and stored names."""
+        given = set(rows.columns)
+        unknown = sorted(given - set(self.schema.names))
         if unknown:
             raise ValueError(f"{self.name} has no column {', '.join(unknown)}.")
         columns = []
-        for field in schema:
+        for field in self.schema:
             value = f"`{field.name}`" if field.name in given else "NULL"
-            data_type = field.dataType.simpleString()
-            columns.append(f"CAST({value} AS {data_type}) AS {self._stored(field.name)}")
+            columns.append(f"CAST({value} AS {_sql_type(field)}) AS {self._stored(field.name)}")
         return rows.selectExpr(*columns)
 
     def _describe(self, partition: str = "") -> dict:
@@ -213,6 +217,4 @@ class Table:
 
     @classmethod
     def _declare(cls, fields: list[StructField]) -> str:
-        return ", ".join(
-            f"{cls._stored(field.name)} {field.dataType.simpleString()}" for field in fields
-        )
+        return ", ".join(f"{cls._stored(field.name)} {_sql_type(field)}" for field in fields)

@@ -2,15 +2,16 @@
 
 from pyspark.sql import SparkSession
 
+from hourcast.functions.literals import sql_text
 from hourcast.session import shared_folder
 from hourcast.storage.folders import Folder
-from hourcast.storage.tables import sql_text
 
 
 class Workspace:
     """A new folder in the cluster's shared folder, and a catalog schema that lives in it.
 
-    The folder lasts as long as the Spark application, so results can be read from it lazily.
+    The folder lasts as long as the Spark application, so results can be read from it lazily. Use
+    Spark's in-memory catalog with it; a lasting catalog would keep the emptied schema.
     """
 
     def __init__(self, spark: SparkSession):

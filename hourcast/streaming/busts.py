@@ -1,9 +1,9 @@
 """Alert where measured wind is far from the forecast in force, as both arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hourcast.functions import utc
+from hourcast.functions.literals import is_one_of
 from hourcast.operators.latest import newest_per_key
 from hourcast.operators.reuse import cached
 from hourcast.plans import verification
@@ -48,7 +48,7 @@ def update_alerts(
         station_days = history.read_batch(batch_id).selectExpr("day", _STATION_DAY).distinct()
         with cached(station_days) as touched:
             month_by_day = dict(touched.select("day", utc.month_of_day("day")).distinct().collect())
-            on_these_days = history.read().where(F.col("day").isin(list(month_by_day)))
+            on_these_days = history.read().where(is_one_of("day", month_by_day))
             evidence = _match(on_these_days, touched, "left_semi")
             raised = _busts(
                 evidence.where("obs_id IS NOT NULL").select(*reports.columns),
@@ -56,7 +56,7 @@ def update_alerts(
             )
             _replace_alerts(alerts, set(month_by_day.values()), touched, raised)
 
-    run_stream(arrivals, apply, checkpoint, interval)
+    run_stream(arrivals, apply, checkpoint, interval, [history])
     return alerts.read().drop("year_month")
 
 

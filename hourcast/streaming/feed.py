@@ -58,7 +58,7 @@ def route_lines(
             accepted.add(routed.accepted, batch_id)
             quarantine.add(routed.quarantined.hint("rebalance"), batch_id)
 
-    run_stream(lines, apply, checkpoint, interval)
+    run_stream(lines, apply, checkpoint, interval, [accepted, quarantine])
     return RoutedLines(accepted.read(), quarantine.read())
 
 

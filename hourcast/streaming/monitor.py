@@ -62,7 +62,8 @@ def update_issue_counts(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            old_and_new = stored.read_matching(batch).unionByName(batch)
+            months = [month for (month,) in batch.select("year_month").distinct().collect()]
+            old_and_new = stored.read(months).unionByName(batch)
             stored.replace_partitions(newest_per_key(old_and_new, _PERIOD, ["bulletin_count"]))
 
     run_stream(counts, apply, checkpoint, interval)

@@ -28,5 +28,5 @@ def pass_first_copies(
         .drop("is_new")
     )
     passed_on = BatchLog(spark, table, first_copies.schema)
-    run_stream(first_copies, passed_on.add, checkpoint, interval)
+    run_stream(first_copies, passed_on.add, checkpoint, interval, [passed_on])
     return passed_on.read()

@@ -1,12 +1,13 @@
 """Read an inbox as a stream, run it, and store what a batch yields exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourcast.sources.inputs import format_options
+from hourcast.storage.folders import Folder
 from hourcast.storage.tables import Table
 
 # A backlog is worked off in batches of this size, so that a failure repeats a bounded amount.
@@ -25,28 +26,6 @@ def read_inbox(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
     )
 
 
-def run_stream(
-    stream: DataFrame,
-    handle_batch: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    interval: str | None = None,
-) -> None:
-    """Pass the rows that are new or changed since the last run to ``handle_batch``.
-
-    Without an ``interval`` this returns when it has caught up; with one it runs until the query is
-    stopped. After a failure Spark repeats the unfinished batch with the same rows and number.
-    """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    (
-        stream.writeStream.foreachBatch(handle_batch)
-        .outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-        .awaitTermination()
-    )
-
-
 class BatchLog:
     """A table that grows by one partition per batch; a repeated batch replaces its own rows."""
 
@@ -74,3 +53,31 @@ class BatchLog:
     def batch_ids(self) -> list[int]:
         """The numbers of the batches that stored rows."""
         return [int(value) for value in self.table.partitions()]
+
+
+def run_stream(
+    stream: DataFrame,
+    handle_batch: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    interval: str | None = None,
+    logs: Sequence[BatchLog] = (),
+) -> None:
+    """Pass the rows that are new or changed since the last run to ``handle_batch``.
+
+    Without an ``interval`` this returns when it has caught up; with one it runs until the query is
+    stopped. After a failure Spark repeats the unfinished batch with the same rows and number. A new
+    checkpoint numbers its batches afresh, so the ``logs`` that they go to must then be empty.
+    """
+    if not Folder(stream.sparkSession, checkpoint).names():
+        for log in logs:
+            if log.batch_ids():
+                raise ValueError(f"{log.table.name} holds the batches of another checkpoint.")
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    (
+        stream.writeStream.foreachBatch(handle_batch)
+        .outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .start()
+        .awaitTermination()
+    )

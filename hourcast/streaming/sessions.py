@@ -33,7 +33,7 @@ def track_sessions(
         is_open = "last_received = max(last_received) OVER (PARTITION BY station_id) AS is_open"
         sessions.add(continued.selectExpr("*", is_open), batch_id)
 
-    run_stream(read_inbox(spark, inbox, BULLETINS), apply, checkpoint, interval)
+    run_stream(read_inbox(spark, inbox, BULLETINS), apply, checkpoint, interval, [sessions])
     return read_sessions(spark, table)
 
 

@@ -29,7 +29,7 @@ def update_hourly_summary(
             quarantine.add(unusable(bulletins).hint("rebalance"), batch_id)
             upsert_bulletins(summary, bulletins, f"batch {batch_id}")
 
-    run_stream(read_inbox(spark, inbox, BULLETINS), apply, checkpoint, interval)
+    run_stream(read_inbox(spark, inbox, BULLETINS), apply, checkpoint, interval, [quarantine])
     return summary
 
 
@@ -44,5 +44,5 @@ def update_station_summary(
         quarantine.add(unusable(batch, need_station=True).hint("rebalance"), batch_id)
         upsert_bulletins(summary, batch, f"batch {batch_id}")
 
-    run_stream(read_inbox(spark, inbox, BULLETINS), apply, checkpoint, interval)
+    run_stream(read_inbox(spark, inbox, BULLETINS), apply, checkpoint, interval, [quarantine])
     return summary

@@ -1,7 +1,7 @@
 """A small data set in which the rare cases are the usual ones.
 
-Few stations and hours make for many ties and overlaps, around month ends, clock changes and the
-start of 1970. Every value, the corrupted ones included, is made up for the tests.
+Few stations and hours make for many ties and overlaps, around month ends, clock changes, the start
+of 1970 and far-off years. Every value, the corrupted ones included, is made up for the tests.
 """
 
 import json
@@ -28,7 +28,7 @@ _SENDERS = ["HUB"] * 4 + [row[0] for row in _REGISTER[:-1]] + ["STRAY", None]
 
 _ANCHORS = [
     *map(moment, ["09-30", "10-05", "10-24", "10-26", "10-31", "11-03", "11-04", "11-09", "11-10"]),
-    datetime(1969, 12, 31),
+    *(datetime(1969, 12, 31), datetime(1582, 10, 4), datetime(1, 1, 3), datetime(9980, 12, 31)),
 ]
 _MINUTES = [0] * 8 + [30, 20.5]
 _LENGTHS = [0, 1, 1, 2, 2, 3, 3, 5, 8, 12, 24, 30, 2.75] * 12 + [-1, -1, 384, 384.01, 90000]
@@ -107,6 +107,9 @@ def _bulletins(random: Random, count: int) -> list[dict]:
     rows = [bulletin(0, "08-15 00:00", "08-15 01:00")]
     while len(rows) < count:
         station, issued = random.choice(_SENDERS), _time(random)
+        # Future local times depend on each engine's edition of the zone rules; UTC doesn't.
+        if issued.year > 2024:
+            station = "STRAY"
         for _ in range(random.randint(1, 4)):
             ahead = timedelta(hours=random.randrange(-2, 9), minutes=random.choice(_MINUTES))
             start = issued.replace(minute=0, second=0) + ahead

@@ -38,6 +38,16 @@ def test_rewrites_stay_below_a_table_whose_path_needs_escaping(spark, tmp_path):
     assert len(stored.retired_folders()) == 1
 
 
+def test_nothing_is_called_retired_while_live_files_are_unaccounted_for(spark, table, tmp_path):
+    for value in (1, 2):
+        stored = Table.save(numbers(spark, (value, "a")), table)
+    (retired,) = stored.retired_folders()
+    assert listed(spark.read.parquet(retired), "value") == [1]
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{tmp_path}'")
+    with pytest.raises(ValueError, match="not found below"):
+        stored.retired_folders()
+
+
 def test_a_stopped_rewrite_leaves_each_partition_wholly_old_or_new(spark, table):
     stored = Table.save(numbers(spark, (1, "a"), (2, "a"), (3, "b"), (4, "b")), table, "part")
     with stopped_at_switch(spark, 2):
@@ -70,6 +80,12 @@ def test_new_columns_need_permission_and_leave_old_files_alone(spark, table):
     assert files(stored, "a") == before
 
 
+def test_instants_keep_their_type_in_a_session_of_zoneless_timestamps(spark, settings, table):
+    settings({"spark.sql.timestampType": "TIMESTAMP_NTZ"})
+    rows = spark.sql("SELECT timestamp_seconds(0) AS instant, localtimestamp() AS zoneless")
+    assert Table.save(rows, table).read().dtypes == rows.dtypes
+
+
 def test_a_table_of_another_layout_or_an_odd_name_is_refused(spark, table):
     Table.ensure(spark, table, "value INT, part STRING")
     with pytest.raises(ValueError, match="other partitions"):
@@ -86,7 +102,8 @@ def test_a_stopped_compaction_loses_nothing_and_the_next_one_finishes(spark, tab
         compact(stored)
     assert listed(stored, "value", "part") == expected
     assert compact(stored) == [FileCounts("0", 1, 1), FileCounts("1", 4, 1)]
-    assert listed(stored, "value", "part") == expected
+    stored.append(numbers(spark, (9, 1)))
+    assert listed(stored, "value", "part") == [*expected, (9, 1)]
 
 
 def test_a_large_partition_of_equal_rows_is_compacted_by_several_tasks(spark, table):

@@ -152,6 +152,13 @@ def test_a_late_bulletin_raises_changes_and_withdraws_alerts(spark, job, inbox,
     assert listed(run(), "obs_id", "seq", "speed_error") == [(1, 3, 30), (2, 1, 10)]
 
 
+def test_a_new_checkpoint_may_not_overwrite_the_batches_of_another(spark, job, inbox, table):
+    inbox.deliver(SEPTEMBER)
+    job(sessions.track_sessions, inbox.path)()
+    with pytest.raises(ValueError, match="another checkpoint"):
+        sessions.track_sessions(spark, inbox.path, table, f"{inbox.path}-other-progress")
+
+
 def test_with_an_interval_a_job_keeps_running(spark, job, inbox):
     run = job(sessions.track_sessions, inbox.path)
     with ThreadPoolExecutor() as pool:
