@@ -38,6 +38,13 @@ def parse_layers(column: str, fields: tuple[str, ...] = tuple(_FIELDS)) -> Colum
     )
 
 
+def has_bad_layer(column: str) -> Column:
+    """Whether a layer lacks its cover or base; null if the text is unreadable."""
+    layers = _any_layers(column, ("cover", "base_height"))
+    is_bad = f"exists({layers}, layer -> layer.cover IS NULL OR layer.base_height IS NULL)"
+    return F.expr(f"if({column} RLIKE r'{_USUAL_LIST}', false, {is_bad})")
+
+
 def _usual_layers(text: str, fields: tuple[str, ...]) -> str:
     values, declared = [], []
     for field in fields:

@@ -30,6 +30,7 @@ def fit_means(examples: DataFrame, class_count: int, statistics: Mapping[str, st
     )
     totals = ["examples", *(f"{name}_sum" for name in statistics)]
     classes = examples.sparkSession.range(class_count, numPartitions=1)
+    # Exactly one row per class, so it is safe to gather in one window and to broadcast.
     per_class = (
         per_station.unionByName(classes.selectExpr("int(id) AS class_no"), allowMissingColumns=True)
         .groupBy("class_no")

@@ -16,6 +16,7 @@ _SHARES = ("north_share", "east_share", "south_share", "west_share")
 # Twenty knots of mean speed weigh as much as the whole share of a quarter.
 _POINT = f"array({', '.join(_SHARES)}, mean_speed / 20)"
 
+_MIN_TASKS = 4
 _STATIONS_PER_TASK = 100_000
 _SEEDS = range(20)
 
@@ -46,8 +47,9 @@ def with_regime(profiles: DataFrame, regime_count: int = 4) -> DataFrame:
     stations, distinct = profiles.selectExpr("count(*)", f"count(DISTINCT {_POINT})").first()
     if distinct <= 1:
         return profiles.withColumn("regime", F.lit(0))
+    tasks = max(_MIN_TASKS, math.ceil(stations / _STATIONS_PER_TASK))
     points = (
-        profiles.repartition(math.ceil(stations / _STATIONS_PER_TASK), "station_id")
+        profiles.repartition(tasks, "station_id")
         .sortWithinPartitions("station_id")
         .withColumn("features", array_to_vector(F.expr(_POINT)))
     )

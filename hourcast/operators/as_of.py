@@ -34,29 +34,34 @@ def in_force(
     events = _offers(versions, rank[0], leads).unionByName(
         _questions(moments, keys, time), allowMissingColumns=True
     )
-    timeline = newest_per_key(events, [*key_day, "hours", "_slot", time], rank)
+    thinned = newest_per_key(events, [*key_day, "hours", "_slot", time], rank)
+    timeline = _spread_over_asked_hours(thinned.repartition(*key_day), key_day, time, leads)
 
-    day = ", ".join(key_day)
-    is_question = f"{time} IS NOT NULL"
-    asked_about = f"bit_or(if({is_question}, hours, 0)) OVER (PARTITION BY {day})"
-    each_lead = f"explode_outer(if({is_question}, array({', '.join(map(str, leads))}), NULL))"
+    # A question stands at the last second that it admits, after the versions issued in it.
     second = f"coalesce(unix_seconds({time}) - lead_hours * 3600L, unix_seconds({rank[0]}))"
-    so_far = (
-        f"PARTITION BY {day}, hour_of_day ORDER BY {second}, {is_question}, {', '.join(rank)}"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-    )
+    so_far = f"""
+        PARTITION BY {", ".join(key_day)}, hour_of_day
+        ORDER BY {second}, {time} NULLS FIRST, {", ".join(rank)}
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"""
     version = ", ".join(column for column in versions.columns if column not in (*key_day, "hours"))
-    newest_so_far = f"last(if({is_question}, NULL, struct({version})), true) OVER ({so_far})"
-    wanted = timeline.repartition(*key_day).withColumn("hours", F.expr(f"hours & {asked_about}"))
+    newest_so_far = f"last(if({time} IS NULL, struct({version}), NULL), true) OVER ({so_far})"
     return (
-        explode_bits(wanted, "hours", "hour_of_day")
-        .selectExpr("*", f"{each_lead} AS lead_hours")
-        .selectExpr(*keys, time, "lead_hours", f"{newest_so_far} AS _answer")
-        .where(is_question)
+        timeline.selectExpr(*keys, time, "lead_hours", f"{newest_so_far} AS _answer")
+        .where(f"{time} IS NOT NULL")
         .select(*keys, time, "lead_hours", "_answer.*")
     )
 
 
+def _spread_over_asked_hours(
+    events: DataFrame, key_day: Sequence[str], time: str, leads: Sequence[int]
+) -> DataFrame:
+    """Each version once per hour in which a moment falls, and each moment once per lead."""
+    asked = f"bit_or(if({time} IS NULL, 0, hours)) OVER (PARTITION BY {', '.join(key_day)})"
+    wanted = events.withColumn("hours", F.expr(f"hours & {asked}"))
+    each_lead = f"explode_outer(if({time} IS NULL, NULL, array({', '.join(map(str, leads))})))"
+    return explode_bits(wanted, "hours", "hour_of_day").withColumn("lead_hours", F.expr(each_lead))
+
+
 def _questions(moments: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Each moment as a piece of one hour."""
     own_hour = hour_bit(f"floor(unix_seconds({time}) / 3600)")

@@ -21,10 +21,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and read them from the shared folder, where they outlive executors."""
-    spark = rows.sparkSession
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if folder not in (context.getCheckpointDir() or ""):
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
 
 

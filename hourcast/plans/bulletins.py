@@ -132,7 +132,8 @@ def faults(bulletins: DataFrame) -> DataFrame:
     ``dropped`` tells the faults that keep a bulletin out of every summary from those that only
     cost it a value. A missing wind or cloud text is no fault; one that can't be read is.
     """
-    read = with_clouds(with_validity(bulletins)).withColumns(
+    judged = evaluate_once(bulletins, "_bad_layer", clouds.has_bad_layer("cloud_coverage"))
+    read = with_validity(judged).withColumns(
         {
             "_issued": parsing.parse_time("issue_time"),
             "_direction": parsing.parse_direction("wind_direction"),
@@ -144,8 +145,8 @@ def faults(bulletins: DataFrame) -> DataFrame:
         "bad_issue_time": "_issued IS NULL",
         "bad_direction": "wind_direction IS NOT NULL AND _direction IS NULL",
         "bad_speed": "wind_speed IS NOT NULL AND _speed IS NULL",
-        "bad_clouds": "cloud_coverage IS NOT NULL AND layers IS NULL",
-        "bad_layer": "exists(layers, layer -> layer.cover IS NULL OR layer.base_height IS NULL)",
+        "bad_clouds": "cloud_coverage IS NOT NULL AND _bad_layer IS NULL",
+        "bad_layer": "_bad_layer",
     }
     reasons = [f"if({applies}, '{reason}', NULL)" for reason, applies in value_faults.items()]
     found = F.expr(f"array_compact(array({VALIDITY_FAULT}, {', '.join(reasons)}))")

@@ -138,30 +138,35 @@ def prevailing_and_worst(bulletins: DataFrame) -> DataFrame:
 def ties(bulletins: DataFrame) -> DataFrame:
     """The station grid hours where bulletins as new as the winner would publish other measures.
 
-    Each bulletin is compared with the winners of its own hours only, never with other losers.
+    Bulletins of one issue with the same hours and outcome are merged first. Each is then compared
+    with the winners of its own hours only, never with other losers.
     """
     issue = [*STATION_DAY, "phase", "issue_time"]
     outcome = f"struct({', '.join(MEASURES)})"
-    winners = with_measures(grid_winners(bulletins, per_station=True)).selectExpr(
-        *(f"{column} AS winner_{column}" for column in (*issue, "hours", "seq")),
+    distinct = (
+        grid_pieces(with_measures(with_station(bulletins)))
+        .groupBy(*issue, "hours", *MEASURES)
+        .agg(F.expr("max(seq) AS seq"), F.expr("count(*) AS copies"))
+    )
+    winners = decide_hours(distinct, STATION, RANK).selectExpr(
+        *(f"{column} AS winner_{column}" for column in (*issue, "hours", "seq", "copies")),
         f"{outcome} AS winner_outcome",
     )
+    # Null-safe tests imply no filter on either side, so both read the one shuffle of ``distinct``.
     same_issue = " AND ".join(f"{column} <=> winner_{column}" for column in issue)
-    is_tied = F.expr(f"{same_issue} AND hours & winner_hours != 0 AND seq != winner_seq")
-    tied = (
-        grid_pieces(with_station(bulletins))
-        .join(winners.hint("merge"), is_tied)
-        .withColumn("hours", F.expr("hours & winner_hours"))
+    loses_an_hour = "coalesce(hours & winner_hours != 0 AND seq != winner_seq, false)"
+    is_tied = F.expr(f"{same_issue} AND {loses_an_hour}")
+    judged = distinct.join(winners.hint("merge"), is_tied).withColumns(
+        {"hours": F.expr("hours & winner_hours"), "differs": F.expr(f"{outcome} != winner_outcome")}
     )
-    judged = with_measures(tied).selectExpr("*", f"{outcome} != winner_outcome AS differs")
-    hour = ("station_id", "hour_label")
+    hour, winner = ("station_id", "hour_label"), ("winner_seq", "winner_copies")
     return (
         expand_hours(judged)
-        .groupBy(*hour, "winner_seq", "differs", *MEASURES)
-        .agg(F.expr("count(*) AS losers"), F.expr("max(seq) AS seq"))
-        .groupBy(*hour, "winner_seq")
+        .groupBy(*hour, *winner, "differs", *MEASURES)
+        .agg(F.expr("sum(copies) AS losers"), F.expr("max(seq) AS seq"))
+        .groupBy(*hour, *winner)
         .agg(
-            F.expr("sum(losers) + 1 AS tied_count"),
+            F.expr("sum(losers) + winner_copies AS tied_count"),
             F.expr("count_if(differs) + 1 AS outcome_count"),
             F.expr("max(seq) FILTER (WHERE differs) AS rival_seq"),
         )

@@ -18,12 +18,13 @@ def names() -> set[str]:
 
 def statement(name: str) -> str:
     """One self-contained statement for the named result."""
-    texts = {other: files(__name__).joinpath(f"{other}.sql").read_text() for other in names()}
-    needs, waiting = {}, [name]
+    texts, needs, waiting = {}, {}, {name}
     while waiting:
         step = waiting.pop()
+        texts[step] = files(__name__).joinpath(f"{step}.sql").read_text()
         uses = re.search(r"^-- uses: (.+)$", texts[step], re.MULTILINE)
         needs[step] = uses.group(1).split(", ") if uses else []
-        waiting += needs[step]
-    steps = (f"{step} AS (\n{texts[step]})" for step in TopologicalSorter(needs).static_order())
+        waiting.update(needs[step] - needs.keys())
+    in_order = TopologicalSorter(dict(sorted(needs.items()))).static_order()
+    steps = (f"{step} AS (\n{texts[step]})" for step in in_order)
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

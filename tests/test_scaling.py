@@ -53,7 +53,7 @@ def hot_dir(tmp_path_factory):
     return write_data_folder(
         tmp_path_factory.mktemp("hot"),
         files=4,
-        bulletins=bulletins,
+        bulletins=[*bulletins, bulletins[-1] | {"seq": -1, "wind_speed": "9"}],
         observations=[observation(obs_id, "10-01 22:20") for obs_id in range(HOT_ROWS)],
         feed_lines=[feed_line(line_id, forecast) for line_id in range(HOT_ROWS)],
         stations=[{"station_id": "AAAA"}],
@@ -72,6 +72,7 @@ def hot_dir(tmp_path_factory):
         hourly.partition_key_profile,
         hourly.fixed_lead_forecast,
         hourly.forecast_revision_history,
+        hourly.tie_decided_hours,
         intake.station_feed_quality,
         reports.rolling_outlook,
         scoring.observed_hourly_summary,
@@ -86,10 +87,9 @@ def test_a_hot_station_is_reduced_before_any_shuffle(spark, hot_dir, query):
     assert 0 < max(shuffled) < HOT_ROWS / 100
 
 
-@pytest.mark.parametrize(
-    "query", [scoring.forecast_observation_pairs, hourly.tie_decided_hours, feed_matches]
-)
-def test_a_join_that_needs_every_row_of_a_hot_key_is_split(spark, settings, hot_dir, query):
+@pytest.fixture
+def splits_a_join(spark, settings):
+    """Tell whether a query splits a skewed join, with thresholds scaled down to these rows."""
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -98,7 +98,20 @@ def test_a_join_that_needs_every_row_of_a_hot_key_is_split(spark, settings, hot_
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         }
     )
-    assert any("skew=true" in step.nodeName() for step in executed_steps(query(spark, hot_dir)))
+    return lambda rows: any("skew=true" in step.nodeName() for step in executed_steps(rows))
+
+
+@pytest.mark.parametrize("query", [scoring.forecast_observation_pairs, feed_matches])
+def test_a_join_that_needs_every_row_of_a_hot_key_is_split(spark, splits_a_join, hot_dir, query):
+    assert splits_a_join(query(spark, hot_dir))
+
+
+def test_a_huge_tie_among_different_bulletins_is_split(spark, splits_a_join, tmp_path):
+    times = ("10-01 20:00", "10-01 21:00")
+    tied = [bulletin(seq, *times, wind_direction=str(seq)) for seq in range(HOT_ROWS)]
+    ties = hourly.tie_decided_hours(spark, write_data_folder(tmp_path, bulletins=tied))
+    assert splits_a_join(ties)
+    assert [row.outcome_count for row in ties.collect()] == [HOT_ROWS] * 2
 
 
 def test_the_forecast_stays_in_the_jvm_and_reads_only_what_it_needs(spark, hot_dir):
