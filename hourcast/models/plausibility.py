@@ -1,10 +1,10 @@
 """Score well-formed bulletins by how much they look like typing errors.
 
-Wind speed and cloud base are compared on a logarithmic scale, where a slipped digit or decimal
-point is the same step at any size. A value is suspect if it lies many standard deviations from the
-station's other forecasts *and* the neighbours are not equally far from theirs at that time: a real
-storm shows at the neighbours too. Impossible values and issue times ahead of the arrival, which
-would win hours that are not theirs, are scored on the same scale.
+Wind speed, cloud base and length of validity are compared on a logarithmic scale, where a slipped
+digit or decimal point is the same step at any size. A value is suspect if it lies many standard
+deviations from the station's other forecasts *and* the neighbours are not equally far from theirs
+at that time: a real storm shows at the neighbours too. Impossible values and issue times ahead of
+the arrival, which would win hours that are not theirs, are scored on the same scale.
 """
 
 from pyspark.sql import DataFrame
@@ -12,14 +12,22 @@ from pyspark.sql import functions as F
 
 from hourcast.operators.numbering import number_rows
 from hourcast.operators.reuse import checkpointed, filter_once
-from hourcast.plans.bulletins import IS_USABLE, with_clouds, with_delay, with_times, with_wind
+from hourcast.plans.bulletins import (
+    HOURS_COVERED,
+    IS_USABLE,
+    with_clouds,
+    with_delay,
+    with_times,
+    with_wind,
+)
 from hourcast.plans.hours import with_station
 from hourcast.plans.weather_systems import station_cells
 
-# The values on their logarithmic scales. The offsets keep calm and fog from looking extreme.
+# The values on their logarithmic scales. The offsets keep values near zero from looking extreme.
 _READINGS = {
     "speed": "if(wind_speed >= 0, ln(wind_speed + 5), NULL)",
     "base": "if(lowest_base_ft >= 0, ln(double(lowest_base_ft) + 500), NULL)",
+    "length": "ln(hours_covered + 24)",
 }
 
 # A short history is padded with this many values of this standard deviation.
@@ -34,7 +42,8 @@ _IS_IMPOSSIBLE = """
     wind_direction NOT BETWEEN 0 AND 360 OR wind_speed < 0
     OR exists(layers, layer -> layer.cover NOT BETWEEN 0 AND 100 OR layer.base_height < 0)"""
 
-_SHOWN = ("seq", "station_id", "issue_time", "wind_direction", "wind_speed", "lowest_base_ft")
+_VALUES = ("wind_direction", "wind_speed", "lowest_base_ft", "hours_covered")
+_SHOWN = ("seq", "station_id", "issue_time", *_VALUES)
 _CELL_PERIOD = ("cell_lat", "cell_lon", "period")
 
 
@@ -48,6 +57,7 @@ def rank_by_implausibility(bulletins: DataFrame, stations: DataFrame) -> DataFra
     aspects = {
         "unusual_wind_speed": _surprise("speed"),
         "unusual_cloud_base": _surprise("base"),
+        "unusual_validity": _surprise("length"),
         "impossible_value": f"if(is_impossible, {_IMPOSSIBLE_SCORE}, 0)",
         "issued_after_arrival": f"-delay_micros / 3.6e9 * {_SCORE_PER_HOUR_EARLY}",
     }
@@ -69,6 +79,7 @@ def _readings(bulletins: DataFrame) -> DataFrame:
     return (
         with_delay(with_clouds(with_wind(well_formed)))
         .withColumn("lowest_base_ft", F.expr("array_min(layers.base_height)"))
+        .withColumn("hours_covered", F.expr(HOURS_COVERED))
         .selectExpr(
             *_SHOWN,
             "delay_micros",

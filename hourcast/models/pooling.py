@@ -24,22 +24,25 @@ def fit_means(examples: DataFrame, class_count: int, statistics: Mapping[str, st
     Every class also gets a row with a null station, for stations that were not seen in it. Without
     any examples the means are null.
     """
+    values = {name: F.expr(f"double({value})") for name, value in statistics.items()}
+    overall = examples.agg(*(F.avg(value).alias(name) for name, value in values.items())).first()
     per_station = examples.groupBy(*_KEYS).agg(
         F.expr("count(*) AS examples"),
-        *(F.expr(f"sum(double({value})) AS {name}_sum") for name, value in statistics.items()),
+        *(F.sum(value).alias(f"{name}_sum") for name, value in values.items()),
     )
     totals = ["examples", *(f"{name}_sum" for name in statistics)]
     classes = examples.sparkSession.range(class_count, numPartitions=1)
-    # Exactly one row per class, so it is safe to gather in one window and to broadcast.
+    # Exactly one row per class, so it is safe to broadcast.
     per_class = (
         per_station.unionByName(classes.selectExpr("int(id) AS class_no"), allowMissingColumns=True)
         .groupBy("class_no")
         .agg(*(F.expr(f"coalesce(sum({total}), 0) AS {total}") for total in totals))
-        .selectExpr("class_no", *(_blend(name, _overall(name), CLASS_PRIOR) for name in statistics))
+        .withColumns({name: F.lit(overall[name]).cast("double") for name in statistics})
+        .selectExpr("class_no", *(_blend(name, CLASS_PRIOR) for name in statistics))
     )
     return (
         per_station.join(F.broadcast(per_class), "class_no", "left")
-        .selectExpr(*_KEYS, *(_blend(name, name, STATION_PRIOR) for name in statistics))
+        .selectExpr(*_KEYS, *(_blend(name, STATION_PRIOR) for name in statistics))
         .unionByName(per_class, allowMissingColumns=True)
     )
 
@@ -61,9 +64,6 @@ def with_means(rows: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
-def _overall(name: str) -> str:
-    return f"try_divide(sum({name}_sum) OVER (), sum(examples) OVER ())"
-
-
-def _blend(name: str, prior_mean: str, prior_weight: int) -> str:
-    return f"({name}_sum + {prior_weight} * {prior_mean}) / (examples + {prior_weight}) AS {name}"
+def _blend(name: str, prior_weight: int) -> str:
+    """A group's mean after adding examples that have the wider mean in the column ``name``."""
+    return f"({name}_sum + {prior_weight} * {name}) / (examples + {prior_weight}) AS {name}"

@@ -1,7 +1,8 @@
 """The Spark session that the command line uses, and the folder that all executors share."""
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,11 +12,6 @@ _SQL_DEFAULTS = {
     # Bulletins compress tenfold and are costly to parse, so small inputs are worth splitting.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # The state that recognises resent bulletins never expires, so it must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -29,12 +25,21 @@ def build_session(
         .config(map=dict(settings or {}))
         .getOrCreate()
     )
-    for key, value in _SQL_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _set_missing(spark, _SQL_DEFAULTS)
     return spark
 
 
+@contextmanager
+def defaulting(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, give the settings that the session leaves open these values."""
+    added = _set_missing(spark, defaults)
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for checkpoints and intermediate tables: ``spark.checkpoint.dir``.
 
@@ -48,3 +53,10 @@ def shared_folder(spark: SparkSession) -> str:
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hourcast-"))
     return context.getCheckpointDir()
+
+
+def _set_missing(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    missing = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, defaults[key])
+    return missing

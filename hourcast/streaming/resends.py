@@ -3,9 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourcast.session import defaulting
 from hourcast.sources.schemas import BULLETIN_TEXTS, BULLETINS
 from hourcast.streaming.runner import BatchLog, read_inbox, run_stream
 
+# The state has a row per distinct bulletin and never expires, so it must not live on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def pass_first_copies(
     spark: SparkSession, inbox: str, table: str, checkpoint: str, *, interval: str | None = None
@@ -15,9 +25,6 @@ def pass_first_copies(
     ``dropDuplicates`` would shuffle all copies of a bulletin to one task. An aggregate reduces them
     first and keeps the same state. In a stream ``current_timestamp`` identifies the batch, so a
     bulletin is new while its first and its last batch are the same.
-
-    The state grows with the distinct bulletins. It needs the RocksDB state store, which
-    :func:`hourcast.session.build_session` selects.
     """
     first_copies = (
         read_inbox(spark, inbox, BULLETINS)
@@ -28,5 +35,6 @@ def pass_first_copies(
         .drop("is_new")
     )
     passed_on = BatchLog(spark, table, first_copies.schema)
-    run_stream(first_copies, passed_on.add, checkpoint, interval, [passed_on])
+    with defaulting(spark, _STATE_ON_DISK):
+        run_stream(first_copies, passed_on.add, checkpoint, interval, [passed_on])
     return passed_on.read()

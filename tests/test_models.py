@@ -114,6 +114,7 @@ def test_typing_errors_rank_above_a_storm_that_the_neighbours_share(spark, store
         "unusual_cloud_base": {"cloud_coverage": sky((80, 30000))},
         "impossible_value": {"wind_direction": "2700"},
         "issued_after_arrival": {"issue_time": sent("10-02 18:00")},
+        "unusual_validity": {"forecast_valid_to": sent("10-12 00:00")},
     }
     for period, texts in enumerate(errors.values()):
         rows["A", period] |= texts

@@ -88,7 +88,7 @@ def test_each_feed_line_is_routed_once(spark, job, tmp_path):
     assert reasons == [(2, "corrupt"), (4, "reversed_validity")]
 
 
-def test_resends_are_recognised_across_a_stop(spark, job, inbox):
+def test_resends_are_recognised_across_a_stop_by_state_on_disk(spark, job, inbox, tmp_path):
     run = job(resends.pass_first_copies, inbox.path)
     inbox.deliver(SEPTEMBER | {"seq": 5}, SEPTEMBER | {"seq": 6, "wind_speed": None})
     run()
@@ -96,6 +96,8 @@ def test_resends_are_recognised_across_a_stop(spark, job, inbox):
     with stopped_at_switch(spark, 1):
         run()
     assert listed(run(), "seq") == [5, 6, 7]
+    assert "RocksDB" in (tmp_path / "progress" / "offsets" / "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_the_monitor_counts_a_repeated_batch_once(spark, job, inbox, stored):
