@@ -51,8 +51,8 @@ def purge_superseded(spark: SparkSession, source: str, table: str) -> Purge:
     """
     bulletins = scan_bulletins(spark, source)
     won = Table.save(hours_won(bulletins), f"{table}_hours_won")
-    judged = with_retention(bulletins, won.read())
+    decided = with_retention(bulletins, won.read())
     targets = {"archive": f"{table}_archive", "keep": table}
-    parts = Table.save_apart(judged.select(*bulletins.columns, "action"), "action", targets)
-    decisions = judged.select("seq", "hours_covered", "hours_won", "action")
+    parts = Table.save_apart(decided.select(*bulletins.columns, "action"), "action", targets)
+    decisions = decided.select("seq", "hours_covered", "hours_won", "action")
     return Purge(parts["keep"], parts["archive"], decisions)

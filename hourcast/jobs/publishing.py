@@ -5,6 +5,7 @@ after the target with the suffix ``_quarantine``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourcast.functions import utc
 from hourcast.jobs.summary_tables import (
@@ -15,7 +16,7 @@ from hourcast.jobs.summary_tables import (
 )
 from hourcast.operators.reuse import cached
 from hourcast.plans.bulletins import RANK, newest_per_validity, unusable
-from hourcast.plans.summary import summarise
+from hourcast.plans.summary import summarise, summarise_each
 from hourcast.sources.inputs import scan_bulletins
 from hourcast.storage.compaction import compact
 from hourcast.storage.tables import Table
@@ -53,21 +54,18 @@ def store_station_summary(bulletins: DataFrame, table: str) -> SummaryTable:
 def append_monthly_runs(spark: SparkSession, source: str, table: str) -> SummaryTable:
     """Catch up with a monthly schedule, where each run sees only what arrived in its month.
 
-    A run appends its hourly summary as one new ``run_month`` partition. Months that have had their
-    run are skipped, so schedule the job for when a month's bulletins are all in.
+    A run appends its hourly summary as one new ``run_month`` partition. Only months after the last
+    stored run are read, so schedule the job for when a month's bulletins are all in.
     """
-    bulletins = scan_bulletins(spark, source).withColumn(
-        "run_month", utc.month_of_label("date(received_at)")
-    )
     summary = ensure_summary(spark, table, *HOUR_COLUMNS, partition_by="run_month")
-    months = {row.run_month for row in bulletins.select("run_month").distinct().collect()}
-    for month in sorted(months.difference(summary.partitions())):
-        # As a range, the condition reaches the scan and skips the files of other months.
-        start = f"TIMESTAMP_NTZ '{month}-01'"
-        arrived = bulletins.where(
-            f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH"
-        )
-        summary.replace_partitions(summary.pick(summarise(arrived, per_station=False)))
+    waiting = scan_bulletins(spark, source)
+    if last_run := max(summary.partitions(), default=None):
+        waiting = waiting.where(f"received_at >= TIMESTAMP_NTZ '{last_run}-01' + INTERVAL 1 MONTH")
+    by_month = waiting.withColumn("run_month", utc.month_of_label("date(received_at)"))
+    with cached(summary.pick(summarise_each(by_month, "run_month"))) as runs:
+        for (month,) in sorted(runs.select("run_month").distinct().collect()):
+            run = runs.where(F.col("run_month") == month)
+            summary.replace_partitions(run.hint("rebalance"))
     compact(summary)
     return summary
 

@@ -65,12 +65,12 @@ def rank_by_implausibility(bulletins: DataFrame, stations: DataFrame) -> DataFra
         f"struct(coalesce(double({score}), 0) AS score, '{reason}' AS reason)"
         for reason, score in aspects.items()
     )
-    judged = (
+    assessed = (
         readings.join(_context(readings, stations), ["station_id", "period"])
         .selectExpr(*_SHOWN, f"greatest({scored}) AS worst")
         .selectExpr(*_SHOWN, "rint(worst.score * 1000) / 1000 AS score", "worst.reason")
     )
-    return number_rows(judged, [F.desc("score"), "seq"], "suspicion_rank")
+    return number_rows(assessed, [F.desc("score"), "seq"], "suspicion_rank")
 
 
 def _readings(bulletins: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def _around_cells(periods: DataFrame) -> DataFrame:
 
 def _surprise(name: str) -> str:
     """Standard deviations from what is usual here, or from that shifted as it is nearby."""
-    # The value is taken out of the history that judges it.
+    # The value is taken out of the history that it is compared with.
     count, total = f"({name}_count - 1)", f"({name}_sum - {name})"
     mean = f"try_divide({total}, {count})"
     scatter = f"{name}_squares - {name} * {name} - {total} * {mean}"

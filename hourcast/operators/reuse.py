@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and read them from the shared folder, where they outlive executors."""
     context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
-    if folder not in (context.getCheckpointDir() or ""):
+    if urlparse(folder).path not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return rows.checkpoint()
 

@@ -109,8 +109,8 @@ def unusable(bulletins: DataFrame, *, need_station: bool = False) -> DataFrame:
     reason = VALIDITY_FAULT
     if need_station:
         reason = f"coalesce({reason}, if(station_id IS NULL, 'missing_station', NULL))"
-    judged = evaluate_once(with_validity(bulletins), "reason", F.expr(reason))
-    return judged.where("reason IS NOT NULL").drop("valid_from", "valid_to")
+    checked = evaluate_once(with_validity(bulletins), "reason", F.expr(reason))
+    return checked.where("reason IS NOT NULL").drop("valid_from", "valid_to")
 
 
 def newest_per_validity(bulletins: DataFrame) -> DataFrame:
@@ -119,10 +119,10 @@ def newest_per_validity(bulletins: DataFrame) -> DataFrame:
     What is left gives the same summary of all stations together, and all unusable bulletins stay.
     The usable ones are bounded by the calendar, so the result is cheap to keep for several writes.
     """
-    judged = with_validity(bulletins).withColumns(
+    checked = with_validity(bulletins).withColumns(
         {"_issued": parsing.parse_time("issue_time"), "_own": F.expr(f"if({IS_USABLE}, NULL, seq)")}
     )
-    newest = newest_per_key(judged, ("valid_from", "valid_to", "_own"), ("_issued", "seq"))
+    newest = newest_per_key(checked, ("valid_from", "valid_to", "_own"), ("_issued", "seq"))
     return newest.select(*bulletins.columns)
 
 
@@ -132,8 +132,8 @@ def faults(bulletins: DataFrame) -> DataFrame:
     ``dropped`` tells the faults that keep a bulletin out of every summary from those that only
     cost it a value. A missing wind or cloud text is no fault; one that can't be read is.
     """
-    judged = evaluate_once(bulletins, "_bad_layer", clouds.has_bad_layer("cloud_coverage"))
-    read = with_validity(judged).withColumns(
+    checked = evaluate_once(bulletins, "_bad_layer", clouds.has_bad_layer("cloud_coverage"))
+    read = with_validity(checked).withColumns(
         {
             "_issued": parsing.parse_time("issue_time"),
             "_direction": parsing.parse_direction("wind_direction"),

@@ -156,12 +156,12 @@ def ties(bulletins: DataFrame) -> DataFrame:
     same_issue = " AND ".join(f"{column} <=> winner_{column}" for column in issue)
     loses_an_hour = "coalesce(hours & winner_hours != 0 AND seq != winner_seq, false)"
     is_tied = F.expr(f"{same_issue} AND {loses_an_hour}")
-    judged = distinct.join(winners.hint("merge"), is_tied).withColumns(
+    compared = distinct.join(winners.hint("merge"), is_tied).withColumns(
         {"hours": F.expr("hours & winner_hours"), "differs": F.expr(f"{outcome} != winner_outcome")}
     )
     hour, winner = ("station_id", "hour_label"), ("winner_seq", "winner_copies")
     return (
-        expand_hours(judged)
+        expand_hours(compared)
         .groupBy(*hour, *winner, "differs", *MEASURES)
         .agg(F.expr("sum(copies) AS losers"), F.expr("max(seq) AS seq"))
         .groupBy(*hour, *winner)

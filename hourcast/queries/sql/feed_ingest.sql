@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT DISTINCT line_id, file_name, raw_line,
         CASE
             WHEN regexp_full_match(coalesce(raw_line, ''), '[ \t\r\n]*') THEN 'blank'
@@ -17,4 +17,4 @@ SELECT line_id, file_name, status,
     doc ->> 'windSpeed' AS wind_speed,
     doc ->> 'cloudCoverage' AS cloud_coverage,
     doc ->> 'type' AS bulletin_type
-FROM judged
+FROM checked

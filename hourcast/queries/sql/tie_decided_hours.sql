@@ -5,12 +5,12 @@ WITH newest AS (
     FROM grid_hours
     WHERE station_id IS NOT NULL
     QUALIFY rank() OVER (PARTITION BY station_id, hour ORDER BY issue_time DESC NULLS LAST) = 1
-), judged AS (
+), compared AS (
     SELECT *, arg_max(outcome, seq) OVER (PARTITION BY station_id, hour_label) AS published
     FROM newest
 )
 SELECT station_id, hour_label, count(*) AS tied_count, count(DISTINCT outcome) AS outcome_count,
     max(seq) AS winner_seq, max(seq) FILTER (outcome != published) AS rival_seq
-FROM judged
+FROM compared
 GROUP BY station_id, hour_label
 HAVING outcome_count > 1

@@ -2,7 +2,8 @@
 
 A location is a file or a folder. It holds Parquet unless its name ends in ``.orc``, ``.json`` or
 ``.jsonl``. JSON here has the table's own columns and must be well formed; the raw lines of relay
-gateways are read by :mod:`hourcast.sources.feed_files`.
+gateways are read by :mod:`hourcast.sources.feed_files`. For batch jobs, ``table:NAME`` stands for a
+catalog table, such as one that another job wrote.
 """
 
 from collections.abc import Iterable, Mapping
@@ -10,9 +11,11 @@ from datetime import UTC, datetime
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hourcast.sources import schemas
 
+_TABLE = "table:"
 _JSON = {"format": "json", "mode": "FAILFAST"}
 _OPTIONS_BY_SUFFIX = {".orc": {"format": "orc"}, ".json": _JSON, ".jsonl": _JSON}
 
@@ -83,4 +86,6 @@ def bulletins_from_records(spark: SparkSession, records: Iterable[Mapping[str, s
 
 
 def _scan(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    if path.startswith(_TABLE):
+        return spark.table(path.removeprefix(_TABLE)).select(*StructType.fromDDL(schema).names)
     return spark.read.load(path, schema=schema, **format_options(path))

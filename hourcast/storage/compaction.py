@@ -1,15 +1,21 @@
 """Rewrite the many small files that appends leave as a few large ones."""
 
 import math
+from collections.abc import Iterable
+from itertools import accumulate
 from typing import NamedTuple
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hourcast.storage.folders import Folder
+from hourcast.storage.folders import Folder, Usage
 from hourcast.storage.tables import Table
 
 TARGET_FILE_BYTES = 128 << 20
 
+# Neighbouring rows are alike, and compress better if they stay together.
+_ROWS_PER_TURN = 64
+
 # The name under which Spark files rows whose partition value is null or empty.
 _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -28,34 +34,32 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[FileCou
     Partitions that are compact already are not read. The others are rewritten in one job with a
     task per new file, and swapped in one by one, so a stop loses and repeats nothing.
     """
-    usage = {
-        value: Folder(table.spark, table.partition_folder(value)).usage()
-        for value in table.partitions()
-    }
-    wanted = {value: max(1, math.ceil(used.size / target_bytes)) for value, used in usage.items()}
-    scattered = {value: files for value, files in wanted.items() if files < usage[value].files}
+    before = {value: _usage(table, value) for value in table.partitions()}
+    wanted = {value: max(1, math.ceil(used.size / target_bytes)) for value, used in before.items()}
+    scattered = {value: files for value, files in wanted.items() if files < before[value].files}
     if scattered:
         _rewrite(table, scattered)
-    after = {
-        value: Folder(table.spark, table.partition_folder(value)).usage() for value in scattered
-    }
+    after = before | {value: _usage(table, value) for value in scattered}
     return [
-        FileCounts(
-            "" if value == _UNNAMED_PARTITION else value, used.files, after.get(value, used).files
-        )
-        for value, used in usage.items()
+        FileCounts("" if value == _UNNAMED_PARTITION else value, used.files, after[value].files)
+        for value, used in before.items()
     ]
 
 
+def _usage(table: Table, partition: str) -> Usage:
+    return Folder(table.spark, table.partition_folder(partition)).usage()
+
+
 def _rewrite(table: Table, files: dict[str, int]) -> None:
-    # A row's place in its old file picks the new one: even for equal rows, and stable on retry.
-    spread = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    """Number the new files through all partitions, and send each row to the task of its file."""
     partition = F.coalesce(F.col(table.partition_column).cast("string"), F.lit(_UNNAMED_PARTITION))
-    slots, total = [], 0
-    for value, count in files.items():
-        slots += [F.lit(value), F.lit([total, count])]
-        total += count
-    slot = F.create_map(*slots)[partition]
-    new_file = (slot[0] + F.pmod(spread, slot[1])).cast("int")
-    rows = table.read().where(partition.isin(list(files))).withColumn("_file", new_file)
+
+    def of_partition(numbers: Iterable[int]) -> Column:
+        return F.map_from_arrays(F.lit(list(files)), F.lit(list(numbers)))[partition]
+
+    *first_files, total = accumulate(files.values(), initial=0)
+    # Each old file is dealt out in turns: even for equal rows, and the same when a task is retried.
+    turn = F.expr(f"hash(_metadata.file_path) + _metadata.row_index DIV {_ROWS_PER_TURN}")
+    new_file = of_partition(first_files) + F.pmod(turn, of_partition(files.values()))
+    rows = table.read().where(partition.isin(list(files))).withColumn("_file", new_file.cast("int"))
     table.replace_partitions(rows.repartitionById(total, "_file").drop("_file"))

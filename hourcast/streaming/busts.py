@@ -34,7 +34,7 @@ def update_alerts(
     """Keep one alert per report whose wind is far off the forecast, and return the alerts.
 
     A stream-stream join can't withdraw a match, but a late bulletin must be able to. So both sides
-    are kept in ``<table>_history``, and each batch judges again the reports of just those station
+    are kept in ``<table>_history``, and each batch checks again the reports of just those station
     days for which it brought something new.
     """
     forecasts = verification.candidates(read_inbox(spark, bulletin_inbox, BULLETINS), WIND)

@@ -40,7 +40,7 @@ def route_lines(
     tables, however much later it comes. Only the range of ids that a batch holds is looked up.
     """
     lines = read_inbox(spark, inbox, FEED_LINES)
-    layout = _route(_judge(lines))
+    layout = _route(_check(lines))
     accepted = BatchLog(spark, table, layout.accepted.schema)
     quarantine = BatchLog(spark, f"{table}_quarantine", layout.quarantined.schema)
 
@@ -53,8 +53,8 @@ def route_lines(
             .where(F.col("line_id").between(lowest, highest))
         )
         new = feed.delivered_once(batch).join(seen, "line_id", "left_anti")
-        with cached(_judge(new)) as judged:
-            routed = _route(judged)
+        with cached(_check(new)) as checked:
+            routed = _route(checked)
             accepted.add(routed.accepted, batch_id)
             quarantine.add(routed.quarantined.hint("rebalance"), batch_id)
 
@@ -62,14 +62,14 @@ def route_lines(
     return RoutedLines(accepted.read(), quarantine.read())
 
 
-def _judge(lines: DataFrame) -> DataFrame:
+def _check(lines: DataFrame) -> DataFrame:
     return with_wind(with_times(feed.parse_lines(lines))).selectExpr(
         *lines.columns, *TYPED_COLUMNS, f"if(status = 'ok', {VALIDITY_FAULT}, status) AS reason"
     )
 
 
-def _route(judged: DataFrame) -> RoutedLines:
+def _route(checked: DataFrame) -> RoutedLines:
     return RoutedLines(
-        judged.where("reason IS NULL").select(*LINE_ORIGIN, *TYPED_COLUMNS),
-        judged.where("reason IS NOT NULL").select(*LINE_ORIGIN, "raw_line", "reason"),
+        checked.where("reason IS NULL").select(*LINE_ORIGIN, *TYPED_COLUMNS),
+        checked.where("reason IS NOT NULL").select(*LINE_ORIGIN, "raw_line", "reason"),
     )

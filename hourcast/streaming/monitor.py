@@ -26,6 +26,7 @@ def period_counts(bulletins: DataFrame, stations: DataFrame) -> DataFrame:
         f"{IS_LATE} AS is_late",
         f"{IS_USABLE} AS is_usable",
     )
+    # The window filters out null times, which would otherwise be parsed a second time for that.
     facts = evaluate_once(facts, "issue_time", F.col("issue_time"))
     regions = stations.select("station_id", "region_name")
     return (

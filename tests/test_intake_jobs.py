@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 
 from hourcast.jobs import bulletin_store, feed_loading
+from hourcast.plans.summary import summarise
 from hourcast.sources.inputs import scan_bulletins, scan_feed_lines
 from hourcast.storage.tables import Table
 from tests.made_up import bulletin, feed_line
@@ -43,6 +44,12 @@ def test_a_purge_keeps_the_winners_and_archives_the_rest_unchanged(spark, stored
         assert part.read().toArrow().sort_by("seq").to_pylist() == rows
     assert scan_bulletins(spark, source).count() == 4
 
+    everything, kept = (
+        listed(summarise(scan_bulletins(spark, place), per_station=True), "hour_label", "seq")
+        for place in (source, f"table:{table}")
+    )
+    assert kept == everything
+
 
 def test_lines_that_are_loaded_again_add_nothing(spark, stored, table):
     lines = [feed_line(1, MORNING), feed_line(2, MORNING), feed_line(3, CUT_OFF)]
