@@ -1,8 +1,12 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from hourcast import cli
+from hourcast.jobs.serving import VIEWS
+from hourcast.queries import catalog
 from tests.made_up import bulletin, label, write_data_folder
 from tests.outcomes import listed
 
@@ -17,6 +21,11 @@ def test_every_command_explains_itself(command, capsys):
     assert f"usage: hourcast {command}" in capsys.readouterr().out
 
 
+def test_the_readme_names_every_command_query_and_view():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in (*cli.COMMANDS, *catalog(), *VIEWS) if f"`{name}`" not in readme] == []
+
+
 def test_jobs_take_their_locations_as_arguments(spark, stored, table, capsys):
     cli.main(["publish-hours", stored([OFF_THE_HOUR]), table], spark)
     assert listed(spark.table(table), "Hour") == [label("10-01 05:30"), label("10-01 06:30")]

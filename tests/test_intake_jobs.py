@@ -73,7 +73,9 @@ def test_the_feed_summary_traces_hours_and_survives_a_stop(spark, stored, table)
     assert reasons == [(2, "corrupt"), (3, "reversed_validity"), (5, "missing_station")]
 
 
-def test_merging_the_feed_again_inserts_nothing(spark, stored, table):
+@pytest.mark.parametrize("broadcast_limit", [3, 2])
+def test_merging_the_feed_again_inserts_nothing(spark, stored, table, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(feed_loading, "MAX_BROADCAST_LINES", broadcast_limit)
     store = Table.save(scan_bulletins(spark, stored([MORNING, MORNING | {"seq": 40}])), table)
     lines = [feed_line(1, MORNING), feed_line(2, EVENING), feed_line(3, EVENING)]
     source = stored(lines, "feed_lines")

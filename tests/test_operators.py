@@ -4,6 +4,7 @@ import statistics
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from random import Random
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
@@ -201,6 +202,6 @@ def test_a_cache_is_released_after_a_failure(spark):
 def test_checkpoints_go_to_the_shared_folder(spark):
     rows = checkpointed(spark.range(10))
     folder = spark.sparkContext.getCheckpointDir()
-    assert shared_folder(spark) in folder
+    assert urlparse(shared_folder(spark)).path in folder
     assert Folder(spark, folder).names("rdd-")
     assert rows.count() == 10

@@ -1,7 +1,9 @@
 """The streaming jobs with late data, and with a stop in the middle of a batch."""
 
+import json
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from functools import partial
 from itertools import count
 from pathlib import Path
@@ -154,6 +156,14 @@ def test_a_late_bulletin_raises_changes_and_withdraws_alerts(spark, job, inbox,
     assert listed(run(), "obs_id", "seq", "speed_error") == [(1, 3, 30), (2, 1, 10)]
 
 
+def test_an_inbox_may_hold_json_files(job, tmp_path):
+    inbox = tmp_path / "inbox.json"
+    inbox.mkdir()
+    (inbox / "first.json").write_text(json.dumps(SEPTEMBER, default=datetime.isoformat))
+    found = job(sessions.track_sessions, str(inbox))()
+    assert listed(found, "station_id", "first_received") == [("AAAA", moment("09-15 00:00"))]
+
+
 def test_a_new_checkpoint_may_not_overwrite_the_batches_of_another(spark, job, inbox, table):
     inbox.deliver(SEPTEMBER)
     job(sessions.track_sessions, inbox.path)()
