@@ -53,7 +53,7 @@ def rank_by_implausibility(bulletins: DataFrame, stations: DataFrame) -> DataFra
     The score is that of the most suspect aspect, in standard deviations, and the reason names that
     aspect. ``suspicion_rank`` counts from the highest score.
     """
-    readings = checkpointed(_readings(bulletins))
+    readings = checkpointed(readings_of(bulletins))
     aspects = {
         "unusual_wind_speed": _surprise("speed"),
         "unusual_cloud_base": _surprise("base"),
@@ -66,14 +66,15 @@ def rank_by_implausibility(bulletins: DataFrame, stations: DataFrame) -> DataFra
         for reason, score in aspects.items()
     )
     assessed = (
-        readings.join(_context(readings, stations), ["station_id", "period"])
+        _on_log_scales(readings.join(context_of(readings, stations), ["station_id", "period"]))
         .selectExpr(*_SHOWN, f"greatest({scored}) AS worst")
         .selectExpr(*_SHOWN, "rint(worst.score * 1000) / 1000 AS score", "worst.reason")
     )
     return number_rows(assessed, [F.desc("score"), "seq"], "suspicion_rank")
 
 
-def _readings(bulletins: DataFrame) -> DataFrame:
+def readings_of(bulletins: DataFrame) -> DataFrame:
+    """The typed values of each well-formed bulletin, and the ``period`` in which it starts."""
     is_well_formed = F.expr(f"{IS_USABLE} AND issue_time IS NOT NULL")
     well_formed = filter_once(with_times(with_station(bulletins)), is_well_formed)
     return (
@@ -85,20 +86,26 @@ def _readings(bulletins: DataFrame) -> DataFrame:
             "delay_micros",
             f"floor(unix_seconds(valid_from) / {_PERIOD_HOURS * 3600}) AS period",
             f"{_IS_IMPOSSIBLE} AS is_impossible",
-            *(f"{value} AS {name}" for name, value in _READINGS.items()),
         )
     )
 
 
-def _context(readings: DataFrame, stations: DataFrame) -> DataFrame:
+def _on_log_scales(readings: DataFrame) -> DataFrame:
+    """Logarithms don't compress, so they are taken where they are needed and never shuffled."""
+    return readings.selectExpr("*", *(f"{value} AS {name}" for name, value in _READINGS.items()))
+
+
+def context_of(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Per station and period: the station's whole history, and its neighbours' mean anomaly."""
-    periods = _station_periods(readings).join(station_cells(stations), "station_id", "left")
+    cells = station_cells(stations)
+    periods = checkpointed(_station_periods(readings).join(cells, "station_id", "left"))
     of_others = [
         f"try_divide({name}_around - {name}_anomaly, {name}_stations - 1) AS {name}_nearby"
         for name in _READINGS
     ]
-    surrounded = periods.join(_around_cells(periods), list(_CELL_PERIOD), "left")
-    return surrounded.selectExpr("*", *of_others)
+    # Adaptive execution splits a crowded cell only if the join doesn't follow an aggregate on it.
+    around = checkpointed(_around_cells(periods))
+    return periods.join(around, list(_CELL_PERIOD), "left").selectExpr("*", *of_others)
 
 
 def _station_periods(readings: DataFrame) -> DataFrame:
@@ -112,7 +119,8 @@ def _station_periods(readings: DataFrame) -> DataFrame:
         anomalies.append(f"{period_mean} - try_divide({name}_sum, {name}_count) AS {name}_anomaly")
     history = [f"sum(period_{name}) OVER (PARTITION BY station_id) AS {name}" for name in moments]
     return (
-        readings.groupBy("station_id", "period")
+        _on_log_scales(readings)
+        .groupBy("station_id", "period")
         .agg(*(F.expr(f"{total} AS period_{name}") for name, total in moments.items()))
         .selectExpr("*", *history)
         .selectExpr("station_id", "period", *moments, *anomalies)

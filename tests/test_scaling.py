@@ -6,10 +6,11 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import DataFrame
 
+from hourcast.models import plausibility
 from hourcast.plans import feed, summary
 from hourcast.plans.bulletins import newest_per_validity
 from hourcast.queries import hourly, intake, reports, scoring
-from hourcast.sources.inputs import read_bulletins, read_feed_lines
+from hourcast.sources.inputs import read_bulletins, read_feed_lines, read_stations
 from tests.made_up import bulletin, feed_line, moment, observation, write_data_folder
 
 HOT_ROWS = 20_000
@@ -114,6 +115,15 @@ def test_a_huge_tie_among_different_bulletins_is_split(spark, splits_a_join, tmp
     assert [row.outcome_count for row in ties.collect()] == [HOT_ROWS] * 2
 
 
+def test_a_map_cell_that_holds_all_stations_is_split(spark, splits_a_join, tmp_path):
+    times = ("10-01 20:00", "10-01 21:00")
+    bulletins = [bulletin(seq, *times, station_id=str(seq)) for seq in range(HOT_ROWS)]
+    register = [{"station_id": str(seq), "latitude": 1, "longitude": 1} for seq in range(HOT_ROWS)]
+    folder = write_data_folder(tmp_path, bulletins=bulletins, stations=register)
+    readings = plausibility.readings_of(read_bulletins(spark, folder))
+    assert splits_a_join(plausibility.context_of(readings, read_stations(spark, folder)))
+
+
 def test_the_forecast_stays_in_the_jvm_and_reads_only_what_it_needs(spark, hot_dir):
     steps = list(executed_steps(reports.wind_rose(spark, hot_dir).where("station_id = 'AAAA'")))
     names = [step.nodeName() for step in steps]
