@@ -27,6 +27,10 @@ class Folder:
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The absolute address of the folder, with its file system."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def create(self) -> None:
         """Make the folder and its parents if they are missing."""
         self._files.mkdirs(self._path)
