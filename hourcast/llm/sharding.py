@@ -106,8 +106,9 @@ def rebalanced(
 ) -> tuple[int, ...]:
     """New owners for slots of these sizes, changing few.
 
-    Slots without a valid shard go to the lightest one, largest first. Then the heaviest shard that
-    can hands the lightest its largest slot that narrows the gap between them.
+    Slots without a valid shard go to the lightest one, largest first. Then, while that narrows
+    their gap, a heavy shard hands the lightest the largest slot that takes neither past the mean, or
+    else its smallest.
     """
     held: list[list[tuple[int, int]]] = [[] for _ in range(shards)]
     loads = [0] * shards
@@ -132,9 +133,10 @@ def rebalanced(
             gap = loads[donor] - loads[lightest]
             if gap <= tolerance * mean:
                 break
-            fitting = bisect_left(held[donor], (gap, 0))
-            if fitting and held[donor][fitting - 1][0]:
-                size, slot = held[donor].pop(fitting - 1)
+            spare = min(loads[donor] - mean, mean - loads[lightest])
+            choice = max(bisect_left(held[donor], (spare + 1,)) - 1, bisect_left(held[donor], (1,)))
+            if held[donor][choice][0] < gap:
+                size, slot = held[donor].pop(choice)
                 loads[donor] -= size
                 give(lightest, size, slot)
                 return True
