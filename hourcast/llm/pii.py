@@ -115,7 +115,7 @@ def redact(
 ) -> DataFrame:
     """The documents with all their columns, and each span of ``text`` replaced as in ``[EMAIL]``.
 
-    Overlapping spans become one marker, that of the first. A null text stays null.
+    Overlapping spans become one marker, that of the first and widest. A null text stays null.
     """
     text = F.col("row.text")
 
@@ -130,7 +130,8 @@ def redact(
         return F.concat(state["text"], F.substr(text, state["done"] + 1))
 
     beginning = F.struct(F.lit(0).cast("long").alias("done"), F.lit("").alias("text"))
-    redacted = F.col("row").withField("text", F.aggregate("spans", beginning, replace, finish))
+    spans = F.array_sort(F.reverse("spans"), lambda a, b: (a["start"] - b["start"]).cast("int"))
+    redacted = F.col("row").withField("text", F.aggregate(spans, beginning, replace, finish))
     rows = _with_spans(keyed_rows(docs), docs, model, min_probability)
     return rows.select(redacted.alias("row")).select("row.*")
 

@@ -34,6 +34,9 @@ _STAND_INS = (
     r"|^[^0-9a-z]*+([0-9])(?:[^0-9a-z]*+\1)++$|^(\p{L}++) \2$"
 )
 
+# The form of such a string says nothing; only its context does.
+_KEY_OR_DIGEST = r"^\p{XDigit}++$"
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -190,11 +193,13 @@ def votes() -> dict[str, Column]:
         return F.coalesce(if_false + condition.cast("int") * (if_true - if_false), F.lit(0))
 
     institution = (F.col("kind") == "person") & match.rlike(rf"\b(?:{_NOT_PEOPLE})\b")
+    usual = per_kind(lambda kind: kind.usual and match.rlike(kind.usual))
+    listed = per_kind(lambda kind: kind.listed and match.rlike(kind.listed))
     return {
         "strict_pattern": vote(is_certain(), 1),
-        "usual_form": vote(per_kind(lambda kind: kind.usual and match.rlike(kind.usual)), 1, -1),
+        "usual_form": vote(F.when(~match.rlike(_KEY_OR_DIGEST), usual), 1, -1),
         "stand_in": vote(match.rlike(_STAND_INS), -1),
-        "listed": vote(per_kind(lambda kind: kind.listed and match.rlike(kind.listed)), 1),
+        "listed": vote(listed & ~institution, 1),
         "institution": vote(institution, -1),
         "cue": vote(per_kind(lambda kind: announced_by(kind.cues)), 1),
         "counter_cue": vote(announced_by(_COUNTER_CUES), -1),
