@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.llm.frames import WORD, indexes, join_counted, keyed_rows, keyed_texts, stored, using
+from hourcast.operators.reuse import evaluate_once, filter_once
 
 MAX_EDITS = 1
 
@@ -131,10 +132,25 @@ def _edited_copies(lines: DataFrame, max_edits: int) -> DataFrame:
 
     partners = lines.select(F.col("place").alias("partner"), F.col("line").alias("partner_line"))
     pairs = _earliest_partners(met, max_edits).join(lines, "place").join(partners, "partner")
-    verified = pairs.where(F.levenshtein("line", "partner_line", max_edits) >= 0)
+    middles = _trim_and_reverse(_trim_and_reverse(pairs))
+    verified = filter_once(middles, F.levenshtein("line", "partner_line", max_edits) >= 0)
     return verified.select("place").distinct()
 
 
+def _trim_and_reverse(pairs: DataFrame) -> DataFrame:
+    """Cut off the blocks that both lines begin with; the distance costs the square of what is left."""
+    sides, width = ("line", "partner_line"), F.col("width")
+
+    def differs(block: Column) -> Column:
+        one, other = (F.substring(side, block * width + 1, width) for side in sides)
+        return one != other
+
+    blocks = F.sequence(F.lit(0), (F.length("line") / width).cast("int"))
+    start = (F.array_position(F.transform(blocks, differs), True) - 1) * width + 1
+    located = evaluate_once(pairs.withColumn("width", _block_width(F.length("line"))), "start", start)
+    return located.withColumns({side: F.reverse(F.substr(side, "start")) for side in sides})
+
+
 def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
     """Each line's whole deletion neighbourhood: the hash ``variant`` and the ``gaps`` left in it.
 
