@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourcast.operators.reuse import evaluate_once
 from hourcast.session import defaulting
 from hourcast.storage.workspace import Workspace
 
@@ -14,6 +15,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _HOT_KEYS = 10_000
 _HOT_KEY_ROWS = 100
+_FILTER_CELLS = 1 << 20
 
 
 def whole_text() -> Column:
@@ -81,3 +83,19 @@ def join_counted(
     hot = largest_groups(groups, key, count)
     others = rows.join(hot, key, "left_anti").join(groups, key, how)
     return others.unionByName(rows.join(hot, key))
+
+
+def semi_join_filtered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in the stored frame ``wanted``, shuffling few of the others.
+
+    They first pass a broadcast Bloom filter of at most a million 64-bit cells. It loses its effect
+    beyond some tens of millions of keys, and the result is exact either way.
+    """
+    cell = F.pmod(F.xxhash64(key), F.lit(_FILTER_CELLS))
+    bit = f"shiftleft(1L, int(shiftright(xxhash64({key}), {{}}) & 63))"
+    bits = F.expr(" | ".join(map(bit.format, (32, 40, 48))))
+    cells = wanted.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("cell_bits"))
+    likely = rows.withColumn("cell", cell).join(F.broadcast(cells), "cell")
+    likely = likely.where(F.col("cell_bits").bitwiseAND(bits) == bits).select(*rows.columns)
+    # Otherwise Catalyst would move the exact join, and its shuffle, ahead of the filter.
+    return evaluate_once(likely, key, F.col(key)).join(wanted, key, "left_semi")

@@ -13,7 +13,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.llm.frames import WORD, indexes, join_counted, keyed_rows, keyed_texts, stored, using
+from hourcast.llm.frames import (
+    WORD,
+    indexes,
+    join_counted,
+    keyed_rows,
+    keyed_texts,
+    semi_join_filtered,
+    stored,
+    using,
+)
 from hourcast.operators.reuse import evaluate_once, filter_once
 
 MAX_EDITS = 1
@@ -64,20 +73,20 @@ def _with_repeats(docs: DataFrame, max_edits: int) -> DataFrame:
     if max_edits < 0:
         raise ValueError("max_edits can't be negative.")
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    worded = keyed_texts(docs).select("doc", numbered).where(F.col("line").rlike(WORD))
-    lines = stored(
-        worded.withColumn("length", F.length("line")).select(
-            F.unhex(F.md5("line")).alias("digest"),
-            F.struct("doc", "line_no").alias("place"),
-            _pieces(max_edits).alias("pieces"),
-        )
+    worded = (
+        keyed_texts(docs)
+        .select("doc", numbered)
+        .where(F.col("line").rlike(WORD))
+        .select(F.struct("doc", "line_no").alias("place"), "line")
     )
+    hashes = F.unhex(F.md5("line")).alias("digest"), _pieces(max_edits).alias("pieces")
+    lines = stored(worded.withColumn("length", F.length("line")).select("place", *hashes))
     earliest = F.min("place").alias("first"), F.any_value("pieces").alias("pieces")
     distinct = stored(lines.groupBy("digest").agg(*earliest, F.count("*").alias("copies")))
 
     copied = distinct.where("copies > 1").drop("pieces")
     copies = join_counted(lines.drop("pieces"), copied, "digest", "copies").where("place > first")
-    edited = _edited_copies(_lines_with_shared_piece(docs, distinct), max_edits)
+    edited = _edited_copies(_with_shared_piece(worded, distinct), max_edits)
     repeats = copies.select("place.*", F.lit(False).alias("edited")).unionByName(
         edited.select("place.*", F.lit(True).alias("edited"))
     )
@@ -106,19 +115,12 @@ def _pieces(max_edits: int) -> Column:
     return F.array_distinct(F.array(*hashes))
 
 
-def _lines_with_shared_piece(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+def _with_shared_piece(worded: DataFrame, distinct: DataFrame) -> DataFrame:
     """The first ``place`` and the text of each distinct ``line`` that may have a partner."""
-    pieces = distinct.select("first", F.explode("pieces").alias("piece"))
+    pieces = distinct.select(F.col("first").alias("place"), F.explode("pieces").alias("piece"))
     shared = stored(pieces.groupBy("piece").count().where("count > 1"))
-    places = join_counted(pieces, shared, "piece", "count").select("first.*")
-    wanted = stored(places.groupBy("doc").agg(F.collect_set("line_no").alias("numbers")))
-
-    def pick(lines: Column) -> Column:
-        return F.transform("numbers", lambda n: F.struct(n.alias("line_no"), lines[n].alias("line")))
-
-    picked = keyed_texts(docs).join(wanted, "doc")
-    picked = picked.select("doc", F.inline(using(F.split("text", "\n"), pick)))
-    return stored(picked.select(F.struct("doc", "line_no").alias("place"), "line").distinct())
+    places = stored(join_counted(pieces, shared, "piece", "count").select("place"))
+    return stored(semi_join_filtered(worded, places, "place").distinct())
 
 
 def _edited_copies(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -128,7 +130,7 @@ def _edited_copies(lines: DataFrame, max_edits: int) -> DataFrame:
     owner = F.xxhash64("place")
     several_owners = (F.min(owner) < F.max(owner)).alias("shared")
     owners = variants.groupBy("variant").agg(several_owners)
-    met = stored(variants.join(stored(owners.where("shared")), "variant", "left_semi"))
+    met = stored(semi_join_filtered(variants, stored(owners.where("shared")), "variant"))
 
     partners = lines.select(F.col("place").alias("partner"), F.col("line").alias("partner_line"))
     pairs = _earliest_partners(met, max_edits).join(lines, "place").join(partners, "partner")
