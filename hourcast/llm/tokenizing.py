@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from collections.abc import Callable
 
 import numpy as np
@@ -20,7 +21,12 @@ _ID_LISTS = pa.list_(pa.int32())
 _REMEMBERED_BYTES = 64 << 20
 _PIECES_PER_CALL = 20_000
 
-# Normalisers and word patterns that are known never to look across the start of a run of spaces.
+# Punctuation that is cut off the end of a word, so that the word is remembered only once.
+_MARKS = "!\"#$%&)*,.:;?"
+_IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+
+# Normalisers and word patterns that are known never to look across the end of a word.
 _LOCAL_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -64,13 +70,16 @@ def cuts_at_spaces(settings: dict) -> bool:
         step = settings.get(part)
         return step.get(plural, [step]) if step else []
 
+    def reaches_across(token: dict) -> bool:
+        return token["rstrip"] or not set(token["content"]).isdisjoint(f" {_MARKS}")
+
     first = next(iter(steps("pre_tokenizer", "pretokenizers")), {})
     byte_words = first.get("use_regex") and not first["add_prefix_space"]
     bare_words = first.get("pattern") == _WORD_PATTERN and first["behavior"] == "Removed"
     return bool(
         (byte_words or bare_words)
         and all(step in _LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and not any(token["rstrip"] or " " in token["content"] for token in settings["added_tokens"])
+        and not any(map(reaches_across, settings["added_tokens"]))
     )
 
 
@@ -112,7 +121,10 @@ class PieceCache:
 
 
 def _cut_after_words(texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space that follows a visible character; also gives each text's first piece."""
+    """Cut before a space that follows a visible character, and a mark that follows a letter.
+
+    Returns the pieces, and the number of each text's first piece.
+    """
     _, offset_buffer, data = texts.buffers()
     borders = np.frombuffer(offset_buffer, np.int64)[texts.offset :][: len(texts) + 1]
     data = data[borders[0] : borders[-1]]
@@ -121,6 +133,7 @@ def _cut_after_words(texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
     # In UTF-8, white space beyond ASCII is C2 and one more byte, or E1 to E3 and two more.
     wide_space = (octets[1:-2] == 0xC2) | ((octets[:-3] >= 0xE1) & (octets[:-3] <= 0xE3))
     cut[3:-1] = (octets[3:] == 0x20) & (octets[2:-1] > 0x20) & ~wide_space
+    cut[1:-1] |= _IS_MARK[octets[1:]] & _IS_LETTER[octets[:-1]]
     cut[borders] = True
     cuts = np.flatnonzero(cut)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)

@@ -23,7 +23,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, sample_rows
 from tests.outcomes import listed
 
 LONG_TEXTS = [prose(1, 50_000), "a" * 100_001, prose(2, 3000).replace(" ", ""), " " * 5000 + "x"]
-SNIPPETS = [" ", "  ", "\n", "'s", "'", "the", "é", "\u0301", "\u00a0", "\u2003", "<|endoftext|>"]
+SNIPPETS = ["  ", "'s", "the", "<|endoftext|>", *" \n'.,%é\u0301\u00a0\u2003"]
 
 each_tokenizer = pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 
