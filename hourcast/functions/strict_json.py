@@ -14,8 +14,10 @@ from collections.abc import Collection
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _SCALAR = rf'"({_STRING_BODY})"|(-?\d[\d.eE+-]*+)'
 _TAGGED_SCALAR = rf'"([^"|]++)\|"|(")\|({_STRING_BODY}")'
+_NO_LIMIT = 2**31 - 1
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
+    f" 'maxNumLen', '{_NO_LIMIT}', 'maxStringLen', '{_NO_LIMIT}', 'maxNestingDepth', '{_NO_LIMIT}',"
     " 'columnNameOfCorruptRecord', 'error')"
 )
 

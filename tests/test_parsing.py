@@ -47,6 +47,7 @@ SKIES = [
     sky((20, 600), (75, 1200)),
     sky(*[(50, 100)] * 400),
     "[]",
+    f'[{{"cover":{"7" * 1200},"baseHeight":5,"type":1.{"5" * 1200}}},{{"cover":1}}]',
     '{"cover":1,"cover":2,"Cover":3,"type":{"a":[1.50,"|",null]}}',
     ' [ {"baseHeight":-0, "cover":1e2, "type":true} , {"type":"a\\"b","cover":"20"} ] ',
     '[{"cover":9223372036854775807,"baseHeight":9223372036854775808,"type":11.10}]',
@@ -59,6 +60,7 @@ LINES = [
     '{"stationId": "A", "stationID": "B", "stationId": "\\u00e9\\n\\\\", "error": "x"}',
     '{"windSpeed":11.10,"windDirection":-0,"type":null,"cloudCoverage":[ {"cover": 5} ],"a":false}',
     '{"type":1,"type":"|","st\\u0061tionId":"1|","":{}}',
+    f'{{"type":"FM","windSpeed":{"7" * 1200},"remarks":{"7" * 1200}}}',
     json.dumps({"remarks": 'a\\"' * 20_000}),
     *("{}", "", " \t\r\n", "\u00a0", "[{}]", "{}{}", '{"a":"b"} x', '{"a":"\t"}', '{"a":"\\x"}'),
 ]
@@ -198,6 +200,12 @@ def test_feed_lines(as_lines):
         assert [row[column] for column in ("status", *BULLETIN_TEXTS)] == [status, *texts], line
 
 
+def test_other_keys_may_nest_to_any_depth(as_lines, read):
+    nested = f'{{"type":"CB","remarks":{"[" * 50_000}{"]" * 50_000}}}'
+    assert feed.parse_lines(as_lines([nested])).first().bulletin_type == "CB"
+    assert [layer["cloud_type"] for layer in read(clouds.parse_layers, [nested])[nested]] == ["CB"]
+
+
 def test_kinds_of_feed_values(as_lines):
     lines = mangled(LINES, '[]{}",:\\|01-.u ')
     kinds = {str: "string", Number: "number", bool: "boolean", list: "array", dict: "object"}
