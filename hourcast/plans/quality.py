@@ -16,6 +16,8 @@ from hourcast.plans.bulletins import (
 from hourcast.plans.hours import STATION, validity_pieces, with_station
 from hourcast.sources.schemas import BULLETIN_TEXTS
 
+_DELAY_BUCKET_MICROS = 15 * 60 * 1_000_000
+
 
 def station_quality(bulletins: DataFrame, stations: DataFrame) -> DataFrame:
     """Reconcile senders with the register, and count their unusable, resent and late bulletins.
@@ -40,7 +42,7 @@ def station_quality(bulletins: DataFrame, stations: DataFrame) -> DataFrame:
         .groupBy("station_id")
         .agg(*(F.expr(f"{total} AS {name}") for name, total in counts.items()))
     )
-    medians = histograms.median_per_key(delayed, STATION, "delay_micros", bucket_width=1_000_000)
+    medians = histograms.median_per_key(delayed, STATION, "delay_micros", _DELAY_BUCKET_MICROS)
     status = """
         CASE
             WHEN bulletin_count IS NULL THEN 'silent'

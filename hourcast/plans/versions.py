@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions import utc
-from hourcast.operators.day_pieces import expand_hours, hours_from
+from hourcast.operators.day_pieces import expand_hours, explode_bits, hours_from
 from hourcast.operators.latest import decide_hours
 from hourcast.operators.reuse import filter_once
 from hourcast.plans.bulletins import (
@@ -27,7 +27,13 @@ from hourcast.plans.hours import (
 from hourcast.plans.summary import MEASURES, with_measures
 
 _HOUR_MICROS = 3_600_000_000
-_BY_ISSUE = "OVER (PARTITION BY hour, day, station_id ORDER BY issue_time)"
+
+# The issues of a hub, one of the busiest stations, are put in order in separate periods of time.
+HUB_BULLETINS = 10_000
+_MOST_HUBS = 1000
+_PERIOD_SECONDS = 120
+
+_STRETCH = (*STATION_DAY, "period")
 
 
 def as_known_ahead(bulletins: DataFrame, lead_hours: int = 6) -> DataFrame:
@@ -55,16 +61,16 @@ def as_known_ahead(bulletins: DataFrame, lead_hours: int = 6) -> DataFrame:
 
 def revision_history(bulletins: DataFrame) -> DataFrame:
     """One row per station, clock hour and issue, with when it was superseded and what changed."""
-    return expand_hours(_issues(bulletins)).selectExpr(
+    return _in_order(_issues(bulletins)).select(
         "station_id",
         "hour_label",
-        f"row_number() {_BY_ISSUE} AS version_no",
+        "version_no",
         "seq",
         "issue_time",
-        f"lead(issue_time) {_BY_ISSUE} AS superseded_at",
+        "superseded_at",
         "wind_speed",
         "wind_direction",
-        f"wind_speed - lag(wind_speed) {_BY_ISSUE} AS speed_change",
+        "speed_change",
     )
 
 
@@ -76,8 +82,8 @@ def stability(bulletins: DataFrame) -> DataFrame:
     Revisions that only go one way score 0; the other hours are ``reversed_hours``.
     """
     return (
-        expand_hours(filter_once(_issues(bulletins), F.expr("wind_speed IS NOT NULL")))
-        .selectExpr("*", f"abs(wind_speed - lag(wind_speed) {_BY_ISSUE}) AS step")
+        _in_order(filter_once(_issues(bulletins), F.expr("wind_speed IS NOT NULL")))
+        .withColumn("step", F.abs("speed_change"))
         .groupBy(*STATION_DAY, "hour")
         .agg(
             F.expr("count(*) AS issues"),
@@ -95,14 +101,56 @@ def stability(bulletins: DataFrame) -> DataFrame:
 
 
 def _issues(bulletins: DataFrame) -> DataFrame:
-    """The clock hours for which each bulletin stands for its issue, partitioned by station and day.
+    """The clock hours for which each bulletin stands for its issue, partitioned by ``_STRETCH``.
 
-    That is the issue's bulletin latest in the input, so resends add nothing, and an hour has at
-    most one bulletin per second of issue however many its station sends.
+    That is the issue's bulletin latest in the input, so resends add nothing, and an hour has at most
+    one bulletin per second of issue. Only hubs have a ``period``, which thus holds 120 issues at most.
     """
-    pieces = clock_pieces(bulletins, need_issue_time=True)
-    issues = decide_hours(pieces, (*STATION, "issue_time"), ("seq",), colocate=STATION_DAY)
-    return with_wind(issues)
+    sizes = with_station(bulletins).groupBy("station_id").count().where(f"count > {HUB_BULLETINS}")
+    busiest = sizes.orderBy(F.desc("count"), "station_id").limit(_MOST_HUBS)
+    hubs = busiest.select("station_id", F.lit(_PERIOD_SECONDS).alias("seconds"))
+    marked = bulletins.join(F.broadcast(hubs), "station_id", "left")
+    period = "unix_seconds(issue_time) DIV seconds AS period"
+    pieces = clock_pieces(marked, need_issue_time=True).selectExpr("* EXCEPT (seconds)", period)
+    issue = (*STATION, "period", "issue_time")
+    return with_wind(decide_hours(pieces, issue, ("seq",), colocate=_STRETCH))
+
+
+def _in_order(issues: DataFrame) -> DataFrame:
+    """One row per issue and hour, with its ``version_no``, ``superseded_at`` and ``speed_change``."""
+    own = f"OVER (PARTITION BY hour, {', '.join(_STRETCH)} ORDER BY issue_time)"
+    joined = issues.join(_surroundings(issues), list(_STRETCH), "left")
+    hours = expand_hours(joined).withColumn("around", F.expr("around[hour_of_day]"))
+    return hours.withColumns(
+        {
+            "version_no": F.expr(f"row_number() {own} + coalesce(int(around.earlier), 0)"),
+            "superseded_at": F.expr(f"coalesce(lead(issue_time) {own}, around.next_issue)"),
+            "speed_change": F.expr(
+                f"wind_speed - if(row_number() {own} = 1, around.last_speed, lag(wind_speed) {own})"
+            ),
+        }
+    )
+
+
+def _surroundings(issues: DataFrame) -> DataFrame:
+    """For each period of a hub, what comes before and after it in each hour of the day."""
+    others = f"PARTITION BY {', '.join(STATION_DAY)}, hour_of_day ORDER BY period"
+    around = f"""struct(
+        sum(issues) OVER ({others}) - issues AS earlier,
+        lag(last_speed) OVER ({others}) AS last_speed,
+        lead(first_issue) OVER ({others}) AS next_issue)"""
+    return (
+        explode_bits(issues.where("period IS NOT NULL"), "hours", "hour_of_day")
+        .groupBy(*_STRETCH, "hour_of_day")
+        .agg(
+            F.expr("count(*) AS issues"),
+            F.expr("min(issue_time) AS first_issue"),
+            F.expr("max_by(wind_speed, issue_time) AS last_speed"),
+        )
+        .withColumn("around", F.expr(around))
+        .groupBy(*_STRETCH)
+        .agg(F.expr("map_from_entries(collect_list(struct(hour_of_day, around))) AS around"))
+    )
 
 
 def prevailing_and_worst(bulletins: DataFrame) -> DataFrame:

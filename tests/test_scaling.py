@@ -12,6 +12,7 @@ from hourcast.plans.bulletins import newest_per_validity
 from hourcast.queries import hourly, intake, reports, scoring
 from hourcast.sources.inputs import read_bulletins, read_feed_lines, read_stations
 from tests.made_up import bulletin, feed_line, moment, observation, write_data_folder
+from tests.plain_sql import assert_same_rows, stated
 
 HOT_ROWS = 20_000
 
@@ -88,6 +89,41 @@ def test_a_hot_station_is_reduced_before_any_shuffle(spark, hot_dir, query):
     assert 0 < max(shuffled) < HOT_ROWS / 100
 
 
+@pytest.fixture(scope="module")
+def hub_dir(tmp_path_factory):
+    """One station that issues a new forecast for the same day every second, and a quiet one."""
+    first = moment("09-30 12:00")
+    bulletins = [
+        bulletin(seq, f"10-01 0{seq % 3}:00", "10-01 02:00" if seq % 500 else "10-01 05:00")
+        | {"issue_time": str(first + timedelta(seconds=seq)), "wind_speed": str(seq * 7 % 110)}
+        for seq in range(HOT_ROWS)
+    ]
+    quiet = [row | {"seq": -1 - row["seq"], "station_id": "BBBB"} for row in bulletins[::300]]
+    return write_data_folder(tmp_path_factory.mktemp("hub"), files=4, bulletins=bulletins + quiet)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        hourly.forecast_revision_history,
+        hourly.forecast_stability,
+        hourly.fixed_lead_forecast,
+        hourly.latest_bulletin_per_hour,
+        intake.station_feed_quality,
+        reports.clock_hour_forecast,
+    ],
+)
+def test_no_task_gets_a_tenth_of_a_hubs_distinct_issues(spark, settings, hub_dir, query):
+    settings({"spark.sql.shuffle.partitions": "200"})
+    rows = query(spark, hub_dir)
+    for step in executed_steps(rows):
+        if step.nodeName() == "ShuffleQueryStage" and step.mapStats().isDefined():
+            sizes = list(step.mapStats().get().bytesByPartitionId())
+            records = step.shuffle().metrics().apply("shuffleRecordsWritten").value()
+            assert records * max(sizes) <= sum(sizes) * HOT_ROWS / 10
+    assert_same_rows(rows.toArrow(), stated(query.__name__, hub_dir))
+
+
 @pytest.fixture
 def splits_a_join(spark, settings):
     """Tell whether a query splits a skewed join, with thresholds scaled down to these rows."""
