@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from hourcast.jobs import (
     bulletin_store,
     calibration,
+    feed_hours,
     feed_loading,
     maintenance,
     publishing,
     serving,
+    withdrawal,
 )
 from hourcast.queries import catalog
 from hourcast.session import build_session
@@ -41,8 +43,12 @@ COMMANDS: dict[str, Callable] = {
     "publish-stations": publishing.publish_station_summary,
     "publish-runs": publishing.append_monthly_runs,
     "publish-feed": feed_loading.publish_feed_summary,
+    "publish-files": feed_hours.publish_file_summary,
+    "append-feed": feed_hours.append_feed_summary,
+    "append-stations": publishing.append_station_summary,
     "load": maintenance.load_bulletins,
     "merge": maintenance.merge_recomputed,
+    "withdraw": withdrawal.withdraw_listed,
     "backfill": maintenance.backfill_month,
     "migrate": maintenance.migrate_legacy_table,
     "compact": maintenance.compact_table,
@@ -59,6 +65,7 @@ COMMANDS: dict[str, Callable] = {
     "calibrate-wind": calibration.calibrate_wind_speed,
     "calibrate-ceiling": calibration.calibrate_low_ceiling,
     "stream-hours": summary.update_hourly_summary,
+    "stream-files": summary.update_from_files,
     "stream-stations": summary.update_station_summary,
     "stream-feed": feed.route_lines,
     "stream-resends": resends.pass_first_copies,
@@ -108,10 +115,12 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     value_type = int if parameter.annotation is int else str
+    option = "--" + parameter.name.replace("_", "-")
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name, type=value_type)
+    elif parameter.annotation is bool:
+        command.add_argument(option, action="store_true")
     else:
-        option = "--" + parameter.name.replace("_", "-")
         command.add_argument(option, type=value_type, default=parameter.default)
 
 

@@ -7,13 +7,19 @@ from pyspark.sql import functions as F
 
 from hourcast.jobs.summary_tables import STATION_HOUR_COLUMNS, SummaryTable, ensure_summary
 from hourcast.operators.numbering import number_rows
-from hourcast.operators.reuse import cached
+from hourcast.operators.reuse import cached, checkpointed
 from hourcast.plans import feed
-from hourcast.plans.bulletins import unusable
-from hourcast.plans.summary import summarise
-from hourcast.sources.feed_files import number_feed_folder, read_feed_folder, restore_feed_folder
+from hourcast.plans.bulletins import RANK
+from hourcast.plans.summary import summarise_by_day
+from hourcast.sources.feed_files import (
+    number_lines,
+    read_feed_folder,
+    restore_feed_folder,
+    stored_names,
+)
 from hourcast.sources.inputs import scan_feed_lines
 from hourcast.sources.schemas import BULLETIN_TEXTS, BULLETINS
+from hourcast.storage.folders import Folder
 from hourcast.storage.tables import Table
 
 LINE_ORIGIN = ("line_id", "file_name", "landed_at")
@@ -30,36 +36,50 @@ class FeedLoad(NamedTuple):
 
 
 def archive_files(spark: SparkSession, folder: str, target: str, *, first_line_id: int = 1) -> None:
-    """Number the lines of landed JSON Lines files into a new folder, which the feed jobs read."""
-    number_feed_folder(spark, folder, first_line_id).write.parquet(target)
+    """Number the lines of landed JSON Lines files into an archive folder, which the feed jobs read.
+
+    Numbers go on after the archive's last. Files that it holds, by name and landing time, are skipped.
+    """
+    lines = read_feed_folder(spark, folder)
+    if Folder(spark, target).any_file():
+        archived = scan_feed_lines(spark, target)
+        first_line_id = max(first_line_id, (archived.agg(F.max("line_id")).first()[0] or 0) + 1)
+        known = archived.select("file_name", "landed_at").distinct()
+        lines = lines.join(known, known.columns, "left_anti")
+    number_lines(lines, first_line_id).write.parquet(target, mode="append")
 
 
 def ingest_lines(spark: SparkSession, source: str, table: str) -> FeedLoad:
     """Add the feed's ok lines to a raw bulletin table, and the others to ``<table>_quarantine``.
 
-    Each table takes only the line ids that it doesn't hold, so a second delivery, a second run and
-    a restart between the two writes all add nothing twice.
+    Only line ids that neither table holds are taken, so a second delivery, a second run and a restart
+    between the two writes all add nothing twice. A known id from another file fails the load.
     """
-    lines = feed.delivered_once(scan_feed_lines(spark, source))
-    with cached(feed.parse_lines(lines)) as parsed:
-        ok = parsed.where("status = 'ok'").select(*LINE_ORIGIN, *BULLETIN_TEXTS)
-        broken = parsed.where("status != 'ok'").select(*LINE_ORIGIN, "status", "raw_line")
-        return FeedLoad(_add_new_lines(ok, table), _add_new_lines(broken, f"{table}_quarantine"))
+    parsed = feed.parse_lines(scan_feed_lines(spark, source))
+    ok, broken = (*LINE_ORIGIN, *BULLETIN_TEXTS), (*LINE_ORIGIN, "status", "raw_line")
+    load = FeedLoad(
+        Table.ensure(spark, table, parsed.select(*ok).schema),
+        Table.ensure(spark, f"{table}_quarantine", parsed.select(*broken).schema),
+    )
+    lines = _unknown_lines(feed.delivered_once(scan_feed_lines(spark, source)), load)
+    new = checkpointed(feed.parse_lines(lines))
+    load.raw_bulletins.append(new.where("status = 'ok'").select(*ok))
+    load.quarantine.append(new.where("status != 'ok'").select(*broken))
+    return load
 
 
 def publish_feed_summary(spark: SparkSession, source: str, table: str) -> SummaryTable:
     """Make the table the station summary of the feed, each hour with its winner's file and line.
 
     Corrupt lines and bulletins that can't win an hour go to ``<table>_quarantine`` with the reason.
+    Each row keeps its winner's rank, so later loads can compete for it.
     """
     lines = feed.delivered_once(scan_feed_lines(spark, source))
     with cached(feed.parse_lines(lines)) as parsed:
-        bulletins = feed.as_bulletins(parsed)
-        corrupt = parsed.where("status = 'corrupt'").selectExpr(*lines.columns, "status AS reason")
-        rejected = unusable(bulletins, need_station=True).select(*corrupt.columns)
-        Table.save(corrupt.union(rejected).hint("rebalance"), f"{table}_quarantine")
-        summary = ensure_summary(spark, table, *STATION_HOUR_COLUMNS, "line_id", "file_name")
-        summary.replace(summary.pick(summarise(bulletins, per_station=True)))
+        rejected = feed.rejected_lines(parsed, lines.columns, need_station=True)
+        Table.save(rejected.hint("rebalance"), f"{table}_quarantine")
+        summary = ensure_summary(spark, table, *STATION_HOUR_COLUMNS, *RANK, "line_id", "file_name")
+        summary.replace(summary.pick(summarise_by_day(feed.as_bulletins(parsed), per_station=True)))
     return summary
 
 
@@ -70,7 +90,9 @@ def record_manifest(spark: SparkSession, folder: str, table: str) -> Table:
 
 def restore_files(spark: SparkSession, source: str, folder: str, table: str) -> Table:
     """Write archived lines back as files into a new folder, and store what each file held."""
-    names = restore_feed_folder(scan_feed_lines(spark, source), folder)
+    lines = scan_feed_lines(spark, source)
+    names = stored_names(lines)
+    restore_feed_folder(lines, names, folder)
     manifest = feed.file_manifest(read_feed_folder(spark, folder))
     stored = manifest.withColumnRenamed("file_name", "stored_name")
     return Table.save(names.join(stored, "stored_name").select(*manifest.columns), table)
@@ -95,10 +117,12 @@ def merge_into_store(spark: SparkSession, source: str, table: str) -> Table:
     return report
 
 
-def _add_new_lines(rows: DataFrame, name: str) -> Table:
-    table = Table.ensure(rows.sparkSession, name, rows.schema)
-    table.append(rows.join(table.read(), "line_id", "left_anti"))
-    return table
+def _unknown_lines(lines: DataFrame, load: FeedLoad) -> DataFrame:
+    delivery = "struct(file_name, landed_at)"
+    one, other = (table.read().selectExpr("line_id", f"{delivery} AS known") for table in load)
+    clash = "concat('Line ', line_id, ' of ', file_name, ' is known from ', known.file_name, '.')"
+    is_new = f"CASE WHEN known != {delivery} THEN raise_error({clash}) ELSE known IS NULL END"
+    return lines.join(one.union(other), "line_id", "left").where(is_new).drop("known")
 
 
 def _possible_matches(stored: DataFrame, lines: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Keep a stored summary current: upserts, backfills, compaction and the move from the old table.
 
-All jobs rewrite only the months that they touch, and can be run again after a stop.
+All jobs rewrite only the partitions that they touch, and can be run again after a stop.
 """
 
 import re
@@ -9,43 +9,60 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.functions import utc
-from hourcast.functions.literals import is_one_of
+from hourcast.functions.literals import sql_text
 from hourcast.jobs.summary_tables import (
     HOUR_COLUMNS,
     STATION_HOUR_COLUMNS,
     SummaryTable,
     ensure_summary,
 )
+from hourcast.jobs.withdrawal import without_withdrawn
 from hourcast.operators.upsert import upsert
 from hourcast.plans.bulletins import RANK
 from hourcast.plans.hours import covered_dates
-from hourcast.plans.summary import MEASURES, summarise
+from hourcast.plans.summary import MEASURES, summarise, summarise_by_day
 from hourcast.sources.inputs import scan_bulletins, scan_legacy_hours
 from hourcast.storage.compaction import FileCounts, compact
 from hourcast.storage.tables import Table
 
 
-def open_for_loads(spark: SparkSession, table: str, *, per_station: bool = True) -> SummaryTable:
+def open_for_loads(
+    spark: SparkSession, table: str, *, per_station: bool = True, seq_type: str = "BIGINT"
+) -> SummaryTable:
     """Open a summary table that records each row's rank and the load that last changed it."""
     published = STATION_HOUR_COLUMNS if per_station else HOUR_COLUMNS
-    return ensure_summary(spark, table, *published, *RANK, "load_id", "change")
+    return ensure_summary(spark, table, *published, *RANK, "load_id", "change", seq_type=seq_type)
 
 
-def upsert_bulletins(summary: SummaryTable, bulletins: DataFrame, load_id: str) -> None:
+def upsert_bulletins(
+    summary: SummaryTable, bulletins: DataFrame, load_id: str, *, replace_unranked: bool = False
+) -> None:
     """Let newly arrived bulletins compete for the hours that they cover.
 
     A stored row carries its winner's rank, so earlier bulletins are not read again, a late arrival
-    never displaces a later issue, and loading the same bulletins twice changes nothing.
+    never displaces a later issue, and loading the same bulletins twice changes nothing. Meeting a
+    row without a rank fails the load before it changes anything, unless ``replace_unranked`` is set.
+    Bulletins that were withdrawn from the table stay out.
     """
-    outranks = f"{_side('new', RANK)} > {_side('old', RANK)}"
-    _merge(summary, bulletins, load_id, on_match=f"if({outranks}, 'updated', NULL)")
+    refusal = f"{summary.name} has hours of unknown issue time, which may be newer than this load."
+    on_match = f"""
+        CASE
+            WHEN old.seq IS NULL AND NOT {replace_unranked} THEN raise_error({sql_text(refusal)})
+            WHEN {_side("new", RANK)} > {_side("old", RANK)} THEN 'updated'
+        END"""
+    _merge(summary, without_withdrawn(bulletins, summary.name), load_id, on_match)
 
 
-def load_bulletins(spark: SparkSession, source: str, table: str, load_id: str) -> SummaryTable:
-    """Bring a station summary up to date with the newly arrived bulletins of the source."""
-    summary = open_for_loads(spark, table)
-    upsert_bulletins(summary, scan_bulletins(spark, source), load_id)
+def load_bulletins(
+    spark: SparkSession, source: str, table: str, load_id: str, *, replace_unranked: bool = False
+) -> SummaryTable:
+    """Bring a station summary up to date with the newly arrived bulletins of the source.
+
+    Migrated and appended rows don't say when they were issued. The load refuses to decide their
+    hours unless it is told to replace such unranked rows.
+    """
+    summary, bulletins = open_for_loads(spark, table), scan_bulletins(spark, source)
+    upsert_bulletins(summary, bulletins, load_id, replace_unranked=replace_unranked)
     return summary
 
 
@@ -79,8 +96,9 @@ def backfill_month(spark: SparkSession, source: str, table: str, month: str) ->
     if not re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])", month):
         raise ValueError(f"{month!r} is not a month of the form yyyy-MM.")
     summary = ensure_summary(spark, table, *STATION_HOUR_COLUMNS, *RANK)
-    rows = summarise(scan_bulletins(spark, source), per_station=True)
-    summary.replace_partitions(summary.pick(rows.where(F.col("year_month") == month)), [month])
+    rows = summarise_by_day(scan_bulletins(spark, source), per_station=True)
+    replaced = [value for value in summary.partitions() if value.startswith(month)]
+    summary.replace_partitions(summary.pick(rows.where(F.col("year_month") == month)), replaced)
     return summary
 
 
@@ -96,35 +114,29 @@ def migrate_legacy_table(spark: SparkSession, source: str, table: str) -> Summar
             F.max(F.struct("run_id", *MEASURES)).alias("last_run"),
             F.expr("count(*) - 1 AS rows_dropped"),
         )
-        .select("*", "last_run.*", utc.month_of_label("hour_label").alias("year_month"))
+        .select("*", "last_run.*")
     )
     summary = ensure_summary(spark, table, *STATION_HOUR_COLUMNS, "run_id", "rows_dropped")
-    summary.replace(summary.pick(last_runs))
+    summary.replace(summary.pick(last_runs).hint("rebalance", summary.partition_column))
     return summary
 
 
 def compact_table(spark: SparkSession, table: str) -> list[FileCounts]:
-    """Rewrite the small files of a partitioned table as a few large ones."""
+    """Rewrite the small files of a table, with or without partitions, as a few large ones."""
     return compact(Table(spark, table))
 
 
 def list_retired(spark: SparkSession, table: str) -> list[str]:
-    """List the folders that a table no longer reads, for a retention policy to remove."""
-    return Table(spark, table).retired_folders()
+    """List the data files that a table no longer reads, for a retention policy to remove."""
+    return Table(spark, table).retired_files()
 
 
 def _merge(summary: SummaryTable, bulletins: DataFrame, load_id: str, on_match: str) -> None:
-    """Rewrite the months that the bulletins cover; their other days are copied unshuffled."""
     per_station = summary.is_per_station()
-    covered = covered_dates(bulletins, per_station=per_station)
-    month_by_date = dict(covered.where(is_one_of("year_month", summary.partitions())).collect())
-    stored = summary.read(set(month_by_date.values()))
-    is_contested = is_one_of("substr(hour_label, 1, 10)", month_by_date)
-
     rows = summarise(bulletins, per_station=per_station).withColumn("load_id", F.lit(load_id))
     keys = ("station_id", "hour_label") if per_station else ("hour_label",)
-    merged = upsert(stored.where(is_contested), summary.pick(rows), keys, on_match)
-    summary.replace_partitions(merged.unionByName(stored.where(f"NOT {is_contested}")))
+    dates = [date for (date,) in covered_dates(bulletins, per_station=per_station).collect()]
+    summary.rewrite_days(dates, lambda stored: upsert(stored, summary.pick(rows), keys, on_match))
 
 
 def _side(side: str, columns: Sequence[str]) -> str:

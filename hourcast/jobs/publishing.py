@@ -4,29 +4,41 @@ Bulletins that can't win any hour are set aside, unchanged and with the reason,
 after the target with the suffix ``_quarantine``.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.functions import utc
+from hourcast.functions.literals import is_one_of
+from hourcast.jobs.feed_hours import publish_file_summary
 from hourcast.jobs.summary_tables import (
+    BY_MONTH,
     HOUR_COLUMNS,
     STATION_HOUR_COLUMNS,
     SummaryTable,
     ensure_summary,
 )
-from hourcast.operators.reuse import cached
+from hourcast.operators.latest import newest_per_key
+from hourcast.operators.reuse import cached, checkpointed
 from hourcast.plans.bulletins import RANK, newest_per_validity, unusable
-from hourcast.plans.summary import summarise, summarise_each
+from hourcast.plans.summary import summarise, summarise_by_day, summarise_each
+from hourcast.sources.feed_files import holds_feed_records
 from hourcast.sources.inputs import scan_bulletins
 from hourcast.storage.compaction import compact
 from hourcast.storage.tables import Table
 
+log = logging.getLogger(__name__)
+
 
 def publish_hourly_summary(spark: SparkSession, source: str, table: str) -> SummaryTable:
     """Append one row per hour, decided over all stations together, and compact the table.
 
-    Every run adds its rows, so give each run new bulletins only. The source is read once.
+    Every run adds its rows, so give each run new bulletins only. The source is read once. It may
+    also be JSON Lines under the feed's keys, as for ``publish-files``.
     """
+    if holds_feed_records(spark, source):
+        return publish_file_summary(spark, source, table)
     summary = ensure_summary(spark, table, *HOUR_COLUMNS)
     with cached(newest_per_validity(scan_bulletins(spark, source))) as bulletins:
         rejected = unusable(bulletins).hint("rebalance")
@@ -47,31 +59,56 @@ def publish_station_summary(spark: SparkSession, source: str, table: str) -> Sum
 def store_station_summary(bulletins: DataFrame, table: str) -> SummaryTable:
     """Replace the table's rows. Each keeps its winner's rank, so later loads can compete for it."""
     summary = ensure_summary(bulletins.sparkSession, table, *STATION_HOUR_COLUMNS, *RANK)
-    summary.replace(summary.pick(summarise(bulletins, per_station=True)))
+    summary.replace(summary.pick(summarise_by_day(bulletins, per_station=True)))
     return summary
 
 
 def append_monthly_runs(spark: SparkSession, source: str, table: str) -> SummaryTable:
     """Catch up with a monthly schedule, where each run sees only what arrived in its month.
 
-    A run appends its hourly summary as one new ``run_month`` partition. Only months after the last
-    stored run are read, so schedule the job for when a month's bulletins are all in.
+    A run appends its hourly summary as one new ``run_month`` partition. The last stored run stays
+    open: further bulletins of its month compete for its hours, whether or not the source still has the
+    earlier ones. Runs before it never change. The hours that stragglers would have changed there are
+    put in ``<table>_late``, with a warning.
     """
-    summary = ensure_summary(spark, table, *HOUR_COLUMNS, partition_by="run_month")
-    waiting = scan_bulletins(spark, source)
-    if last_run := max(summary.partitions(), default=None):
-        waiting = waiting.where(f"received_at >= TIMESTAMP_NTZ '{last_run}-01' + INTERVAL 1 MONTH")
-    by_month = waiting.withColumn("run_month", utc.month_of_label("date(received_at)"))
-    with cached(summary.pick(summarise_each(by_month, "run_month"))) as runs:
-        for (month,) in sorted(runs.select("run_month").distinct().collect()):
-            run = runs.where(F.col("run_month") == month)
-            summary.replace_partitions(run.hint("rebalance"))
+    summary = ensure_summary(spark, table, *HOUR_COLUMNS, *RANK, partition_by=["run_month"])
+    closed = is_one_of("run_month", sorted(summary.partitions())[:-1])
+    month = utc.month_of_label("date(received_at)")
+    by_month = scan_bulletins(spark, source).withColumn("run_month", month)
+    stored = summary.read().withColumn("is_stored", F.lit(True))
+    fresh = summary.pick(summarise_each(by_month, "run_month")).withColumn("is_stored", F.lit(False))
+    hour = ("run_month", "hour_label")
+    runs = checkpointed(newest_per_key(stored.unionByName(fresh), hour, (*RANK, "is_stored")))
+
+    changes = runs.where("NOT is_stored").drop("is_stored")
+    months = sorted(changes.selectExpr("run_month", f"{closed} AS is_closed").distinct().collect())
+    if any(is_closed for _, is_closed in months):
+        late = SummaryTable.ensure(spark, f"{table}_late", changes.schema)
+        late.replace(newest_per_key(late.read().unionByName(changes.where(closed)), hour, RANK))
+        log.warning("%s has bulletins for runs that are closed; see %s.", source, late.name)
+    for run_month in (run_month for run_month, is_closed in months if not is_closed):
+        run = runs.where(F.col("run_month") == run_month).drop("is_stored")
+        summary.replace_partitions(run.hint("rebalance"))
     compact(summary)
     return summary
 
 
+def append_station_summary(
+    spark: SparkSession, source: str, table: str, *, carry: str = ""
+) -> SummaryTable:
+    """Append one row per station and hour, with further columns of its winner.
+
+    ``carry`` names them, separated by commas: ``bulletin_type,layer_count``, for example. The table
+    is widened for those that it lacks.
+    """
+    rows = summarise_by_day(scan_bulletins(spark, source), per_station=True)
+    further = [name.strip() for name in carry.split(",") if name.strip()]
+    return append_station_hours(rows.select(*STATION_HOUR_COLUMNS, *further), table)
+
+
 def append_station_hours(rows: DataFrame, table: str) -> SummaryTable:
     """Append station summary rows; columns that the table lacks are added, and null in old rows."""
-    summary = ensure_summary(rows.sparkSession, table, *STATION_HOUR_COLUMNS)
-    summary.append(rows.withColumn("year_month", utc.month_of_label("hour_label")), evolve=True)
+    summary = ensure_summary(rows.sparkSession, table, *STATION_HOUR_COLUMNS, partition_by=BY_MONTH)
+    summary.widen(rows.schema)
+    summary.append(summary.pick(rows))
     return summary

@@ -13,7 +13,7 @@ from hourcast.plans.bulletins import layers, typed
 from hourcast.plans.hours import spine
 from hourcast.plans.summary import day_documents, summarise, winner_layers
 from hourcast.sources.inputs import scan_bulletins
-from hourcast.storage.releases import current_release, next_release
+from hourcast.storage.releases import swapping_in
 from hourcast.storage.tables import Table
 
 DAY_DOCUMENT = """
@@ -60,21 +60,21 @@ def read_period(spark: SparkSession, table: str, start: str, end: str) -> DataFr
     return numbered.select("row_no", *STATION_HOUR_COLUMNS)
 
 
-def export_station_days(spark: SparkSession, source: str, folder: str) -> str:
-    """Write one JSON document per station and day, in a folder per month, as a new release.
+def export_station_days(spark: SparkSession, source: str, folder: str) -> None:
+    """Write one JSON document per station and day to ``folder/year_month=...``, replacing all.
 
-    The release replaces earlier ones as soon as it is complete. Returns its path.
+    The export is complete before the first month is swapped in. The replaced months are kept in a
+    subfolder ``_previous-...``, which readers skip.
     """
     documents = day_documents(summarise(scan_bulletins(spark, source), per_station=True))
-    release = next_release(spark, folder)
     monthly = documents.withColumn("year_month", utc.month_of_label("forecast_date"))
-    monthly.write.partitionBy("year_month").json(release, ignoreNullFields=False)
-    return release
+    with swapping_in(spark, folder, "year_month=") as staging:
+        monthly.write.partitionBy("year_month").json(staging, ignoreNullFields=False)
 
 
 def read_station_days(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents of the current export in ``folder``."""
-    return spark.read.schema(DAY_DOCUMENT).json(current_release(spark, folder)).drop("year_month")
+    """The documents of the export in ``folder``."""
+    return spark.read.schema(DAY_DOCUMENT).json(folder).drop("year_month")
 
 
 def store_daily_coverage(spark: SparkSession, source: str, table: str) -> Table:

@@ -1,8 +1,13 @@
 """The stored form of the summaries."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hourcast.functions import utc
+from hourcast.functions.literals import is_one_of
 from hourcast.plans.summary import MEASURES
 from hourcast.storage.tables import Table
 
@@ -18,6 +23,8 @@ DISPLAY_NAMES = {
 HOUR_COLUMNS = ("hour_label", *MEASURES)
 STATION_HOUR_COLUMNS = ("station_id", *HOUR_COLUMNS)
 
+DATE_OF_HOUR = "substr(hour_label, 1, 10)"
+
 # The type of every column that a summary table may be created with.
 _TYPES = {
     "station_id": "STRING",
@@ -34,10 +41,17 @@ _TYPES = {
     "file_name": "STRING",
     "run_id": "BIGINT",
     "rows_dropped": "BIGINT",
+    "run_no": "INT",
     "year_month": "STRING",
+    "forecast_date": "STRING",
     "run_month": "STRING",
 }
 
+# The hours of all stations together are few, so a month makes a partition of a useful size. Those
+# of single stations are many, and are split further so that a load rewrites only the days it covers.
+BY_MONTH = ("year_month",)
+BY_DAY = ("year_month", "forecast_date")
+
 
 class SummaryTable(Table):
     """A table that stores the hour and the measures under their display names."""
@@ -49,22 +63,50 @@ class SummaryTable(Table):
         return "station_id" in self.schema.names
 
     def pick(self, rows: DataFrame) -> DataFrame:
-        """Those columns of ``rows`` that the table has."""
-        offered = set(rows.columns)
-        return rows.select(*(column for column in self.schema.names if column in offered))
+        """Those columns of ``rows`` that the table has, with the month and day of their hour."""
+        dated = rows.withColumns(
+            {"year_month": utc.month_of_label("hour_label"), "forecast_date": F.expr(DATE_OF_HOUR)}
+        )
+        offered = set(dated.columns)
+        return dated.select(*(column for column in self.schema.names if column in offered))
+
+    def rewrite_days(self, dates: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of these dates by what ``change`` makes of them.
+
+        Only their partitions are read and written. In a table kept by month alone, that includes the
+        month's other days.
+        """
+        on_these_days = is_one_of(DATE_OF_HOUR, dates)
+        if self.partition_columns == BY_DAY:
+            touched = dates
+            rows = change(self.read(dates)).hint("rebalance", self.partition_column)
+        else:
+            touched = {date[:7] for date in dates}
+            months = self.read(touched)
+            others = months.where(f"NOT {on_these_days}")
+            rows = change(months.where(on_these_days)).unionByName(others)
+        self.replace_partitions(rows, touched)
 
 
 def ensure_summary(
-    spark: SparkSession, name: str, *columns: str, partition_by: str = "year_month"
+    spark: SparkSession,
+    name: str,
+    *columns: str,
+    partition_by: Sequence[str] = (),
+    seq_type: str = _TYPES["seq"],
 ) -> SummaryTable:
     """Open a summary table, first creating it or adding those of the columns that it lacks.
 
-    Months make partitions of a useful size; hours would make 8,760 tiny ones a year.
+    Unless told otherwise, a new table is kept by month, and by day too if it has stations.
     """
-    declared = ", ".join(f"{column} {_TYPES[column]}" for column in (*columns, partition_by))
-    schema = StructType.fromDDL(declared)
-    summary = SummaryTable.ensure(spark, name, schema, partition_by)
-    if summary.is_per_station() != ("station_id" in columns):
+    per_station = "station_id" in columns
+    layout = partition_by or (BY_DAY if per_station else BY_MONTH)
+    types = _TYPES | {"seq": seq_type}
+    schema = StructType.fromDDL(", ".join(f"{c} {types[c]}" for c in (*columns, *layout)))
+    summary = SummaryTable.ensure(spark, name, schema, layout)
+    if summary.is_per_station() != per_station:
         raise ValueError(f"{name} can't hold both hours per station and hours of all stations.")
-    summary.widen(schema)
+    summary.widen(schema[: len(columns)])
+    if "seq" in columns and summary.schema["seq"].dataType != schema["seq"].dataType:
+        raise ValueError(f"{name} can't rank both numbered bulletins and lines of files.")
     return summary

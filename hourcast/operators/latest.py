@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def newest_per_key(rows: DataFrame, keys: Sequence[str], rank: Sequence[str]) -> DataFrame:
-    """Each key's row with the highest ``rank`` columns, compared in order; null is lowest.
+def newest_per_key(
+    rows: DataFrame, keys: Sequence[str], rank: Sequence[str], *, lowest: bool = False
+) -> DataFrame:
+    """Each key's row with the highest ``rank`` columns, or ``lowest``, in order; null always loses.
 
     Spark plans this as a group limit on both sides of the shuffle, so each input partition sends
     at most one row per key, however hot the key is.
     """
-    place = f"row_number() OVER ({_newest_first(keys, rank)})"
+    place = f"row_number() OVER ({_best_first(keys, rank, lowest)})"
     return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
 
 
@@ -23,6 +25,7 @@ def decide_hours(
     *,
     masks: Sequence[str] = ("hours",),
     colocate: Sequence[str] = (),
+    lowest: bool = False,
 ) -> DataFrame:
     """Narrow each day piece to the hours that no higher-ranked piece of its key covers.
 
@@ -31,17 +34,19 @@ def decide_hours(
     follows whatever the number of versions.
 
     Each column in ``masks`` is a contest of its own. ``colocate`` names some of the keys, or
-    ``day``, to partition the result by, so that later steps on them need no further shuffle.
+    ``day``, to partition the result by, so that later steps on them need no further shuffle. With
+    ``lowest`` the lowest rank wins.
     """
     contest = [*keys, "day", "phase"]
-    contenders = newest_per_key(pieces, [*contest, *masks], rank)
+    contenders = newest_per_key(pieces, [*contest, *masks], rank, lowest=lowest)
     if colocate:
         contenders = contenders.repartition(*colocate)
-    newer = f"{_newest_first(contest, rank)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    in_order = _best_first(contest, rank, lowest)
+    newer = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     won = {mask: F.expr(f"{mask} & ~coalesce(bit_or({mask}) OVER ({newer}), 0)") for mask in masks}
     return contenders.withColumns(won).where(" OR ".join(f"{mask} != 0" for mask in masks))
 
 
-def _newest_first(keys: Sequence[str], rank: Sequence[str]) -> str:
-    order = ", ".join(f"{column} DESC NULLS LAST" for column in rank)
+def _best_first(keys: Sequence[str], rank: Sequence[str], lowest: bool) -> str:
+    order = ", ".join(f"{column} {'ASC' if lowest else 'DESC'} NULLS LAST" for column in rank)
     return f"PARTITION BY {', '.join(keys)} ORDER BY {order}"

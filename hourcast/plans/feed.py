@@ -1,10 +1,13 @@
 """Turn the JSON lines of relay gateways into bulletins, and watch what the feed holds."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions import parsing, strict_json
 from hourcast.operators.reuse import evaluate_once
+from hourcast.plans.bulletins import unusable
 from hourcast.sources.schemas import BULLETIN_TEXTS, FEED_KEYS
 
 
@@ -36,6 +39,20 @@ def as_bulletins(parsed: DataFrame) -> DataFrame:
     return parsed.where("status = 'ok'").withColumn("seq", F.col("line_id"))
 
 
+def rejected_lines(
+    parsed: DataFrame, columns: Sequence[str], *, need_station: bool = False
+) -> DataFrame:
+    """Some columns and the ``reason`` of each corrupt line, and each bulletin that can't win."""
+    corrupt = parsed.where("status = 'corrupt'").selectExpr(*columns, "status AS reason")
+    rejected = unusable(as_bulletins(parsed), need_station=need_station)
+    return corrupt.union(rejected.select(*corrupt.columns))
+
+
+def text_under(key: str) -> Column:
+    """The value of any key of an ok line, read as the declared ones are."""
+    return F.expr(strict_json.object_texts("raw_line", [key]))[key]
+
+
 def file_manifest(lines: DataFrame) -> DataFrame:
     """What each file held: good and corrupt lines, stations, and the span of its issue times."""
     return (

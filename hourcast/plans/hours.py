@@ -62,10 +62,9 @@ def validity_pieces(bulletins: DataFrame) -> DataFrame:
 
 
 def covered_dates(bulletins: DataFrame, *, per_station: bool) -> DataFrame:
-    """Each ``date`` on which these bulletins win grid hours, as text, with its ``year_month``."""
+    """Each ``date`` on which these bulletins win grid hours, as text."""
     pieces = validity_pieces(with_station(bulletins) if per_station else bulletins)
-    date, month = utc.day_label("day"), utc.month_of_day("day")
-    return pieces.select(date.alias("date"), month.alias("year_month")).distinct()
+    return pieces.select(utc.day_label("day").alias("date")).distinct()
 
 
 def spine(bulletins: DataFrame) -> DataFrame:

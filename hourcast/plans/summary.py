@@ -35,6 +35,15 @@ def summarise(bulletins: DataFrame, *, per_station: bool) -> DataFrame:
     return expand_hours(with_measures(grid_winners(bulletins, per_station=per_station)))
 
 
+def summarise_by_day(bulletins: DataFrame, *, per_station: bool) -> DataFrame:
+    """:func:`summarise` for writing: a task gets whole days, or an even share of a large one.
+
+    So a day has few files. The winners are moved while they are still pieces, not yet hours.
+    """
+    winners = grid_winners(bulletins, per_station=per_station)
+    return expand_hours(with_measures(winners.hint("rebalance", "day") if per_station else winners))
+
+
 def summarise_each(bulletins: DataFrame, group: str) -> DataFrame:
     """The summary of all stations together, decided separately for each value of ``group``."""
     return expand_hours(with_measures(decide_hours(grid_pieces(bulletins), [group], RANK)))

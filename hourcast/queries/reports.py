@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourcast.plans import regions, series, stations, weather_systems
+from hourcast.plans import alternates, regions, series, stations, weather_systems
 from hourcast.plans.hours import current_forecast
 from hourcast.sources.inputs import read_bulletins, read_stations
 
@@ -53,6 +53,11 @@ def low_ceiling_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_systems.low_ceiling_systems(forecast, read_stations(spark, data_dir))
 
 
+def nearest_alternate_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station hour with a low ceiling, and the nearest station that a flight could divert to."""
+    return alternates.nearest_alternates(_forecast(spark, data_dir), read_stations(spark, data_dir))
+
+
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's share of hours by direction sector and speed band."""
     return stations.wind_rose(_forecast(spark, data_dir))

@@ -3,8 +3,10 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourcast.jobs.summary_tables import HOUR_COLUMNS, STATION_HOUR_COLUMNS
+from hourcast.sources.feed_files import restore_feed_folder, stored_names
 from hourcast.sources.inputs import location, read_bulletins, read_feed_lines, read_observations
 from hourcast.storage.workspace import Workspace
 from hourcast.streaming import busts, feed, monitor, resends, sessions, summary
@@ -29,6 +31,19 @@ def stream_station_summary(
     return table.read().select(*STATION_HOUR_COLUMNS, "seq")
 
 
+def stream_feed_folder_summary(
+    spark: SparkSession, data_dir: str, stop_at: str = "2024-11-10 00:00:00"
+) -> DataFrame:
+    """The hourly summary, kept current as the feed's files land, across a stop and a restart."""
+    inbox, targets = _places(spark)
+    lines = read_feed_lines(spark, data_dir)
+    names, is_early = stored_names(lines), F.col("first_landed") < F.lit(stop_at).cast("timestamp_ntz")
+    for number, landing in enumerate([is_early, ~is_early]):
+        restore_feed_folder(lines, names.where(landing), f"{inbox}/delivery-{number}")
+        table = summary.update_from_files(spark, inbox, **targets)
+    return table.read().select(*HOUR_COLUMNS)
+
+
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each feed line exactly once, and count the lines of each file by where they went."""
     inbox, targets = _places(spark)

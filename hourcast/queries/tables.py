@@ -5,11 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.functions import utc
-from hourcast.jobs import feed_loading, maintenance, publishing, serving
-from hourcast.jobs.summary_tables import HOUR_COLUMNS, STATION_HOUR_COLUMNS, ensure_summary
+from hourcast.jobs import feed_hours, feed_loading, maintenance, publishing, serving, withdrawal
+from hourcast.jobs.summary_tables import (
+    BY_MONTH,
+    HOUR_COLUMNS,
+    STATION_HOUR_COLUMNS,
+    ensure_summary,
+)
+from hourcast.operators.reuse import checkpointed
+from hourcast.plans.bulletins import with_delay, with_times
 from hourcast.plans.summary import summarise
-from hourcast.sources.inputs import location, read_bulletins, scan_legacy_hours
+from hourcast.sources.feed_files import restore_feed_folder, stored_names
+from hourcast.sources.inputs import location, read_bulletins, read_feed_lines, scan_legacy_hours
+from hourcast.sources.schemas import BULLETIN_TEXTS, BULLETINS
 from hourcast.storage.compaction import FileCounts, compact
+from hourcast.storage.tables import Table
 from hourcast.storage.workspace import Workspace
 
 
@@ -34,6 +44,25 @@ def feed_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.read().select(*STATION_HOUR_COLUMNS, "line_id", "file_name")
 
 
+def feed_folder_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job on the feed's JSON Lines files, which are first restored from their archive."""
+    lines, folder = read_feed_lines(spark, data_dir), Workspace(spark).path("landed")
+    restore_feed_folder(lines, stored_names(lines), folder)
+    summary = feed_hours.publish_file_summary(spark, folder, _new_table(spark))
+    return summary.read().select(*HOUR_COLUMNS)
+
+
+def feed_new_fields_append(
+    spark: SparkSession, data_dir: str, second_run_from: str = "2024-11-10 00:00:00"
+) -> DataFrame:
+    """Two appends of the feed's hours, of which the second also carries visibility and gusts."""
+    lines, table = read_feed_lines(spark, data_dir), _new_table(spark)
+    is_early = F.col("landed_at") < F.lit(second_run_from).cast("timestamp_ntz")
+    feed_hours.append_run(lines.where(is_early), table, run_no=1)
+    summary = feed_hours.append_run(lines.where(~is_early), table, ["visibility", "windGust"], 2)
+    return summary.read().select("run_no", *HOUR_COLUMNS, "visibility", "wind_gust")
+
+
 def summary_append_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that monthly runs in append mode leave."""
     source = location(data_dir, "bulletins")
@@ -53,6 +82,14 @@ def summary_incremental_upsert(
     return maintenance.changes_by(summary, "second").select(*STATION_HOUR_COLUMNS, "seq", "change")
 
 
+def summary_bulletin_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each station hour when bulletins dated after their arrival are taken back."""
+    bulletins = read_bulletins(spark, data_dir)
+    table = publishing.store_station_summary(bulletins, _new_table(spark)).name
+    postdated = with_delay(with_times(bulletins)).where("delay_micros < 0")
+    return withdrawal.withdrawal_report(withdrawal.withdraw(bulletins, postdated, table))
+
+
 def summary_schema_evolution(
     spark: SparkSession, data_dir: str, wider_from: str = "2024-11"
 ) -> DataFrame:
@@ -91,7 +128,8 @@ def summary_compaction(spark: SparkSession, data_dir: str, writers: int = 16) ->
     """Compact the old table's rows as several writers left them; totals and files per month."""
     month = utc.month_of_label("hour_label").alias("year_month")
     legacy = scan_legacy_hours(spark, location(data_dir, "legacy_hours")).select("*", month)
-    summary = ensure_summary(spark, _new_table(spark), "run_id", *STATION_HOUR_COLUMNS)
+    columns = ("run_id", *STATION_HOUR_COLUMNS)
+    summary = ensure_summary(spark, _new_table(spark), *columns, partition_by=BY_MONTH)
     summary.append(legacy.repartition(max(writers, spark.sparkContext.defaultParallelism)))
     files = _file_counts(spark, compact(summary))
     speed_sum = "CAST(sum(CAST(average_wind_speed AS DECIMAL(10, 1))) AS DECIMAL(20, 1))"
@@ -108,6 +146,35 @@ def summary_compaction(spark: SparkSession, data_dir: str, writers: int = 16) ->
     return totals.join(files, "year_month")
 
 
+def unpartitioned_table_compaction(
+    spark: SparkSession, data_dir: str, second_from: str = "2024-11-10 00:00:00", writers: int = 16
+) -> DataFrame:
+    """Twice append bulletins to a plain table, compact it and free the old files; totals after each."""
+    bulletins = read_bulletins(spark, data_dir)
+    store = Table.ensure(spark, Workspace(spark).table("bulletins"), BULLETINS)
+    is_early = F.col("received_at") < F.lit(second_from).cast("timestamp_ntz")
+    nulls = " + ".join(f"int({text} IS NULL)" for text in BULLETIN_TEXTS)
+
+    def append_and_compact(number: int, rows: DataFrame) -> DataFrame:
+        store.append(rows.repartition(max(writers, spark.sparkContext.defaultParallelism)))
+        (counts,) = maintenance.compact_table(spark, store.name)
+        # Nobody else reads this table, so there is no query to wait for.
+        store.free_replaced(grace_seconds=0)
+        files = counts._asdict() | {"leftover_files": len(store.retired_files())}
+        totals = store.read().selectExpr(
+            f"{number} AS round_no",
+            "count(*) AS row_count",
+            "count(DISTINCT seq) AS seq_count",
+            f"coalesce(sum({nulls}), 0) AS null_texts",
+            f"coalesce(sum(length(concat_ws('', {', '.join(BULLETIN_TEXTS)}))), 0) AS text_length",
+            *(f"{count}L AS {name}" for name, count in files.items() if name != "partition"),
+        )
+        return checkpointed(totals)
+
+    first = append_and_compact(1, bulletins.where(is_early))
+    return first.union(append_and_compact(2, bulletins.where(~is_early)))
+
+
 def summary_period_read(
     spark: SparkSession,
     data_dir: str,

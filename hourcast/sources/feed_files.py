@@ -1,60 +1,108 @@
 """Read a folder of JSON Lines feed files, and restore one from archived lines."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.operators.numbering import number_rows
+from hourcast.sources.schemas import FEED_KEYS
+from hourcast.storage.folders import Folder
+
+# Where a line stands among those of all files, for lines that have no number.
+PLACE_TYPE = "STRUCT<file_name: STRING, file_path: STRING, block: BIGINT, line: BIGINT>"
 
 # A restored file is a folder of this prefix. It holds one part, or several if it is huge.
-_RESTORED = "landed_file"
+RESTORED = "landed_file"
 
 _FILE_NAME = f"""
     coalesce(
-        nullif(regexp_extract(_metadata.file_path, '/{_RESTORED}=([^/]+)/[^/]+$'), ''),
+        nullif(regexp_extract(_metadata.file_path, '/{RESTORED}=([^/]+)/[^/]+$'), ''),
         url_decode(replace(_metadata.file_name, '+', '%2B'))) AS file_name"""
 _LANDED_AT = """
     TIMESTAMP_NTZ '1970-01-01'
     + make_dt_interval(0, 0, 0, unix_seconds(_metadata.file_modification_time)) AS landed_at"""
 
+_JSON_FILE = r"\.(json|jsonl|ndjson)(\.\w+)?/?$"
+_SAMPLED_LINES = 1000
 
-def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``raw_line`` for every line of the files under ``folder``."""
-    lines = spark.read.text(folder, recursiveFileLookup=True)
-    return lines.selectExpr(_FILE_NAME, "value AS raw_line")
+
+def holds_feed_records(spark: SparkSession, path: str) -> bool:
+    """Whether a location has JSON under the feed's keys, not the columns of the bulletin table.
+
+    Its first lines tell. A location without any is taken for the feed's if it is named ``.jsonl``.
+    """
+    if path.startswith("table:") or path.rstrip("/").endswith((".parquet", ".orc")):
+        return False
+    if not re.search(_JSON_FILE, path) and not re.search(_JSON_FILE, Folder(spark, path).any_file()):
+        return False
+    lines = spark.read.text(path, recursiveFileLookup=True).limit(_SAMPLED_LINES)
+    telling_keys = "|".join(key for key in FEED_KEYS.values() if key != "type")
+    (found,) = lines.agg(F.bool_or(F.col("value").rlike(rf'"({telling_keys})"\s*:'))).first()
+    return path.rstrip("/").endswith(".jsonl") if found is None else found
 
 
-def number_feed_folder(spark: SparkSession, folder: str, first_line_id: int = 1) -> DataFrame:
-    """The files under ``folder`` as feed lines, numbered by when they landed and then in order."""
-    lines = spark.read.text(folder, recursiveFileLookup=True).selectExpr(
+def with_origin(text: DataFrame) -> DataFrame:
+    """Each ``raw_line`` of a batch or stream of text files, with its file and block."""
+    return text.selectExpr(
         _FILE_NAME,
         _LANDED_AT,
         "value AS raw_line",
         "_metadata.file_path AS file_path",
         "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS position",
     )
-    numbered = number_rows(lines, ["landed_at", "file_path", "block", "position"], "number")
-    return numbered.selectExpr(
+
+
+def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of a file, or of the files under a folder, as :func:`placed_lines`."""
+    return placed_lines(with_origin(spark.read.text(folder, recursiveFileLookup=True)))
+
+
+def placed_lines(lines: DataFrame) -> DataFrame:
+    """Give freshly read lines a ``line_id`` that orders them by file name and position in the file.
+
+    It is of :data:`PLACE_TYPE`, not a number, so nothing needs sorting or counting.
+    """
+    place = F.struct("file_name", "file_path", "block", F.monotonically_increasing_id())
+    return lines.select(place.cast(PLACE_TYPE).alias("line_id"), "file_name", "landed_at", "raw_line")
+
+
+def number_lines(lines: DataFrame, first_line_id: int = 1, *, by_arrival: bool = True) -> DataFrame:
+    """Placed lines as feed lines, numbered by when they landed, if asked, and then in order."""
+    order = ["landed_at", "line_id"] if by_arrival else ["line_id"]
+    return number_rows(lines, order, "number").selectExpr(
         f"number + {first_line_id - 1} AS line_id", "file_name", "landed_at", "raw_line"
     )
 
 
-def restore_feed_folder(lines: DataFrame, folder: str) -> DataFrame:
-    """Write archived feed lines back as the files they landed in, into a new ``folder``.
+def stored_names(lines: DataFrame) -> DataFrame:
+    """Each ``file_name`` with the ``stored_name`` to restore it under, and its ``first_landed``.
 
-    A line delivered twice is written once, and line breaks inside a line become spaces. A leading
-    byte order mark gets a space too, since readers drop it from whichever line comes first. Not
-    every name is fit for a file system, so files are stored under a safe spelling with a digest.
-    Returns each ``file_name`` with its ``stored_name``.
+    Not every name is fit for a file system. A stored name is a safe spelling after the name's number
+    among all names, so stored names are distinct and sort as the originals do.
     """
+    files = lines.groupBy("file_name").agg(F.min("landed_at").alias("first_landed"))
     readable = "regexp_replace(substr(file_name, 1, 100), '[^A-Za-z0-9._-]', '_')"
-    stored_name = F.expr(f"concat({readable}, '-', sha2(file_name, 256))")
+    stored_name = f"concat(lpad(string(number), 12, '0'), '-', {readable}) AS stored_name"
+    numbered = number_rows(files, ["file_name"], "number")
+    return numbered.selectExpr("file_name", stored_name, "first_landed")
+
+
+def restore_feed_folder(lines: DataFrame, names: DataFrame, folder: str) -> None:
+    """Write back those files of archived lines that :func:`stored_names` lists, into a new folder.
+
+    Lines come by ascending id. One delivered twice is written once, and line breaks inside a line
+    become spaces. A leading byte order mark gets a space too, since readers drop it from whichever
+    line comes first.
+    """
     text = F.expr(r"regexp_replace(coalesce(raw_line, ''), r'[\r\n]|^(?=\x{FEFF})', ' ') AS value")
     (
         lines.distinct()
-        .hint("rebalance", "file_name")
-        .select(stored_name.alias(_RESTORED), text)
-        .write.partitionBy(_RESTORED)
+        .join(names, "file_name")
+        .select(F.col("stored_name").alias(RESTORED), "line_id", text)
+        .repartitionByRange(RESTORED, "line_id")
+        .sortWithinPartitions(RESTORED, "line_id")
+        .drop("line_id")
+        .write.partitionBy(RESTORED)
         .text(folder)
     )
-    return lines.select("file_name").distinct().withColumn("stored_name", stored_name)

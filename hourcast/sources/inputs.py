@@ -1,9 +1,9 @@
 """Read the input tables from any location, or from a data folder of ``<name>.parquet``.
 
 A location is a file or a folder. It holds Parquet unless its name ends in ``.orc``, ``.json`` or
-``.jsonl``. JSON here has the table's own columns and must be well formed; the raw lines of relay
-gateways are read by :mod:`hourcast.sources.feed_files`. For batch jobs, ``table:NAME`` stands for a
-catalog table, such as one that another job wrote.
+``.jsonl``. JSON has the table's own columns and must be well formed, except that bulletins may also
+come as the feed's records. For batch jobs, ``table:NAME`` stands for a catalog table, such as one that
+another job wrote. A row without its id fails the job: the location then holds something else.
 """
 
 from collections.abc import Iterable, Mapping
@@ -11,9 +11,12 @@ from datetime import UTC, datetime
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hourcast.plans.feed import parse_lines
 from hourcast.sources import schemas
+from hourcast.sources.feed_files import holds_feed_records, number_lines, read_feed_folder
 
 _TABLE = "table:"
 _JSON = {"format": "json", "mode": "FAILFAST"}
@@ -25,11 +28,31 @@ def format_options(path: str) -> Mapping[str, str]:
     return _OPTIONS_BY_SUFFIX.get(PurePosixPath(path).suffix, {"format": "parquet"})
 
 
+def with_checked_id(rows: DataFrame, path: str) -> DataFrame:
+    """Fail on reading a null in the first column, as files of another schema give."""
+    name = rows.columns[0]
+    missing = F.raise_error(f"{path} has a row without {name}; it isn't the input of this job.")
+    return rows.withColumn(name, F.coalesce(name, missing))
+
+
 def scan_bulletins(spark: SparkSession, path: str) -> DataFrame:
-    """Raw bulletins from any location."""
+    """Raw bulletins from any location, including the feed's records and tables of ingested lines.
+
+    Records are numbered by file name and line. A corrupt one becomes a bulletin of nulls.
+    """
+    if holds_feed_records(spark, path):
+        lines = number_lines(read_feed_folder(spark, path), by_arrival=False)
+        return _lines_as_bulletins(parse_lines(lines).where("status != 'blank'"))
+    if path.startswith(_TABLE) and "seq" not in _table(spark, path).columns:
+        return _lines_as_bulletins(_table(spark, path))
     return _scan(spark, path, schemas.BULLETINS)
 
 
+def scan_withdrawals(spark: SparkSession, path: str) -> DataFrame:
+    """The ``seq`` of each bulletin to take back, from any location."""
+    return _scan(spark, path, "seq BIGINT")
+
+
 def scan_observations(spark: SparkSession, path: str) -> DataFrame:
     """Raw reports of measured weather from any location."""
     return _scan(spark, path, schemas.OBSERVATIONS)
@@ -87,5 +110,13 @@ def bulletins_from_records(spark: SparkSession, records: Iterable[Mapping[str, s
 
 def _scan(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if path.startswith(_TABLE):
-        return spark.table(path.removeprefix(_TABLE)).select(*StructType.fromDDL(schema).names)
-    return spark.read.load(path, schema=schema, **format_options(path))
+        return _table(spark, path).select(*StructType.fromDDL(schema).names)
+    return with_checked_id(spark.read.load(path, schema=schema, **format_options(path)), path)
+
+
+def _table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.table(path.removeprefix(_TABLE))
+
+
+def _lines_as_bulletins(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("line_id AS seq", *schemas.BULLETIN_TEXTS, "landed_at AS received_at")

@@ -1,11 +1,11 @@
 """Rewrite the many small files that appends leave as a few large ones."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.storage.folders import Folder, Usage
@@ -21,45 +21,63 @@ _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class FileCounts(NamedTuple):
-    """The number of data files in a partition before and after compaction."""
+    """The number of data files in a partition before and after compaction, and their final size."""
 
     partition: str
     files_before: int
     files_after: int
+    bytes_after: int
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[FileCounts]:
-    """Give each partition of ``table`` no more files than its size calls for; no row changes.
+def compact(
+    table: Table, target_bytes: int = TARGET_FILE_BYTES, partitions: Collection | None = None
+) -> list[FileCounts]:
+    """Give each partition, or the named ones, no more files than its size calls for; no row changes.
 
-    Partitions that are compact already are not read. The others are rewritten in one job with a
-    task per new file, and swapped in one by one, so a stop loses and repeats nothing.
+    A table without partitions counts as one. Partitions that are compact already are not read. The
+    others are rewritten in one job with a task per new file, and swapped in one by one, so a stop
+    loses and repeats nothing.
     """
-    before = {value: _usage(table, value) for value in table.partitions()}
+    before = _usage(table, partitions)
     wanted = {value: max(1, math.ceil(used.size / target_bytes)) for value, used in before.items()}
     scattered = {value: files for value, files in wanted.items() if files < before[value].files}
+    after = before
     if scattered:
         _rewrite(table, scattered)
-    after = before | {value: _usage(table, value) for value in scattered}
+        after = before | _usage(table, scattered)
     return [
-        FileCounts("" if value == _UNNAMED_PARTITION else value, used.files, after[value].files)
+        FileCounts(_shown(value), used.files, after[value].files, after[value].size)
         for value, used in before.items()
     ]
 
 
-def _usage(table: Table, partition: str) -> Usage:
-    return Folder(table.spark, table.partition_folder(partition)).usage()
+def _shown(partition: str | None) -> str:
+    return "" if partition in (None, _UNNAMED_PARTITION) else partition
 
 
-def _rewrite(table: Table, files: dict[str, int]) -> None:
+def _usage(table: Table, partitions: Collection | None) -> dict[str | None, Usage]:
+    folders = table.folders(partitions)
+    return {value: Folder(table.spark, folder).usage() for value, folder in folders.items()}
+
+
+def _rewrite(table: Table, files: dict[str | None, int]) -> None:
     """Number the new files through all partitions, and send each row to the task of its file."""
+    *first_files, total = accumulate(files.values(), initial=0)
+    # Each old file is dealt out in turns: even for equal rows, and the same when a task is retried.
+    turn = F.expr(f"hash(_metadata.file_path) + _metadata.row_index DIV {_ROWS_PER_TURN}")
+
+    def dealt(rows: DataFrame, new_file: Column) -> DataFrame:
+        numbered = rows.withColumn("_file", new_file.cast("int"))
+        return numbered.repartitionById(total, "_file").drop("_file")
+
+    if not table.partition_column:
+        table.replace(dealt(table.read(), F.pmod(turn, total)))
+        return
+
     partition = F.coalesce(F.col(table.partition_column).cast("string"), F.lit(_UNNAMED_PARTITION))
 
     def of_partition(numbers: Iterable[int]) -> Column:
         return F.map_from_arrays(F.lit(list(files)), F.lit(list(numbers)))[partition]
 
-    *first_files, total = accumulate(files.values(), initial=0)
-    # Each old file is dealt out in turns: even for equal rows, and the same when a task is retried.
-    turn = F.expr(f"hash(_metadata.file_path) + _metadata.row_index DIV {_ROWS_PER_TURN}")
     new_file = of_partition(first_files) + F.pmod(turn, of_partition(files.values()))
-    rows = table.read().where(partition.isin(list(files))).withColumn("_file", new_file.cast("int"))
-    table.replace_partitions(rows.repartitionById(total, "_file").drop("_file"))
+    table.replace_partitions(dealt(table.read().where(partition.isin(list(files))), new_file))

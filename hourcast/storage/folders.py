@@ -1,6 +1,7 @@
 """The few file operations that Spark's own API lacks, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterable
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -23,7 +24,7 @@ class Folder:
     """A folder on the file system that its path names."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -42,16 +43,41 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def any_file(self) -> str:
+        """The name of some file below the folder that isn't hidden; empty if there is none."""
+        found = self._files.listFiles(self._path, True) if self._files.exists(self._path) else None
+        while found and found.hasNext():
+            name = found.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                return name
+        return ""
+
     def usage(self) -> Usage:
-        """The number of files below the folder and their size in bytes."""
-        summary = self._files.getContentSummary(self._path)
-        return Usage(summary.getFileCount(), summary.getLength())
+        """The number and size in bytes of the folder's own files, without hidden ones."""
+        sizes = [
+            entry.getLen()
+            for entry in self._files.listStatus(self._path)
+            if entry.isFile() and not entry.getPath().getName().startswith(("_", "."))
+        ]
+        return Usage(len(sizes), sum(sizes))
 
     def move_to(self, target: str) -> None:
         """Rename the folder to a path that doesn't exist yet."""
         if not self._files.rename(self._path, self._to_path(target)):
             raise OSError(f"Could not move {self._path} to {target}.")
 
+    def remove_files(self, names: Iterable[str]) -> None:
+        """Delete these files of the folder."""
+        for name in names:
+            self._files.delete(self._to_path(self._path, name), False)
+
+    def remove_if_empty(self) -> bool:
+        """Delete the folder if it holds no more than a writer's marker; tells whether it did."""
+        if set(self.names()) - {"_SUCCESS"}:
+            return False
+        self.remove_files(["_SUCCESS"])
+        return self._files.delete(self._path, False)
+
     def create_scratch(self, prefix: str) -> str:
         """Make a new subfolder that goes away with the Spark application; returns its name."""
         name = fresh_name(prefix)

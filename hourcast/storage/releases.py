@@ -2,11 +2,15 @@
 
 Each write goes to a new numbered subfolder, and the highest one with a ``_SUCCESS`` marker is the
 current release. Readers never meet half a release, and a failed write leaves the last one in force.
+For readers that need a fixed path, :func:`swapping_in` exchanges subfolders instead.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
-from hourcast.storage.folders import Folder
+from hourcast.storage.folders import Folder, fresh_name
 
 _PREFIX = "release-"
 
@@ -24,3 +28,23 @@ def current_release(spark: SparkSession, folder: str) -> str:
         if Folder(spark, f"{folder}/{name}").names("_SUCCESS"):
             return f"{folder}/{name}"
     raise FileNotFoundError(f"{folder} holds no complete release.")
+
+
+@contextmanager
+def swapping_in(spark: SparkSession, folder: str, prefix: str) -> Iterator[str]:
+    """Give a hidden path to write to, whose subfolders with ``prefix`` then replace the folder's.
+
+    A failed write changes nothing. Subfolders are exchanged one by one by renaming, and the old ones
+    are kept in a hidden ``_previous-...``. After a stop in between, a new run puts everything right.
+    """
+    staging, previous = (f"{folder}/{fresh_name(kind)}" for kind in ("_staging-", "_previous-"))
+    yield staging
+    old, new = (Folder(spark, path).names(prefix) for path in (folder, staging))
+    if old:
+        Folder(spark, previous).create()
+    for name in sorted({*old, *new}):
+        if name in old:
+            Folder(spark, f"{folder}/{name}").move_to(f"{previous}/{name}")
+        if name in new:
+            Folder(spark, f"{staging}/{name}").move_to(f"{folder}/{name}")
+    Folder(spark, staging).remove_if_empty()

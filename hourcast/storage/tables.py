@@ -5,25 +5,29 @@ the wrong moment loses rows, for good if they were also the input. Here a rewrit
 folder below the table, and each partition is then pointed at its new files with one catalog call.
 A partition is always wholly old or wholly new, and running the job again finishes the rest.
 
-Nothing is deleted: :meth:`Table.retired_folders` lists what a retention policy may remove. A table
-takes one writer at a time.
+Replaced files are freed as :mod:`hourcast.storage.own_files` describes. A table takes one writer at
+a time.
 """
 
 import json
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from typing import Self
 from urllib.parse import unquote
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from hourcast.functions.literals import is_one_of, sql_text
+from hourcast.storage import own_files
 from hourcast.storage.folders import Folder, fresh_name
 
-# How the folder of a rewrite is named, and that of a partition which it left without rows.
+# How the folder of a rewrite, and a data file, are named.
 _VERSION = "version-"
-_EMPTIED = "emptied-"
+_DATA_FILE = "part-"
+
+Layout = str | Sequence[str]
 
 
 def _checked(name: str) -> str:
@@ -37,11 +41,22 @@ def _sql_type(field: StructField) -> str:
     return "TIMESTAMP_LTZ" if field.dataType == TimestampType() else field.dataType.simpleString()
 
 
+def _values(partition_path: str) -> dict[str, str]:
+    levels = (level.partition("=") for level in partition_path.split("/"))
+    return {column: unquote(value) for column, _, value in levels}
+
+
+def _spec(partition_path: str) -> str:
+    values = (f"{column} = {sql_text(value)}" for column, value in _values(partition_path).items())
+    return f"PARTITION ({', '.join(values)})"
+
+
 class Table:
-    """An existing catalog table with at most one partition column.
+    """An existing catalog table.
 
-    ``schema`` has the columns, under the names used in code, as they were when the table was opened
-    or last widened through this object.
+    Its partitions go by the value of ``partition_column``, the last of ``partition_columns``, which
+    must determine the others as a day does its month. ``schema`` has the columns, under the names
+    used in code, as they were when the table was opened or last widened through this object.
     """
 
     # Columns that the table stores under another name than the one used in code.
@@ -51,33 +66,29 @@ class Table:
         self.spark = spark
         self.name = _checked(name)
         description = self._describe()
-        (self.partition_column,) = description.get("partition_columns") or [None]
+        self.partition_columns = tuple(description.get("partition_columns") or ())
+        self.partition_column = self.partition_columns[-1] if self.partition_columns else None
         self._root = re.sub(f"/{_VERSION}[^/]+$", "", description["location"])
+        self._own_files = own_files.of_table(self._root)
         self.schema = self.read().schema
 
     @classmethod
     def ensure(
-        cls,
-        spark: SparkSession,
-        name: str,
-        schema: StructType | str,
-        partition_by: str | None = None,
+        cls, spark: SparkSession, name: str, schema: StructType | str, partition_by: Layout = ()
     ) -> Self:
-        """Open the table, first creating it and its catalog schema if they are missing."""
-        namespace, _, _ = _checked(name).rpartition(".")
-        if namespace:
-            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
-        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        layout = f"PARTITIONED BY ({partition_by})" if partition_by else ""
-        columns = cls._declare(list(fields))
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout}")
+        """Open the table, first creating it and its catalog schema if they are missing.
+
+        An existing table may have fewer or more of the lower levels of ``partition_by``.
+        """
+        levels = (partition_by,) if isinstance(partition_by, str) else tuple(partition_by)
+        cls._create(spark, _checked(name), schema, levels)
         table = cls(spark, name)
-        if table.partition_column != partition_by:
+        if table.partition_columns[:1] != levels[:1]:
             raise ValueError(f"{name} exists with other partitions than this job writes.")
         return table
 
     @classmethod
-    def save(cls, rows: DataFrame, name: str, partition_by: str | None = None) -> Self:
+    def save(cls, rows: DataFrame, name: str, partition_by: Layout = ()) -> Self:
         """Make ``rows`` the content of the table, creating it with their schema if needed."""
         table = cls.ensure(rows.sparkSession, name, rows.schema, partition_by)
         table.replace(rows)
@@ -112,12 +123,20 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({self._declare(missing)})")
             self.schema = self.read().schema
 
-    def append(self, rows: DataFrame, *, evolve: bool = False) -> None:
-        """Add rows, matching columns by name. New columns are an error unless ``evolve`` is set."""
+    def append(
+        self, rows: DataFrame, *, evolve: bool = False, into: Collection | None = None
+    ) -> None:
+        """Add rows, matching columns by name. New columns are an error unless ``evolve`` is set.
+
+        Naming the partitions that the rows go ``into`` saves looking at all the others.
+        """
         if evolve:
             self.widen(rows.schema)
+        before = {folder: self._data_files(folder) for folder in self.folders(into).values()}
         self._conform(rows).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
+        for value, folder in self.folders(into).items():
+            self._own_files.add(value, folder, self._data_files(folder) - before.get(folder, set()))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table. They may be read from the table itself."""
@@ -134,54 +153,93 @@ class Table:
         The partitions named in ``including`` are replaced even if that leaves them empty.
         """
         version = self._new_version()
-        self._conform(rows).write.partitionBy(self.partition_column).parquet(version)
-        existing = set(self.partitions())
-        written = {
-            self._partition_value(name): f"{version}/{name}"
-            for name in Folder(self.spark, version).names(f"{self.partition_column}=")
-        }
-        emptied = existing.intersection(map(str, including)).difference(written)
-        for number, value in enumerate(emptied):
-            written[value] = f"{version}/{_EMPTIED}{number}"
-            Folder(self.spark, written[value]).create()
-
-        additions = []
-        for value, folder in written.items():
+        self._conform(rows).write.partitionBy(*self.partition_columns).parquet(version)
+        existing = self._partition_paths()
+        paths = (folder.removeprefix(f"{version}/") for folder in self._partition_folders(version))
+        written = {self._value(path): path for path in paths}
+        for value in sorted(existing.keys() & set(map(str, including)) - written.keys()):
+            written[value] = existing[value]
+            Folder(self.spark, f"{version}/{written[value]}").create()
+
+        additions = {}
+        for value, path in written.items():
             if value in existing:
-                self._point_at(folder, self._partition(value))
+                self._point_at(f"{version}/{path}", path)
             else:
-                additions.append(f"{self._partition(value)} LOCATION {sql_text(folder)}")
+                additions[path] = f"{_spec(path)} LOCATION {sql_text(f'{version}/{path}')}"
         if additions:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(additions)}")
+            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(additions.values())}")
+            for path in additions:
+                self._take_over(self._value(path), f"{version}/{path}")
 
     def partitions(self) -> list[str]:
         """The partition values that the catalog knows, as text."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return [self._partition_value(row[0]) for row in listed]
+        return list(self._partition_paths())
 
-    def partition_folder(self, value: str) -> str:
-        """The folder that holds a partition's current files."""
-        return self._describe(self._partition(value))["location"]
+    def folders(self, partitions: Collection | None = None) -> dict[str | None, str]:
+        """The folder with each partition's current files; under None if there are no partitions."""
+        if not self.partition_column:
+            return {None: self._describe()["location"]}
+        paths = self._partition_paths()
+        wanted = paths if partitions is None else sorted(paths.keys() & set(map(str, partitions)))
+        return {value: self._describe(_spec(paths[value]))["location"] for value in wanted}
 
-    def retired_folders(self) -> list[str]:
-        """Folders that the table no longer reads, left by rewrites and by stopped writes.
+    def free_replaced(self, grace_seconds: float | None = None) -> None:
+        """Delete the files that this run wrote, and replaced at least so long ago."""
+        self._own_files.free(self.spark, grace_seconds)
+
+    def retired_files(self) -> list[str]:
+        """The data files that the table no longer reads, left by rewrites and by stopped writes.
 
         They may be removed once no job is writing and no earlier query is still running.
         """
-        if self.partition_column:
-            live = {self.partition_folder(value) for value in self.partitions()}
-        else:
-            live = {self._describe()["location"]} - {self._root}
-        holders = {self._root} | {folder.rpartition("/")[0] for folder in live}
-        top_level = self._written_folders(self._root)
-        written = top_level.union(*map(self._written_folders, holders & top_level))
+        live = set(self.folders().values())
+        homes = [self._root, *self._children(self._root, _VERSION)]
+        written = {folder for home in homes for folder in self._partition_folders(home)}
         if not live <= written:
             raise ValueError(f"{self.name} reads files that are not found below {self._root}.")
-        return sorted(written - live - holders)
+        return [file for old in sorted(written - live) for file in self._children(old, _DATA_FILE)]
 
-    def _written_folders(self, parent: str) -> set[str]:
-        prefixes = (_VERSION, _EMPTIED, f"{self.partition_column}=")
-        return {f"{parent}/{name}" for name in Folder(self.spark, parent).names(prefixes)}
+    @classmethod
+    def _create(
+        cls, spark: SparkSession, name: str, schema: StructType | str, levels: Sequence[str]
+    ) -> None:
+        namespace, _, _ = name.rpartition(".")
+        if namespace:
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        layout = f"PARTITIONED BY ({', '.join(levels)})" if levels else ""
+        columns = cls._declare(list(fields))
+        create = f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout}"
+        try:
+            spark.sql(create)
+        except PySparkException as error:
+            if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+                raise
+            # Dropping a rewritten table removes only its last version. The new one starts beside
+            # the older ones, which stay retired.
+            root = unquote(error.getMessageParameters()["location"].strip("'"))
+            if not Folder(spark, root).names((_VERSION, _DATA_FILE, "_SUCCESS")):
+                raise
+            version = f"{root}/{fresh_name(_VERSION)}"
+            Folder(spark, version).create()
+            spark.sql(f"{create} LOCATION {sql_text(version)}")
+
+    def _partition_paths(self) -> dict[str, str]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {self._value(path): path for (path,) in listed}
+
+    def _partition_folders(self, home: str) -> list[str]:
+        found = [home]
+        for column in self.partition_columns:
+            found = [child for parent in found for child in self._children(parent, f"{column}=")]
+        return found
+
+    def _children(self, parent: str, prefix: str) -> list[str]:
+        return [f"{parent}/{name}" for name in Folder(self.spark, parent).names(prefix)]
+
+    def _data_files(self, folder: str) -> set[str]:
+        return set(Folder(self.spark, folder).names(_DATA_FILE))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The rows with the table's column order, types and stored names."""
@@ -199,17 +257,23 @@ class Table:
         statement = f"DESCRIBE TABLE EXTENDED {self.name} {partition} AS JSON"
         return json.loads(self.spark.sql(statement).collect()[0][0])
 
-    def _point_at(self, folder: str, partition: str = "") -> None:
+    def _point_at(self, folder: str, partition_path: str | None = None) -> None:
+        partition = _spec(partition_path) if partition_path else ""
         self.spark.sql(f"ALTER TABLE {self.name} {partition} SET LOCATION {sql_text(folder)}")
+        self._take_over(partition_path and self._value(partition_path), folder)
 
-    def _new_version(self) -> str:
-        return f"{self._root}/{fresh_name(_VERSION)}"
+    def _take_over(self, partition: str | None, folder: str) -> None:
+        self._own_files.retire(partition)
+        self._own_files.add(partition, folder, self._data_files(folder))
+        self.free_replaced()
 
-    def _partition(self, value: str) -> str:
-        return f"PARTITION ({self.partition_column} = {sql_text(value)})"
+    def _new_version(self) -> str:
+        version = f"{self._root}/{fresh_name(_VERSION)}"
+        self._own_files.add_folder(version)
+        return version
 
-    def _partition_value(self, folder_name: str) -> str:
-        return unquote(folder_name.removeprefix(f"{self.partition_column}="))
+    def _value(self, partition_path: str) -> str:
+        return _values(partition_path)[self.partition_column]
 
     @classmethod
     def _stored(cls, column: str) -> str:

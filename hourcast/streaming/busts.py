@@ -3,23 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.functions import utc
-from hourcast.functions.literals import is_one_of
 from hourcast.operators.latest import newest_per_key
 from hourcast.operators.reuse import cached
 from hourcast.plans import verification
 from hourcast.plans.verification import WIND
 from hourcast.sources.schemas import BULLETINS, OBSERVATIONS
 from hourcast.storage.tables import Table
-from hourcast.streaming.runner import BatchLog, read_inbox, run_stream
+from hourcast.streaming.runner import read_inbox, run_stream
 
 BUST_KNOTS = 10
 
 _ALERTS = """
     obs_id BIGINT, station_id STRING, observed_time TIMESTAMP_LTZ, seq BIGINT,
     forecast_speed DECIMAL(3, 1), observed_speed DECIMAL(3, 1), speed_error DECIMAL(4, 1),
-    year_month STRING"""
+    date STRING"""
 
-_STATION_DAY = "concat(day, ' ', station_id) AS station_day"
+_STATION_DAY = "concat(date, ' ', station_id) AS station_day"
 
 
 def update_alerts(
@@ -35,53 +34,48 @@ def update_alerts(
 
     A stream-stream join can't withdraw a match, but a late bulletin must be able to. So both sides
     are kept in ``<table>_history``, and each batch checks again the reports of just those station
-    days for which it brought something new.
+    days for which it brought something new. History and alerts are kept by day, so no other day's
+    files are opened. Repeats in the history change no alert, which makes a repeated batch harmless.
     """
     forecasts = verification.candidates(read_inbox(spark, bulletin_inbox, BULLETINS), WIND)
     reports = verification.reports(read_inbox(spark, observation_inbox, OBSERVATIONS), WIND)
-    arrivals = forecasts.unionByName(reports, allowMissingColumns=True)
-    history = BatchLog(spark, f"{table}_history", arrivals.schema)
-    alerts = Table.ensure(spark, table, _ALERTS, "year_month")
+    arrivals = _dated(forecasts.unionByName(reports, allowMissingColumns=True))
+    history = Table.ensure(spark, f"{table}_history", arrivals.schema, "date")
+    alerts = Table.ensure(spark, table, _ALERTS, "date")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        history.add(_without_resends(batch), batch_id)
-        station_days = history.read_batch(batch_id).selectExpr("day", _STATION_DAY).distinct()
-        with cached(station_days) as touched:
-            month_by_day = dict(touched.select("day", utc.month_of_day("day")).distinct().collect())
-            on_these_days = history.read().where(is_one_of("day", month_by_day))
-            evidence = _match(on_these_days, touched, "left_semi")
+        with (
+            cached(_without_resends(batch)) as new,
+            cached(new.selectExpr("date", _STATION_DAY).distinct()) as touched,
+        ):
+            dates = [date for (date,) in touched.select("date").distinct().collect()]
+            history.append(new.hint("rebalance", "date"), into=dates)
+            evidence = _match(history.read(dates), touched, "left_semi")
             raised = _busts(
                 evidence.where("obs_id IS NOT NULL").select(*reports.columns),
                 evidence.where("obs_id IS NULL").select(*forecasts.columns),
             )
-            _replace_alerts(alerts, set(month_by_day.values()), touched, raised)
+            standing = _match(alerts.read(dates), touched, "left_anti")
+            current = standing.select(*alerts.schema.names).union(raised.select(*alerts.schema.names))
+            alerts.replace_partitions(current.hint("rebalance", "date"), dates)
 
-    run_stream(arrivals, apply, checkpoint, interval, [history])
-    return alerts.read().drop("year_month")
+    run_stream(arrivals, apply, checkpoint, interval)
+    return alerts.read().drop("date")
 
 
-def _without_resends(arrivals: DataFrame) -> DataFrame:
-    """Also sorts the rows by day, so that later batches can skip most of what is stored."""
-    same = ("day", "station_id", "hours", "issue_time", "obs_id")
-    return newest_per_key(arrivals, same, ["seq"]).sortWithinPartitions("day")
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("date", utc.day_label("day"))
 
 
-def _busts(reports: DataFrame, forecasts: DataFrame) -> DataFrame:
-    return (
-        verification.with_winds(verification.pair_up(reports, forecasts))
-        .where(f"abs(speed_error) >= {BUST_KNOTS}")
-        .withColumn("year_month", utc.month_of_day("day"))
-    )
+def _without_resends(arrivals: DataFrame) -> DataFrame:
+    return newest_per_key(arrivals, ("day", "station_id", "hours", "issue_time", "obs_id"), ["seq"])
 
 
-def _replace_alerts(alerts: Table, months: set[str], touched: DataFrame, raised: DataFrame) -> None:
-    stored = alerts.read(months)
-    dated = stored.withColumn("day", utc.day_number("observed_time"))
-    standing = _match(dated, touched, "left_anti")
-    current = standing.select(*stored.columns).union(raised.select(*stored.columns))
-    alerts.replace_partitions(current.hint("rebalance", "year_month"), months)
+def _busts(reports: DataFrame, forecasts: DataFrame) -> DataFrame:
+    pairs = verification.with_winds(verification.pair_up(reports, forecasts))
+    return _dated(pairs.where(f"abs(speed_error) >= {BUST_KNOTS}"))
 
 
 def _match(rows: DataFrame, touched: DataFrame, how: str) -> DataFrame:
     """Spark broadcasts the cached side if it is small, or else splits a hot station's days."""
-    return rows.selectExpr("*", _STATION_DAY).join(touched.drop("day"), "station_day", how)
+    return rows.selectExpr("*", _STATION_DAY).join(touched.drop("date"), "station_day", how)

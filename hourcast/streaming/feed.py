@@ -10,7 +10,8 @@ from hourcast.operators.reuse import cached
 from hourcast.plans import feed
 from hourcast.plans.bulletins import TYPED_COLUMNS, VALIDITY_FAULT, with_times, with_wind
 from hourcast.sources.schemas import FEED_LINES
-from hourcast.streaming.runner import BatchLog, read_inbox, run_stream
+from hourcast.storage.tables import Table
+from hourcast.streaming.runner import read_inbox, run_stream
 
 
 class RoutedLines(NamedTuple):
@@ -36,30 +37,27 @@ def route_lines(
 ) -> RoutedLines:
     """Append the usable bulletins among arriving feed lines to a table, and quarantine the rest.
 
-    The rest go to ``<table>_quarantine``. A line delivered again is recognised by its id in these
-    tables, however much later it comes. Only the range of ids that a batch holds is looked up.
+    The rest go to ``<table>_quarantine``. Both tables are kept by the day on which a line first
+    landed, which its copies share. So a line that is delivered again, however much later, or is part
+    of a repeated batch, is recognised by looking at that day alone.
     """
     lines = read_inbox(spark, inbox, FEED_LINES)
-    layout = _route(_check(lines))
-    accepted = BatchLog(spark, table, layout.accepted.schema)
-    quarantine = BatchLog(spark, f"{table}_quarantine", layout.quarantined.schema)
+    lines = lines.withColumn("landed_on", F.expr("string(date(landed_at))"))
+    names, layouts = (table, f"{table}_quarantine"), _route(_check(lines))
+    targets = [
+        Table.ensure(spark, name, rows.schema, "landed_on")
+        for name, rows in zip(names, layouts, strict=True)
+    ]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        lowest, highest = batch.agg(F.min("line_id"), F.max("line_id")).first()
-        seen = (
-            accepted.read_before(batch_id)
-            .select("line_id")
-            .union(quarantine.read_before(batch_id).select("line_id"))
-            .where(F.col("line_id").between(lowest, highest))
-        )
-        new = feed.delivered_once(batch).join(seen, "line_id", "left_anti")
-        with cached(_check(new)) as checked:
-            routed = _route(checked)
-            accepted.add(routed.accepted, batch_id)
-            quarantine.add(routed.quarantined.hint("rebalance"), batch_id)
+        with cached(_check(feed.delivered_once(batch))) as checked:
+            days = [day for (day,) in checked.select("landed_on").distinct().collect()]
+            for target, routed in zip(targets, _route(checked), strict=True):
+                new = routed.join(target.read(days), list(LINE_ORIGIN), "left_anti")
+                target.append(new.hint("rebalance", "landed_on"), into=days)
 
-    run_stream(lines, apply, checkpoint, interval, [accepted, quarantine])
-    return RoutedLines(accepted.read(), quarantine.read())
+    run_stream(lines, apply, checkpoint, interval)
+    return RoutedLines(*(target.read().drop("landed_on") for target in targets))
 
 
 def _check(lines: DataFrame) -> DataFrame:
@@ -70,6 +68,6 @@ def _check(lines: DataFrame) -> DataFrame:
 
 def _route(checked: DataFrame) -> RoutedLines:
     return RoutedLines(
-        checked.where("reason IS NULL").select(*LINE_ORIGIN, *TYPED_COLUMNS),
-        checked.where("reason IS NOT NULL").select(*LINE_ORIGIN, "raw_line", "reason"),
+        checked.where("reason IS NULL").select(*LINE_ORIGIN, *TYPED_COLUMNS, "landed_on"),
+        checked.where("reason IS NOT NULL").select(*LINE_ORIGIN, "raw_line", "reason", "landed_on"),
     )

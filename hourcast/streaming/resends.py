@@ -36,5 +36,5 @@ def pass_first_copies(
     )
     passed_on = BatchLog(spark, table, first_copies.schema)
     with defaulting(spark, _STATE_ON_DISK):
-        run_stream(first_copies, passed_on.add, checkpoint, interval, [passed_on])
+        run_stream(first_copies, passed_on.add, checkpoint, interval, [passed_on.table])
     return passed_on.read()

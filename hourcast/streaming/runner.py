@@ -4,55 +4,63 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from hourcast.sources.inputs import format_options
+from hourcast.sources.feed_files import with_origin
+from hourcast.sources.inputs import format_options, with_checked_id
+from hourcast.storage.compaction import compact
 from hourcast.storage.folders import Folder
 from hourcast.storage.tables import Table
 
 # A backlog is worked off in batches of this size, so that a failure repeats a bounded amount.
 MAX_BATCH_BYTES = 256 << 30
 
+# At a batch every five minutes, a log gets a new partition about once a day.
+BATCHES_PER_GROUP = 256
+
 
 def read_inbox(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
     """The rows of the files that arrive anywhere below ``inbox``."""
-    return spark.readStream.schema(schema).load(
-        inbox,
-        recursiveFileLookup=True,
-        maxBytesPerTrigger=MAX_BATCH_BYTES,
-        # By default a file is ignored if it was written a week before the newest one.
-        maxFileAge="36500d",
-        **format_options(inbox),
-    )
+    return with_checked_id(_reader(spark).load(inbox, schema=schema, **format_options(inbox)), inbox)
+
+
+def read_text_inbox(spark: SparkSession, inbox: str) -> DataFrame:
+    """The lines of the text files that arrive anywhere below ``inbox``, with their origin."""
+    return with_origin(_reader(spark).text(inbox))
 
 
 class BatchLog:
-    """A table that grows by one partition per batch; a repeated batch replaces its own rows."""
+    """A table to which each batch appends its rows once, with its ``batch_id``.
+
+    Consecutive batches share a partition, which is compacted when the next one begins, so neither
+    partitions nor files pile up, and a batch looks at its own partition only.
+    """
 
     def __init__(self, spark: SparkSession, name: str, schema: StructType | str):
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        numbered = StructType(list(fields)).add("batch_id", "long")
-        self.table = Table.ensure(spark, name, numbered, "batch_id")
+        numbered = StructType(list(fields)).add("batch_id", "long").add("batch_group", "long")
+        self.table = Table.ensure(spark, name, numbered, "batch_group")
+        self._may_be_repeat = True
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of a batch."""
-        self.table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), [batch_id])
+        """Store the rows of a batch, in place of any that it stored before a stop."""
+        group, place = divmod(batch_id, BATCHES_PER_GROUP)
+        if group and not place:
+            compact(self.table, partitions=[group - 1])
+        rows = rows.withColumns({"batch_id": F.lit(batch_id), "batch_group": F.lit(group)})
+        stored = self.table.read([group])
+        # Only the first batch after a start can be one that was begun before.
+        if self._may_be_repeat and not stored.where(F.col("batch_id") == batch_id).isEmpty():
+            others = stored.where(F.col("batch_id") != batch_id)
+            self.table.replace_partitions(others.unionByName(rows), [group])
+        else:
+            self.table.append(rows, into=[group])
+        self._may_be_repeat = False
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self.table.read().drop("batch_id")
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch."""
-        return self.table.read([batch_id]).drop("batch_id")
-
-    def read_before(self, batch_id: int) -> DataFrame:
-        """The rows of the batches before this one."""
-        return self.table.read().where(F.col("batch_id") < batch_id).drop("batch_id")
-
-    def batch_ids(self) -> list[int]:
-        """The numbers of the batches that stored rows."""
-        return [int(value) for value in self.table.partitions()]
+        return self.table.read().drop("batch_id", "batch_group")
 
 
 def run_stream(
@@ -60,18 +68,18 @@ def run_stream(
     handle_batch: Callable[[DataFrame, int], None],
     checkpoint: str,
     interval: str | None = None,
-    logs: Sequence[BatchLog] = (),
+    numbered: Sequence[Table] = (),
 ) -> None:
     """Pass the rows that are new or changed since the last run to ``handle_batch``.
 
     Without an ``interval`` this returns when it has caught up; with one it runs until the query is
     stopped. After a failure Spark repeats the unfinished batch with the same rows and number. A new
-    checkpoint numbers its batches afresh, so the ``logs`` that they go to must then be empty.
+    checkpoint counts afresh, so the tables that are ``numbered`` by batch must then be empty.
     """
     if not Folder(stream.sparkSession, checkpoint).names():
-        for log in logs:
-            if log.batch_ids():
-                raise ValueError(f"{log.table.name} holds the batches of another checkpoint.")
+        for table in numbered:
+            if table.read().inputFiles():
+                raise ValueError(f"{table.name} holds the batches of another checkpoint.")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     (
         stream.writeStream.foreachBatch(handle_batch)
@@ -81,3 +89,12 @@ def run_stream(
         .start()
         .awaitTermination()
     )
+
+
+def _reader(spark: SparkSession) -> DataStreamReader:
+    return spark.readStream.options(
+        recursiveFileLookup=True,
+        maxBytesPerTrigger=MAX_BATCH_BYTES,
+        # By default a file is ignored if it was written a week before the newest one.
+        maxFileAge="36500d",
+    )

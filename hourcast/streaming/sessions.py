@@ -3,50 +3,47 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourcast.operators.reuse import cached
 from hourcast.operators.runs import merge_runs
 from hourcast.plans.hours import STATION, with_station
 from hourcast.sources.schemas import BULLETINS
-from hourcast.streaming.runner import BatchLog, read_inbox, run_stream
+from hourcast.storage.tables import Table
+from hourcast.streaming.runner import read_inbox, run_stream
 
 # A longer silence ends a session.
 _MAX_SILENCE = "INTERVAL 30 HOURS"
 
 _SESSIONS = """
     station_id STRING, first_received TIMESTAMP_NTZ, last_received TIMESTAMP_NTZ,
-    bulletin_count BIGINT, is_open BOOLEAN"""
+    bulletin_count BIGINT, last_day STRING"""
 
 
 def track_sessions(
     spark: SparkSession, inbox: str, table: str, checkpoint: str, *, interval: str | None = None
 ) -> DataFrame:
-    """Write each station's sessions to a table, and return all of them, open ones included.
+    """Keep one row per station and session in a table, open ones included, and return them.
 
-    A batch continues the sessions that the batch before it left open, one per station, and stores
-    those that it closes with those that it leaves open, so its work doesn't grow with history.
-    Spark's session windows can't do this: they report open sessions only by repeating all others.
+    The table is kept by the day of a session's last bulletin. A batch can only continue or bridge
+    sessions that reach to within 30 hours of its earliest bulletin, so it rewrites those days alone.
+    It first saves their new rows in ``<table>_last_batch``; if it is repeated, it copies them from
+    there and so counts nothing twice. Spark's session windows can't do this: they report open
+    sessions only by repeating all others.
     """
-    sessions = BatchLog(spark, table, _SESSIONS)
+    sessions = Table.ensure(spark, table, _SESSIONS, "last_day")
+    last_batch = Table.ensure(spark, f"{table}_last_batch", f"{_SESSIONS}, batch_id BIGINT")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        earlier = [number for number in sessions.batch_ids() if number < batch_id]
-        continued = _join_up(_left_open(sessions, earlier).unionByName(_bursts(batch)))
-        is_open = "last_received = max(last_received) OVER (PARTITION BY station_id) AS is_open"
-        sessions.add(continued.selectExpr("*", is_open), batch_id)
+        with cached(_bursts(batch)) as bursts:
+            (since,) = bursts.selectExpr(f"string(date(min(first_received) - {_MAX_SILENCE}))").first()
+            days = [day for day in sessions.partitions() if since and day >= since]
+            if last_batch.read().where(F.col("batch_id") == batch_id).isEmpty():
+                continued = _join_up(sessions.read(days).drop("last_day").unionByName(bursts))
+                last_batch.replace(continued.withColumn("batch_id", F.lit(batch_id)))
+        current = last_batch.read().drop("batch_id")
+        sessions.replace_partitions(current.hint("rebalance", "last_day"), days)
 
     run_stream(read_inbox(spark, inbox, BULLETINS), apply, checkpoint, interval, [sessions])
-    return read_sessions(spark, table)
-
-
-def read_sessions(spark: SparkSession, table: str) -> DataFrame:
-    """The closed sessions in such a table, and those that its last batch left open."""
-    sessions = BatchLog(spark, table, _SESSIONS)
-    closed = sessions.read().where("NOT is_open").drop("is_open")
-    # Files that arrive out of order can bridge sessions that were already closed.
-    return _join_up(closed.unionByName(_left_open(sessions, sessions.batch_ids())))
-
-
-def _left_open(sessions: BatchLog, batch_ids: list[int]) -> DataFrame:
-    return sessions.read_batch(max(batch_ids, default=-1)).where("is_open").drop("is_open")
+    return sessions.read().drop("last_day")
 
 
 def _bursts(bulletins: DataFrame) -> DataFrame:
@@ -65,4 +62,5 @@ def _bursts(bulletins: DataFrame) -> DataFrame:
 
 def _join_up(parts: DataFrame) -> DataFrame:
     count = F.expr("sum(bulletin_count) AS bulletin_count")
-    return merge_runs(parts, STATION, "first_received", "last_received", count, reach=_MAX_SILENCE)
+    merged = merge_runs(parts, STATION, "first_received", "last_received", count, reach=_MAX_SILENCE)
+    return merged.withColumn("last_day", F.expr("string(date(last_received))"))

@@ -1,26 +1,35 @@
 """Keep a summary table current as bulletin files arrive.
 
 The table is the state: each row keeps its winner's rank, so every hour stays open to revision and
-a repeated batch changes nothing. Only the months that a batch covers are rewritten. Bulletins that
-can't win an hour go to ``<table>_quarantine``.
+a repeated batch changes nothing. Only the partitions that a batch covers are rewritten. Bulletins
+that can't win an hour go to ``<table>_quarantine``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hourcast.jobs.feed_hours import FILE_LINE
 from hourcast.jobs.maintenance import open_for_loads, upsert_bulletins
 from hourcast.jobs.summary_tables import SummaryTable
 from hourcast.operators.reuse import cached
+from hourcast.plans import feed
 from hourcast.plans.bulletins import newest_per_validity, unusable
+from hourcast.sources.feed_files import PLACE_TYPE, holds_feed_records, placed_lines
 from hourcast.sources.schemas import BULLETINS
-from hourcast.streaming.runner import BatchLog, read_inbox, run_stream
+from hourcast.streaming.runner import BatchLog, read_inbox, read_text_inbox, run_stream
 
 _QUARANTINE = f"{BULLETINS}, reason STRING"
+_LINE_QUARANTINE = "file_name STRING, raw_line STRING, reason STRING"
 
 
 def update_hourly_summary(
     spark: SparkSession, inbox: str, table: str, checkpoint: str, *, interval: str | None = None
 ) -> SummaryTable:
-    """Decide again, over all stations together, the hours that arriving bulletins cover."""
+    """Decide again, over all stations together, the hours that arriving bulletins cover.
+
+    An inbox of JSON Lines under the feed's keys is read as by ``stream-files``.
+    """
+    if holds_feed_records(spark, inbox):
+        return update_from_files(spark, inbox, table, checkpoint, interval=interval)
     summary = open_for_loads(spark, table, per_station=False)
     quarantine = BatchLog(spark, f"{table}_quarantine", _QUARANTINE)
 
@@ -29,7 +38,27 @@ def update_hourly_summary(
             quarantine.add(unusable(bulletins).hint("rebalance"), batch_id)
             upsert_bulletins(summary, bulletins, f"batch {batch_id}")
 
-    run_stream(read_inbox(spark, inbox, BULLETINS), apply, checkpoint, interval, [quarantine])
+    run_stream(read_inbox(spark, inbox, BULLETINS), apply, checkpoint, interval, [quarantine.table])
+    return summary
+
+
+def update_from_files(
+    spark: SparkSession, inbox: str, table: str, checkpoint: str, *, interval: str | None = None
+) -> SummaryTable:
+    """Decide again the hours of all stations together as JSON Lines files of the feed land.
+
+    Of equally new bulletins the one in the file with the greatest name wins, whichever came first,
+    then the one on the later line. Corrupt lines are quarantined too, with their file and text.
+    """
+    summary = open_for_loads(spark, table, per_station=False, seq_type=PLACE_TYPE)
+    quarantine = BatchLog(spark, f"{table}_quarantine", _LINE_QUARANTINE)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with cached(feed.parse_lines(placed_lines(batch))) as parsed:
+            quarantine.add(feed.rejected_lines(parsed, FILE_LINE).hint("rebalance"), batch_id)
+            upsert_bulletins(summary, feed.as_bulletins(parsed), f"batch {batch_id}")
+
+    run_stream(read_text_inbox(spark, inbox), apply, checkpoint, interval, [quarantine.table])
     return summary
 
 
@@ -41,8 +70,9 @@ def update_station_summary(
     quarantine = BatchLog(spark, f"{table}_quarantine", _QUARANTINE)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        quarantine.add(unusable(batch, need_station=True).hint("rebalance"), batch_id)
-        upsert_bulletins(summary, batch, f"batch {batch_id}")
+        with cached(batch):
+            quarantine.add(unusable(batch, need_station=True).hint("rebalance"), batch_id)
+            upsert_bulletins(summary, batch, f"batch {batch_id}")
 
-    run_stream(read_inbox(spark, inbox, BULLETINS), apply, checkpoint, interval, [quarantine])
+    run_stream(read_inbox(spark, inbox, BULLETINS), apply, checkpoint, interval, [quarantine.table])
     return summary

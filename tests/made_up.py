@@ -121,6 +121,13 @@ def write_rows(path: Path, table: str, rows: Iterable[dict]) -> str:
     return str(path)
 
 
+def write_records(path: Path, *records: dict | str) -> str:
+    """Write records, or any texts, as the lines of a file, and return its location."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{r if isinstance(r, str) else json.dumps(r)}\n" for r in records))
+    return str(path)
+
+
 def write_data_folder(folder: Path, files: int = 2, **tables: Sequence[dict]) -> str:
     """Write all input tables, each spread over several files; those not given stay empty."""
     for table in SCHEMAS:

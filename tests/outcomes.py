@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -20,13 +21,20 @@ def listed(rows: DataFrame | Table, *columns: str) -> list:
 
 
 def files(table: Table, partition: str) -> list[str]:
-    """The data files that the table reads for a partition."""
-    paths = table.read([partition]).select("_metadata.file_path")
+    """The data files that the table reads for a partition, or for the days of a month."""
+    values = [value for value in table.partitions() if value.startswith(partition)]
+    paths = table.read(values).select("_metadata.file_path")
     found = sorted({path for (path,) in paths.collect()})
     assert found
     return found
 
 
+def spoil(table: Table, *partitions: str) -> None:
+    """Made-up damage to the files of partitions, so that any job which opens them fails."""
+    for file in [file for partition in partitions for file in files(table, partition)]:
+        Path(file.removeprefix("file:")).write_bytes(b"not Parquet")
+
+
 def has_cached_data(spark: SparkSession) -> bool:
     """Whether any DataFrame is marked as cached."""
     return not spark._jsparkSession.sharedState().cacheManager().isEmpty()
@@ -45,3 +53,17 @@ def stopped_at_switch(spark: SparkSession, number: int) -> Iterator[None]:
 
     with patch.object(spark, "sql", run_or_stop), pytest.raises(Exception, match="stopped by the"):
         yield
+
+
+@contextmanager
+def stopped_after_append(number: int) -> Iterator[None]:
+    """Fail the block when it has appended to a table for the ``number``-th time."""
+    appends, append = count(1), Table.append
+
+    def append_and_stop(*arguments, **options) -> None:
+        append(*arguments, **options)
+        if next(appends) == number:
+            raise InterruptedError("stopped by the test")
+
+    with patch.object(Table, "append", append_and_stop), pytest.raises(Exception, match="stopped by"):
+        yield

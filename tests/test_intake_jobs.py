@@ -10,7 +10,7 @@ from hourcast.jobs import bulletin_store, feed_loading
 from hourcast.plans.summary import summarise
 from hourcast.sources.inputs import scan_bulletins, scan_feed_lines
 from hourcast.storage.tables import Table
-from tests.made_up import bulletin, feed_line
+from tests.made_up import bulletin, feed_line, feed_record, write_records
 from tests.outcomes import has_cached_data, listed, stopped_at_switch
 
 MORNING = bulletin(1, "10-01 06:00", "10-01 07:00")
@@ -60,6 +60,19 @@ def test_lines_that_are_loaded_again_add_nothing(spark, stored, table):
     assert listed(load.quarantine, "file_name", "raw_line") == [("relay.jsonl", CUT_OFF)]
 
 
+def test_a_second_delivery_arrives_or_fails_loudly(spark, tmp_path, table):
+    landed, archive, separate = (str(tmp_path / name) for name in ("landed", "archive", "separate"))
+    for name, row in (("first", MORNING), ("second", EVENING)):
+        delivery = write_records(tmp_path / "landed" / f"{name}.jsonl", feed_record(row))
+        feed_loading.archive_files(spark, landed, archive)
+        feed_loading.ingest_lines(spark, archive, table)
+    assert listed(scan_bulletins(spark, f"table:{table}"), "seq", "wind_speed") == [(1, "5"), (2, None)]
+
+    feed_loading.archive_files(spark, delivery, separate)
+    with pytest.raises(Exception, match="Line 1 of second.jsonl is known from first.jsonl"):
+        feed_loading.ingest_lines(spark, separate, table)
+
+
 def test_the_feed_summary_traces_hours_and_survives_a_stop(spark, stored, table):
     contents = [MORNING, MORNING, CUT_OFF, REVERSED, None, EVENING | {"station_id": None}]
     lines = [feed_line(number, text, f"{number}.jsonl") for number, text in enumerate(contents)]

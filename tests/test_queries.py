@@ -86,6 +86,15 @@ def test_compaction_keeps_totals_and_leaves_one_file_per_month(result, data_dir)
         assert month["files_after"] == 1
 
 
+@checks("unpartitioned_table_compaction")
+def test_a_plain_table_keeps_its_totals_in_one_file_and_frees_the_others(result, data_dir):
+    totals = stated("bulletin_store_totals", data_dir)
+    assert_same_rows(result.select(totals.column_names), totals)
+    for state in result.to_pylist():
+        assert state["files_before"] >= min(state["row_count"], 16)
+        assert (state["files_after"], state["leftover_files"]) == (1, 0)
+
+
 @checks("stream_bulletin_dedup")
 def test_one_copy_of_each_bulletin_is_passed_on(result, data_dir):
     assert_same_rows(result.select(BULLETIN_TEXTS), stated("distinct_bulletins", data_dir))

@@ -1,5 +1,6 @@
 """Tables, compaction and released folders, above all when a write is stopped halfway."""
 
+from collections import defaultdict
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -7,7 +8,8 @@ from urllib.parse import urlparse
 import pytest
 
 from hourcast.session import shared_folder
-from hourcast.storage.compaction import FileCounts, compact
+from hourcast.storage import own_files
+from hourcast.storage.compaction import compact
 from hourcast.storage.folders import Folder
 from hourcast.storage.releases import current_release, next_release
 from hourcast.storage.tables import Table
@@ -18,14 +20,23 @@ def numbers(spark, *rows):
     return spark.sql(f"VALUES {', '.join(map(str, rows))} AS numbers(value, part)")
 
 
+def file_counts(stored, **options):
+    return [counts[:3] for counts in compact(stored, **options)]
+
+
+def root_of(stored):
+    (folder, *_) = stored.folders().values()
+    return Path(urlparse(folder).path.partition("/version-")[0])
+
+
 def test_replacing_partitions_leaves_the_files_of_the_others(spark, table):
     stored = Table.save(numbers(spark, (1, "a"), (2, "b"), (3, "c")), table, "part")
-    untouched, replaced = files(stored, "a"), [stored.partition_folder(part) for part in "bc"]
+    untouched, replaced = files(stored, "a"), files(stored, "b") + files(stored, "c")
     stored.replace_partitions(numbers(spark, (4, "b"), (5, "d/e")), including=["c"])
     assert listed(stored, "value", "part") == [(1, "a"), (4, "b"), (5, "d/e")]
     assert files(stored, "a") == untouched
-    assert stored.retired_folders() == replaced
-    assert all(Path(urlparse(folder).path).exists() for folder in replaced)
+    assert stored.retired_files() == replaced
+    assert all(Path(urlparse(file).path).exists() for file in replaced)
 
 
 def test_rewrites_stay_below_a_table_whose_path_needs_escaping(spark, tmp_path):
@@ -35,17 +46,17 @@ def test_rewrites_stay_below_a_table_whose_path_needs_escaping(spark, tmp_path):
         stored = Table.save(numbers(spark, (value, "a")), "escaped.numbers", "part")
     assert listed(stored, "value") == [2]
     assert list(tmp_path.iterdir()) == [home]
-    assert len(stored.retired_folders()) == 1
+    assert len(stored.retired_files()) == 1
 
 
 def test_nothing_is_called_retired_while_live_files_are_unaccounted_for(spark, table, tmp_path):
     for value in (1, 2):
         stored = Table.save(numbers(spark, (value, "a")), table)
-    (retired,) = stored.retired_folders()
+    (retired,) = stored.retired_files()
     assert listed(spark.read.parquet(retired), "value") == [1]
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{tmp_path}'")
     with pytest.raises(ValueError, match="not found below"):
-        stored.retired_folders()
+        stored.retired_files()
 
 
 def test_a_stopped_rewrite_leaves_each_partition_wholly_old_or_new(spark, table):
@@ -101,7 +112,7 @@ def test_a_stopped_compaction_loses_nothing_and_the_next_one_finishes(spark, tab
     with stopped_at_switch(spark, 2):
         compact(stored)
     assert listed(stored, "value", "part") == expected
-    assert compact(stored) == [FileCounts("0", 1, 1), FileCounts("1", 4, 1)]
+    assert file_counts(stored) == [("0", 1, 1), ("1", 4, 1)]
     stored.append(numbers(spark, (9, 1)))
     assert listed(stored, "value", "part") == [*expected, (9, 1)]
 
@@ -109,13 +120,54 @@ def test_a_stopped_compaction_loses_nothing_and_the_next_one_finishes(spark, tab
 def test_a_large_partition_of_equal_rows_is_compacted_by_several_tasks(spark, table):
     rows = spark.range(0, 3000, numPartitions=8).selectExpr("7 AS value", "'a' AS part")
     stored = Table.save(rows, table, "part")
-    size = Folder(spark, stored.partition_folder("a")).usage().size
-    assert compact(stored, target_bytes=size // 3 + 1) == [FileCounts("a", 8, 3)]
+    size = Folder(spark, stored.folders()["a"]).usage().size
+    assert file_counts(stored, target_bytes=size // 3 + 1) == [("a", 8, 3)]
     sizes = listed(stored.read().groupBy("_metadata.file_path").count(), "count")
     assert sum(sizes) == 3000
     assert max(sizes) < 1200
 
 
+def test_a_table_without_partitions_is_compacted_also_after_a_stop(spark, table):
+    stored = Table.ensure(spark, table, "id BIGINT")
+    stored.append(spark.range(0, 40, numPartitions=4))
+    with stopped_at_switch(spark, 1):
+        compact(stored)
+    spark.catalog.refreshTable(table)
+    assert listed(stored, "id") == list(range(40))
+    assert file_counts(stored) == [("", 4, 1)]
+    spark.sql(f"INSERT INTO {table} VALUES (40)")
+    assert listed(spark.table(table), "id") == list(range(41))
+
+
+@pytest.mark.parametrize("layout", [(), "part"])
+def test_rewrites_do_not_pile_up_once_readers_have_had_their_time(spark, table, monkeypatch, layout):
+    monkeypatch.setattr(own_files, "GRACE_SECONDS", 0)
+    for value in range(4):
+        stored = Table.save(numbers(spark, (value, "a"), (value, "b")), table, layout)
+    assert listed(stored, "value") == [3, 3]
+    assert len(list(root_of(stored).iterdir())) == 1
+
+
+def test_files_of_other_runs_and_writers_are_listed_but_never_deleted(spark, table, monkeypatch):
+    Table.save(numbers(spark, (1, "a")), table)
+    monkeypatch.setattr(own_files, "_BY_TABLE", defaultdict(own_files.OwnFiles))
+    stored = Table.save(numbers(spark, (2, "a")), table)
+    spark.sql(f"INSERT INTO {table} VALUES (3, 'a')")
+    stored.replace(numbers(spark, (4, "a")))
+    stored.free_replaced(grace_seconds=0)
+    assert listed(spark.read.parquet(*stored.retired_files()), "value") == [1, 3]
+
+
+def test_a_rewritten_table_can_be_dropped_and_created_again(spark, table):
+    for value in (1, 2, 3):
+        Table.save(numbers(spark, (0, "a")), table)
+        Table.save(numbers(spark, (0, "a")), table)
+        spark.sql(f"DROP TABLE {table}")
+        stored = Table.ensure(spark, table, "value INT, part STRING")
+        stored.append(numbers(spark, (value, "a")))
+        assert listed(stored, "value") == [value]
+
+
 def test_an_unfinished_release_is_not_served(spark, tmp_path):
     folder = str(tmp_path / "export")
     with pytest.raises(FileNotFoundError):

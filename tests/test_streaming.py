@@ -10,9 +10,26 @@ from pathlib import Path
 
 import pytest
 
-from hourcast.streaming import busts, feed, monitor, resends, sessions, summary
-from tests.made_up import bulletin, feed_line, label, moment, observation, write_rows
-from tests.outcomes import files, has_cached_data, listed, stopped_at_switch
+from hourcast.storage.tables import Table
+from hourcast.streaming import busts, feed, monitor, resends, runner, sessions, summary
+from tests.made_up import (
+    bulletin,
+    feed_line,
+    feed_record,
+    label,
+    moment,
+    observation,
+    write_records,
+    write_rows,
+)
+from tests.outcomes import (
+    files,
+    has_cached_data,
+    listed,
+    spoil,
+    stopped_after_append,
+    stopped_at_switch,
+)
 
 SEPTEMBER = bulletin(1, "09-15 00:00", "09-15 00:00")
 MONTH_END = bulletin(2, "10-31 23:00", "11-01 00:00", issued="10-31 12:00")
@@ -54,7 +71,7 @@ def test_the_station_summary_resumes_and_ranks_late_bulletins(spark, job, inbox,
     finished.write_bytes(b"not Parquet")
 
     inbox.deliver(bulletin(9, "10-31 22:00", "11-01 01:00", issued="10-01 00:00"), REVERSED)
-    with stopped_at_switch(spark, 3):
+    with stopped_at_switch(spark, 2):
         run()
     stored = run()
     assert [seq for _, seq in listed(stored, "hour_label", "seq")] == [1, 9, 2, 2, 9]
@@ -82,7 +99,7 @@ def test_each_feed_line_is_routed_once(spark, job, tmp_path):
     inbox.deliver(*first, *first)
     run()
     inbox.deliver(*first, feed_line(3, SEPTEMBER), feed_line(4, REVERSED))
-    with stopped_at_switch(spark, 2):
+    with stopped_after_append(1):
         run()
     routed = run()
     assert listed(routed.accepted, "line_id", "wind_direction") == [(1, 270), (3, 270)]
@@ -95,7 +112,7 @@ def test_resends_are_recognised_across_a_stop_by_state_on_disk(spark, job, inbox
     inbox.deliver(SEPTEMBER | {"seq": 5}, SEPTEMBER | {"seq": 6, "wind_speed": None})
     run()
     inbox.deliver(SEPTEMBER, SEPTEMBER | {"seq": 7, "wind_speed": ""})
-    with stopped_at_switch(spark, 1):
+    with stopped_after_append(1):
         run()
     assert listed(run(), "seq") == [5, 6, 7]
     assert "RocksDB" in (tmp_path / "progress" / "offsets" / "0").read_text()
@@ -117,7 +134,7 @@ def test_the_monitor_counts_a_repeated_batch_once(spark, job, inbox, stored):
     ]
 
 
-def test_sessions_go_on_across_restarts_and_late_files_bridge_them(spark, job, inbox):
+def test_sessions_go_on_across_restarts_and_late_files_bridge_them(spark, job, inbox, table):
     def arrive(*times):
         inbox.deliver(*(SEPTEMBER | {"received_at": moment(time)} for time in times))
 
@@ -125,14 +142,60 @@ def test_sessions_go_on_across_restarts_and_late_files_bridge_them(spark, job, i
     arrive("10-01 00:00")
     run()
     arrive("10-02 06:00", "10-03 12:00:01")
-    with stopped_at_switch(spark, 1):
-        run()
+    for switch in (1, 3):
+        with stopped_at_switch(spark, switch):
+            run()
     assert listed(run(), "last_received", "bulletin_count") == [
         (moment("10-02 06:00"), 2),
         (moment("10-03 12:00:01"), 1),
     ]
     arrive("10-03 00:00")
     assert listed(run(), "first_received", "bulletin_count") == [(moment("10-01 00:00"), 4)]
+    assert listed(spark.table(table), "bulletin_count") == [4]
+
+
+def test_a_batch_opens_no_files_of_other_days(spark, inbox, table, tmp_path):
+    lines, reports = Inbox(tmp_path, "feed_lines"), Inbox(tmp_path, "observations")
+    jobs = {
+        "sessions": partial(sessions.track_sessions, spark, inbox.path),
+        "lines": partial(feed.route_lines, spark, lines.path),
+        "alerts": partial(busts.update_alerts, spark, inbox.path, reports.path),
+    }
+    for number, day in enumerate(["10-01", "10-05"]):
+        stormy = bulletin(number, f"{day} 00:00", f"{day} 05:00", wind_speed="40")
+        inbox.deliver(stormy)
+        lines.deliver(feed_line(number, stormy) | {"landed_at": stormy["received_at"]})
+        reports.deliver(observation(number, f"{day} 01:00"))
+        for name, run in jobs.items():
+            run(f"{table}_{name}", str(tmp_path / f"{name}-progress"))
+        for name in (*jobs, "alerts_history"):
+            spoil(Table(spark, f"{table}_{name}"), f"2024-{day}")
+
+
+def test_a_log_folds_its_finished_batches_together(spark, table, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_GROUP", 3)
+    log = runner.BatchLog(spark, table, "id BIGINT")
+    for number in range(8):
+        log.add(spark.range(number, number + 1, numPartitions=1), number)
+    assert listed(log.read(), "id") == list(range(8))
+    assert [len(files(log.table, group)) for group in log.table.partitions()] == [1, 1, 2]
+
+
+def test_landing_files_rank_by_name_whichever_comes_first(spark, job, table, tmp_path):
+    def land(name, *directions):
+        records = (feed_record(MONTH_END | {"wind_direction": degrees}) for degrees in directions)
+        write_records(tmp_path / "landed" / name, *records, "{")
+
+    run = job(summary.update_from_files, str(tmp_path / "landed"))
+    land("b.jsonl", 10, 20)
+    assert listed(run(), "most_common_wind_direction") == [20, 20]
+    land("a.jsonl", 30, 40, 50)
+    with stopped_at_switch(spark, 2):
+        run()
+    assert listed(run(), "most_common_wind_direction") == [20, 20]
+    land("c.jsonl", 60)
+    assert listed(run(), "most_common_wind_direction") == [60, 60]
+    assert listed(spark.table(f"{table}_quarantine"), "file_name") == [f"{n}.jsonl" for n in "abc"]
 
 
 def test_a_late_bulletin_raises_changes_and_withdraws_alerts(spark, job, inbox, tmp_path):
@@ -151,7 +214,7 @@ def test_a_late_bulletin_raises_changes_and_withdraws_alerts(spark, job, inbox,
         bulletin(2, "10-01 10:00", "10-01 10:00", issued="10-01 10:20", wind_speed="9.9"),
         bulletin(3, "10-01 10:00", "10-01 11:00", issued="10-01 10:21", wind_speed="30"),
     )
-    with stopped_at_switch(spark, 2):
+    with stopped_at_switch(spark, 1):
         run()
     assert listed(run(), "obs_id", "seq", "speed_error") == [(1, 3, 30), (2, 1, 10)]
 

@@ -1,17 +1,20 @@
 """What the jobs on summary tables promise beyond their rows: names, reruns and untouched months."""
 
+import json
 from decimal import Decimal
 from itertools import groupby
 from pathlib import Path
 
 import pytest
 
-from hourcast.jobs import maintenance, publishing, serving
+from hourcast import cli
+from hourcast.jobs import feed_hours, feed_loading, maintenance, publishing, serving, withdrawal
 from hourcast.jobs.summary_tables import HOUR_COLUMNS, SummaryTable
 from hourcast.plans.summary import summarise
 from hourcast.sources.inputs import bulletins_from_records
-from tests.made_up import bulletin, label, sky
-from tests.outcomes import files, has_cached_data, listed, stopped_at_switch
+from hourcast.streaming.summary import update_hourly_summary
+from tests.made_up import bulletin, feed_line, feed_record, label, moment, sky, write_records
+from tests.outcomes import files, has_cached_data, listed, spoil, stopped_at_switch
 
 # One issue in four groups and its amendment: issue, validity, wind, layers and type.
 WORKED_EXAMPLE = [
@@ -43,8 +46,8 @@ def migrated(spark, stored, table):
     return maintenance.migrate_legacy_table(spark, source, table)
 
 
-def test_worked_example(spark):
-    records = [
+def example_records():
+    return [
         {
             "stationId": "CYVR",
             "issueTime": f"2022-{issued}:00Z",
@@ -57,7 +60,9 @@ def test_worked_example(spark):
         }
         for issued, start, end, direction, speed, layers, kind in WORKED_EXAMPLE
     ]
-    summary = summarise(bulletins_from_records(spark, records), per_station=False)
+
+
+def assert_example_hours(summary):
     runs = [list(run) for _, run in groupby(listed(summary, *HOUR_COLUMNS), lambda row: row[1:])]
     assert [(len(run), *run[0]) for run in runs] == [
         (3, "2022-03-30 21:00:00", Decimal("4.1"), 300, 90.0, 1200),
@@ -67,6 +72,50 @@ def test_worked_example(spark):
     ]
 
 
+def test_worked_example(spark):
+    assert_example_hours(summarise(bulletins_from_records(spark, example_records()), per_station=False))
+
+
+@pytest.mark.parametrize("source", ["landed", "landed/example.jsonl"])
+def test_the_jobs_take_records_under_the_feeds_keys(spark, tmp_path, table, source):
+    write_records(tmp_path / "landed" / "example.jsonl", *example_records())
+    source = str(tmp_path / source)
+    assert_example_hours(publishing.publish_hourly_summary(spark, source, table))
+    assert_example_hours(publishing.publish_station_summary(spark, source, f"{table}_stations"))
+    inbox, progress = str(tmp_path / "landed"), str(tmp_path / "progress")
+    assert_example_hours(update_hourly_summary(spark, inbox, f"{table}_stream", progress))
+
+
+def test_ties_in_files_go_by_name_and_line_and_equal_faults_all_stay(spark, settings, tmp_path, table):
+    settings({"spark.sql.files.maxPartitionBytes": "5k"})
+    tied = [feed_record(SEPTEMBER | {"wind_direction": str(degrees)}) for degrees in range(200)]
+    write_records(tmp_path / "b.jsonl", *tied[:100], "{", "{", "", feed_record(REVERSED))
+    write_records(tmp_path / "z" / "a.jsonl", *tied)
+    summary = feed_hours.publish_file_summary(spark, str(tmp_path), table)
+    assert listed(summary, "most_common_wind_direction") == [99]
+    reasons = listed(spark.table(f"{table}_quarantine"), "file_name", "reason")
+    assert reasons == [*[("b.jsonl", "corrupt")] * 2, ("b.jsonl", "reversed_validity")]
+
+
+def test_input_of_another_schema_fails_the_job(spark, stored, tmp_path, table):
+    unrelated = write_records(tmp_path / "orders.jsonl", {"order": 1, "type": "book"})
+    for source in (unrelated, stored([legacy_hour(1, "10-01 00:00")], "legacy_hours")):
+        with pytest.raises(Exception, match="a row without seq"):
+            publishing.publish_hourly_summary(spark, source, table)
+
+
+def test_carried_keys_widen_the_table_and_leave_its_files(spark, stored, table):
+    gusty = json.dumps(feed_record(SEPTEMBER) | {"windGust": 31.50})
+    source = stored([feed_line(1, gusty)], "feed_lines")
+    before = files(feed_hours.append_feed_summary(spark, source, table), "2024-09")
+    cli.main(["append-feed", source, table, "--carry", "windGust,visibility"], spark)
+    found = listed(spark.table(table), "run_no", "wind_gust", "visibility")
+    assert found == [(1, None, None), (2, "31.5", None)]
+    assert set(before) < set(files(SummaryTable(spark, table), "2024-09"))
+    with pytest.raises(ValueError, match="distinct new column"):
+        feed_hours.append_feed_summary(spark, source, table, carry="runNo")
+
+
 def test_the_hourly_job_appends_under_display_names_and_compacts(spark, stored):
     source, table = stored([MONTH_END, REVERSED]), "new_schema.hours"
     publishing.publish_hourly_summary(spark, source, table)
@@ -108,6 +157,58 @@ def test_monthly_runs_never_change_an_earlier_run(spark, stored, table):
     assert files(summary, "2024-09") == before
 
 
+@pytest.mark.parametrize("source_keeps_history", [True, False])
+def test_a_run_in_mid_month_loses_none_of_the_month(spark, stored, table, source_keeps_history):
+    history = [SEPTEMBER, bulletin(4, "10-02 00:00", "10-02 01:00")]
+    later = [bulletin(5, "10-02 01:00", "10-02 02:00", received_at=moment("10-20 00:00"))]
+    before = files(publishing.append_monthly_runs(spark, stored(history), table), "2024-09")
+    source = stored(history * source_keeps_history + later + [SEPTEMBER | {"seq": 6}])
+    summary = publishing.append_monthly_runs(spark, source, table)
+    assert [seq for _, seq in listed(summary, "hour_label", "seq")] == [1, 4, 5, 5]
+    assert files(summary, "2024-09") == before
+    assert listed(spark.table(f"{table}_late"), "run_month", "seq") == [("2024-09", 6)]
+
+
+def test_a_load_neither_reads_nor_writes_other_days(spark, stored, table):
+    days = [bulletin(day, f"10-0{day} 00:00", f"10-0{day} 00:00") for day in (1, 2, 3)]
+    summary = publishing.publish_station_summary(spark, stored(days), table)
+    others = summary.folders(["2024-10-01", "2024-10-03"])
+    spoil(summary, *others)
+    summary = maintenance.load_bulletins(spark, stored([days[1] | {"seq": 9}]), table, "one")
+    assert listed(summary.read(["2024-10-02"]), "seq") == [9]
+    assert summary.folders(others) == others
+
+
+def test_an_older_bulletin_displaces_no_hour_that_came_from_the_feed(spark, stored, table):
+    feed_loading.publish_feed_summary(spark, stored([feed_line(1, MONTH_END)], "feed_lines"), table)
+    older = stored([bulletin(9, "10-31 22:00", "10-31 22:00", issued="10-31 01:00")])
+    assert listed(maintenance.load_bulletins(spark, older, table, "late"), "line_id") == [1, 1, 1]
+
+
+def test_a_load_replaces_unranked_hours_only_when_told_to(spark, stored, table):
+    cli.main(["append-stations", stored([SEPTEMBER]), table, "--carry", "bulletin_type"], spark)
+    arrivals = stored([SEPTEMBER | {"bulletin_type": "FM"}])
+    with pytest.raises(Exception, match="unknown issue time"):
+        cli.main(["load", arrivals, table, "first"], spark)
+    assert listed(spark.table(table), "bulletin_type") == ["INITIAL"]
+    cli.main(["load", arrivals, table, "first", "--replace-unranked"], spark)
+    assert listed(spark.table(table), "bulletin_type") == ["FM"]
+
+
+def test_withdrawals_add_up_survive_a_stop_and_outlast_a_load(spark, stored, table):
+    newer = [MONTH_END | {"seq": 5}, bulletin(6, "10-31 23:00", "11-01 01:00", issued="10-31 13:00")]
+    source = stored([SEPTEMBER, MONTH_END, *newer])
+    september = files(publishing.publish_station_summary(spark, source, table), "2024-09")
+    withdrawal.withdraw_listed(spark, source, stored(newer[:1]), table)
+    with stopped_at_switch(spark, 2):
+        withdrawal.withdraw_listed(spark, source, stored(newer[1:]), table)
+    summary = withdrawal.withdraw_listed(spark, source, stored(newer[1:]), table)
+    assert files(summary, "2024-09") == september
+    maintenance.load_bulletins(spark, source, table, "again")
+    report = listed(withdrawal.withdrawal_report(summary), "hour_label", "seq", "change")
+    assert [row[1:] for row in report] == [(1, "kept"), *[(2, "replaced")] * 3, (None, "deleted")]
+
+
 def test_a_load_respects_rank_and_survives_a_stop_and_a_repeat(spark, stored, table):
     summary = publishing.publish_station_summary(spark, stored([SEPTEMBER, MONTH_END]), table)
     september = files(summary, "2024-09")
@@ -157,10 +258,7 @@ def test_a_backfill_replaces_its_month_whole_and_no_other(spark, stored, migrate
 
 
 def test_a_period_is_read_without_opening_other_months(spark, migrated):
-    for month in ("2024-09", "2024-11"):
-        for file in files(migrated, month):
-            # Made-up damage: reading these months would now fail.
-            Path(file.removeprefix("file:")).write_bytes(b"not Parquet")
+    spoil(migrated, "2024-09", "2024-11")
     period = serving.read_period(spark, migrated.name, label("10-01 00:00"), label("11-01 00:00"))
     found = listed(period, "row_no", "hour_label")
     assert found == [(1, label("10-01 00:00")), (2, label("10-31 23:00"))]
@@ -178,7 +276,11 @@ def test_migrating_twice_gives_the_same_table(spark, stored, table):
 def test_a_new_export_replaces_the_old_one(spark, stored, tmp_path):
     folder = str(tmp_path / "export")
     serving.export_station_days(spark, stored([SEPTEMBER]), folder)
-    release = serving.export_station_days(spark, stored([MONTH_END]), folder)
-    months = sorted(month.name for month in Path(release).iterdir() if month.is_dir())
+    serving.export_station_days(spark, stored([MONTH_END | {"station_id": "BBBB"}]), folder)
+    serving.export_station_days(spark, stored([MONTH_END]), folder)
+    months = sorted(month.name for month in Path(folder).glob("[!_.]*"))
     assert months == ["year_month=2024-10", "year_month=2024-11"]
     assert listed(serving.read_station_days(spark, folder), "hour_count") == [1, 2]
+    for recursive in (False, True):
+        documents = spark.read.json(folder, recursiveFileLookup=recursive)
+        assert listed(documents, "station_id", "hour_count") == [("AAAA", 1), ("AAAA", 2)]
