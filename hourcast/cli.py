@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,7 +79,7 @@ COMMANDS: dict[str, Callable] = {
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in the given session or a new one."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(build_parser("hourcast", __doc__, COMMANDS).parse_args(arguments))
     job, settings = options.pop("job"), dict(options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("hourcast").setLevel(logging.INFO)
@@ -91,8 +91,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         print(*result, sep="\n")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="hourcast", description=__doc__)
+def build_parser(program: str, about: str, jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    """A parser with a command per job, which takes the job's arguments after the session."""
+    parser = argparse.ArgumentParser(prog=program, description=about)
     parser.add_argument(
         "--conf",
         action="append",
@@ -102,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
         help="a Spark setting; may be repeated",
     )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description

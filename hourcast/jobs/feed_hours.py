@@ -22,9 +22,9 @@ FILE_LINE = ("file_name", "raw_line")
 def publish_file_summary(spark: SparkSession, source: str, table: str) -> SummaryTable:
     """Append one row per hour from a JSON Lines file or folder, and compact the table.
 
-    The records have the feed's keys and no numbers. Of equally new bulletins the one in the file with
-    the greatest name wins, then the one on the later line. Corrupt lines and unusable bulletins go to
-    ``<table>_quarantine`` with their file, text and reason.
+    The records have the feed's keys and no numbers. Of equally new bulletins the one in the file
+    with the greatest name wins, then the one on the later line. Corrupt lines and unusable
+    bulletins go to ``<table>_quarantine`` with their file, text and reason.
     """
     summary = ensure_summary(spark, table, *HOUR_COLUMNS)
     with cached(feed.parse_lines(read_feed_folder(spark, source))) as parsed:

@@ -38,7 +38,8 @@ class FeedLoad(NamedTuple):
 def archive_files(spark: SparkSession, folder: str, target: str, *, first_line_id: int = 1) -> None:
     """Number the lines of landed JSON Lines files into an archive folder, which the feed jobs read.
 
-    Numbers go on after the archive's last. Files that it holds, by name and landing time, are skipped.
+    Numbers go on after the archive's last. Files that it holds, by name and landing time, are
+    skipped.
     """
     lines = read_feed_folder(spark, folder)
     if Folder(spark, target).any_file():
@@ -52,8 +53,9 @@ def archive_files(spark: SparkSession, folder: str, target: str, *, first_line_i
 def ingest_lines(spark: SparkSession, source: str, table: str) -> FeedLoad:
     """Add the feed's ok lines to a raw bulletin table, and the others to ``<table>_quarantine``.
 
-    Only line ids that neither table holds are taken, so a second delivery, a second run and a restart
-    between the two writes all add nothing twice. A known id from another file fails the load.
+    Only line ids that neither table holds are taken, so a second delivery, a second run and a
+    restart between the two writes all add nothing twice. A known id from another file fails the
+    load.
     """
     parsed = feed.parse_lines(scan_feed_lines(spark, source))
     ok, broken = (*LINE_ORIGIN, *BULLETIN_TEXTS), (*LINE_ORIGIN, "status", "raw_line")

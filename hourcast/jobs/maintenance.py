@@ -41,8 +41,8 @@ def upsert_bulletins(
 
     A stored row carries its winner's rank, so earlier bulletins are not read again, a late arrival
     never displaces a later issue, and loading the same bulletins twice changes nothing. Meeting a
-    row without a rank fails the load before it changes anything, unless ``replace_unranked`` is set.
-    Bulletins that were withdrawn from the table stay out.
+    row without a rank fails the load before it changes anything, unless ``replace_unranked`` is
+    set. Bulletins that were withdrawn from the table stay out.
     """
     refusal = f"{summary.name} has hours of unknown issue time, which may be newer than this load."
     on_match = f"""

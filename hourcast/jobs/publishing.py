@@ -67,16 +67,17 @@ def append_monthly_runs(spark: SparkSession, source: str, table: str) -> Summary
     """Catch up with a monthly schedule, where each run sees only what arrived in its month.
 
     A run appends its hourly summary as one new ``run_month`` partition. The last stored run stays
-    open: further bulletins of its month compete for its hours, whether or not the source still has the
-    earlier ones. Runs before it never change. The hours that stragglers would have changed there are
-    put in ``<table>_late``, with a warning.
+    open: further bulletins of its month compete for its hours, whether or not the source still has
+    the earlier ones. Runs before it never change. The hours that stragglers would have changed
+    there are put in ``<table>_late``, with a warning.
     """
     summary = ensure_summary(spark, table, *HOUR_COLUMNS, *RANK, partition_by=["run_month"])
     closed = is_one_of("run_month", sorted(summary.partitions())[:-1])
     month = utc.month_of_label("date(received_at)")
     by_month = scan_bulletins(spark, source).withColumn("run_month", month)
     stored = summary.read().withColumn("is_stored", F.lit(True))
-    fresh = summary.pick(summarise_each(by_month, "run_month")).withColumn("is_stored", F.lit(False))
+    fresh = summary.pick(summarise_each(by_month, "run_month"))
+    fresh = fresh.withColumn("is_stored", F.lit(False))
     hour = ("run_month", "hour_label")
     runs = checkpointed(newest_per_key(stored.unionByName(fresh), hour, (*RANK, "is_stored")))
 

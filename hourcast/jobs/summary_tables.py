@@ -48,7 +48,8 @@ _TYPES = {
 }
 
 # The hours of all stations together are few, so a month makes a partition of a useful size. Those
-# of single stations are many, and are split further so that a load rewrites only the days it covers.
+# of single stations are many, and are split further so that a load rewrites only the days it
+# covers.
 BY_MONTH = ("year_month",)
 BY_DAY = ("year_month", "forecast_date")
 
@@ -73,8 +74,8 @@ class SummaryTable(Table):
     def rewrite_days(self, dates: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of these dates by what ``change`` makes of them.
 
-        Only their partitions are read and written. In a table kept by month alone, that includes the
-        month's other days.
+        Only their partitions are read and written. In a table kept by month alone, that includes
+        the month's other days.
         """
         on_these_days = is_one_of(DATE_OF_HOUR, dates)
         if self.partition_columns == BY_DAY:

@@ -25,9 +25,9 @@ def withdraw_listed(spark: SparkSession, source: str, withdrawals: str, table: s
 def withdraw(bulletins: DataFrame, withdrawals: DataFrame, table: str) -> SummaryTable:
     """Give each hour that a withdrawn bulletin won to the best remaining one, or delete it.
 
-    The list is first added to ``<table>_withdrawn``, and all that is recorded there counts. So a run
-    after a stop finishes the work, and no later withdrawal or load brings a bulletin back. Only the
-    stations and days that lose an hour are decided again, and only those days are rewritten.
+    The list is first added to ``<table>_withdrawn``, and all that is recorded there counts. So a
+    run after a stop finishes the work, and no later withdrawal or load brings a bulletin back. Only
+    the stations and days that lose an hour are decided again, and only those days are rewritten.
     """
     spark = bulletins.sparkSession
     summary = SummaryTable(spark, table)

@@ -39,12 +39,13 @@ def nearest_alternates(
 ) -> DataFrame:
     """Each located station's hours of low ceiling, with the nearest station that is then open.
 
-    A station is open if its clouds are readable and its ceiling isn't low. Distances are compared in
-    whole metres, ties go to the smallest code, and without a station in reach the answer is null.
+    A station is open if its clouds are readable and its ceiling isn't low. Distances are compared
+    in whole metres, ties go to the smallest code, and without a station in reach the answer is
+    null.
 
-    The search runs on day masks, between distinct positions, and within neighbouring cubes of space.
-    It starts close by and widens only for the hours still unanswered, so a dense network compares no
-    more pairs than a sparse one.
+    The search runs on day masks, between distinct positions, and within neighbouring cubes of
+    space. It starts close by and widens only for the hours still unanswered, so a dense network
+    compares no more pairs than a sparse one.
     """
     located = stations.where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
     readable = with_clouds(forecast).where("layers IS NOT NULL").join(located, "station_id")
@@ -71,7 +72,7 @@ def nearest_alternates(
 
 
 def _search(asking: DataFrame, open_stations: DataFrame, radius_km: float) -> DataFrame:
-    """Split each place's hours by their nearest open station within the radius, or null for none."""
+    """Split each place's hours by their nearest open station within the radius, or none."""
     reach = (radius_km + 0.001) / _EARTH_RADIUS_KM
 
     def cube(coordinate: str) -> str:

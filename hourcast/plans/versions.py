@@ -103,8 +103,9 @@ def stability(bulletins: DataFrame) -> DataFrame:
 def _issues(bulletins: DataFrame) -> DataFrame:
     """The clock hours for which each bulletin stands for its issue, partitioned by ``_STRETCH``.
 
-    That is the issue's bulletin latest in the input, so resends add nothing, and an hour has at most
-    one bulletin per second of issue. Only hubs have a ``period``, which thus holds 120 issues at most.
+    That is the issue's bulletin latest in the input, so resends add nothing, and an hour has at
+    most one bulletin per second of issue. Only hubs have a ``period``, which thus holds 120 issues
+    at most.
     """
     sizes = with_station(bulletins).groupBy("station_id").count().where(f"count > {HUB_BULLETINS}")
     busiest = sizes.orderBy(F.desc("count"), "station_id").limit(_MOST_HUBS)
@@ -117,7 +118,7 @@ def _issues(bulletins: DataFrame) -> DataFrame:
 
 
 def _in_order(issues: DataFrame) -> DataFrame:
-    """One row per issue and hour, with its ``version_no``, ``superseded_at`` and ``speed_change``."""
+    """One row per issue and hour, with ``version_no``, ``superseded_at`` and ``speed_change``."""
     own = f"OVER (PARTITION BY hour, {', '.join(_STRETCH)} ORDER BY issue_time)"
     joined = issues.join(_surroundings(issues), list(_STRETCH), "left")
     hours = expand_hours(joined).withColumn("around", F.expr("around[hour_of_day]"))

@@ -54,7 +54,7 @@ def low_ceiling_systems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_alternate_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station hour with a low ceiling, and the nearest station that a flight could divert to."""
+    """Each station hour with a low ceiling, and the nearest station to divert to."""
     return alternates.nearest_alternates(_forecast(spark, data_dir), read_stations(spark, data_dir))
 
 

@@ -37,7 +37,8 @@ def stream_feed_folder_summary(
     """The hourly summary, kept current as the feed's files land, across a stop and a restart."""
     inbox, targets = _places(spark)
     lines = read_feed_lines(spark, data_dir)
-    names, is_early = stored_names(lines), F.col("first_landed") < F.lit(stop_at).cast("timestamp_ntz")
+    names = stored_names(lines)
+    is_early = F.col("first_landed") < F.lit(stop_at).cast("timestamp_ntz")
     for number, landing in enumerate([is_early, ~is_early]):
         restore_feed_folder(lines, names.where(landing), f"{inbox}/delivery-{number}")
         table = summary.update_from_files(spark, inbox, **targets)

@@ -149,7 +149,7 @@ def summary_compaction(spark: SparkSession, data_dir: str, writers: int = 16) ->
 def unpartitioned_table_compaction(
     spark: SparkSession, data_dir: str, second_from: str = "2024-11-10 00:00:00", writers: int = 16
 ) -> DataFrame:
-    """Twice append bulletins to a plain table, compact it and free the old files; totals after each."""
+    """Twice append to a plain table, compact it and free the old files; totals after each time."""
     bulletins = read_bulletins(spark, data_dir)
     store = Table.ensure(spark, Workspace(spark).table("bulletins"), BULLETINS)
     is_early = F.col("received_at") < F.lit(second_from).cast("timestamp_ntz")

@@ -34,7 +34,7 @@ def holds_feed_records(spark: SparkSession, path: str) -> bool:
     """
     if path.startswith("table:") or path.rstrip("/").endswith((".parquet", ".orc")):
         return False
-    if not re.search(_JSON_FILE, path) and not re.search(_JSON_FILE, Folder(spark, path).any_file()):
+    if not any(re.search(_JSON_FILE, name) for name in (path, Folder(spark, path).any_file())):
         return False
     lines = spark.read.text(path, recursiveFileLookup=True).limit(_SAMPLED_LINES)
     telling_keys = "|".join(key for key in FEED_KEYS.values() if key != "type")
@@ -64,7 +64,8 @@ def placed_lines(lines: DataFrame) -> DataFrame:
     It is of :data:`PLACE_TYPE`, not a number, so nothing needs sorting or counting.
     """
     place = F.struct("file_name", "file_path", "block", F.monotonically_increasing_id())
-    return lines.select(place.cast(PLACE_TYPE).alias("line_id"), "file_name", "landed_at", "raw_line")
+    line_id = place.cast(PLACE_TYPE).alias("line_id")
+    return lines.select(line_id, "file_name", "landed_at", "raw_line")
 
 
 def number_lines(lines: DataFrame, first_line_id: int = 1, *, by_arrival: bool = True) -> DataFrame:
@@ -78,8 +79,8 @@ def number_lines(lines: DataFrame, first_line_id: int = 1, *, by_arrival: bool =
 def stored_names(lines: DataFrame) -> DataFrame:
     """Each ``file_name`` with the ``stored_name`` to restore it under, and its ``first_landed``.
 
-    Not every name is fit for a file system. A stored name is a safe spelling after the name's number
-    among all names, so stored names are distinct and sort as the originals do.
+    Not every name is fit for a file system. A stored name is a safe spelling after the name's
+    number among all names, so stored names are distinct and sort as the originals do.
     """
     files = lines.groupBy("file_name").agg(F.min("landed_at").alias("first_landed"))
     readable = "regexp_replace(substr(file_name, 1, 100), '[^A-Za-z0-9._-]', '_')"

@@ -2,8 +2,8 @@
 
 A location is a file or a folder. It holds Parquet unless its name ends in ``.orc``, ``.json`` or
 ``.jsonl``. JSON has the table's own columns and must be well formed, except that bulletins may also
-come as the feed's records. For batch jobs, ``table:NAME`` stands for a catalog table, such as one that
-another job wrote. A row without its id fails the job: the location then holds something else.
+come as the feed's records. For batch jobs, ``table:NAME`` stands for a catalog table, such as one
+that another job wrote. A row without its id fails the job: the location then holds something else.
 """
 
 from collections.abc import Iterable, Mapping

@@ -32,7 +32,7 @@ class FileCounts(NamedTuple):
 def compact(
     table: Table, target_bytes: int = TARGET_FILE_BYTES, partitions: Collection | None = None
 ) -> list[FileCounts]:
-    """Give each partition, or the named ones, no more files than its size calls for; no row changes.
+    """Give each partition, or those named, no more files than its size calls for; no row changes.
 
     A table without partitions counts as one. Partitions that are compact already are not read. The
     others are rewritten in one job with a task per new file, and swapped in one by one, so a stop

@@ -34,8 +34,9 @@ def current_release(spark: SparkSession, folder: str) -> str:
 def swapping_in(spark: SparkSession, folder: str, prefix: str) -> Iterator[str]:
     """Give a hidden path to write to, whose subfolders with ``prefix`` then replace the folder's.
 
-    A failed write changes nothing. Subfolders are exchanged one by one by renaming, and the old ones
-    are kept in a hidden ``_previous-...``. After a stop in between, a new run puts everything right.
+    A failed write changes nothing. Subfolders are exchanged one by one by renaming, and the old
+    ones are kept in a hidden ``_previous-...``. After a stop in between, a new run puts everything
+    right.
     """
     staging, previous = (f"{folder}/{fresh_name(kind)}" for kind in ("_staging-", "_previous-"))
     yield staging

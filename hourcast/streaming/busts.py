@@ -56,7 +56,8 @@ def update_alerts(
                 evidence.where("obs_id IS NULL").select(*forecasts.columns),
             )
             standing = _match(alerts.read(dates), touched, "left_anti")
-            current = standing.select(*alerts.schema.names).union(raised.select(*alerts.schema.names))
+            columns = alerts.schema.names
+            current = standing.select(*columns).union(raised.select(*columns))
             alerts.replace_partitions(current.hint("rebalance", "date"), dates)
 
     run_stream(arrivals, apply, checkpoint, interval)

@@ -38,8 +38,8 @@ def route_lines(
     """Append the usable bulletins among arriving feed lines to a table, and quarantine the rest.
 
     The rest go to ``<table>_quarantine``. Both tables are kept by the day on which a line first
-    landed, which its copies share. So a line that is delivered again, however much later, or is part
-    of a repeated batch, is recognised by looking at that day alone.
+    landed, which its copies share. So a line that is delivered again, however much later, or is
+    part of a repeated batch, is recognised by looking at that day alone.
     """
     lines = read_inbox(spark, inbox, FEED_LINES)
     lines = lines.withColumn("landed_on", F.expr("string(date(landed_at))"))

@@ -22,7 +22,8 @@ BATCHES_PER_GROUP = 256
 
 def read_inbox(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
     """The rows of the files that arrive anywhere below ``inbox``."""
-    return with_checked_id(_reader(spark).load(inbox, schema=schema, **format_options(inbox)), inbox)
+    rows = _reader(spark).load(inbox, schema=schema, **format_options(inbox))
+    return with_checked_id(rows, inbox)
 
 
 def read_text_inbox(spark: SparkSession, inbox: str) -> DataFrame:

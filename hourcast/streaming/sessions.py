@@ -24,17 +24,18 @@ def track_sessions(
     """Keep one row per station and session in a table, open ones included, and return them.
 
     The table is kept by the day of a session's last bulletin. A batch can only continue or bridge
-    sessions that reach to within 30 hours of its earliest bulletin, so it rewrites those days alone.
-    It first saves their new rows in ``<table>_last_batch``; if it is repeated, it copies them from
-    there and so counts nothing twice. Spark's session windows can't do this: they report open
-    sessions only by repeating all others.
+    sessions that reach to within 30 hours of its earliest bulletin, so it rewrites those days
+    alone. It first saves their new rows in ``<table>_last_batch``; if it is repeated, it copies
+    them from there and so counts nothing twice. Spark's session windows can't do this: they report
+    open sessions only by repeating all others.
     """
     sessions = Table.ensure(spark, table, _SESSIONS, "last_day")
     last_batch = Table.ensure(spark, f"{table}_last_batch", f"{_SESSIONS}, batch_id BIGINT")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(_bursts(batch)) as bursts:
-            (since,) = bursts.selectExpr(f"string(date(min(first_received) - {_MAX_SILENCE}))").first()
+            first_day = f"string(date(min(first_received) - {_MAX_SILENCE}))"
+            (since,) = bursts.selectExpr(first_day).first()
             days = [day for day in sessions.partitions() if since and day >= since]
             if last_batch.read().where(F.col("batch_id") == batch_id).isEmpty():
                 continued = _join_up(sessions.read(days).drop("last_day").unionByName(bursts))
@@ -62,5 +63,6 @@ def _bursts(bulletins: DataFrame) -> DataFrame:
 
 def _join_up(parts: DataFrame) -> DataFrame:
     count = F.expr("sum(bulletin_count) AS bulletin_count")
-    merged = merge_runs(parts, STATION, "first_received", "last_received", count, reach=_MAX_SILENCE)
+    ends = ("first_received", "last_received")
+    merged = merge_runs(parts, STATION, *ends, count, reach=_MAX_SILENCE)
     return merged.withColumn("last_day", F.expr("string(date(last_received))"))

@@ -65,5 +65,6 @@ def stopped_after_append(number: int) -> Iterator[None]:
         if next(appends) == number:
             raise InterruptedError("stopped by the test")
 
-    with patch.object(Table, "append", append_and_stop), pytest.raises(Exception, match="stopped by"):
+    stopping = patch.object(Table, "append", append_and_stop)
+    with stopping, pytest.raises(Exception, match="stopped by the"):
         yield

@@ -66,7 +66,8 @@ def test_a_second_delivery_arrives_or_fails_loudly(spark, tmp_path, table):
         delivery = write_records(tmp_path / "landed" / f"{name}.jsonl", feed_record(row))
         feed_loading.archive_files(spark, landed, archive)
         feed_loading.ingest_lines(spark, archive, table)
-    assert listed(scan_bulletins(spark, f"table:{table}"), "seq", "wind_speed") == [(1, "5"), (2, None)]
+    ingested = scan_bulletins(spark, f"table:{table}")
+    assert listed(ingested, "seq", "wind_speed") == [(1, "5"), (2, None)]
 
     feed_loading.archive_files(spark, delivery, separate)
     with pytest.raises(Exception, match="Line 1 of second.jsonl is known from first.jsonl"):

@@ -140,7 +140,7 @@ def test_a_table_without_partitions_is_compacted_also_after_a_stop(spark, table)
 
 
 @pytest.mark.parametrize("layout", [(), "part"])
-def test_rewrites_do_not_pile_up_once_readers_have_had_their_time(spark, table, monkeypatch, layout):
+def test_rewrites_do_not_pile_up_beyond_the_grace_period(spark, table, monkeypatch, layout):
     monkeypatch.setattr(own_files, "GRACE_SECONDS", 0)
     for value in range(4):
         stored = Table.save(numbers(spark, (value, "a"), (value, "b")), table, layout)

@@ -73,7 +73,8 @@ def assert_example_hours(summary):
 
 
 def test_worked_example(spark):
-    assert_example_hours(summarise(bulletins_from_records(spark, example_records()), per_station=False))
+    bulletins = bulletins_from_records(spark, example_records())
+    assert_example_hours(summarise(bulletins, per_station=False))
 
 
 @pytest.mark.parametrize("source", ["landed", "landed/example.jsonl"])
@@ -86,7 +87,7 @@ def test_the_jobs_take_records_under_the_feeds_keys(spark, tmp_path, table, sour
     assert_example_hours(update_hourly_summary(spark, inbox, f"{table}_stream", progress))
 
 
-def test_ties_in_files_go_by_name_and_line_and_equal_faults_all_stay(spark, settings, tmp_path, table):
+def test_ties_go_by_file_name_and_line_and_equal_faults_all_stay(spark, settings, tmp_path, table):
     settings({"spark.sql.files.maxPartitionBytes": "5k"})
     tied = [feed_record(SEPTEMBER | {"wind_direction": str(degrees)}) for degrees in range(200)]
     write_records(tmp_path / "b.jsonl", *tied[:100], "{", "{", "", feed_record(REVERSED))
@@ -196,7 +197,7 @@ def test_a_load_replaces_unranked_hours_only_when_told_to(spark, stored, table):
 
 
 def test_withdrawals_add_up_survive_a_stop_and_outlast_a_load(spark, stored, table):
-    newer = [MONTH_END | {"seq": 5}, bulletin(6, "10-31 23:00", "11-01 01:00", issued="10-31 13:00")]
+    newer = [MONTH_END | {"seq": 5}, bulletin(6, "10-31 23:00", "11-01 01:00", "10-31 13:00")]
     source = stored([SEPTEMBER, MONTH_END, *newer])
     september = files(publishing.publish_station_summary(spark, source, table), "2024-09")
     withdrawal.withdraw_listed(spark, source, stored(newer[:1]), table)
