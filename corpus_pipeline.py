@@ -1,7 +1,7 @@
 """From raw documents to the token ids of a clean training corpus.
 
-Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that
-the stage before it kept. All but the last return the columns of the documents.
+Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
+that the stage before it kept. All but the last return the columns of the documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +37,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``ids``, none for a null text, with checksums of them and of their decoded text."""
+    """Each row's ``ids``, none for a null text, with checksums of them and their decoded text."""
     coded = bpe.round_trip(docs, tokenizer_path(WORD_TOKENIZER))
     return coded.select("doc_id", "ids", *token_digests())
 
