@@ -1,8 +1,8 @@
 """Encode texts with a byte-level BPE vocabulary and decode ids, as the tokenizers library does.
 
 Merging and decoding are done here on whole batches. Normalising and finding words are left to the
-components that the tokenizer file names, so that their Unicode tables are the library's own. Nothing
-is shuffled, and only the tokenizer file is broadcast.
+components that the tokenizer file names, so that their Unicode tables are the library's own.
+Nothing is shuffled, and only the tokenizer file is broadcast.
 """
 
 import json
@@ -36,8 +36,8 @@ _UNSUPPORTED_IN_ADDED_TOKENS = ("single_word", "lstrip", "rstrip", "normalized")
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """For every row its ``doc_id`` and the ``ids`` of its whole text.
 
-    No special token is added, but one that is spelled out in a text gets its id. Null and empty texts
-    have no ids. Rows are independent, so repeated rows give repeated results.
+    No special token is added, but one that is spelled out in a text gets its id. Null and empty
+    texts have no ids. Rows are independent, so repeated rows give repeated results.
     """
 
     def encode(codec: Codec, texts: pa.Array) -> dict[str, pa.Array]:
@@ -153,7 +153,8 @@ def _with_codec(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, source, TEXT_BYTES_PER_BATCH // 2):
-            yield pa.record_batch({"doc_id": batch["doc_id"], **convert(codec.get(), batch[source])})
+            converted = convert(codec.get(), batch[source])
+            yield pa.record_batch({"doc_id": batch["doc_id"], **converted})
 
     return rows.mapInArrow(run, StructType([rows.schema[0], *StructType.fromDDL(new_columns)]))
 

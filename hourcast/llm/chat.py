@@ -1,7 +1,7 @@
 """Rebuild conversations from an event log, and render them as training text with a loss mask.
 
-An event has a ``conv_id``, the ``turn`` and ``message_id`` of its message, a ``seq`` that orders the
-log, a ``kind``, a ``role`` and a ``text``. The kinds are:
+An event has a ``conv_id``, the ``turn`` and ``message_id`` of its message, a ``seq`` that orders
+the log, a ``kind``, a ``role`` and a ``text``. The kinds are:
 
 ``message``, ``edit``, ``regenerate``
     The message's text starts again as the event's. After ``regenerate`` deltas usually follow.
@@ -41,8 +41,8 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     """The final ``role`` and ``text`` of each message, with its ``conv_id`` and ``turn``.
 
     The order of arrival doesn't matter, and an event that is delivered again counts once. Events of
-    one ``seq`` apply restarts first, then by kind and text; a null ``seq`` is the earliest. The role
-    is the last one given by any event. A null text is empty, and null is an id like any other.
+    one ``seq`` apply restarts first, then by kind and text; a null ``seq`` is the earliest. The
+    role is the last one given by any event. A null text is empty, and null is an id like any other.
     Events of a null or unknown kind are ignored.
     """
     return _fold(events, turns_per_part).drop("part")
@@ -51,9 +51,9 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
 def render_turns(messages: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as a ``text`` per ``part``.
 
-    ``loss_spans`` has the ``start`` and ``end`` of each assistant text, in code points of that part.
-    Every row is a turn, repeated or not. Null turns come first, and equal ones go by role and text.
-    A null role or text is empty.
+    ``loss_spans`` has the ``start`` and ``end`` of each assistant text, in code points of that
+    part. Every row is a turn, repeated or not. Null turns come first, and equal ones go by role and
+    text. A null role or text is empty.
     """
     rows = messages.select("conv_id", _part(turns_per_part), "turn", "role", "text")
     return _render(rows)
@@ -142,7 +142,8 @@ def _without_known_superseded(log: DataFrame) -> DataFrame:
 def _render(messages: DataFrame) -> DataFrame:
     role = F.coalesce("role", F.lit(""))
     turn = F.struct("turn", role.alias("role"), whole_text().alias("text"))
-    parts = messages.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    in_order = F.sort_array(F.collect_list(turn))
+    parts = messages.groupBy("conv_id", "part").agg(in_order.alias("turns"))
     closing = TURN_END + "\n"
 
     def pieces(one: Column) -> Column:
@@ -160,7 +161,7 @@ def _render(messages: DataFrame) -> DataFrame:
 
     no_spans = F.array().cast("array<struct<start: int, end: int>>")
     beginning = F.struct(F.lit(0).alias("length"), no_spans.alias("spans"))
-    rendered = F.transform("turns", lambda one: F.concat(one["opening"], one["body"], F.lit(closing)))
+    rendered = F.transform("turns", lambda t: F.concat(t["opening"], t["body"], F.lit(closing)))
     return parts.withColumn("turns", F.transform("turns", pieces)).select(
         "conv_id",
         "part",

@@ -34,10 +34,10 @@ _TEXT_BYTES_PER_BATCH = 1 << 19
 class Matching:
     """What makes a seed and what makes a copy.
 
-    Seeds have ``seed_words`` words. An item's seeds are the rarer half of its n-grams, and any other
-    whose chance of arising at a place in the corpus is below ``max_seed_chance``. An alignment counts
-    if it earns ``min_similarity`` of the item's perfect score, or ``min_score``, which is by default
-    what 13 unchanged words earn.
+    Seeds have ``seed_words`` words. An item's seeds are the rarer half of its n-grams, and any
+    other whose chance of arising at a place in the corpus is below ``max_seed_chance``. An
+    alignment counts if it earns ``min_similarity`` of the item's perfect score, or ``min_score``,
+    which is by default what 13 unchanged words earn.
     """
 
     seed_words: int = 3
@@ -46,7 +46,9 @@ class Matching:
     min_score: int = 13 * MATCH
 
 
-def find_copies(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+def find_copies(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
     """One row per passage and item of ``benchmark`` (``item_id``, ``text``) that it copies.
 
     The columns are the key ``doc``, ``item_id``, the alignment's ``score`` and ``similarity``, and
@@ -93,9 +95,10 @@ def flag_contaminated(
     equals the higher score and then the first, and are null if there is none. Repeated rows agree.
     """
     details = "start", "item_id", "end", "score", "similarity"
-    rank = F.struct((-F.col("similarity")).alias("unlike"), (-F.col("score")).alias("low"), *details)
+    rank = F.struct(-F.col("similarity"), -F.col("score"), *details)
     found = find_copies(docs, benchmark, matching).groupBy("doc")
-    found = found.agg(F.min(rank).alias("best"), F.sort_array(F.collect_set("item_id")).alias("ids"))
+    item_ids = F.sort_array(F.collect_set("item_id"))
+    found = found.agg(F.min(rank).alias("best"), item_ids.alias("ids"))
     return (
         keyed_texts(docs)
         .join(stored(found), "doc", "left")
@@ -129,7 +132,8 @@ def _distinct_items(benchmark: DataFrame, hasher: PerWorker, seed_words: int) ->
             yield batch.append_column("grams", as_lists(found.grams(seed_words), found.offsets))
 
     texts = benchmark.select("item_id", whole_text().alias("text"))
-    schema = StructType([*texts.schema, *StructType.fromDDL("words array<long>, grams array<long>")])
+    hashes = StructType.fromDDL("words array<long>, grams array<long>")
+    schema = StructType([*texts.schema, *hashes])
     items = texts.mapInArrow(split, schema).where(F.size("words") >= seed_words)
     alike = (F.any_value(name).alias(name) for name in ("text", "words", "grams"))
     by_words = items.groupBy(F.xxhash64("words").alias("item"))
@@ -183,7 +187,7 @@ def _cut_passages(
     seed_words: int,
     reach: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Cut out the words within ``reach`` of possible seeds, and list those seeds and their places."""
+    """Cut out the words within ``reach`` of possible seeds, with those seeds and their places."""
     for batch in small_batches(batches, "text", _TEXT_BYTES_PER_BATCH):
         texts = batch["text"].to_pylist()
         found = hasher.get().split(texts)
@@ -214,7 +218,8 @@ def _align_pairs(batches: Iterator[pa.RecordBatch], hasher: PerWorker) -> Iterat
         items = hasher.get().split(batch["text"].to_pylist())
         passages = hasher.get().split(batch["passage"].to_pylist())
         results = []
-        for number, pair in enumerate(batch.select(["offset", "first_hit", "last_hit"]).to_pylist()):
+        places = batch.select(["offset", "first_hit", "last_hit"])
+        for number, pair in enumerate(places.to_pylist()):
             item, whole = items.hashes[items.of(number)], passages.of(number)
             low = whole.start + max(pair["first_hit"] - _reach(len(item)), 0)
             high = min(whole.start + pair["last_hit"] + _reach(len(item)), whole.stop)

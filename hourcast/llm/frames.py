@@ -66,7 +66,7 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def largest_groups(groups: DataFrame, key: str, count: str) -> DataFrame:
-    """The 10,000 rows of ``groups`` with the highest ``count``, if it is high at all, to broadcast."""
+    """At most 10,000 rows of ``groups``, those with the highest ``count``, to broadcast."""
     large = groups.where(F.col(count) >= _HOT_KEY_ROWS)
     return F.broadcast(large.orderBy(F.desc(count), key).limit(_HOT_KEYS))
 

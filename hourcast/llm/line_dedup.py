@@ -38,8 +38,8 @@ def drop_repeated_lines(docs: DataFrame, *, max_edits: int = MAX_EDITS) -> DataF
     inserted, deleted or replaced code points away, whether or not that line stays itself. Lines end
     at line feeds, and those without a word always stay. Every row is returned, even if no line is
     left, and a null text stays null. Repeated rows are one document and come out alike; different
-    texts under one id are ordered by their hash. The work for a line that shares a piece grows as its
-    length to the power of ``max_edits``.
+    texts under one id are ordered by their hash. The work for a line that shares a piece grows as
+    its length to the power of ``max_edits``.
     """
     cleaned = F.col("row").withField("text", _remaining_text()).alias("row")
     return _with_repeats(docs, max_edits).select(cleaned).select("row.*")
@@ -140,7 +140,7 @@ def _edited_copies(lines: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _trim_and_reverse(pairs: DataFrame) -> DataFrame:
-    """Cut off the blocks that both lines begin with; the distance costs the square of what is left."""
+    """Cut off the blocks that both lines begin with; the distance costs the square of the rest."""
     sides, width = ("line", "partner_line"), F.col("width")
 
     def differs(block: Column) -> Column:
@@ -149,7 +149,8 @@ def _trim_and_reverse(pairs: DataFrame) -> DataFrame:
 
     blocks = F.sequence(F.lit(0), (F.length("line") / width).cast("int"))
     start = (F.array_position(F.transform(blocks, differs), True) - 1) * width + 1
-    located = evaluate_once(pairs.withColumn("width", _block_width(F.length("line"))), "start", start)
+    blocked = pairs.withColumn("width", _block_width(F.length("line")))
+    located = evaluate_once(blocked, "start", start)
     return located.withColumns({side: F.reverse(F.substr(side, "start")) for side in sides})
 
 
@@ -185,9 +186,10 @@ def _hashed_deletions(texts: DataFrame) -> DataFrame:
     width = F.col("width")
 
     def opened(block: Column) -> Column:
-        around = F.concat(F.slice("ahead", 1, block), F.slice("behind", block + 2, F.size("behind")))
+        later = F.slice("behind", block + 2, F.size("behind"))
+        rest = _combined(F.concat(F.slice("ahead", 1, block), later))
         window = F.substring("line", block * width + 1, width + 1)
-        return F.struct(block.alias("block"), _combined(around).alias("rest"), window.alias("window"))
+        return F.struct(block.alias("block"), rest.alias("rest"), window.alias("window"))
 
     blocks = F.inline(F.transform(indexes(F.size("ahead")), opened))
     windows = blocked.select("place", "gaps", "width", blocks)

@@ -22,8 +22,8 @@ class MergeTable:
     def apply(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge the words that start at ``offsets``; returns their tokens and new offsets.
 
-        In each pass every word merges its lowest-ranked pair, wherever it occurs. Only pairs next to
-        a merge are looked up again, and words that have nothing left to merge leave the array.
+        In each pass every word merges its lowest-ranked pair, wherever it occurs. Only pairs next
+        to a merge are looked up again, and words that have nothing left to merge leave the array.
         """
         tokens = np.full(len(symbols), -1, np.int32)
         symbols, place = symbols.astype(np.int32), np.arange(len(symbols))

@@ -2,8 +2,8 @@
 
 Patterns propose candidates and the labelers of :mod:`hourcast.llm.pii_labelers` vote on them. The
 votes of the whole corpus show how reliable each labeler is, and train the classifier. Valid e-mail
-and IP addresses, card numbers and international phone numbers are always reported; the classifier adds
-names, secrets, street addresses and other kinds that a pattern alone can't be trusted with.
+and IP addresses, card numbers and international phone numbers are always reported; the classifier
+adds names, secrets, street addresses and other kinds that a pattern alone can't be trusted with.
 
 Texts are read once and never shuffled, and no Python runs on the executors.
 """
@@ -41,8 +41,8 @@ class SpanModel:
 def find_candidates(docs: DataFrame) -> DataFrame:
     """Each candidate's ``doc``, ``kind``, ``start`` and ``end``, and a column per vote and trait.
 
-    Matches of one kind are leftmost and don't overlap. Positions count code points from 0, and the end
-    is excluded. Repeated rows give their candidates once.
+    Matches of one kind are leftmost and don't overlap. Positions count code points from 0, and the
+    end is excluded. Repeated rows give their candidates once.
     """
     kinds = labelers.KINDS
     traces = sorted({kind.trace for kind in kinds.values()})
@@ -84,7 +84,7 @@ def find_candidates(docs: DataFrame) -> DataFrame:
 
 
 def fit_span_model(candidates: DataFrame) -> SpanModel:
-    """Fit the model to all candidates. Only a count per pattern of votes and traits is collected."""
+    """Fit the model to all candidates, collecting only a count per pattern of votes and traits."""
     voters, traits = list(labelers.votes()), list(labelers.traits())
     patterns = sorted(candidates.groupBy(*voters, *traits).count().collect())
     table = np.array(patterns, float).reshape(-1, len(voters) + len(traits) + 1)
@@ -101,13 +101,14 @@ def fit_span_model(candidates: DataFrame) -> SpanModel:
 def find_personal_data(
     docs: DataFrame, model: SpanModel | None = None, min_probability: float = MIN_PROBABILITY
 ) -> DataFrame:
-    """For every row its ``doc_id`` and ``spans`` of ``start``, ``end``, ``kind`` and ``probability``.
+    """Each row's ``doc_id`` and ``spans`` of ``start``, ``end``, ``kind`` and ``probability``.
 
-    Without a ``model``, one is fitted to these documents. Spans are sorted, and null and empty texts
-    have none. Spans of different kinds may overlap, but the classifier adds none that lies wholly
-    inside another. Repeated rows have the same spans.
+    Without a ``model``, one is fitted to these documents. Spans are sorted, and null and empty
+    texts have none. Spans of different kinds may overlap, but the classifier adds none that lies
+    wholly inside another. Repeated rows have the same spans.
     """
-    return _with_spans(keyed_texts(docs), docs, model, min_probability).select("doc.doc_id", "spans")
+    found = _with_spans(keyed_texts(docs), docs, model, min_probability)
+    return found.select("doc.doc_id", "spans")
 
 
 def redact(

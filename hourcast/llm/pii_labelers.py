@@ -1,8 +1,8 @@
 """What may be personal data, and the labelers that vote on each such candidate.
 
 A candidate has a ``kind``, its ``match``, and the text just ``before`` it. A vote is 1 for personal
-data, -1 against, or 0 to abstain. Patterns are possessive and start only where a run starts, so that
-they take linear time and no stack on very long runs of letters or digits.
+data, -1 against, or 0 to abstain. Patterns are possessive and start only where a run starts, so
+that they take linear time and no stack on very long runs of letters or digits.
 """
 
 from collections.abc import Callable
@@ -11,11 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Gazetteers: common given names, and words that make a capitalised phrase a place or an institution.
+# Gazetteers: common given names, and words that make a capitalised phrase a place or an
+# institution.
 _GIVEN_NAMES = (
     "Ahmed|Alice|Andrea|Andrew|Anna|Antonio|Barbara|Carlos|Carmen|Charles|Claire|Daniel|David|"
     "Elizabeth|Emily|Emma|Fatima|François|Hans|Isabel|James|Jane|Javier|Jean|Jennifer|Jessica|John|"
-    "José|Joseph|Juan|Julia|Jürgen|Karen|Klaus|Laura|Linda|Lucía|Luis|Manuel|Maria|María|Marie|Mark|"
+    "José|Joseph|Juan|Julia|Jürgen|Karen|Klaus|Laura|Linda|Lucía|Luis|Manuel|Maria|María|Marie|"
     "Mary|Michael|Michel|Mohammed|Monika|Nathalie|Patricia|Paul|Peter|Pierre|Priya|Richard|Robert|"
     "Sarah|Sophie|Stefan|Susan|Thomas|Ursula|William|Wolfgang"
 )
@@ -42,10 +43,10 @@ _KEY_OR_DIGEST = r"^\p{XDigit}++$"
 class Kind:
     """A kind of personal data. All fields but ``valid`` and ``certain`` are regular expressions.
 
-    ``pattern`` finds matches, in texts that have ``trace``. Those that are not ``valid`` are dropped.
-    The others are always reported if the kind is ``certain``, and else if the classifier agrees.
-    ``usual`` is the form that true matches take, ``listed`` the gazetteer, and ``cues`` the words that
-    announce one.
+    ``pattern`` finds matches, in texts that have ``trace``. Those that are not ``valid`` are
+    dropped. The others are always reported if the kind is ``certain``, and else if the classifier
+    agrees. ``usual`` is the form that true matches take, ``listed`` the gazetteer, and ``cues`` the
+    words that announce one.
     """
 
     trace: str
@@ -90,7 +91,7 @@ _PHONE_CUES = "call|cell|fax|mobile|phone|tel|telefon|teléfono|téléphone"
 KINDS = {
     "email": Kind(
         trace="@",
-        pattern=r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        pattern=r"(?:\G|(?<![\w.%+-]))[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         usual=r"\.[A-Za-z]{2,24}$",
         listed=rf"(?i)^(?:{_GIVEN_NAMES})|@(?:{_MAIL_PROVIDERS})\.",
         cues=_MAIL_CUES,
@@ -132,7 +133,8 @@ KINDS = {
     ),
     "spelled_email": Kind(
         trace=r"[\[(]at[\])]",
-        pattern=r"(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)++",
+        pattern=r"(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?"
+        r"[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)++",
         usual=r"\W[A-Za-z]{2,24}$",
         listed=rf"(?i)^(?:{_GIVEN_NAMES})|\b(?:{_MAIL_PROVIDERS})\b",
         cues=_MAIL_CUES,
@@ -161,7 +163,8 @@ KINDS = {
     ),
     "person": Kind(
         trace=r" \p{Lu}",
-        pattern=rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?:{_TITLES}) ).\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++){{1,3}}",
+        pattern=rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?:{_TITLES}) )"
+        r".\p{Ll}++(?: \p{Lu}\p{Ll}++){1,3}",
         usual=None,
         listed=f"(?:^| )(?:{_GIVEN_NAMES}) ",
         cues=f"{_TITLES}|name|named|patient|regards|signed|sincerely",
@@ -187,7 +190,8 @@ def votes() -> dict[str, Column]:
     match = F.col("match")
 
     def announced_by(cues: str) -> Column:
-        return F.col("before").rlike(rf"(?iu)(?<!\p{{L}})(?:{cues})(?:\P{{L}}+\p{{L}}+){{0,2}}\P{{L}}+$")
+        at_most_two_words = r"(?:\P{L}++\p{L}++){0,2}\P{L}++$"
+        return F.col("before").rlike(rf"(?iu)(?<!\p{{L}})(?:{cues}){at_most_two_words}")
 
     def vote(condition: Column, if_true: int, if_false: int = 0) -> Column:
         return F.coalesce(if_false + condition.cast("int") * (if_true - if_false), F.lit(0))

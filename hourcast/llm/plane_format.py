@@ -1,8 +1,8 @@
 """A file of token ids, stored as compressed planes with an index for random access.
 
-Ids are cut into blocks of a fixed size. A block is transposed so that each plane holds the same byte,
-or bit, of all its ids: high planes are far more regular than low ones and compress better apart. All
-numbers are little-endian. A file holds, in this order:
+Ids are cut into blocks of a fixed size. A block is transposed so that each plane holds the same
+byte, or bit, of all its ids: high planes are far more regular than low ones and compress better
+apart. All numbers are little-endian. A file holds, in this order:
 
 ========== ===================================================================================
 frames     a checksummed zstandard frame per plane of each block, lowest plane first
@@ -109,7 +109,7 @@ class PlaneWriter:
 
 
 class PlaneReader:
-    """An open file. Document ``doc_ids[i]`` has the ids from ``offsets[i]`` to ``offsets[i + 1]``."""
+    """An open file. Document ``doc_ids[i]`` has the ids from ``offsets[i]`` up to the next."""
 
     def __init__(self, file: pa.NativeFile):
         trailer = file.read_at(_TRAILER_BYTES, max(file.size() - _TRAILER_BYTES, 0))

@@ -53,10 +53,10 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: Rules = Rules(
     """For every row its ``doc_id``, the :data:`MEASURES` and the verdicts.
 
     ``base_failed`` marks too few words or too much repetition, so null and empty texts have it.
-    ``rule_failed`` marks any broken rule. ``host_failure_rate`` is the shrunk share of such rows for
-    the value of the column ``host``. A row is ``kept`` unless it is ``base_failed`` or that rate is
-    above the limit; a value at a limit passes. Rows with a null host have no rate and stand alone.
-    Repeated rows each count.
+    ``rule_failed`` marks any broken rule. ``host_failure_rate`` is the shrunk share of such rows
+    for the value of the column ``host``. A row is ``kept`` unless it is ``base_failed`` or that
+    rate is above the limit; a value at a limit passes. Rows with a null host have no rate and stand
+    alone. Repeated rows each count.
     """
     verdicts = "base_failed", "kept", "rule_failed", "host", "host_failure_rate"
     return _verdicts(docs, host, rules).select("doc.doc_id", *MEASURES, *verdicts)
@@ -119,7 +119,7 @@ def _measure(docs: DataFrame, host: str) -> DataFrame:
         docs[host].alias("host"),
         words(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
-        (F.octet_length(text) - F.octet_length(F.regexp_replace(text, _SYMBOLS, ""))).alias("signs"),
+        (F.length(text) - F.length(F.regexp_replace(text, _SYMBOLS, ""))).alias("signs"),
     )
     counts = {
         "n_words": F.size("words"),

@@ -7,7 +7,16 @@ bulky, the query returns checksums of it, by which two runs or two implementatio
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.llm import bpe, decontamination, line_dedup, pii, quality, sharding, simhash, token_store
+from hourcast.llm import (
+    bpe,
+    decontamination,
+    line_dedup,
+    pii,
+    quality,
+    sharding,
+    simhash,
+    token_store,
+)
 from hourcast.llm.frames import whole_text
 from hourcast.llm.pii_labelers import KINDS
 from hourcast.llm.tokenizing import tokenizer_path
@@ -98,7 +107,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of tokens, with digests of its ids and of the text decoded from them."""
+    """Each document's number of tokens, with digests of its ids and of their decoded text."""
     coded = bpe.round_trip(read_table(spark, data_dir), tokenizer_path(WORD_TOKENIZER))
     return coded.select("doc_id", *token_digests())
 

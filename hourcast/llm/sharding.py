@@ -42,8 +42,8 @@ def balance(
     """Bring the map in ``folder`` up to date for these documents and this number of shards.
 
     The first call makes a map of ``slots`` slots. Later calls keep its slots, and move some until
-    the shards differ by no more than ``tolerance`` of their mean size, or no move helps. A version is
-    stored only if something changed. Only one sum per slot leaves the executors.
+    the shards differ by no more than ``tolerance`` of their mean size, or no move helps. A version
+    is stored only if something changed. Only one sum per slot leaves the executors.
     """
     spark = docs.sparkSession
     current = load_map(spark, folder) if versions(spark, folder) else SlotMap(0, 0, (-1,) * slots)
@@ -77,8 +77,8 @@ def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
     """Add ``virtual_slot``, ``shard`` and ``position``, replacing any columns of these names.
 
     Positions count each shard's rows from 0 without gaps, by slot and then ``doc_id``. Each slot
-    numbers its own rows, so no task holds a shard. Rows with the same id, null included, share a slot
-    and take consecutive positions in the order of their texts' hashes.
+    numbers its own rows, so no task holds a shard. Rows with the same id, null included, share a
+    slot and take consecutive positions in the order of their texts' hashes.
     """
     slots = len(slot_map.owners)
     filled, firsts = [0] * slot_map.shards, []
@@ -107,8 +107,8 @@ def rebalanced(
     """New owners for slots of these sizes, changing few.
 
     Slots without a valid shard go to the lightest one, largest first. Then, while that narrows
-    their gap, a heavy shard hands the lightest the largest slot that takes neither past the mean, or
-    else its smallest.
+    their gap, a heavy shard hands the lightest the largest slot that takes neither past the mean,
+    or else its smallest.
     """
     held: list[list[tuple[int, int]]] = [[] for _ in range(shards)]
     loads = [0] * shards

@@ -43,9 +43,9 @@ def write_token_store(
 ) -> None:
     """Encode every whole text, end it with ``end_id``, and write all to a new folder by ``doc_id``.
 
-    A null or empty text is just the end id. Every row is written, repeated or not, and rows with the
-    same id follow the order of their texts' hashes. A file holds whole documents, and is closed once
-    it has ``file_ids`` ids. Executors reach the folder through PyArrow's file systems.
+    A null or empty text is just the end id. Every row is written, repeated or not, and rows with
+    the same id follow the order of their texts' hashes. A file holds whole documents, and is closed
+    once it has ``file_ids`` ids. Executors reach the folder through PyArrow's file systems.
     """
     spark = docs.sparkSession
     target = Folder(spark, folder)

@@ -26,18 +26,21 @@ _REFRESH_TAG = r"""(?i)<meta\s(?=[^<>]*?\bhttp-equiv\s*=\s*["']?refresh\b)[^<>]*
 _REFRESH_TARGET = r"""(?i)[;,]\s*url\s*=\s*["']?([^"'\s]+)"""
 
 
-def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
+def judge_pages(
+    pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
+) -> DataFrame:
     """For every row of ``pages`` (``page_id``, ``url``, ``html``) the verdict on its address.
 
-    ``rules`` have a ``host``, a ``path`` and the ``action`` allow or block. One fits its host and all
-    subdomains, if the address's path starts with its own. The longest wins; of equals, one that
+    ``rules`` have a ``host``, a ``path`` and the ``action`` allow or block. One fits its host and
+    all subdomains, if the address's path starts with its own. The longest wins; of equals, one that
     allows. Rules with another action or no host are ignored, and a null path fits every path.
 
     A page's own ``rule`` always decides its ``verdict``. Without one, it follows the ``alias_rule``
-    of an address that it is linked to, however indirectly, by its markup or by ``redirects`` (``url``,
-    ``target``), crawled or not. There an explicit allow takes precedence over any block. All other
-    pages are allowed. An address that is null or lacks ``://`` has an empty ``host`` and ``path``
-    and no aliases. Scheme and fragment don't tell addresses apart. Repeated rows are judged alike.
+    of an address that it is linked to, however indirectly, by its markup or by ``redirects``
+    (``url``, ``target``), crawled or not. There an explicit allow takes precedence over any block.
+    All other pages are allowed. An address that is null or lacks ``://`` has an empty ``host`` and
+    ``path`` and no aliases. Scheme and fragment don't tell addresses apart. Repeated rows are
+    judged alike.
     """
     links = declared_links(pages)
     if redirects is not None:
@@ -68,7 +71,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
 
 
 def address(url: Column) -> Column:
-    """The ``host`` with A to Z lower-cased, the ``path`` and the ``query`` after the first ``://``."""
+    """The ``host``, with A to Z lower-cased, ``path`` and ``query`` after the first ``://``."""
     host, path, query = (
         F.regexp_extract(F.coalesce(url, F.lit("")), _AFTER_SCHEME, group) for group in (1, 2, 3)
     )
@@ -76,7 +79,7 @@ def address(url: Column) -> Column:
 
 
 def declared_links(pages: DataFrame) -> DataFrame:
-    """Each page's ``url`` with the ``target`` of its first canonical link and of its first refresh."""
+    """Each page's ``url`` with the ``target`` of its first canonical link and first refresh."""
 
     def target(tag: str, attribute: str) -> Column:
         written = F.regexp_extract(F.regexp_extract("markup", tag, 0), attribute, 1)
@@ -130,7 +133,9 @@ def _with_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     path at those lengths. So a site with many rules and many pages never pairs them all.
     """
     rules = rules.where(F.col("action").isin(ALLOW, BLOCK) & (F.col("host") != "")).select(
-        _lowered(F.col("host")).alias("domain"), F.coalesce("path", F.lit("")).alias("start"), "action"
+        _lowered(F.col("host")).alias("domain"),
+        F.coalesce("path", F.lit("")).alias("start"),
+        "action",
     )
     rules = stored(rules.groupBy("domain", "start").agg(F.min("action").alias("action")))
     lengths = rules.select("domain", F.length("start").alias("length")).distinct()

@@ -1,8 +1,8 @@
 """Learn from labelers that vote, without any true labels.
 
-Both fits work on the distinct patterns of votes and traits and on how often each occurs. Those counts
-say all there is to know, and their number doesn't depend on the size of the corpus. The approach is
-that of Dawid and Skene (1979), and of Ratner and others, "Data programming" (2016).
+Both fits work on the distinct patterns of votes and traits and on how often each occurs. Those
+counts say all there is to know, and their number doesn't depend on the size of the corpus. The
+approach is that of Dawid and Skene (1979), and of Ratner and others, "Data programming" (2016).
 """
 
 from collections.abc import Sequence
@@ -24,8 +24,8 @@ _SETTLED = 1e-7
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """How often each labeler is right when it votes, by expectation-maximisation.
 
-    ``votes`` has a row per pattern and a column per labeler. Only candidates with several votes tell
-    anything. A labeler that is no better than a coin is rated 0.5, which silences it.
+    ``votes`` has a row per pattern and a column per labeler. Only candidates with several votes
+    tell anything. A labeler that is no better than a coin is rated 0.5, which silences it.
     """
     counts = counts * (np.count_nonzero(votes, axis=1) > 1)
     cast = counts @ np.abs(votes) + _PRIOR_VOTES
@@ -33,7 +33,8 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     for _ in range(_MAX_STEPS):
         truth = _sigmoid(votes @ _log_odds(reliabilities))[:, None]
         right = counts @ ((votes > 0) * truth + (votes < 0) * (1 - truth))
-        estimate = np.clip((right + _PRIOR_RELIABILITY * _PRIOR_VOTES) / cast, 0.5, _MAX_RELIABILITY)
+        estimate = (right + _PRIOR_RELIABILITY * _PRIOR_VOTES) / cast
+        estimate = np.clip(estimate, 0.5, _MAX_RELIABILITY)
         reliabilities, change = estimate, np.abs(estimate - reliabilities).max()
         if change < _SETTLED:
             break
@@ -50,8 +51,9 @@ def train_classifier(
     """Logistic weights for the votes, for having no vote at all, and for the traits.
 
     The targets are the chances that the weighted votes give. Each candidate is shown a second time
-    without the votes of the labelers ``hidden``, so that the classifier learns to recognise by their
-    traits the cases that those labelers would have caught. With little data it stays near the vote.
+    without the votes of the labelers ``hidden``, so that the classifier learns to recognise by
+    their traits the cases that those labelers would have caught. With little data it stays near the
+    vote.
     """
     vote_weights = _log_odds(reliabilities)
     targets = np.where(votes.any(axis=1), _sigmoid(votes @ vote_weights), _UNVOTED_CHANCE)
@@ -60,7 +62,7 @@ def train_classifier(
     features = np.vstack([np.column_stack([v, ~v.any(axis=1), traits]) for v in (votes, masked)])
     targets, counts = np.tile(targets, 2), np.tile(counts, 2)
 
-    expected = np.concatenate([vote_weights, [_log_odds(_UNVOTED_CHANCE)], np.zeros(traits.shape[1])])
+    expected = np.array([*vote_weights, _log_odds(_UNVOTED_CHANCE), *[0] * traits.shape[1]])
     # The logistic loss never curves more than this, so these steps can't overshoot.
     curvature = features.T * counts @ features / 4 + _RIDGE * np.eye(len(expected))
     damping, weights = np.linalg.inv(curvature), expected

@@ -5,7 +5,7 @@ import pytest
 
 @pytest.fixture(autouse=True)
 def small_batches(settings):
-    """Few partitions and short Arrow batches, so that small inputs are quick and still cross borders."""
+    """Few partitions and short Arrow batches, so that small inputs are quick yet cross borders."""
     settings(
         {"spark.sql.shuffle.partitions": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "97"}
     )

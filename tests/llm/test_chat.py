@@ -46,10 +46,11 @@ def test_a_worked_example(spark):
         (1, 2, 8, 7, "message", "user", "Never mind."),
         (1, 2, 8, 8, "delete", None, None),
     ]
-    clashing = frame(spark, events, EVENTS).selectExpr("*", "1 AS part", "1 AS live", "1 AS message")
+    clashing = frame(spark, events, EVENTS).selectExpr("*", "1 part", "1 live", "1 message")
     (row,) = chat.format_events(clashing).collect()
     assert row.text == (
-        "<|im_start|>user\nColour of the sky?<|im_end|>\n<|im_start|>assistant\nIt is blue.<|im_end|>\n"
+        "<|im_start|>user\nColour of the sky?<|im_end|>\n"
+        "<|im_start|>assistant\nIt is blue.<|im_end|>\n"
     )
     assert [row.text[start:end] for start, end in row.loss_spans] == ["It is blue."]
 
@@ -73,7 +74,8 @@ def test_any_turns_and_their_loss_mask_are_read_back_exactly(spark):
     turns = [(1, None, "system", "first"), *turns, turns[-1]]
     rendered = chat.render_turns(frame(spark, turns[::-1], TURNS), turns_per_part=16)
     text = F.col("text")
-    parts = rendered.select("part", chat.parse_turns(text), chat.masked_texts(text, F.col("loss_spans")))
+    masked = chat.masked_texts(text, F.col("loss_spans"))
+    parts = rendered.select("part", chat.parse_turns(text), masked)
     parts = sorted(parts.collect())
     assert max(len(part[1]) for part in parts) == 17
     expected = [(role or "", said or "") for _, _, role, said in turns]

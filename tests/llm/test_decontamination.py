@@ -60,8 +60,9 @@ def test_the_sample_has_exactly_its_verbatim_leaks(spark, sample_dir):
 def test_reworded_copies_score_as_if_every_pair_were_aligned(spark):
     chance = random.Random(1)
     items = [prose(100 + number, 20 + number) for number in range(30)]
-    texts = [f"{prose(n, 150)} {reworded(item, chance, 0.2)} {prose(-n)}" for n, item in enumerate(items)]
-    copies = decontamination.find_copies(documents(spark, enumerate(texts)), benchmark(spark, *items))
+    texts = [f"{prose(n, 150)} {reworded(items[n], chance, 0.2)} {prose(-n)}" for n in range(30)]
+    docs = documents(spark, enumerate(texts))
+    copies = decontamination.find_copies(docs, benchmark(spark, *items))
     scores = [textbook_score(item.split(), text.split()) for item, text in zip(items, texts)]
     expected = [(n, n, score) for n, score in enumerate(scores) if score >= min(26, 20 + n)]
     assert listed(copies, "doc.doc_id", "item_id", "score") == expected
@@ -79,7 +80,7 @@ def test_planted_and_odd_rows(spark, monkeypatch, broadcast_limit):
         None: ("", ITEM, ""),
     }
     clean = [*ODD_TEXTS, " ".join(ITEM.split()[5:13]), " ".join(sorted(ITEM.split())), "Two words"]
-    rows = [(doc_id, "".join(parts)) for doc_id, parts in leaks.items()] + list(enumerate(clean, 10))
+    rows = [*((doc_id, "".join(parts)) for doc_id, parts in leaks.items()), *enumerate(clean, 10)]
     items = benchmark(spark, ITEM, f"{ITEM}!", None, "", "two words", CHINESE)
     flags = decontamination.flag_contaminated(documents(spark, rows * 2), items).collect()
     assert len(flags) == 2 * len(rows)
@@ -98,4 +99,5 @@ def test_an_item_that_most_documents_hold_is_still_found(spark):
 
 
 def test_an_empty_benchmark_keeps_everything(spark):
-    assert decontamination.drop_contaminated(documents(spark, [(1, ITEM)]), benchmark(spark)).count()
+    docs = documents(spark, [(1, ITEM)])
+    assert decontamination.drop_contaminated(docs, benchmark(spark)).count() == 1

@@ -54,7 +54,7 @@ def labelled_texts(seed, count):
                 ("person", "we met ", f"{chance.choice(['Anna', 'José', 'Klaus'])} {surname}"),
                 ("person", "Dear ", f"Zed {surname}"),
                 ("secret", "api_key = '", key),
-                ("national_id", "SSN: ", f"{chance.randint(100, 600)}-12-{chance.randint(1000, 9999)}"),
+                ("national_id", "SSN: ", f"{chance.randint(100, 600)}-12-{1000 + number}"),
                 ("local_phone", "call us on ", f"({chance.randint(200, 999)}) 555-0142"),
                 ("street_address", "lives at ", f"{chance.randint(1, 99)} Elm Street"),
                 ("spelled_email", "write to ", "zed [at] example [dot] org"),
@@ -113,11 +113,13 @@ def test_expectation_maximisation_recovers_each_labelers_reliability():
     chance, reliabilities = np.random.default_rng(1), np.array([0.95, 0.85, 0.7, 0.6, 0.5])
     truth = chance.choice([-1, 1], (40_000, 1))
     votes = np.where(chance.random((40_000, 5)) < reliabilities, truth, -truth)
-    patterns, counts = np.unique(votes * (chance.random(votes.shape) < 0.6), axis=0, return_counts=True)
+    votes *= chance.random(votes.shape) < 0.6
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
     assert estimate_reliabilities(patterns, counts) == pytest.approx(reliabilities, abs=0.02)
 
 
 def test_redaction_merges_overlaps_and_treats_repeated_rows_alike(spark):
-    rows = [(None, "😀 Mail 10.0.0.7@example.org or +1 (202) 555-0142.")] * 2 + [(1, None), (2, "ok")]
+    rows = [(None, "😀 Mail 10.0.0.7@example.org or +1 (202) 555-0142.")] * 2
+    rows += [(1, None), (2, "ok")]
     redacted = listed(pii.redact(documents(spark, rows)), "doc_id", "text")
     assert redacted == [(None, "😀 Mail [EMAIL] or [PHONE].")] * 2 + rows[2:]

@@ -70,14 +70,16 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_rest(spark, data_folder)
         assert set(listed(docs, *CLASHING)) == {("own",) * len(CLASHING)}
 
     texts = {None: prose(9), 1: rows[1][1], 2: prose(2), 4: long}
-    assert listed(docs, "doc_id", "text", "n_chars") == [(*row, len(row[1])) for row in texts.items()]
+    counted = [(doc_id, text, len(text)) for doc_id, text in texts.items()]
+    assert listed(docs, "doc_id", "text", "n_chars") == counted
     tokenizer = Tokenizer.from_file(tokenizer_path(queries.WORD_TOKENIZER))
     encoded = corpus_pipeline.run(spark, folder).collect()
     assert len(encoded) == len(texts)
     for row in encoded:
         ids = tokenizer.encode(texts[row.doc_id]).ids
         written = " ".join(map(str, ids)), tokenizer.decode(ids)
-        assert row[1:] == (ids, len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in written))
+        digests = (hashlib.sha256(text.encode()).hexdigest() for text in written)
+        assert row[1:] == (ids, len(ids), *digests)
 
 
 @pytest.mark.parametrize("query", QUERIES)

@@ -29,7 +29,7 @@ def measures(verdicts):
 
 def test_the_sample_equals_brute_force_and_loses_no_source(spark, sample_dir):
     verdicts = queries.host_quality(spark, sample_dir)
-    assert measures(verdicts) == [expected_measures(*row) for row in sorted(sample_rows(sample_dir))]
+    assert measures(verdicts) == sorted(expected_measures(*row) for row in sample_rows(sample_dir))
     assert verdicts.where("kept = base_failed").isEmpty()
 
 

@@ -55,7 +55,7 @@ def test_versions_are_kept_and_an_unfinished_one_is_passed_over(spark, tmp_path)
     grown = docs.union(documents(spark, [(-1, "x" * 20_000)]))
     second = sharding.balance(grown, folder, 4)
     assert sharding.versions(spark, folder) == [1, 3]
-    assert (sharding.load_map(spark, folder, 1), sharding.load_map(spark, folder)) == (first, second)
+    assert [sharding.load_map(spark, folder, number) for number in (1, None)] == [first, second]
     assert 0 < sum(a != b for a, b in zip(first.owners, second.owners, strict=True)) < 50
     with pytest.raises(ValueError, match="from 1 to 256"):
         sharding.balance(docs, folder, 257)

@@ -31,12 +31,13 @@ def crowd(seed, count, free_bits):
     """Distinct fingerprints that differ from one centre in a few of the same bits."""
     chance = random.Random(seed)
     centre, bits = chance.getrandbits(64), chance.sample(range(64), free_bits)
-    flips = (sum(1 << bit for bit in chance.sample(bits, chance.randint(0, 7))) for _ in range(count))
+    flips = (sum(1 << b for b in chance.sample(bits, chance.randint(0, 7))) for _ in range(count))
     return sorted({centre ^ flip for flip in flips})
 
 
 def test_the_sample_equals_brute_force(spark, sample_dir):
-    found = listed(queries.simhash_groups(spark, sample_dir), "doc_id", "fingerprint", "component_id")
+    groups = queries.simhash_groups(spark, sample_dir)
+    found = listed(groups, "doc_id", "fingerprint", "component_id")
     expected = expected_groups(sample_rows(sample_dir))
     assert found == [(doc_id, f"{bits:016x}", group) for doc_id, bits, group in expected]
     assert any(doc_id != group for doc_id, _, group in found)

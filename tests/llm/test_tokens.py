@@ -84,7 +84,8 @@ def test_any_ids_decode_as_in_the_library(spark, name):
     chance = random.Random(1)
     lists = [chance.choices(range(top), k=200) for top in (300, 49_410, 52_000)] + [[]]
     rows = [*enumerate(lists), (8, None), (9, [None, -1, 5])]
-    decoded = bpe.decode_ids(frame(spark, rows, "doc_id long, ids array<int>"), tokenizer_path(name))
+    encoded = frame(spark, rows, "doc_id long, ids array<int>")
+    decoded = bpe.decode_ids(encoded, tokenizer_path(name))
     found = [text for _, text in listed(decoded, "doc_id", "decoded")]
     assert found == [expected_text(name, ids) for ids in (*lists, [], [5])]
 
@@ -117,7 +118,8 @@ def test_odd_rows_come_back_from_many_files_and_strays_are_ignored(spark, tmp_pa
 
     ids = [[*expected_ids(BYTE_TOKENIZER, text), 50256] for _, text in rows]
     expected = list(zip(accumulate(map(len, ids), initial=0), (row[0] for row in rows), ids))
-    assert listed(token_store.read_token_store(spark, str(folder)), "start", "doc_id", "ids") == expected
+    stored = token_store.read_token_store(spark, str(folder))
+    assert listed(stored, "start", "doc_id", "ids") == expected
     with pytest.raises(FileExistsError):
         token_store.write_token_store(documents(spark, []), str(folder), tokenizer, end_id=0)
 

@@ -31,7 +31,7 @@ def judged(spark, pages, redirects=()):
 def test_addresses_are_parsed_and_the_longest_rule_wins(spark):
     deep = "a." * 20_000 + "net"
     cases = {
-        "http://WWW.Example.NET/en/x?q=/de/#f": ("www.example.net", "/en/x", "example.net/en/", "allow"),
+        "http://M.Example.NET/en/?q=/de/#f": ("m.example.net", "/en/", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "https://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "https://example.com/de/1": ("example.com", "/de/1", "example.com/de/", "block"),
