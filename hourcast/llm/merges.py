@@ -18,6 +18,11 @@ class MergeTable:
         self._keys = np.concatenate([[-1], keys[by_key]])
         self._ranks = np.concatenate([[_NO_MERGE], by_key]).astype(np.int32)
         self._merged = merges[:, 2]
+        # Training lists a merge after those that make its parts. Where that doesn't hold, one merge
+        # can open a better one, so equal pairs of a word must take turns.
+        made_by = np.full(merges.max(initial=0) + 1, -1)
+        np.maximum.at(made_by, self._merged, np.arange(len(merges)))
+        self._one_at_a_time = (made_by[merges[:, :2]].T >= np.arange(len(merges))).any()
 
     def apply(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge the words that start at ``offsets``; returns their tokens and new offsets.
@@ -40,6 +45,8 @@ class MergeTable:
             tokens[place[~staying]] = symbols[~staying]
 
             at = _without_overlaps(np.flatnonzero(staying & (rank == lowest)))
+            if self._one_at_a_time:
+                at = at[np.diff(np.searchsorted(borders, at, side="right"), prepend=0) > 0]
             symbols[at], last[at] = self._merged[rank[at]], last[at + 1]
             rank[at], staying[at + 1] = _NO_MERGE, False
             stale = np.zeros(len(symbols), bool)

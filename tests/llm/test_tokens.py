@@ -63,6 +63,15 @@ def test_cutting_and_caching_pieces_changes_no_id(name, texts):
         assert encoder.encode(pa.array(texts)).to_pylist() == [expected_ids(name, t) for t in texts]
 
 
+def test_merges_in_any_order_give_the_ids_of_the_library():
+    changed = json.loads(library(BYTE_TOKENIZER).to_str())
+    random.Random(1).shuffle(changed["model"]["merges"])
+    texts = [prose(1, 2000), *(letters * n for letters in ("a", "-", "in", "0") for n in range(20))]
+    expected = Tokenizer.from_str(json.dumps(changed)).encode_batch(texts)
+    found = bpe.Codec(json.dumps(changed)).encode(pa.array(texts))
+    assert found.to_pylist() == [encoding.ids for encoding in expected]
+
+
 def test_a_full_cache_forgets_without_changing_results():
     def spell(pieces):
         return pa.array([list(piece.encode()) for piece in pieces], pa.list_(pa.int32()))
