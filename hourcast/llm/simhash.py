@@ -6,26 +6,28 @@ again by the same argument until it is small, which loses no pair. Buckets are c
 and hand on a spanning forest of their links instead of the pairs.
 """
 
-import string
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
+from xxhash import xxh64_intdigest
 
-from hourcast.llm.batches import flatten, small_batches
+from hourcast.llm.batches import offsets_of, small_batches
 from hourcast.llm.bit_slices import close_pairs
 from hourcast.llm.components import connected_components
-from hourcast.llm.frames import indexes, join_counted, keyed_rows, keyed_texts, stored, using, words
+from hourcast.llm.frames import join_counted, keyed_rows, keyed_texts, stored
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 BUCKET_SIZE = 2048
 
-_SHINGLES_PER_BATCH = 1 << 18
+_SEED = 42
+_TEXT_BYTES_PER_BATCH = 1 << 20
 _LOWEST_BIT_OF_EACH_BYTE = 0x0101010101010101
 
 
@@ -35,20 +37,9 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     A bit is set if it is set in the XXH64 of over half the shingles, after lower-casing A to Z. A
     text shorter than a shingle is one shingle, and a text without words has the fingerprint zero.
     """
-
-    def shingle_hashes(found: Column) -> Column:
-        count = F.greatest(F.size(found) - shingle_words + 1, F.least(F.size(found), F.lit(1)))
-        return F.transform(
-            indexes(count),
-            lambda at: F.xxhash64(
-                F.concat_ws(" ", *(F.get(found, at + n) for n in range(shingle_words)))
-            ),
-        )
-
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    hashed = keyed_texts(docs).select("doc", using(words(lowered), shingle_hashes).alias("hashes"))
-    schema = StructType([hashed.schema["doc"]]).add("fingerprint", LongType())
-    return hashed.mapInArrow(_vote_on_bits, schema)
+    texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
+    schema = StructType([texts.schema["doc"]]).add("fingerprint", LongType())
+    return texts.mapInArrow(partial(_fingerprint_texts, shingle_words=shingle_words), schema)
 
 
 def near_duplicate_groups(
@@ -62,8 +53,8 @@ def near_duplicate_groups(
 
     Documents link if their fingerprints differ in at most ``max_distance`` bits, and the component
     is the smallest ``doc_id`` that links lead to; a null id names only a group without other ids.
-    Texts without words form a group like any copies. ``bucket_size`` bounds the work that is done in
-    one piece and doesn't affect the result.
+    Texts without words form a group like any copies. ``bucket_size`` bounds the work that is done
+    in one piece and doesn't affect the result.
     """
     grouped = _with_leaders(docs, shingle_words, max_distance, bucket_size)
     return grouped.select("doc.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
@@ -97,8 +88,9 @@ def _with_leaders(
     distinct = stored(printed.groupBy("fingerprint").agg(first, F.count("*").alias("copies")))
     labels = connected_components(spanning_links(distinct, max_distance, bucket_size))
     linked = stored(distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint"))
-    heads = stored(linked.groupBy("component").agg(F.min("first").alias("head")))
-    led = linked.join(heads, "component").select("fingerprint", "head")
+    head, size = F.min("first").alias("head"), F.count("*").alias("size")
+    heads = stored(linked.groupBy("component").agg(head, size))
+    led = join_counted(linked, heads, "component", "size").select("fingerprint", "head")
     groups = distinct.join(led, "fingerprint", "left").select(
         "fingerprint", "copies", F.coalesce("head", "first")["doc"].alias("leader")
     )
@@ -107,7 +99,8 @@ def _with_leaders(
 
 def _small_buckets(distinct: DataFrame, radius: int, bucket_size: int) -> DataFrame:
     """Put each fingerprint in several buckets, so that every close pair shares at least one."""
-    everything = F.lit(0).alias("bucket"), _bands(F.lit(-1).cast("long"), radius).alias("bands")
+    (masks,) = distinct.sparkSession.range(-1, 0).select(_bands(F.col("id"), radius)).first()
+    everything = F.lit(0).alias("bucket"), F.lit(masks).cast("array<long>").alias("bands")
     members, settled = _divide(distinct.select("fingerprint", *everything)), []
     while True:
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
@@ -140,18 +133,32 @@ def _divide(members: DataFrame) -> DataFrame:
     return banded.select("fingerprint", bucket.alias("bucket"))
 
 
-def _vote_on_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "hashes", _SHINGLES_PER_BATCH):
-        hashes, offsets = flatten(batch["hashes"])
-        # Runs of at most 255 hashes are added up eight bits at a time, a byte for each count.
-        runs = np.union1d(offsets[offsets < len(hashes)], np.arange(0, len(hashes), 255))
-        counts = np.zeros((len(runs) + 1, 64), np.int64)
-        for shift in range(8):
-            sums = np.add.reduceat(hashes >> shift & _LOWEST_BIT_OF_EACH_BYTE, runs)
-            counts[1:, shift::8] = sums.astype("<i8").view(np.uint8).reshape(-1, 8)
-        votes = np.diff(counts.cumsum(axis=0)[np.searchsorted(runs, offsets)], axis=0)
-        majority = np.packbits(2 * votes > np.diff(offsets)[:, None], axis=1, bitorder="little")
-        yield pa.record_batch({"doc": batch["doc"], "fingerprint": majority.view("<i8").ravel()})
+def _fingerprint_texts(
+    batches: Iterator[pa.RecordBatch], shingle_words: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, "text", _TEXT_BYTES_PER_BATCH):
+        hashes = [_shingle_hashes(text, shingle_words) for text in batch["text"].to_pylist()]
+        found = _majority_bits(np.concatenate(hashes), offsets_of(list(map(len, hashes))))
+        yield pa.record_batch({"doc": batch["doc"], "fingerprint": found})
+
+
+def _shingle_hashes(text: bytes, size: int) -> np.ndarray:
+    # On bytes, both methods know ASCII only.
+    words = text.lower().split()
+    shingles = zip(*(words[start:] for start in range(min(size, len(words)))), strict=False)
+    return np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), np.uint64)
+
+
+def _majority_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    # Runs of at most 255 hashes are added up eight bits at a time, a byte for each count.
+    runs = np.union1d(offsets[offsets < len(hashes)], np.arange(0, len(hashes), 255))
+    counts = np.zeros((len(runs) + 1, 64), np.int64)
+    for shift in range(8):
+        sums = np.add.reduceat(hashes >> shift & _LOWEST_BIT_OF_EACH_BYTE, runs)
+        counts[1:, shift::8] = sums.astype("<u8").view(np.uint8).reshape(-1, 8)
+    votes = np.diff(counts.cumsum(axis=0)[np.searchsorted(runs, offsets)], axis=0)
+    majority = np.packbits(2 * votes > np.diff(offsets)[:, None], axis=1, bitorder="little")
+    return majority.view("<i8").ravel()
 
 
 def _link_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
