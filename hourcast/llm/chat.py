@@ -21,7 +21,7 @@ over tasks and rows. Joining a conversation's parts in order gives its whole tex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourcast.llm.frames import largest_groups, whole_text
+from hourcast.llm.frames import large_groups, whole_text
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 TURNS_PER_PART = 256
@@ -132,7 +132,7 @@ def _without_known_superseded(log: DataFrame) -> DataFrame:
         _last_role()["role"].alias("last_role"),
     )
     return (
-        keyed.join(largest_groups(messages, "message", "events"), "message", "left")
+        keyed.join(large_groups(messages, "events"), "message", "left")
         .where(F.isnull("last_restart") | (F.col("seq") >= F.col("last_restart")))
         .withColumn("role", F.coalesce("last_role", "role"))
         .select(*log.columns)

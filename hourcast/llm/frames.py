@@ -13,8 +13,8 @@ from hourcast.storage.workspace import Workspace
 WORD = r"[^\x20\x09-\x0D]+"
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_HOT_KEYS = 10_000
-_HOT_KEY_ROWS = 100
+_MOST_LARGE_GROUPS = 10_000
+_LARGE_GROUP_ROWS = 100
 _FILTER_CELLS = 1 << 20
 
 
@@ -23,11 +23,6 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
-def words(text: Column) -> Column:
-    """The words of a text, in order."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
-
-
 def indexes(count: Column) -> Column:
     """The array 0, 1, ... of ``count`` numbers; empty if that is zero or less."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
@@ -65,10 +60,10 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def largest_groups(groups: DataFrame, key: str, count: str) -> DataFrame:
-    """At most 10,000 rows of ``groups``, those with the highest ``count``, to broadcast."""
-    large = groups.where(F.col(count) >= _HOT_KEY_ROWS)
-    return F.broadcast(large.orderBy(F.desc(count), key).limit(_HOT_KEYS))
+def large_groups(groups: DataFrame, count: str) -> DataFrame:
+    """The groups with at least 0.01% of the total ``count``. There can't be over 10,000 of them."""
+    share = groups.select(F.sum(count) / _MOST_LARGE_GROUPS).scalar()
+    return F.broadcast(groups.where(F.col(count) >= F.greatest(share, F.lit(_LARGE_GROUP_ROWS))))
 
 
 def join_counted(
@@ -76,11 +71,11 @@ def join_counted(
 ) -> DataFrame:
     """Join ``rows`` to the one row of their group, so that no task gets a large group whole.
 
-    The column ``count`` of ``groups`` has the number of rows with each ``key``. The 10,000 largest
-    groups are broadcast and their rows stay where they are; any other has under 0.01% of the rows.
-    Both frames are read twice, so they should be stored. ``how`` is ``inner`` or ``left``.
+    The column ``count`` of ``groups`` has the number of rows with each ``key``. The large groups
+    are broadcast and their rows stay where they are. Both frames are read more than once, so they
+    should be stored. ``how`` is ``inner`` or ``left``.
     """
-    hot = largest_groups(groups, key, count)
+    hot = large_groups(groups, count)
     others = rows.join(hot, key, "left_anti").join(groups, key, how)
     return others.unionByName(rows.join(hot, key))
 

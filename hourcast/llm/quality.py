@@ -10,16 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.llm.frames import (
-    WORD,
-    document_key,
-    indexes,
-    join_counted,
-    stored,
-    using,
-    whole_text,
-    words,
-)
+from hourcast.llm.frames import WORD, document_key, indexes, join_counted, stored, using, whole_text
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -117,7 +108,7 @@ def _measure(docs: DataFrame, host: str) -> DataFrame:
     parts = docs.select(
         document_key(docs).alias("doc"),
         docs[host].alias("host"),
-        words(text).alias("words"),
+        F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
         (F.length(text) - F.length(F.regexp_replace(text, _SYMBOLS, ""))).alias("signs"),
     )
