@@ -4,6 +4,7 @@ A host's failure rate is shrunk towards that of all hosts with a beta prior fitt
 two bad pages don't condemn a small site while a large farm can't hide behind its few good ones.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -112,34 +113,51 @@ def _measure(docs: DataFrame, host: str) -> DataFrame:
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
         (F.length(text) - F.length(F.regexp_replace(text, _SYMBOLS, ""))).alias("signs"),
     )
+    starts = indexes(F.size("words") - _WINDOW_WORDS + 1)
+    parts = parts.withColumn("windows", F.sort_array(F.transform(starts, _hashed_window)))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
         "n_symbols": F.col("signs"),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _repeated_words(F.col("words")),
+        "n_repeat_words": _repeated_words(),
     }
     return parts.select("doc", "host", *(n.cast("long").alias(name) for name, n in counts.items()))
 
 
-def _repeated_words(found: Column) -> Column:
-    """How many words lie in a window that occurs again. Sorting puts equal windows side by side."""
+def _window(start: Column) -> list[Column]:
+    return [F.col("words")[start + step] for step in range(_WINDOW_WORDS)]
 
-    def window(at: Column) -> Column:
-        phrase = F.concat_ws(" ", *(found[at + n] for n in range(_WINDOW_WORDS)))
-        return F.struct(phrase.alias("phrase"), at.alias("at"))
 
-    def with_twin(windows: Column) -> Column:
-        def has_twin(one: Column, rank: Column) -> Column:
-            before, after = (F.get(windows, rank + step)["phrase"] for step in (-1, 1))
-            return (one["phrase"] == before) | (one["phrase"] == after)
+def _hashed_window(start: Column) -> Column:
+    """A number with a window's hash in its upper half and its start in the lower."""
+    return F.shiftleft(F.hash(*_window(start)).cast("long"), 32) + start
 
-        return F.filter(windows, has_twin)
 
-    in_order = F.sort_array(F.transform(indexes(F.size(found) - _WINDOW_WORDS + 1), window))
-    covered = F.transform(
-        using(in_order, with_twin),
-        lambda one: F.array(*(one["at"] + n for n in range(_WINDOW_WORDS))),
-    )
-    return F.size(F.array_distinct(F.flatten(covered)))
+def _repeated_words() -> Column:
+    """How many words lie in a window that occurs again.
+
+    Sorting puts equal windows side by side. That is done first by hash, which is fast, and then by
+    the words themselves for the few windows whose hash occurs again.
+    """
+
+    def spelled(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *_window(start)).alias("phrase"), start.alias("start"))
+
+    def covered(window: Column) -> Column:
+        return F.array(*(window["start"] + step for step in range(_WINDOW_WORDS)))
+
+    likely = _with_twin(F.col("windows"), lambda window: F.shiftright(window, 32))
+    starts = F.transform(likely, lambda window: window.bitwiseAND(0xFFFFFFFF))
+    in_order = F.sort_array(F.transform(starts, spelled))
+    repeated = using(in_order, lambda windows: _with_twin(windows, lambda one: one["phrase"]))
+    return F.size(F.array_distinct(F.flatten(F.transform(repeated, covered))))
+
+
+def _with_twin(in_order: Column, key: Callable[[Column], Column]) -> Column:
+    def has_twin(one: Column, rank: Column) -> Column:
+        before, after = (key(F.get(in_order, rank + step)) for step in (-1, 1))
+        return (key(one) == before) | (key(one) == after)
+
+    return F.filter(in_order, has_twin)
