@@ -25,14 +25,14 @@ def build_session(
         .config(map=dict(settings or {}))
         .getOrCreate()
     )
-    _set_missing(spark, _SQL_DEFAULTS)
+    set_missing(spark, _SQL_DEFAULTS)
     return spark
 
 
 @contextmanager
 def defaulting(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, give the settings that the session leaves open these values."""
-    added = _set_missing(spark, defaults)
+    added = set_missing(spark, defaults)
     try:
         yield
     finally:
@@ -55,7 +55,8 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _set_missing(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+def set_missing(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Give the settings that the session leaves open these values; returns their keys."""
     missing = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in missing:
         spark.conf.set(key, defaults[key])
