@@ -40,7 +40,9 @@ def document_key(docs: DataFrame) -> Column:
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Each document's key as ``doc``, and its ``text``."""
-    return docs.select(document_key(docs).alias("doc"), whole_text().alias("text"))
+    keyed = docs.select(document_key(docs).alias("doc"), whole_text().alias("text"))
+    # Generated code would otherwise hash the whole text again for every row exploded from it.
+    return evaluate_once(keyed, "doc", F.col("doc"))
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

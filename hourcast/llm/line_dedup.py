@@ -30,6 +30,8 @@ MAX_EDITS = 1
 # Lines whose lengths round down to the same multiple of this are cut into the same pieces.
 _LENGTH_STEP = 4
 
+_TRIMMED_CHARS = 32
+
 
 def drop_repeated_lines(docs: DataFrame, *, max_edits: int = MAX_EDITS) -> DataFrame:
     """The documents, with all their columns, and without their repeated lines in ``text``.
@@ -141,16 +143,10 @@ def _edited_copies(lines: DataFrame, max_edits: int) -> DataFrame:
 
 def _trim_and_reverse(pairs: DataFrame) -> DataFrame:
     """Cut off the blocks that both lines begin with; the distance costs the square of the rest."""
-    sides, width = ("line", "partner_line"), F.col("width")
-
-    def differs(block: Column) -> Column:
-        one, other = (F.substring(side, block * width + 1, width) for side in sides)
-        return one != other
-
-    blocks = F.sequence(F.lit(0), (F.length("line") / width).cast("int"))
-    start = (F.array_position(F.transform(blocks, differs), True) - 1) * width + 1
-    blocked = pairs.withColumn("width", _block_width(F.length("line")))
-    located = evaluate_once(blocked, "start", start)
+    sides = ("line", "partner_line")
+    one, other = (_blocks(F.col(side), F.lit(_TRIMMED_CHARS)) for side in sides)
+    same_blocks = F.array_position(F.zip_with(one, other, lambda a, b: a == b), False) - 1
+    located = evaluate_once(pairs, "start", same_blocks * _TRIMMED_CHARS + 1)
     return located.withColumns({side: F.reverse(F.substr(side, "start")) for side in sides})
 
 
@@ -160,7 +156,7 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
     Deletions run from left to right, so a gap's position is also its position in the variant.
     """
     texts = lines.select("place", "line", F.array().cast("array<int>").alias("gaps"))
-    whole = _combined(_block_hashes(F.length("line"), shift=0))
+    whole = _combined(_hashes(_blocks(F.col("line"), _block_width(F.length("line")))))
     found = [texts.select("place", whole.alias("variant"), "gaps")]
     for _ in range(max_edits):
         found.append(_hashed_deletions(texts))
@@ -175,25 +171,23 @@ def _hashed_deletions(texts: DataFrame) -> DataFrame:
     A text's hash combines the hashes of its blocks. Blocks ahead of the gap are the line's own, and
     those behind it are the line's shifted by one, so only one block is hashed per variant.
     """
-    length = F.length("line") - 1
-    blocked = texts.where(length >= 0).withColumns(
-        {
-            "width": _block_width(length),
-            "ahead": _block_hashes(length, shift=0),
-            "behind": _block_hashes(length, shift=1),
-        }
-    )
     width = F.col("width")
+    blocked = (
+        texts.where("line != ''")
+        .withColumn("width", _block_width(F.length("line") - 1))
+        .withColumn("own", _blocks(F.col("line"), width))
+        .withColumn("shifted", _blocks(F.substr("line", F.lit(2)), width))
+        .withColumns({"ahead": _hashes(F.col("own")), "behind": _hashes(F.col("shifted"))})
+    )
 
-    def opened(block: Column) -> Column:
+    def opened(shifted: Column, block: Column) -> Column:
         later = F.slice("behind", block + 2, F.size("behind"))
         rest = _combined(F.concat(F.slice("ahead", 1, block), later))
-        window = F.substring("line", block * width + 1, width + 1)
+        window = F.concat(F.substring(F.col("own")[block], 1, 1), shifted)
         return F.struct(block.alias("block"), rest.alias("rest"), window.alias("window"))
 
-    blocks = F.inline(F.transform(indexes(F.size("ahead")), opened))
-    windows = blocked.select("place", "gaps", "width", blocks)
-    positions = windows.withColumn("at", F.explode(indexes(F.least(F.length("window"), width))))
+    windows = blocked.select("place", "gaps", "width", F.inline(F.transform("shifted", opened)))
+    positions = windows.withColumn("at", F.explode(indexes(F.length("window") - 1)))
     changed_block = F.xxhash64("block", _without(F.col("window"), F.col("at")))
     variant = F.col("rest").bitwiseXOR(changed_block).alias("variant")
     return _note_gap(positions.withColumn("gap", F.col("block") * width + F.col("at")), variant)
@@ -209,19 +203,18 @@ def _without(text: Column, position: Column) -> Column:
 
 
 def _block_width(length: Column) -> Column:
-    return F.sqrt(length).cast("int") + 16
+    """This balances hashing a block per variant against combining all other blocks per block."""
+    return F.cbrt(length * 4.0).cast("int") + 16
 
 
-def _block_hashes(length: Column, shift: int) -> Column:
-    """The hashes of ``line`` from ``shift`` on, in the blocks of a text of ``length``."""
+def _blocks(text: Column, width: Column) -> Column:
+    """The text and a line feed, so that there is always a last block, in runs of ``width``."""
+    run = F.concat(F.lit("(?s).{1,"), width, F.lit("}"))
+    return F.regexp_extract_all(F.concat(text, F.lit("\n")), run, 0)
 
-    def hashes(width: Column) -> Column:
-        return F.transform(
-            F.sequence(F.lit(0), (length / width).cast("int")),
-            lambda block: F.xxhash64(block, F.substring("line", block * width + shift + 1, width)),
-        )
 
-    return using(_block_width(length), hashes)
+def _hashes(blocks: Column) -> Column:
+    return F.transform(blocks, lambda block, number: F.xxhash64(number, block))
 
 
 def _combined(hashes: Column) -> Column:
