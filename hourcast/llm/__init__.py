@@ -2,7 +2,7 @@
 
 A *documents* frame has the columns ``doc_id`` (an integer) and ``text``, and any others.
 Throughout, a null text is an empty one, a null ``doc_id`` is an id that sorts first, an empty input
-gives an empty result, and other columns are left alone whatever their names.
+gives an empty result, and other columns disturb nothing, whatever their names.
 
 Intermediate tables go to ``spark.checkpoint.dir``, so they outlive lost executors.
 """

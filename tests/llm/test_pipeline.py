@@ -83,8 +83,9 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_rest(spark, data_folder)
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_every_row_gets_a_result_whatever_its_other_columns(spark, data_folder, query):
-    rows = [*enumerate(ODD_TEXTS), (None, None), (None, prose(1))] * 2
+@pytest.mark.parametrize("others", [[], [*enumerate(ODD_TEXTS), (None, prose(1))]])
+def test_every_row_gets_a_result_whatever_its_other_columns(spark, data_folder, query, others):
+    rows = [(None, None), *others] * 2
     assert query(spark, data_folder(rows)).toArrow().num_rows == len(rows)
 
 
