@@ -9,7 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from hourcast.session import set_missing
+
+# Spark sizes its batches for short rows. Both the executor and its worker hold several copies.
+_ARROW_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4000000"}
 
 
 class PerWorker:
@@ -35,6 +41,20 @@ class PerWorker:
         return held["built"]
 
 
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` in little memory, of which an idle worker keeps none.
+
+    This limits the size of the session's Arrow batches, unless the deployment has done so.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    set_missing(rows.sparkSession, _ARROW_DEFAULTS)
+    return rows.mapInArrow(run, schema)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

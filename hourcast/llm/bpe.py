@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from hourcast.llm.batches import PerWorker, as_lists, offsets_of, small_batches
+from hourcast.llm.batches import PerWorker, as_lists, map_batches, offsets_of, small_batches
 from hourcast.llm.merges import MergeTable
 from hourcast.llm.tokenizing import (
     TEXT_BYTES_PER_BATCH,
@@ -156,7 +156,7 @@ def _with_codec(
             converted = convert(codec.get(), batch[source])
             yield pa.record_batch({"doc_id": batch["doc_id"], **converted})
 
-    return rows.mapInArrow(run, StructType([rows.schema[0], *StructType.fromDDL(new_columns)]))
+    return map_batches(rows, run, StructType([rows.schema[0], *StructType.fromDDL(new_columns)]))
 
 
 def _check_supported(settings: dict) -> None:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourcast.llm.alignment import MATCH, align
-from hourcast.llm.batches import PerWorker, as_lists, small_batches
+from hourcast.llm.batches import PerWorker, as_lists, map_batches, small_batches
 from hourcast.llm.frames import keyed_rows, keyed_texts, stored, whole_text
 from hourcast.llm.word_hashes import BloomFilter, WordHasher
 from hourcast.operators.lookup import lookup
@@ -68,7 +68,7 @@ def find_copies(
         reach=_reach(items.agg(F.max(F.size("words"))).first()[0] or 0),
     )
     columns = StructType.fromDDL("offset long, passage string, seed array<long>, at array<long>")
-    passages = stored(texts.mapInArrow(cut, StructType([texts.schema["doc"], *columns])))
+    passages = stored(map_batches(texts, cut, StructType([texts.schema["doc"], *columns])))
 
     hits = passages.select("doc", "offset", F.inline(F.arrays_zip("seed", "at")))
     pairs = (
@@ -81,7 +81,7 @@ def find_copies(
     pairs = lookup(pairs, items.select("item", "item_id", "text"), ["item"], spread_by="doc")
     columns = StructType.fromDDL("score long, similarity double, start long, end long")
     schema = StructType([pairs.schema["doc"], pairs.schema["item_id"], *columns])
-    aligned = pairs.mapInArrow(partial(_align_pairs, hasher=hasher), schema)
+    aligned = map_batches(pairs, partial(_align_pairs, hasher=hasher), schema)
     similar = F.col("similarity") >= matching.min_similarity
     return aligned.where(similar | (F.col("score") >= matching.min_score)).distinct()
 
@@ -134,7 +134,7 @@ def _distinct_items(benchmark: DataFrame, hasher: PerWorker, seed_words: int) ->
     texts = benchmark.select("item_id", whole_text().alias("text"))
     hashes = StructType.fromDDL("words array<long>, grams array<long>")
     schema = StructType([*texts.schema, *hashes])
-    items = texts.mapInArrow(split, schema).where(F.size("words") >= seed_words)
+    items = map_batches(texts, split, schema).where(F.size("words") >= seed_words)
     alike = (F.any_value(name).alias(name) for name in ("text", "words", "grams"))
     by_words = items.groupBy(F.xxhash64("words").alias("item"))
     return by_words.agg(F.min("item_id").alias("item_id"), *alike)
@@ -148,7 +148,7 @@ def _rare_seeds(
     places = places.selectExpr("item", "at", "here.words AS word", "here.grams AS seed")
     vocabulary = PerWorker.of(texts.sparkSession, BloomFilter.of(places, "word"))
     count = partial(_count_words, hasher=hasher, vocabulary=vocabulary)
-    counts = texts.select("text").mapInArrow(count, "word long, count long")
+    counts = map_batches(texts.select("text"), count, "word long, count long")
     counts = stored(counts.groupBy("word").agg(F.sum("count").alias("count")))
     total = counts.agg(F.sum("count")).first()[0] or 0
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 from xxhash import xxh64_intdigest
 
-from hourcast.llm.batches import offsets_of, small_batches
+from hourcast.llm.batches import map_batches, offsets_of, small_batches
 from hourcast.llm.bit_slices import close_pairs
 from hourcast.llm.components import connected_components
 from hourcast.llm.frames import join_counted, keyed_rows, keyed_texts, stored
@@ -39,7 +39,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     """
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
     schema = StructType([texts.schema["doc"]]).add("fingerprint", LongType())
-    return texts.mapInArrow(partial(_fingerprint_texts, shingle_words=shingle_words), schema)
+    return map_batches(texts, partial(_fingerprint_texts, shingle_words=shingle_words), schema)
 
 
 def near_duplicate_groups(
@@ -77,7 +77,7 @@ def spanning_links(distinct: DataFrame, max_distance: int, bucket_size: int) ->
         raise ValueError("The distance must be 0 to 63 bits, and the bucket size positive.")
     members = _small_buckets(distinct, max_distance, bucket_size)
     in_buckets = members.repartition("bucket").sortWithinPartitions("bucket", "fingerprint")
-    return in_buckets.mapInArrow(partial(_link_buckets, radius=max_distance), "a long, b long")
+    return map_batches(in_buckets, partial(_link_buckets, radius=max_distance), "a long, b long")
 
 
 def _with_leaders(

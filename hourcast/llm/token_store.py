@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hourcast.llm.batches import PerWorker, as_lists, flatten, portions, small_batches
+from hourcast.llm.batches import PerWorker, as_lists, flatten, map_batches, portions, small_batches
 from hourcast.llm.frames import stored
 from hourcast.llm.plane_format import Layout, PlaneReader, PlaneWriter
 from hourcast.llm.tokenizing import TEXT_BYTES_PER_BATCH, library_encoder, read_definition
@@ -67,7 +67,7 @@ def write_token_store(
         file_ids=file_ids,
     )
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    files = stored(in_order.mapInArrow(write, "file string, n_ids long"))
+    files = stored(map_batches(in_order, write, "file string, n_ids long"))
     # One row per file, and their names sort in the order of the stream.
     start = F.sum("n_ids").over(Window.orderBy("file")) - F.col("n_ids")
     files.withColumn("start", start).write.parquet(f"{folder}/manifest")
@@ -81,7 +81,7 @@ def read_token_store(spark: SparkSession, folder: str, *, packed: bool = False)
     manifest = spark.read.parquet(f"{folder}/manifest")
     read = partial(_read_files, uri=Folder(spark, folder).uri(), packed=packed)
     schema = f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
-    return manifest.repartition(max(manifest.count(), 1)).mapInArrow(read, schema)
+    return map_batches(manifest.repartition(max(manifest.count(), 1)), read, schema)
 
 
 def _write_files(

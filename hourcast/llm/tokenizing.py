@@ -18,7 +18,7 @@ TEXT_BYTES_PER_BATCH = 4 << 20
 Encoder = Callable[[list[str]], pa.ListArray]
 
 _ID_LISTS = pa.list_(pa.int32())
-_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_BYTES = 48 << 20
 _PIECES_PER_CALL = 20_000
 
 # Punctuation that is cut off the end of a word, so that the word is remembered only once.
