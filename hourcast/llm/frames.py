@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hourcast.operators.reuse import evaluate_once
 from hourcast.session import defaulting
@@ -35,7 +36,10 @@ def using(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def document_key(docs: DataFrame) -> Column:
     """What tells documents apart. It is never null, and equal only for repeated rows."""
-    return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
+    # With the very type that it has when stored, joins on it need no cast and keep their
+    # partitioning.
+    fields = StructType().add("doc_id", docs.schema["doc_id"].dataType).add("text_hash", "long")
+    return F.struct(docs["doc_id"], F.xxhash64(docs["text"])).cast(fields)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
