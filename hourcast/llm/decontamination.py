@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from hourcast.llm.alignment import MATCH, align
 from hourcast.llm.batches import PerWorker, as_lists, map_batches, small_batches
-from hourcast.llm.frames import keyed_rows, keyed_texts, stored, whole_text
+from hourcast.llm.frames import anti_join_filtered, keyed_rows, keyed_texts, stored, whole_text
 from hourcast.llm.word_hashes import BloomFilter, WordHasher
 from hourcast.operators.lookup import lookup
 
@@ -116,7 +116,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that copy no item, with all their columns."""
     found = stored(find_copies(docs, benchmark, matching).select("doc"))
-    return keyed_rows(docs).join(found, "doc", "left_anti").select("row.*")
+    return anti_join_filtered(keyed_rows(docs), found, "doc").select("row.*")
 
 
 def _reach(item_words: int) -> int:

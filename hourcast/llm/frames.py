@@ -87,16 +87,29 @@ def join_counted(
 
 
 def semi_join_filtered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is in the stored frame ``wanted``, shuffling few of the others.
+    """The rows whose ``key`` is in the stored frame ``wanted``, shuffling few of the others."""
+    possible, _ = _split_by_bloom_filter(rows, wanted, key)
+    return possible.join(wanted, key, "left_semi")
 
-    They first pass a broadcast Bloom filter of at most a million 64-bit cells. It loses its effect
-    beyond some tens of millions of keys, and the result is exact either way.
+
+def anti_join_filtered(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` isn't in the stored frame ``unwanted``, shuffling few of them."""
+    possible, others = _split_by_bloom_filter(rows, unwanted, key)
+    return others.unionByName(possible.join(unwanted, key, "left_anti"))
+
+
+def _split_by_bloom_filter(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, ...]:
+    """The rows whose key may be among ``keys``, and those whose key certainly isn't.
+
+    The filter is broadcast, and has at most a million 64-bit cells. Beyond some tens of millions of
+    keys it passes nearly every row, which costs time but no correctness.
     """
     cell = F.pmod(F.xxhash64(key), F.lit(_FILTER_CELLS))
     bit = f"shiftleft(1L, int(shiftright(xxhash64({key}), {{}}) & 63))"
     bits = F.expr(" | ".join(map(bit.format, (32, 40, 48))))
-    cells = wanted.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("cell_bits"))
-    likely = rows.withColumn("cell", cell).join(F.broadcast(cells), "cell")
-    likely = likely.where(F.col("cell_bits").bitwiseAND(bits) == bits).select(*rows.columns)
-    # Otherwise Catalyst would move the exact join, and its shuffle, ahead of the filter.
-    return evaluate_once(likely, key, F.col(key)).join(wanted, key, "left_semi")
+    cells = keys.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("cell_bits"))
+    probed = rows.withColumn("cell", cell).join(F.broadcast(cells), "cell", "left")
+    passes = F.col("cell_bits").bitwiseAND(bits).eqNullSafe(bits)
+    possible, others = (probed.where(side).select(*rows.columns) for side in (passes, ~passes))
+    # Otherwise Catalyst would move a later join, and its shuffle, ahead of the filter.
+    return evaluate_once(possible, key, F.col(key)), others

@@ -11,7 +11,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.llm.frames import WORD, document_key, indexes, join_counted, stored, using, whole_text
+from hourcast.llm.frames import (
+    WORD,
+    anti_join_filtered,
+    document_key,
+    indexes,
+    join_counted,
+    keyed_rows,
+    stored,
+    using,
+    whole_text,
+)
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -56,9 +66,10 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: Rules = Rules(
 
 def drop_low_quality(docs: DataFrame, host: str = "source", rules: Rules = Rules()) -> DataFrame:
     """The rows that :func:`judge_documents` keeps, with all their columns."""
-    rejected = stored(_verdicts(docs, host, rules).where(~F.col("kept")).select("doc", "host"))
-    same = (document_key(docs) == rejected["doc"]) & docs[host].eqNullSafe(rejected["host"])
-    return docs.join(rejected, same, "left_anti")
+    page = F.struct("doc", "host").alias("page")
+    rejected = stored(_verdicts(docs, host, rules).where(~F.col("kept")).select(page))
+    rows = keyed_rows(docs).withColumn("host", F.col("row")[host]).select(page, "row")
+    return anti_join_filtered(rows, rejected, "page").select("row.*")
 
 
 def fit_prior(hosts: DataFrame) -> BetaPrior:

@@ -1,11 +1,12 @@
-"""Connected components, and the join that spreads large groups."""
+"""Connected components, and the joins that the operators share."""
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from hourcast.llm import frames
 from hourcast.llm.components import connected_components
-from hourcast.llm.frames import join_counted
 from tests.llm.corpus import flood_fill, frame
 from tests.outcomes import listed
 
@@ -31,7 +32,15 @@ def test_a_key_with_a_third_of_the_rows_stays_spread_over_tasks(spark, settings)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     rows = spark.range(3000, numPartitions=10).selectExpr("if(id % 3 = 0, -1, id) AS key")
     groups = rows.groupBy("key").count().where("key != 1")
-    joined = join_counted(rows, groups, "key", "count", "left")
+    joined = frames.join_counted(rows, groups, "key", "count", "left")
     found = listed(joined.withColumn("task", F.spark_partition_id()), "key", "count", "task")
     assert [row[:2] for row in found] == listed(rows.join(groups, "key", "left"), "key", "count")
     assert len({task for key, _, task in found if key == -1}) == 10
+
+
+@pytest.mark.parametrize("cells", [1, 1000])
+def test_filtered_joins_are_exact_even_when_their_filter_is_full(spark, monkeypatch, cells):
+    monkeypatch.setattr(frames, "_FILTER_CELLS", cells)
+    rows, even = spark.range(2000), spark.range(0, 4000, 2)
+    assert listed(frames.semi_join_filtered(rows, even, "id"), "id") == list(range(0, 2000, 2))
+    assert listed(frames.anti_join_filtered(rows, even, "id"), "id") == list(range(1, 2000, 2))
