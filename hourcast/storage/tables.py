@@ -132,11 +132,15 @@ class Table:
         """
         if evolve:
             self.widen(rows.schema)
-        before = {folder: self._data_files(folder) for folder in self.folders(into).values()}
+        folders = self.folders(into)
+        before = {value: self._data_files(folder) for value, folder in folders.items()}
         self._conform(rows).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
-        for value, folder in self.folders(into).items():
-            self._own_files.add(value, folder, self._data_files(folder) - before.get(folder, set()))
+        if self.partition_column:
+            filled = self.partitions() if into is None else map(str, into)
+            folders |= self.folders(set(filled) - folders.keys())
+        for value, folder in folders.items():
+            self._own_files.add(value, folder, self._data_files(folder) - before.get(value, set()))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table. They may be read from the table itself."""
@@ -180,7 +184,7 @@ class Table:
         """The folder with each partition's current files; under None if there are no partitions."""
         if not self.partition_column:
             return {None: self._describe()["location"]}
-        paths = self._partition_paths()
+        paths = self._partition_paths() if partitions is None or partitions else {}
         wanted = paths if partitions is None else sorted(paths.keys() & set(map(str, partitions)))
         return {value: self._describe(_spec(paths[value]))["location"] for value in wanted}
 
