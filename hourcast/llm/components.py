@@ -8,27 +8,32 @@ graph shrinks by a constant factor per step, whatever its diameter.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.llm.frames import stored
+from hourcast.llm.frames import join_salted, salts_needed, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links ``a``-``b``, each linked ``node`` and its ``component``, named after one member.
 
     Direction and repeats don't matter; loops and links with a null end are ignored. No neighbour
-    list is gathered: a hub's links are reduced before the shuffle, and split by adaptive execution
-    where they are joined. Each step is stored, so a lost executor costs at most that step.
+    list is gathered: a hub's links are reduced before the shuffle, and salted where they are
+    joined. Each step is stored, so a lost executor costs at most that step.
     """
     merges = []
     edges = stored(_undirected(links))
     while not edges.isEmpty():
         # An order serves two steps: a star's hub takes its first leaf, then the others follow.
-        merges.append(stored(_first_neighbours(edges, order=len(merges) // 2)))
-        edges = stored(_undirected(_renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1])))
+        step = stored(_first_neighbours(edges, order=len(merges) // 2))
+        hubs = salts_needed(step, "node", "degree")
+        merges.append((step.drop("degree"), hubs))
+        # Links can become equal once one end is renamed. Their hash keeps their salts apart.
+        edges = edges.withColumn("link", F.hash("a", "b"))
+        edges = stored(_undirected(_renamed(_renamed(edges, "a", step, hubs), "b", step, hubs)))
     if not merges:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    labels = merges.pop()
-    while merges:
-        labels = stored(_renamed(merges.pop(), "component", labels))
+    labels, _ = merges.pop()
+    # Only neighbours merge into a node, so a step's large components are among its hubs.
+    for step, hubs in reversed(merges):
+        labels = stored(_renamed(step, "component", labels, hubs))
     return labels
 
 
@@ -43,11 +48,12 @@ def _first_neighbours(edges: DataFrame, order: int) -> DataFrame:
 
     first = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
-    return offers.groupBy("node").agg(F.min_by("first", rank("first")).alias("component"))
+    component = F.min_by("first", rank("first")).alias("component")
+    return offers.groupBy("node").agg(component, F.count("*").alias("degree"))
 
 
-def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _renamed(rows: DataFrame, column: str, labels: DataFrame, hubs: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their components, where they have one."""
     names = labels.select(F.col("node").alias(column), F.col("component").alias("new_name"))
-    renamed = rows.join(names, column, "left").withColumn(column, F.coalesce("new_name", column))
-    return renamed.select(*rows.columns)
+    renamed = join_salted(rows, names, column, hubs, "left")
+    return renamed.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)

@@ -17,6 +17,7 @@ _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MOST_LARGE_GROUPS = 10_000
 _LARGE_GROUP_ROWS = 100
 _FILTER_CELLS = 1 << 20
+_EXCERPT_BLOCK_CHARS = 2048
 
 
 def whole_text() -> Column:
@@ -34,6 +35,27 @@ def using(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def runs_of(text: Column, width: int) -> Column:
+    """The text in runs of ``width`` code points; the last may be shorter."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{width}}}"), 0)
+
+
+def excerpts(text: Column, spans: Column) -> Column:
+    """The code points of ``text`` from each span's ``start`` up to its ``end``.
+
+    ``substring`` walks a text from its beginning, so each span is given only the blocks it lies in.
+    """
+
+    def cut(blocks: Column, span: Column) -> Column:
+        first, last = ((span[side] / _EXCERPT_BLOCK_CHARS).cast("int") for side in ("start", "end"))
+        near = F.array_join(F.transform(F.sequence(first, last), lambda n: F.get(blocks, n)), "")
+        offset = span["start"] % _EXCERPT_BLOCK_CHARS
+        return F.substring(near, offset + 1, span["end"] - span["start"])
+
+    blocks = runs_of(text, _EXCERPT_BLOCK_CHARS)
+    return using(blocks, lambda held: F.transform(spans, lambda span: cut(held, span)))
+
+
 def document_key(docs: DataFrame) -> Column:
     """What tells documents apart. It is never null, and equal only for repeated rows."""
     # With the very type that it has when stored, joins on it need no cast and keep their
@@ -68,8 +90,32 @@ def stored(rows: DataFrame) -> DataFrame:
 
 def large_groups(groups: DataFrame, count: str) -> DataFrame:
     """The groups with at least 0.01% of the total ``count``. There can't be over 10,000 of them."""
-    share = groups.select(F.sum(count) / _MOST_LARGE_GROUPS).scalar()
-    return F.broadcast(groups.where(F.col(count) >= F.greatest(share, F.lit(_LARGE_GROUP_ROWS))))
+    return F.broadcast(groups.where(F.col(count) >= _large_group_size(groups, count)))
+
+
+def salts_needed(groups: DataFrame, key: str, count: str) -> DataFrame:
+    """The ``hot_key`` of each large group, and the number of ``salts`` that make it a usual one."""
+    salts = (F.col(count) / _large_group_size(groups, count)).cast("int").alias("salts")
+    return groups.select(F.col(key).alias("hot_key"), salts).where("salts > 1")
+
+
+def join_salted(
+    rows: DataFrame, groups: DataFrame, key: str, hot: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to the one row of their group, dealing those of a hot key to many tasks.
+
+    ``hot`` comes from :func:`salts_needed`. Its salts add up to 10,000 at most, which bounds both
+    its broadcast and the copies made of ``groups``. Unlike :func:`join_counted`, this reads
+    ``rows`` once, so it can be chained. Rows are dealt by their values, so they should be distinct.
+    """
+
+    def salted(frame: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        marked = frame.join(F.broadcast(hot.withColumnRenamed("hot_key", key)), key, "left")
+        return marked.select(*frame.columns, salt(F.coalesce("salts", F.lit(1))).alias("salt"))
+
+    dealt = salted(rows, lambda salts: F.pmod(F.hash(*rows.columns), salts))
+    copies = salted(groups, lambda salts: F.explode(indexes(salts)))
+    return dealt.join(copies, [key, "salt"], how).drop("salt")
 
 
 def join_counted(
@@ -98,6 +144,11 @@ def anti_join_filtered(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFr
     return others.unionByName(possible.join(unwanted, key, "left_anti"))
 
 
+def _large_group_size(groups: DataFrame, count: str) -> Column:
+    share = groups.select(F.sum(count) / _MOST_LARGE_GROUPS).scalar()
+    return F.greatest(share, F.lit(_LARGE_GROUP_ROWS))
+
+
 def _split_by_bloom_filter(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, ...]:
     """The rows whose key may be among ``keys``, and those whose key certainly isn't.
 

@@ -5,9 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from hourcast.llm import frames
+from hourcast.llm import components, frames
 from hourcast.llm.components import connected_components
-from tests.llm.corpus import flood_fill, frame
+from tests.llm.corpus import flood_fill, frame, prose
 from tests.outcomes import listed
 
 
@@ -28,6 +28,33 @@ def test_no_links_give_no_components(spark):
     assert (labels.columns, labels.count()) == (["node", "component"], 0)
 
 
+def test_no_task_joins_a_tenth_of_a_hubs_links(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    settings({"spark.sql.shuffle.partitions": "24"})
+    leaves, fullest = 30_000, []
+
+    def watched(*arguments):
+        joined = frames.join_salted(*arguments)
+        fullest.append(max(listed(joined.groupBy(F.spark_partition_id()).count(), "count")))
+        return joined
+
+    monkeypatch.setattr(components, "join_salted", watched)
+    labels = connected_components(spark.range(leaves).selectExpr("-1L AS a", "id AS b"))
+    assert listed(labels.groupBy("component").count(), "count") == [leaves + 1]
+    assert max(fullest) < leaves / 10
+
+
+def test_excerpts_equal_slices_across_the_borders_of_blocks(spark):
+    text = ("😀\n" + prose(1, 2000))[: 4 * 2048]
+    places = [0, 1, 2047, 2048, 2049, 5000, len(text)]
+    spans = [{"start": start, "end": end} for start in places for end in places if start <= end]
+    rows = [(text, spans), ("", spans[:1]), (text, [])]
+    given = frame(spark, rows, "text string, spans array<struct<start: long, end: long>>")
+    found = given.withColumn("cut", frames.excerpts(F.col("text"), F.col("spans")))
+    for row in found.collect():
+        assert row.cut == [row.text[start:end] for start, end in row.spans]
+
+
 def test_a_key_with_a_third_of_the_rows_stays_spread_over_tasks(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     rows = spark.range(3000, numPartitions=10).selectExpr("if(id % 3 = 0, -1, id) AS key")
