@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.llm import pii_labelers as labelers
-from hourcast.llm.frames import keyed_rows, keyed_texts, stored
+from hourcast.llm.frames import excerpts, keyed_rows, keyed_texts, stored
 from hourcast.llm.weak_labels import estimate_reliabilities, train_classifier
 
 MIN_PROBABILITY = 0.6
@@ -107,8 +107,10 @@ def find_personal_data(
     texts have none. Spans of different kinds may overlap, but the classifier adds none that lies
     wholly inside another. Repeated rows have the same spans.
     """
-    found = _with_spans(keyed_texts(docs), docs, model, min_probability)
-    return found.select("doc.doc_id", "spans")
+    spans = F.sort_array(F.collect_list(F.struct("start", "end", "kind", "probability")))
+    found = _accepted(docs, model, min_probability).groupBy("doc").agg(spans.alias("spans"))
+    joined = keyed_texts(docs).join(stored(found), "doc", "left")
+    return joined.select("doc.doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def redact(
@@ -118,28 +120,23 @@ def redact(
 
     Overlapping spans become one marker, that of the first and widest. A null text stays null.
     """
-    text = F.col("row.text")
-
-    def replace(state: Column, span: Column) -> Column:
-        between = F.substring(text, state["done"] + 1, span["start"] - state["done"])
-        marker = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        addition = F.when(span["start"] >= state["done"], F.concat(between, marker)).otherwise("")
-        done = F.greatest(state["done"], span["end"])
-        return F.struct(done.alias("done"), F.concat(state["text"], addition).alias("text"))
+    gap = F.struct(F.col("reached").alias("start"), F.col("start").alias("end"), "kind")
+    gaps = F.sort_array(F.collect_list(F.when(F.col("start") >= F.col("reached"), gap)))
+    found = _accepted(docs, model, min_probability).groupBy("doc")
+    found = stored(found.agg(gaps.alias("gaps"), F.max("end").alias("last_end")))
 
-    def finish(state: Column) -> Column:
-        return F.concat(state["text"], F.substr(text, state["done"] + 1))
+    def marked(kept: Column, gap: Column) -> Column:
+        return F.concat(kept, F.lit("["), F.upper(gap["kind"]), F.lit("]"))
 
-    beginning = F.struct(F.lit(0).cast("long").alias("done"), F.lit("").alias("text"))
-    spans = F.array_sort(F.reverse("spans"), lambda a, b: (a["start"] - b["start"]).cast("int"))
-    redacted = F.col("row").withField("text", F.aggregate(spans, beginning, replace, finish))
-    rows = _with_spans(keyed_rows(docs), docs, model, min_probability)
-    return rows.select(redacted.alias("row")).select("row.*")
+    text = F.col("row.text")
+    pieces = F.zip_with(excerpts(text, F.col("gaps")), "gaps", marked)
+    redacted = F.concat(F.array_join(pieces, ""), F.substr(text, F.col("last_end") + 1))
+    row = F.col("row").withField("text", F.when(F.isnull("gaps"), text).otherwise(redacted))
+    return keyed_rows(docs).join(found, "doc", "left").select(row.alias("row")).select("row.*")
 
 
-def _with_spans(
-    rows: DataFrame, docs: DataFrame, model: SpanModel | None, min_probability: float
-) -> DataFrame:
+def _accepted(docs: DataFrame, model: SpanModel | None, min_probability: float) -> DataFrame:
+    """The spans that count, each with the furthest end ``reached`` by one that starts before it."""
     candidates = stored(find_candidates(docs))
     probability = (model or fit_span_model(candidates)).probability()
     certain = labelers.is_certain()
@@ -149,7 +146,4 @@ def _with_spans(
     widest_first = Window.partitionBy("doc").orderBy("start", F.desc("end"), ~certain, "kind")
     reached = F.max("end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
     outermost = accepted.withColumn("reached", F.coalesce(reached, F.lit(0)))
-    spans = F.sort_array(F.collect_list(F.struct("start", "end", "kind", "probability")))
-    found = outermost.where(certain | (F.col("end") > F.col("reached"))).groupBy("doc")
-    joined = rows.join(stored(found.agg(spans.alias("spans"))), "doc", "left")
-    return joined.withColumn("spans", F.coalesce("spans", F.array()))
+    return outermost.where(certain | (F.col("end") > F.col("reached")))

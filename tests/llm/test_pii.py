@@ -123,3 +123,10 @@ def test_redaction_merges_overlaps_and_treats_repeated_rows_alike(spark):
     rows += [(1, None), (2, "ok")]
     redacted = listed(pii.redact(documents(spark, rows)), "doc_id", "text")
     assert redacted == [(None, "😀 Mail [EMAIL] or [PHONE].")] * 2 + rows[2:]
+
+
+def test_a_long_text_full_of_addresses_is_redacted_throughout(spark):
+    lines = [f"😀 {number} écrit à {{}} hier.\n" for number in range(30_000)]
+    text = "".join(line.format("a@example.org") for line in lines)
+    redacted = listed(pii.redact(documents(spark, [(1, text)])), "text")
+    assert redacted == ["".join(line.format("[EMAIL]") for line in lines)]
