@@ -6,11 +6,12 @@ hashes of all such variants, meet on equal hashes, and are verified by their Lev
 
 A variant per character is costly, and two exact steps come first: copies collapse to their earliest
 occurrence, and a line that shares none of its ``k + 1`` pieces with another can have no partner.
+As only distinct lines meet, the alphabet bounds how many share a variant, not the corpus.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.llm.frames import (
@@ -19,6 +20,7 @@ from hourcast.llm.frames import (
     join_counted,
     keyed_rows,
     keyed_texts,
+    runs_of,
     semi_join_filtered,
     stored,
     using,
@@ -30,7 +32,8 @@ MAX_EDITS = 1
 # Lines whose lengths round down to the same multiple of this are cut into the same pieces.
 _LENGTH_STEP = 4
 
-_TRIMMED_CHARS = 32
+# Lines are hashed and trimmed in blocks of this many code points.
+_BLOCK_CHARS = 32
 
 
 def drop_repeated_lines(docs: DataFrame, *, max_edits: int = MAX_EDITS) -> DataFrame:
@@ -144,9 +147,9 @@ def _edited_copies(lines: DataFrame, max_edits: int) -> DataFrame:
 def _trim_and_reverse(pairs: DataFrame) -> DataFrame:
     """Cut off the blocks that both lines begin with; the distance costs the square of the rest."""
     sides = ("line", "partner_line")
-    one, other = (_blocks(F.col(side), F.lit(_TRIMMED_CHARS)) for side in sides)
+    one, other = (_blocks(F.col(side)) for side in sides)
     same_blocks = F.array_position(F.zip_with(one, other, lambda a, b: a == b), False) - 1
-    located = evaluate_once(pairs, "start", same_blocks * _TRIMMED_CHARS + 1)
+    located = evaluate_once(pairs, "start", same_blocks * _BLOCK_CHARS + 1)
     return located.withColumns({side: F.reverse(F.substr(side, "start")) for side in sides})
 
 
@@ -156,7 +159,8 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
     Deletions run from left to right, so a gap's position is also its position in the variant.
     """
     texts = lines.select("place", "line", F.array().cast("array<int>").alias("gaps"))
-    whole = _combined(_hashes(_blocks(F.col("line"), _block_width(F.length("line")))))
+    hashes = F.transform(_blocks(F.col("line")), lambda block, number: F.xxhash64(number, block))
+    whole = F.aggregate(hashes, F.lit(0).cast("long"), lambda total, one: total.bitwiseXOR(one))
     found = [texts.select("place", whole.alias("variant"), "gaps")]
     for _ in range(max_edits):
         found.append(_hashed_deletions(texts))
@@ -171,26 +175,27 @@ def _hashed_deletions(texts: DataFrame) -> DataFrame:
     A text's hash combines the hashes of its blocks. Blocks ahead of the gap are the line's own, and
     those behind it are the line's shifted by one, so only one block is hashed per variant.
     """
-    width = F.col("width")
-    blocked = (
+    own, shifted = _blocks(F.col("line")), _blocks(F.substr("line", F.lit(2)))
+    sides = F.arrays_zip(own.alias("own"), shifted.alias("shifted"))
+    blocks = (
         texts.where("line != ''")
-        .withColumn("width", _block_width(F.length("line") - 1))
-        .withColumn("own", _blocks(F.col("line"), width))
-        .withColumn("shifted", _blocks(F.substr("line", F.lit(2)), width))
-        .withColumns({"ahead": _hashes(F.col("own")), "behind": _hashes(F.col("shifted"))})
+        .select("place", "gaps", F.posexplode(sides).alias("block", "sides"))
+        .where(F.isnotnull("sides.shifted"))
     )
+    in_line = Window.partitionBy("place", "gaps").orderBy("block")
 
-    def opened(shifted: Column, block: Column) -> Column:
-        later = F.slice("behind", block + 2, F.size("behind"))
-        rest = _combined(F.concat(F.slice("ahead", 1, block), later))
-        window = F.concat(F.substring(F.col("own")[block], 1, 1), shifted)
-        return F.struct(block.alias("block"), rest.alias("rest"), window.alias("window"))
+    def combined(side: str, up_to: int) -> Column:
+        so_far = in_line.rowsBetween(Window.unboundedPreceding, up_to)
+        return F.coalesce(F.bit_xor(F.xxhash64("block", f"sides.{side}")).over(so_far), F.lit(0))
 
-    windows = blocked.select("place", "gaps", "width", F.inline(F.transform("shifted", opened)))
+    behind = combined("shifted", Window.unboundedFollowing).bitwiseXOR(combined("shifted", 0))
+    window = F.concat(F.substring("sides.own", 1, 1), "sides.shifted")
+    windows = blocks.withColumns({"rest": combined("own", -1).bitwiseXOR(behind), "window": window})
     positions = windows.withColumn("at", F.explode(indexes(F.length("window") - 1)))
     changed_block = F.xxhash64("block", _without(F.col("window"), F.col("at")))
     variant = F.col("rest").bitwiseXOR(changed_block).alias("variant")
-    return _note_gap(positions.withColumn("gap", F.col("block") * width + F.col("at")), variant)
+    gap = F.col("block") * _BLOCK_CHARS + F.col("at")
+    return _note_gap(positions.withColumn("gap", gap), variant)
 
 
 def _note_gap(positions: DataFrame, result: Column) -> DataFrame:
@@ -202,23 +207,9 @@ def _without(text: Column, position: Column) -> Column:
     return F.overlay(text, F.lit(""), position + 1, 1)
 
 
-def _block_width(length: Column) -> Column:
-    """This balances hashing a block per variant against combining all other blocks per block."""
-    return F.cbrt(length * 4.0).cast("int") + 16
-
-
-def _blocks(text: Column, width: Column) -> Column:
-    """The text and a line feed, so that there is always a last block, in runs of ``width``."""
-    run = F.concat(F.lit("(?s).{1,"), width, F.lit("}"))
-    return F.regexp_extract_all(F.concat(text, F.lit("\n")), run, 0)
-
-
-def _hashes(blocks: Column) -> Column:
-    return F.transform(blocks, lambda block, number: F.xxhash64(number, block))
-
-
-def _combined(hashes: Column) -> Column:
-    return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, one: total.bitwiseXOR(one))
+def _blocks(text: Column) -> Column:
+    """The text and a line feed, so that there is always a last block."""
+    return runs_of(F.concat(text, F.lit("\n")), _BLOCK_CHARS)
 
 
 def _earliest_partners(met: DataFrame, max_edits: int) -> DataFrame:
