@@ -55,20 +55,35 @@ def direction_counts(bulletins: DataFrame) -> DataFrame:
 
 
 def direction_mode(bulletins: DataFrame) -> DataFrame:
-    """Each station hour's most forecast direction, with votes that show how far issues agree."""
+    """Each station hour's most forecast direction, with votes that show how far issues agree.
+
+    The 24 polls of a station's day are counted side by side in one row, and become rows last.
+    """
     pieces = grid_pieces(with_wind(with_station(bulletins)))
     per_direction = count_per_hour(pieces, "station_id", "wind_direction")
-    return (
-        expand_hours(per_direction.repartition(*STATION_DAY))
-        .selectExpr("*", f"{_VOTES} AS votes")
-        .groupBy(*STATION_DAY, "hour_label")
+    ballots = {
+        f"votes_{hour}": F.expr(
+            f"if(wind_direction IS NOT NULL AND counts[{hour}] > 0, counts[{hour}], NULL)"
+        )
+        for hour in range(24)
+    }
+    polls = {
+        "wind_direction": [histograms.most_common("wind_direction", votes) for votes in ballots],
+        "votes": [F.expr(f"coalesce(max({votes}), 0)") for votes in ballots],
+        "total_votes": [F.expr(f"coalesce(sum({votes}), 0)") for votes in ballots],
+        "distinct_directions": [F.count(votes) for votes in ballots],
+    }
+    per_day = (
+        per_direction.repartition(*STATION_DAY)
+        .withColumns(ballots)
+        .groupBy(*STATION_DAY, "phase")
         .agg(
-            histograms.most_common("wind_direction", "votes").alias("wind_direction"),
-            F.expr("max(votes) AS votes"),
-            F.expr("sum(votes) AS total_votes"),
-            F.expr("count(wind_direction) AS distinct_directions"),
+            F.expr("bit_or(hours) AS hours"),
+            *(F.array(*per_hour).alias(name) for name, per_hour in polls.items()),
         )
-        .drop("day")
+    )
+    return expand_hours(per_day).selectExpr(
+        "station_id", "hour_label", *(f"{name}[hour_of_day] AS {name}" for name in polls)
     )
 
 

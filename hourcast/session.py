@@ -14,6 +14,13 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
+# In a sort or a hash table, these rows take up to twenty times their compressed size. Spark's own
+# shares of 128 MB of files and 64 MB of a shuffle would thus come to gigabytes in one task.
+_TASK_SHARES = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
 
 def build_session(
     name: str = "hourcast", settings: Mapping[str, str] | None = None
@@ -40,6 +47,14 @@ def defaulting(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(key)
 
 
+def keep_tasks_small(spark: SparkSession) -> None:
+    """Limit the share of the data that one task gets, unless the deployment has done so.
+
+    The readers call this, so it holds in any session. It lasts, since their rows are read lazily.
+    """
+    set_missing(spark, _TASK_SHARES)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for checkpoints and intermediate tables: ``spark.checkpoint.dir``.
 

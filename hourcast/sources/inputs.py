@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourcast.plans.feed import parse_lines
+from hourcast.session import keep_tasks_small
 from hourcast.sources import schemas
 from hourcast.sources.feed_files import holds_feed_records, number_lines, read_feed_folder
 
@@ -40,6 +41,7 @@ def scan_bulletins(spark: SparkSession, path: str) -> DataFrame:
 
     Records are numbered by file name and line. A corrupt one becomes a bulletin of nulls.
     """
+    keep_tasks_small(spark)
     if holds_feed_records(spark, path):
         lines = number_lines(read_feed_folder(spark, path), by_arrival=False)
         return _lines_as_bulletins(parse_lines(lines).where("status != 'blank'"))
@@ -109,6 +111,7 @@ def bulletins_from_records(spark: SparkSession, records: Iterable[Mapping[str, s
 
 
 def _scan(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    keep_tasks_small(spark)
     if path.startswith(_TABLE):
         return _table(spark, path).select(*StructType.fromDDL(schema).names)
     return with_checked_id(spark.read.load(path, schema=schema, **format_options(path)), path)
