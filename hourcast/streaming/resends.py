@@ -12,10 +12,15 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # With a changelog, every idle partition keeps its write buffer in memory, and the first task
+    # after a restart inserts all rows since the last snapshot again, one by one.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# The state's partitions can't be split, so only the size of a batch bounds the work of their tasks.
+BATCH_BYTES_PER_PARTITION = 8 << 20
+
 
 def pass_first_copies(
     spark: SparkSession, inbox: str, table: str, checkpoint: str, *, interval: str | None = None
@@ -26,8 +31,9 @@ def pass_first_copies(
     first and keeps the same state. In a stream ``current_timestamp`` identifies the batch, so a
     bulletin is new while its first and its last batch are the same.
     """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     first_copies = (
-        read_inbox(spark, inbox, BULLETINS)
+        read_inbox(spark, inbox, BULLETINS, partitions * BATCH_BYTES_PER_PARTITION)
         .withColumn("batch_time", F.current_timestamp())
         .groupBy(*BULLETIN_TEXTS)
         .agg(F.expr("min(seq) AS seq"), F.expr("min(batch_time) = max(batch_time) AS is_new"))

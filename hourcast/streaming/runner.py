@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from hourcast.session import keep_tasks_small
 from hourcast.sources.feed_files import with_origin
 from hourcast.sources.inputs import format_options, with_checked_id
 from hourcast.storage.compaction import compact
@@ -20,9 +21,11 @@ MAX_BATCH_BYTES = 256 << 30
 BATCHES_PER_GROUP = 256
 
 
-def read_inbox(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
+def read_inbox(
+    spark: SparkSession, inbox: str, schema: str, batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """The rows of the files that arrive anywhere below ``inbox``."""
-    rows = _reader(spark).load(inbox, schema=schema, **format_options(inbox))
+    rows = _reader(spark, batch_bytes).load(inbox, schema=schema, **format_options(inbox))
     return with_checked_id(rows, inbox)
 
 
@@ -92,10 +95,11 @@ def run_stream(
     )
 
 
-def _reader(spark: SparkSession) -> DataStreamReader:
+def _reader(spark: SparkSession, batch_bytes: int = MAX_BATCH_BYTES) -> DataStreamReader:
+    keep_tasks_small(spark)
     return spark.readStream.options(
         recursiveFileLookup=True,
-        maxBytesPerTrigger=MAX_BATCH_BYTES,
+        maxBytesPerTrigger=batch_bytes,
         # By default a file is ignored if it was written a week before the newest one.
         maxFileAge="36500d",
     )

@@ -84,3 +84,15 @@ def test_a_deployments_own_task_size_stays(spark, stored):
 
 def test_votes_are_not_held_per_hour(memory_for_hours):
     assert memory_for_hours(hourly.wind_direction_mode, stations=20_000) < 15e6
+
+
+def test_a_backlog_of_resends_is_worked_off_in_bounded_batches(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(resends, "BATCH_BYTES_PER_PARTITION", 1, raising=False)
+    first, second = network(2)
+    inbox, progress = tmp_path / "inbox", tmp_path / "progress"
+    write_rows(inbox / "0.parquet", "bulletins", [first])
+    write_rows(inbox / "1.parquet", "bulletins", [second, first | {"seq": 2}])
+    passed_on = resends.pass_first_copies(spark, str(inbox), table, str(progress))
+    assert listed(passed_on, "station_id") == ["0", "1"]
+    assert (progress / "commits" / "1").exists()
+    assert not list(progress.rglob("*.changelog"))
