@@ -61,7 +61,7 @@ def as_known_ahead(bulletins: DataFrame, lead_hours: int = 6) -> DataFrame:
 
 def revision_history(bulletins: DataFrame) -> DataFrame:
     """One row per station, clock hour and issue, with when it was superseded and what changed."""
-    return _in_order(_issues(bulletins)).select(
+    return _in_order(_issues(bulletins), "seq", "wind_direction").select(
         "station_id",
         "hour_label",
         "version_no",
@@ -117,20 +117,33 @@ def _issues(bulletins: DataFrame) -> DataFrame:
     return with_wind(decide_hours(pieces, issue, ("seq",), colocate=_STRETCH))
 
 
-def _in_order(issues: DataFrame) -> DataFrame:
-    """One row per issue and hour, with ``version_no``, ``superseded_at`` and ``speed_change``."""
-    own = f"OVER (PARTITION BY hour, {', '.join(_STRETCH)} ORDER BY issue_time)"
-    joined = issues.join(_surroundings(issues), list(_STRETCH), "left")
-    hours = expand_hours(joined).withColumn("around", F.expr("around[hour_of_day]"))
-    return hours.withColumns(
+def _in_order(issues: DataFrame, *carried: str) -> DataFrame:
+    """One row per issue and hour, with ``version_no``, ``superseded_at`` and ``speed_change``.
+
+    Issues are put in order while they are still pieces, so the hours are never sorted or held. An
+    hour keeps its issue's time, its speed and the ``carried`` columns.
+    """
+    piece = F.struct("issue_time", "hours", "wind_speed", *carried)
+    stretches = issues.groupBy(*_STRETCH, "phase").agg(
+        F.expr("bit_or(hours) AS hours"), F.sort_array(F.collect_list(piece)).alias("pieces")
+    )
+    hours = expand_hours(stretches.join(_surroundings(issues), list(_STRETCH), "left")).withColumns(
         {
-            "version_no": F.expr(f"row_number() {own} + coalesce(int(around.earlier), 0)"),
-            "superseded_at": F.expr(f"coalesce(lead(issue_time) {own}, around.next_issue)"),
-            "speed_change": F.expr(
-                f"wind_speed - if(row_number() {own} = 1, around.last_speed, lag(wind_speed) {own})"
-            ),
+            "around": F.expr("around[hour_of_day]"),
+            "covering": F.expr("filter(pieces, piece -> getbit(piece.hours, hour_of_day) = 1)"),
         }
     )
+    speed_before = "if(place = 0, around.last_speed, get(covering, place - 1).wind_speed)"
+    # No list is empty. An inner explode would test that by computing it again.
+    return hours.selectExpr("*", "posexplode_outer(covering) AS (place, issue)").selectExpr(
+        *STATION_DAY,
+        "hour",
+        "hour_label",
+        *(f"issue.{column}" for column in ("issue_time", "wind_speed", *carried)),
+        "place + 1 + coalesce(int(around.earlier), 0) AS version_no",
+        "coalesce(get(covering, place + 1).issue_time, around.next_issue) AS superseded_at",
+        f"issue.wind_speed - {speed_before} AS speed_change",
+    )
 
 
 def _surroundings(issues: DataFrame) -> DataFrame:

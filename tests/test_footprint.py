@@ -96,3 +96,7 @@ def test_a_backlog_of_resends_is_worked_off_in_bounded_batches(spark, table, tmp
     assert listed(passed_on, "station_id") == ["0", "1"]
     assert (progress / "commits" / "1").exists()
     assert not list(progress.rglob("*.changelog"))
+
+
+def test_revisions_are_not_sorted_per_hour(memory_for_hours):
+    assert memory_for_hours(hourly.forecast_revision_history, STATIONS) < 15e6
