@@ -71,16 +71,22 @@ class SummaryTable(Table):
         offered = set(dated.columns)
         return dated.select(*(column for column in self.schema.names if column in offered))
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring scattered rows together by day if the table is kept so; a day gets few files."""
+        by_day = self.partition_columns == BY_DAY
+        return rows.hint("rebalance", self.partition_column) if by_day else rows
+
     def rewrite_days(self, dates: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of these dates by what ``change`` makes of them.
 
         Only their partitions are read and written. In a table kept by month alone, that includes
-        the month's other days.
+        the month's other days. Rows are written from where they are, so ``change`` should pass
+        those that it shuffles through :meth:`gathered`.
         """
         on_these_days = is_one_of(DATE_OF_HOUR, dates)
         if self.partition_columns == BY_DAY:
             touched = dates
-            rows = change(self.read(dates)).hint("rebalance", self.partition_column)
+            rows = change(self.read(dates))
         else:
             touched = {date[:7] for date in dates}
             months = self.read(touched)

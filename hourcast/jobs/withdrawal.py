@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from hourcast.functions import utc
 from hourcast.jobs.summary_tables import DATE_OF_HOUR, STATION_HOUR_COLUMNS, SummaryTable
-from hourcast.operators.reuse import checkpointed
+from hourcast.operators.bloom import split_by_bloom_filter
+from hourcast.operators.reuse import checkpointed, evaluate_once
+from hourcast.plans.hours import once_per_date
 from hourcast.plans.summary import summarise
 from hourcast.sources.inputs import scan_bulletins, scan_withdrawals
 from hourcast.storage.tables import Table
@@ -28,26 +30,30 @@ def withdraw(bulletins: DataFrame, withdrawals: DataFrame, table: str) -> Summar
     The list is first added to ``<table>_withdrawn``, and all that is recorded there counts. So a
     run after a stop finishes the work, and no later withdrawal or load brings a bulletin back. Only
     the stations and days that lose an hour are decided again, and only those days are rewritten.
+    The hours that stay are copied without a shuffle.
     """
     spark = bulletins.sparkSession
     summary = SummaryTable(spark, table)
     record = Table.ensure(spark, f"{table}_withdrawn", "seq BIGINT")
     record.append(withdrawals.select("seq").distinct().join(record.read(), "seq", "left_anti"))
 
-    won = summary.read().join(record.read(), "seq", "left_semi")
+    suspects, _ = split_by_bloom_filter(summary.read(), record.read(), "seq")
+    won = suspects.join(record.read(), "seq", "left_semi")
     lost = checkpointed(won.select(*_KEY, F.col("seq").alias("withdrawn_seq")))
     history = Table.ensure(spark, f"{table}_withdrawn_hours", _LOST_HOURS)
     history.append(lost.join(history.read(), _KEY, "left_anti"))
 
     dates = [date for (date,) in lost.selectExpr(DATE_OF_HOUR).distinct().collect()]
-    stations = lost.select("station_id").distinct()
-    remaining = without_withdrawn(bulletins, table).join(stations, "station_id", "left_semi")
+    remaining = without_withdrawn(_contenders(bulletins, lost), table)
     winners = summarise(remaining, per_station=True)
     winners = winners.where(utc.day_label("day").isin(dates))
     next_best = summary.pick(winners).join(lost, _KEY, "left_semi")
 
     def decide_again(stored: DataFrame) -> DataFrame:
-        return stored.join(lost, _KEY, "left_anti").unionByName(next_best, allowMissingColumns=True)
+        touched, others = split_by_bloom_filter(stored, lost, *_KEY)
+        staying = touched.join(lost, _KEY, "left_anti")
+        decided = staying.unionByName(next_best, allowMissingColumns=True)
+        return others.unionByName(summary.gathered(decided))
 
     summary.rewrite_days(dates, decide_again)
     return summary
@@ -70,5 +76,14 @@ def withdrawal_report(summary: SummaryTable) -> DataFrame:
             ELSE 'replaced'
         END AS change"""
     lost = summary.spark.table(f"{summary.name}_withdrawn_hours")
-    hours = summary.read().join(lost, _KEY, "full")
+    touched, others = split_by_bloom_filter(summary.read(), lost, *_KEY)
+    hours = touched.join(lost, _KEY, "full").unionByName(others, allowMissingColumns=True)
     return hours.selectExpr(*STATION_HOUR_COLUMNS, "seq", "withdrawn_seq", change)
+
+
+def _contenders(bulletins: DataFrame, lost: DataFrame) -> DataFrame:
+    """All bulletins of the station days that lose an hour, some repeatedly, and a few others."""
+    lost_days = lost.selectExpr("station_id", f"{DATE_OF_HOUR} AS date")
+    near, _ = split_by_bloom_filter(once_per_date(bulletins), lost_days, "station_id", "date")
+    # This keeps a later join on seq, and its shuffle, behind the filter.
+    return evaluate_once(near.drop("date"), "seq", F.col("seq"))

@@ -61,6 +61,12 @@ def validity_pieces(bulletins: DataFrame) -> DataFrame:
     return cut_into_days(with_validity(validities), "valid_from", "valid_to", keep=IS_USABLE)
 
 
+def once_per_date(bulletins: DataFrame) -> DataFrame:
+    """Each usable bulletin, still raw, once for every ``date`` on which it has grid hours."""
+    pieces = cut_into_days(with_validity(bulletins), "valid_from", "valid_to", keep=IS_USABLE)
+    return pieces.select(*bulletins.drop("date").columns, utc.day_label("day").alias("date"))
+
+
 def covered_dates(bulletins: DataFrame, *, per_station: bool) -> DataFrame:
     """Each ``date`` on which these bulletins win grid hours, as text."""
     pieces = validity_pieces(with_station(bulletins) if per_station else bulletins)

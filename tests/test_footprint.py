@@ -100,3 +100,31 @@ def test_a_backlog_of_resends_is_worked_off_in_bounded_batches(spark, table, tmp
 
 def test_revisions_are_not_sorted_per_hour(memory_for_hours):
     assert memory_for_hours(hourly.forecast_revision_history, STATIONS) < 15e6
+
+
+@pytest.fixture
+def moved(settings, monkeypatch):
+    """The rows that each rewrite of a table shuffles when no join is small enough to broadcast."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    counts, replace = [], Table.replace_partitions
+
+    def counting(self, rows, including=()):
+        shuffles = (step for step in executed_steps(rows) if step.nodeName() == "Exchange")
+        # The cells of a Bloom filter are bounded, and not rows of the data.
+        of_data = (s for s in shuffles if "_groupingexpression" not in s.schema().fieldNames())
+        counts.append(sum(s.metrics().apply("shuffleRecordsWritten").value() for s in of_data))
+        replace(self, rows, including)
+
+    monkeypatch.setattr(Table, "replace_partitions", counting)
+    return counts
+
+
+def test_a_withdrawal_moves_only_the_hours_that_it_changes(spark, stored, table, moved):
+    one_hour = [row | {"seq": -1 - row["seq"]} for row in network(1, until="00:00")]
+    source = stored(network(STATIONS) + one_hour)
+    publishing.publish_station_summary(spark, source, table)
+    summary = withdrawal.withdraw_listed(spark, source, stored(network(1)), table)
+    report = withdrawal.withdrawal_report(summary)
+    assert moved[-1] < STATIONS and total(report, "shuffleRecordsWritten") < STATIONS
+    changes = dict(report.groupBy("change").count().collect())
+    assert changes == {"kept": 24 * (STATIONS - 1), "replaced": 1, "deleted": 23}
