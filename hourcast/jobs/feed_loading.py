@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.jobs.summary_tables import STATION_HOUR_COLUMNS, SummaryTable, ensure_summary
+from hourcast.operators.bloom import split_by_bloom_filter
 from hourcast.operators.numbering import number_rows
 from hourcast.operators.reuse import cached, checkpointed
 from hourcast.plans import feed
@@ -128,9 +129,10 @@ def _unknown_lines(lines: DataFrame, load: FeedLoad) -> DataFrame:
 
 
 def _possible_matches(stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """Spare the store its shuffle when the delivery is small, as it usually is."""
+    """Spare most of the store its shuffle: by fingerprints, or a Bloom filter if they are many."""
     if lines.count() > MAX_BROADCAST_LINES:
-        return stored
+        possible, _ = split_by_bloom_filter(stored, lines, *BULLETIN_TEXTS)
+        return possible
     fingerprint = F.xxhash64(*BULLETIN_TEXTS).alias("fingerprint")
     delivered = F.broadcast(lines.select(fingerprint))
     return stored.select("*", fingerprint).join(delivered, "fingerprint", "left_semi")

@@ -128,3 +128,11 @@ def test_a_withdrawal_moves_only_the_hours_that_it_changes(spark, stored, table,
     assert moved[-1] < STATIONS and total(report, "shuffleRecordsWritten") < STATIONS
     changes = dict(report.groupBy("change").count().collect())
     assert changes == {"kept": 24 * (STATIONS - 1), "replaced": 1, "deleted": 23}
+
+
+def test_a_large_delivery_thins_out_the_store_too(spark, stored, monkeypatch):
+    monkeypatch.setattr(feed_loading, "MAX_BROADCAST_LINES", 0)
+    rows = network(STATIONS)
+    rows[0] |= {"station_id": None, "wind_speed": None}
+    store, lines = (scan_bulletins(spark, stored(part)) for part in (rows, rows[:3]))
+    assert listed(feed_loading._possible_matches(store, lines), "seq") == [0, 1, 2]
