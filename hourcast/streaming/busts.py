@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.functions import utc
+from hourcast.operators.bloom import split_by_bloom_filter
 from hourcast.operators.latest import newest_per_key
 from hourcast.operators.reuse import cached
 from hourcast.plans import verification
@@ -18,7 +19,7 @@ _ALERTS = """
     forecast_speed DECIMAL(3, 1), observed_speed DECIMAL(3, 1), speed_error DECIMAL(4, 1),
     date STRING"""
 
-_STATION_DAY = "concat(date, ' ', station_id) AS station_day"
+_STATION_DAY = ("station_id", "date")
 
 
 def update_alerts(
@@ -33,9 +34,12 @@ def update_alerts(
     """Keep one alert per report whose wind is far off the forecast, and return the alerts.
 
     A stream-stream join can't withdraw a match, but a late bulletin must be able to. So both sides
-    are kept in ``<table>_history``, and each batch checks again the reports of just those station
-    days for which it brought something new. History and alerts are kept by day, so no other day's
+    are kept in ``<table>_history``, and each batch checks again the reports of the station days
+    for which it brought something new. History and alerts are kept by day, so no other day's
     files are opened. Repeats in the history change no alert, which makes a repeated batch harmless.
+
+    One Bloom filter picks the station days, of both history and alerts, so neither is shuffled for
+    that. A day that it picks needlessly just gets the same alerts again.
     """
     forecasts = verification.candidates(read_inbox(spark, bulletin_inbox, BULLETINS), WIND)
     reports = verification.reports(read_inbox(spark, observation_inbox, OBSERVATIONS), WIND)
@@ -46,16 +50,16 @@ def update_alerts(
     def apply(batch: DataFrame, batch_id: int) -> None:
         with (
             cached(_without_resends(batch)) as new,
-            cached(new.selectExpr("date", _STATION_DAY).distinct()) as touched,
+            cached(new.select(*_STATION_DAY).distinct()) as touched,
         ):
             dates = [date for (date,) in touched.select("date").distinct().collect()]
             history.append(new.hint("rebalance", "date"), into=dates)
-            evidence = _match(history.read(dates), touched, "left_semi")
-            raised = _busts(
-                evidence.where("obs_id IS NOT NULL").select(*reports.columns),
-                evidence.where("obs_id IS NULL").select(*forecasts.columns),
-            )
-            standing = _match(alerts.read(dates), touched, "left_anti")
+            measured = history.read(dates).where("obs_id IS NOT NULL")
+            issued = history.read(dates).where("obs_id IS NULL")
+            checked, _ = split_by_bloom_filter(measured, touched, *_STATION_DAY)
+            offered, _ = split_by_bloom_filter(issued, checked, *_STATION_DAY)
+            raised = _busts(checked.select(*reports.columns), offered.select(*forecasts.columns))
+            _, standing = split_by_bloom_filter(alerts.read(dates), touched, *_STATION_DAY)
             columns = alerts.schema.names
             current = standing.select(*columns).union(raised.select(*columns))
             alerts.replace_partitions(current.hint("rebalance", "date"), dates)
@@ -75,8 +79,3 @@ def _without_resends(arrivals: DataFrame) -> DataFrame:
 def _busts(reports: DataFrame, forecasts: DataFrame) -> DataFrame:
     pairs = verification.with_winds(verification.pair_up(reports, forecasts))
     return _dated(pairs.where(f"abs(speed_error) >= {BUST_KNOTS}"))
-
-
-def _match(rows: DataFrame, touched: DataFrame, how: str) -> DataFrame:
-    """Spark broadcasts the cached side if it is small, or else splits a hot station's days."""
-    return rows.selectExpr("*", _STATION_DAY).join(touched.drop("date"), "station_day", how)

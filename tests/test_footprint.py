@@ -136,3 +136,13 @@ def test_a_large_delivery_thins_out_the_store_too(spark, stored, monkeypatch):
     rows[0] |= {"station_id": None, "wind_speed": None}
     store, lines = (scan_bulletins(spark, stored(part)) for part in (rows, rows[:3]))
     assert listed(feed_loading._possible_matches(store, lines), "seq") == [0, 1, 2]
+
+
+def test_alerts_move_only_the_forecasts_of_reported_days(spark, table, tmp_path, moved):
+    report = observation(1, "10-01 05:20", station_id="7", wind_speed="40")
+    write_rows(tmp_path / "issued" / "0.parquet", "bulletins", network(STATIONS))
+    write_rows(tmp_path / "measured" / "0.parquet", "observations", [report])
+    issued, measured, progress = (str(tmp_path / n) for n in ("issued", "measured", "progress"))
+    alerts = busts.update_alerts(spark, issued, measured, table, progress)
+    assert listed(alerts, "obs_id", "seq") == [(1, 7)]
+    assert moved[-1] < STATIONS / 10
