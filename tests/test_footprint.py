@@ -146,3 +146,7 @@ def test_alerts_move_only_the_forecasts_of_reported_days(spark, table, tmp_path,
     alerts = busts.update_alerts(spark, issued, measured, table, progress)
     assert listed(alerts, "obs_id", "seq") == [(1, 7)]
     assert moved[-1] < STATIONS / 10
+
+
+def test_stability_is_not_sorted_per_hour(memory_for_hours):
+    assert memory_for_hours(hourly.forecast_stability, STATIONS) < 15e6
