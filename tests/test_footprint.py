@@ -23,6 +23,7 @@ STATIONS = 1000
 SPLIT_QUERIES = [
     "wind_direction_mode",
     "fixed_lead_forecast",
+    "summary_append_runs",
 ]
 
 
