@@ -26,6 +26,7 @@ SPLIT_QUERIES = [
     "summary_append_runs",
     "clock_hour_forecast",
     "station_hourly_summary",
+    "summary_period_read",
 ]
 
 
