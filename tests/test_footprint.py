@@ -27,6 +27,7 @@ SPLIT_QUERIES = [
     "clock_hour_forecast",
     "station_hourly_summary",
     "summary_period_read",
+    "hourly_summary",
 ]
 
 
