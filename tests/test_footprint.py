@@ -28,6 +28,7 @@ SPLIT_QUERIES = [
     "station_hourly_summary",
     "summary_period_read",
     "hourly_summary",
+    "stream_hourly_summary",
 ]
 
 
@@ -156,3 +157,17 @@ def test_alerts_move_only_the_forecasts_of_reported_days(spark, table, tmp_path,
 
 def test_stability_is_not_sorted_per_hour(memory_for_hours):
     assert memory_for_hours(hourly.forecast_stability, STATIONS) < 15e6
+
+
+def test_history_is_dealt_into_deliveries_without_a_sort(spark, tmp_path, monkeypatch):
+    setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def watched(self, path):
+        seen.append(int(spark.conf.get(setting)))
+        write(self, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    history = read_bulletins(spark, write_data_folder(tmp_path, bulletins=network(3)))
+    replay({str(tmp_path / "inbox"): history}, "received_at", lambda: None, deliveries=3)
+    assert min(seen) > 3
+    assert spark.conf.get(setting, None) is None
