@@ -29,6 +29,7 @@ SPLIT_QUERIES = [
     "summary_period_read",
     "hourly_summary",
     "stream_hourly_summary",
+    "stream_issue_monitor",
 ]
 
 
