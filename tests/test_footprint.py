@@ -30,6 +30,7 @@ SPLIT_QUERIES = [
     "hourly_summary",
     "stream_hourly_summary",
     "stream_issue_monitor",
+    "stream_station_sessions",
 ]
 
 
