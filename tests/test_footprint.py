@@ -31,6 +31,7 @@ SPLIT_QUERIES = [
     "stream_hourly_summary",
     "stream_issue_monitor",
     "stream_station_sessions",
+    "hour_layers",
 ]
 
 
