@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.literals import sql_text
 from hourcast.jobs.summary_tables import (
+    DATE_OF_HOUR,
     HOUR_COLUMNS,
     STATION_HOUR_COLUMNS,
     SummaryTable,
     ensure_summary,
 )
 from hourcast.jobs.withdrawal import without_withdrawn
+from hourcast.operators.bloom import split_by_bloom_filter
 from hourcast.operators.upsert import upsert
 from hourcast.plans.bulletins import RANK
 from hourcast.plans.hours import covered_dates
-from hourcast.plans.summary import MEASURES, summarise, summarise_by_day
+from hourcast.plans.summary import MEASURES, summarise_by_day
 from hourcast.sources.inputs import scan_bulletins, scan_legacy_hours
 from hourcast.storage.compaction import FileCounts, compact
 from hourcast.storage.tables import Table
@@ -133,10 +135,20 @@ def list_retired(spark: SparkSession, table: str) -> list[str]:
 
 def _merge(summary: SummaryTable, bulletins: DataFrame, load_id: str, on_match: str) -> None:
     per_station = summary.is_per_station()
-    rows = summarise(bulletins, per_station=per_station).withColumn("load_id", F.lit(load_id))
-    keys = ("station_id", "hour_label") if per_station else ("hour_label",)
+    fresh = summarise_by_day(bulletins, per_station=per_station)
+    rows = summary.pick(fresh.withColumn("load_id", F.lit(load_id)))
     dates = [date for (date,) in covered_dates(bulletins, per_station=per_station).collect()]
-    summary.rewrite_days(dates, lambda stored: upsert(stored, summary.pick(rows), keys, on_match))
+
+    def merged(stored: DataFrame) -> DataFrame:
+        if not per_station:
+            return summary.gathered(upsert(stored, rows, ("hour_label",), on_match))
+        # The hours of a station day that the table lacks need no join, and are in place already.
+        contested, new = split_by_bloom_filter(rows, stored, "station_id", DATE_OF_HOUR)
+        decided = upsert(stored, contested, ("station_id", "hour_label"), on_match)
+        inserted = new.withColumn("change", F.lit("inserted"))
+        return summary.gathered(decided).unionByName(inserted, allowMissingColumns=True)
+
+    summary.rewrite_days(dates, lambda stored: merged(stored).select(*stored.columns))
 
 
 def _side(side: str, columns: Sequence[str]) -> str:

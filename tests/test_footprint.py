@@ -174,3 +174,11 @@ def test_history_is_dealt_into_deliveries_without_a_sort(spark, tmp_path, monkey
     replay({str(tmp_path / "inbox"): history}, "received_at", lambda: None, deliveries=3)
     assert min(seen) > 3
     assert spark.conf.get(setting, None) is None
+
+
+def test_a_merge_does_not_shuffle_the_hours_of_new_station_days(spark, stored, table, moved):
+    maintenance.merge_recomputed(spark, stored(network(1, until="00:00")), table, "first")
+    summary = maintenance.merge_recomputed(spark, stored(network(STATIONS)), table, "second")
+    assert moved[-1] < 4 * STATIONS
+    changes = dict(maintenance.changes_by(summary, "second").groupBy("change").count().collect())
+    assert changes == {"unchanged": 1, "inserted": 24 * STATIONS - 1}
