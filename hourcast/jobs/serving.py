@@ -60,16 +60,20 @@ def read_period(spark: SparkSession, table: str, start: str, end: str) -> DataFr
     return numbered.select("row_no", *STATION_HOUR_COLUMNS)
 
 
-def export_station_days(spark: SparkSession, source: str, folder: str) -> None:
+def export_station_days(
+    spark: SparkSession, source: str, folder: str, *, compression: str = "gzip"
+) -> None:
     """Write one JSON document per station and day to ``folder/year_month=...``, replacing all.
 
     The export is complete before the first month is swapped in. The replaced months are kept in a
-    subfolder ``_previous-...``, which readers skip.
+    subfolder ``_previous-...``, which readers skip. The files are JSON Lines, mostly repeated keys,
+    so they are packed with gzip unless ``compression`` is ``none`` or another codec.
     """
     documents = day_documents(summarise(scan_bulletins(spark, source), per_station=True))
     monthly = documents.withColumn("year_month", utc.month_of_label("forecast_date"))
     with swapping_in(spark, folder, "year_month=") as staging:
-        monthly.write.partitionBy("year_month").json(staging, ignoreNullFields=False)
+        writer = monthly.write.partitionBy("year_month")
+        writer.json(staging, compression=compression, ignoreNullFields=False)
 
 
 def read_station_days(spark: SparkSession, folder: str) -> DataFrame:

@@ -182,3 +182,13 @@ def test_a_merge_does_not_shuffle_the_hours_of_new_station_days(spark, stored, t
     assert moved[-1] < 4 * STATIONS
     changes = dict(maintenance.changes_by(summary, "second").groupBy("change").count().collect())
     assert changes == {"unchanged": 1, "inserted": 24 * STATIONS - 1}
+
+
+def test_an_export_is_packed_unless_told_otherwise(spark, stored, tmp_path):
+    source = stored(network(1))
+    serving.export_station_days(spark, source, str(tmp_path / "packed"))
+    (packed,) = (tmp_path / "packed").glob("*/part-*.json.gz")
+    serving.export_station_days(spark, source, str(tmp_path / "plain"), compression="none")
+    (plain,) = (tmp_path / "plain").glob("*/part-*.json")
+    assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
+    assert json.loads(plain.read_text())["hour_count"] == 24
