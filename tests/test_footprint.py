@@ -32,6 +32,7 @@ SPLIT_QUERIES = [
     "stream_issue_monitor",
     "stream_station_sessions",
     "hour_layers",
+    "summary_month_backfill",
 ]
 
 
