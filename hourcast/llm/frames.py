@@ -1,13 +1,16 @@
 """DataFrame steps and expressions that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hourcast.operators.bloom import split_by_bloom_filter
 from hourcast.operators.reuse import evaluate_once
 from hourcast.session import defaulting
+from hourcast.storage.folders import Folder
 from hourcast.storage.workspace import Workspace
 
 # A word is a run of anything but ASCII white space.
@@ -81,11 +84,18 @@ def stored(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table is compressed, can be read by column and has a true size.
     """
-    spark = rows.sparkSession
-    path = Workspace(spark).path("rows")
-    with defaulting(spark, _FREE_SHUFFLE_FILES):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored_at(rows, Workspace(rows.sparkSession).path("rows"))
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`stored`, but the files written for ``rows`` are deleted when the block ends."""
+    path = Workspace(rows.sparkSession).path("rows")
+    try:
+        yield _stored_at(rows, path)
+    finally:
+        folder = Folder(rows.sparkSession, path)
+        folder.remove_files(folder.names("part-"))
 
 
 def large_groups(groups: DataFrame, count: str) -> DataFrame:
@@ -134,33 +144,33 @@ def join_counted(
 
 def semi_join_filtered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is in the stored frame ``wanted``, shuffling few of the others."""
-    possible, _ = _split_by_bloom_filter(rows, wanted, key)
+    possible, _ = split_by_keys(rows, wanted, key)
     return possible.join(wanted, key, "left_semi")
 
 
 def anti_join_filtered(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` isn't in the stored frame ``unwanted``, shuffling few of them."""
-    possible, others = _split_by_bloom_filter(rows, unwanted, key)
+    possible, others = split_by_keys(rows, unwanted, key)
     return others.unionByName(possible.join(unwanted, key, "left_anti"))
 
 
+def left_join_filtered(rows: DataFrame, extras: DataFrame, key: str) -> DataFrame:
+    """Left-join the stored frame ``extras``, shuffling few of the rows that have no match."""
+    possible, others = split_by_keys(rows, extras, key)
+    return possible.join(extras, key, "left").unionByName(others, allowMissingColumns=True)
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in the stored frame ``keys``, and those whose key isn't."""
+    return split_by_bloom_filter(rows, keys, key, cells=_FILTER_CELLS)
+
+
 def _large_group_size(groups: DataFrame, count: str) -> Column:
     share = groups.select(F.sum(count) / _MOST_LARGE_GROUPS).scalar()
     return F.greatest(share, F.lit(_LARGE_GROUP_ROWS))
 
 
-def _split_by_bloom_filter(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, ...]:
-    """The rows whose key may be among ``keys``, and those whose key certainly isn't.
-
-    The filter is broadcast, and has at most a million 64-bit cells. Beyond some tens of millions of
-    keys it passes nearly every row, which costs time but no correctness.
-    """
-    cell = F.pmod(F.xxhash64(key), F.lit(_FILTER_CELLS))
-    bit = f"shiftleft(1L, int(shiftright(xxhash64({key}), {{}}) & 63))"
-    bits = F.expr(" | ".join(map(bit.format, (32, 40, 48))))
-    cells = keys.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("cell_bits"))
-    probed = rows.withColumn("cell", cell).join(F.broadcast(cells), "cell", "left")
-    passes = F.col("cell_bits").bitwiseAND(bits).eqNullSafe(bits)
-    possible, others = (probed.where(side).select(*rows.columns) for side in (passes, ~passes))
-    # Otherwise Catalyst would move a later join, and its shuffle, ahead of the filter.
-    return evaluate_once(possible, key, F.col(key)), others
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
+    with defaulting(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

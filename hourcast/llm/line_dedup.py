@@ -20,9 +20,11 @@ from hourcast.llm.frames import (
     join_counted,
     keyed_rows,
     keyed_texts,
+    left_join_filtered,
     runs_of,
     semi_join_filtered,
     stored,
+    stored_briefly,
     using,
 )
 from hourcast.operators.reuse import evaluate_once, filter_once
@@ -85,13 +87,19 @@ def _with_repeats(docs: DataFrame, max_edits: int) -> DataFrame:
         .select(F.struct("doc", "line_no").alias("place"), "line")
     )
     hashes = F.unhex(F.md5("line")).alias("digest"), _pieces(max_edits).alias("pieces")
-    lines = stored(worded.withColumn("length", F.length("line")).select("place", *hashes))
+    hashed = worded.withColumn("length", F.length("line")).select("place", *hashes)
     earliest = F.min("place").alias("first"), F.any_value("pieces").alias("pieces")
-    distinct = stored(lines.groupBy("digest").agg(*earliest, F.count("*").alias("copies")))
-
-    copied = distinct.where("copies > 1").drop("pieces")
-    copies = join_counted(lines.drop("pieces"), copied, "digest", "copies").where("place > first")
-    edited = _edited_copies(_with_shared_piece(worded, distinct), max_edits)
+    count = F.count("*").alias("copies")
+    with (
+        stored_briefly(hashed) as lines,
+        stored_briefly(lines.groupBy("digest").agg(*earliest, count)) as distinct,
+    ):
+        copied = distinct.where("copies > 1").drop("pieces")
+        matched = join_counted(lines.drop("pieces"), copied, "digest", "copies")
+        copies = stored(matched.where("place > first").select("place"))
+        candidates = _with_shared_piece(worded, distinct)
+
+    edited = _edited_copies(candidates, max_edits)
     repeats = copies.select("place.*", F.lit(False).alias("edited")).unionByName(
         edited.select("place.*", F.lit(True).alias("edited"))
     )
@@ -99,7 +107,7 @@ def _with_repeats(docs: DataFrame, max_edits: int) -> DataFrame:
         F.sort_array(F.collect_set("line_no")).alias("removed_lines"),
         F.count_if("edited").alias("n_edited"),
     )
-    return keyed_rows(docs).join(stored(by_document), "doc", "left")
+    return left_join_filtered(keyed_rows(docs), stored(by_document), "doc")
 
 
 def _pieces(max_edits: int) -> Column:

@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 from hourcast.llm.batches import map_batches, offsets_of, small_batches
 from hourcast.llm.bit_slices import close_pairs
 from hourcast.llm.components import connected_components
-from hourcast.llm.frames import join_counted, keyed_rows, keyed_texts, stored
+from hourcast.llm.frames import join_counted, keyed_rows, keyed_texts, split_by_keys, stored
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -63,12 +63,19 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep exactly one row of each group, with all its columns: one that has the component's id."""
+    """Keep exactly one row of each group, with all its columns: one that has the component's id.
+
+    Few texts are shuffled besides those of the documents that lose a row.
+    """
     grouped = _with_leaders(docs, shingle_words, max_distance, BUCKET_SIZE)
-    leaders = stored(grouped.where(F.col("doc") == F.col("leader")).select("doc"))
+    leads = F.bool_or(F.col("doc") == F.col("leader")).alias("leads")
+    counted = grouped.groupBy("doc").agg(leads, F.count("*").alias("n_rows"))
+    losing = stored(counted.where("n_rows > 1 OR NOT leads"))
+    doubtful, others = split_by_keys(keyed_rows(docs), losing, "doc")
     repeats = Window.partitionBy("doc").orderBy(F.xxhash64(F.col("row").cast("string")))
-    once = keyed_rows(docs).withColumn("copy", F.row_number().over(repeats)).where("copy = 1")
-    return once.join(leaders, "doc", "left_semi").select("row.*")
+    once = doubtful.withColumn("copy", F.row_number().over(repeats)).where("copy = 1")
+    leaders = once.drop("copy").join(losing.where("NOT leads"), "doc", "left_anti")
+    return others.unionByName(leaders).select("row.*")
 
 
 def spanning_links(distinct: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
