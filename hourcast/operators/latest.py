@@ -26,19 +26,23 @@ def decide_hours(
     masks: Sequence[str] = ("hours",),
     colocate: Sequence[str] = (),
     lowest: bool = False,
+    hot_keys: bool = True,
 ) -> DataFrame:
     """Narrow each day piece to the hours that no higher-ranked piece of its key covers.
 
     Pieces left without an hour are dropped. Of pieces with equal masks only the newest can win,
     so these are reduced first. A day has 300 different intervals, which bounds the window that
-    follows whatever the number of versions.
+    follows whatever the number of versions. Without ``hot_keys`` that is left out, which saves a
+    shuffle and a sort of each input partition.
 
     Each column in ``masks`` is a contest of its own. ``colocate`` names some of the keys, or
     ``day``, to partition the result by, so that later steps on them need no further shuffle. With
     ``lowest`` the lowest rank wins.
     """
     contest = [*keys, "day", "phase"]
-    contenders = newest_per_key(pieces, [*contest, *masks], rank, lowest=lowest)
+    contenders = pieces
+    if hot_keys:
+        contenders = newest_per_key(pieces, [*contest, *masks], rank, lowest=lowest)
     if colocate:
         contenders = contenders.repartition(*colocate)
     in_order = _best_first(contest, rank, lowest)

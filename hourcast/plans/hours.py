@@ -7,6 +7,7 @@ hours*: the same validity covers 05:00, 06:00 and 07:00. Both are held as day pi
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hourcast.functions import utc
 from hourcast.operators.day_pieces import cut_into_days, expand_hours
@@ -16,12 +17,22 @@ from hourcast.plans.bulletins import IS_USABLE, RANK, with_times, with_validity,
 STATION = ("station_id",)
 STATION_DAY = ("station_id", "day")
 
+# A hub is one of the busiest stations. Its bulletins are too many to send to one task as they are.
+HUB_BULLETINS = 10_000
+_MOST_HUBS = 1000
+
 
 def with_station(rows: DataFrame) -> DataFrame:
     """The rows that name a station. Codes are compared exactly as written."""
     return rows.where("station_id IS NOT NULL")
 
 
+def hubs(bulletins: DataFrame) -> DataFrame:
+    """The ``station_id`` of each hub. They are few enough to broadcast."""
+    sizes = with_station(bulletins).groupBy("station_id").count().where(f"count > {HUB_BULLETINS}")
+    return sizes.orderBy(F.desc("count"), "station_id").limit(_MOST_HUBS).select("station_id")
+
+
 def grid_pieces(bulletins: DataFrame) -> DataFrame:
     """The grid hours of all usable bulletins. Wind and clouds are still texts."""
     return cut_into_days(with_times(bulletins), "valid_from", "valid_to", keep=IS_USABLE)

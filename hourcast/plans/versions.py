@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hourcast.functions import utc
 from hourcast.operators.day_pieces import expand_hours, explode_bits, hours_from
 from hourcast.operators.latest import decide_hours
-from hourcast.operators.reuse import filter_once
+from hourcast.operators.reuse import evaluate_once, filter_once
 from hourcast.plans.bulletins import (
     HOURS_COVERED,
     IS_TEMPORARY,
@@ -22,6 +22,7 @@ from hourcast.plans.hours import (
     current_forecast,
     grid_pieces,
     grid_winners,
+    hubs,
     with_station,
 )
 from hourcast.plans.summary import MEASURES, with_measures
@@ -29,11 +30,10 @@ from hourcast.plans.summary import MEASURES, with_measures
 _HOUR_MICROS = 3_600_000_000
 
 # The issues of a hub, one of the busiest stations, are put in order in separate periods of time.
-HUB_BULLETINS = 10_000
-_MOST_HUBS = 1000
 _PERIOD_SECONDS = 120
 
 _STRETCH = (*STATION_DAY, "period")
+_COVERING = "filter(pieces, piece -> getbit(piece.hours, hour_of_day) = 1)"
 
 
 def as_known_ahead(bulletins: DataFrame, lead_hours: int = 6) -> DataFrame:
@@ -61,7 +61,8 @@ def as_known_ahead(bulletins: DataFrame, lead_hours: int = 6) -> DataFrame:
 
 def revision_history(bulletins: DataFrame) -> DataFrame:
     """One row per station, clock hour and issue, with when it was superseded and what changed."""
-    return _in_order(_issues(bulletins), "seq", "wind_direction").select(
+    of_hubs, of_others = (_in_order(part, "seq", "wind_direction") for part in _issues(bulletins))
+    return of_hubs.unionByName(of_others).select(
         "station_id",
         "hour_label",
         "version_no",
@@ -81,15 +82,12 @@ def stability(bulletins: DataFrame) -> DataFrame:
     its revisions travel beyond the range that they span, per issue between the first and the last.
     Revisions that only go one way score 0; the other hours are ``reversed_hours``.
     """
+    of_hubs, of_others = map(_courses, _issues(bulletins))
     return (
-        _in_order(filter_once(_issues(bulletins), F.expr("wind_speed IS NOT NULL")))
-        .withColumn("step", F.abs("speed_change"))
-        .groupBy(*STATION_DAY, "hour")
-        .agg(
-            F.expr("count(*) AS issues"),
-            F.expr("double(sum(step) - max(wind_speed) + min(wind_speed)) AS detour"),
-        )
+        of_others.drop("period", "first_speed", "last_speed")
+        .unionByName(_across_periods(of_hubs))
         .where("issues >= 3")
+        .withColumn("detour", F.expr("(travel - highest + lowest) / 10"))
         .groupBy("station_id", utc.month_of_day("day").alias("year_month"))
         .agg(
             F.expr("count(*) AS hour_count"),
@@ -100,21 +98,64 @@ def stability(bulletins: DataFrame) -> DataFrame:
     )
 
 
-def _issues(bulletins: DataFrame) -> DataFrame:
-    """The clock hours for which each bulletin stands for its issue, partitioned by ``_STRETCH``.
+def _courses(issues: DataFrame) -> DataFrame:
+    """One row per stretch and hour, with the course that its speeds take, in tenths of a knot."""
+    known = filter_once(issues, F.expr("wind_speed IS NOT NULL"))
+    stretches = _stretches(known.selectExpr("*", "int(wind_speed * 10) AS tenths"), "tenths")
+    hours = explode_bits(stretches, "hours", "hour_of_day")
+    steps = "transform(speeds, (speed, place) -> abs(speed - speeds[greatest(place - 1, 0)]))"
+    return evaluate_once(hours, "speeds", F.expr(f"{_COVERING}.tenths")).selectExpr(
+        *_STRETCH,
+        "hour_of_day",
+        "size(speeds) AS issues",
+        f"aggregate({steps}, 0L, (travel, step) -> travel + step) AS travel",
+        "array_min(speeds) AS lowest",
+        "array_max(speeds) AS highest",
+        "speeds[0] AS first_speed",
+        "element_at(speeds, -1) AS last_speed",
+    )
+
+
+def _across_periods(courses: DataFrame) -> DataFrame:
+    """Join up the courses that a hub's hour takes in successive periods."""
+    before = f"PARTITION BY {', '.join(STATION_DAY)}, hour_of_day ORDER BY period"
+    return (
+        courses.withColumn("step", F.expr(f"abs(first_speed - lag(last_speed) OVER ({before}))"))
+        .groupBy(*STATION_DAY, "hour_of_day")
+        .agg(
+            F.expr("sum(issues) AS issues"),
+            F.expr("sum(travel + coalesce(step, 0)) AS travel"),
+            F.expr("min(lowest) AS lowest"),
+            F.expr("max(highest) AS highest"),
+        )
+    )
+
+
+def _issues(bulletins: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The clock hours for which each bulletin stands for its issue: at hubs, and elsewhere.
 
     That is the issue's bulletin latest in the input, so resends add nothing, and an hour has at
     most one bulletin per second of issue. Only hubs have a ``period``, which thus holds 120 issues
-    at most.
+    at most, and only their resends are dropped ahead of the shuffle. A task has whole stretches.
     """
-    sizes = with_station(bulletins).groupBy("station_id").count().where(f"count > {HUB_BULLETINS}")
-    busiest = sizes.orderBy(F.desc("count"), "station_id").limit(_MOST_HUBS)
-    hubs = busiest.select("station_id", F.lit(_PERIOD_SECONDS).alias("seconds"))
-    marked = bulletins.join(F.broadcast(hubs), "station_id", "left")
-    period = "unix_seconds(issue_time) DIV seconds AS period"
-    pieces = clock_pieces(marked, need_issue_time=True).selectExpr("* EXCEPT (seconds)", period)
-    issue = (*STATION, "period", "issue_time")
-    return with_wind(decide_hours(pieces, issue, ("seq",), colocate=_STRETCH))
+    busiest = F.broadcast(hubs(bulletins))
+    of_hubs, of_others = (
+        clock_pieces(bulletins.join(busiest, "station_id", side), need_issue_time=True)
+        for side in ("left_semi", "left_anti")
+    )
+    timed = of_hubs.selectExpr("*", f"unix_seconds(issue_time) DIV {_PERIOD_SECONDS} AS period")
+    issue = (*STATION, "issue_time")
+    by_period = decide_hours(timed, (*issue, "period"), ("seq",), colocate=_STRETCH)
+    by_day = decide_hours(of_others, issue, ("seq",), colocate=STATION_DAY, hot_keys=False)
+    return with_wind(by_period), with_wind(by_day).selectExpr("*", "bigint(NULL) AS period")
+
+
+def _stretches(issues: DataFrame, *carried: str) -> DataFrame:
+    """One row per stretch, with its ``pieces`` and their ``carried`` columns in order of issue."""
+    piece = F.struct("issue_time", "hours", *carried)
+    return issues.groupBy(*_STRETCH, "phase").agg(
+        F.expr("bit_or(hours) AS hours"), F.sort_array(F.collect_list(piece)).alias("pieces")
+    )
 
 
 def _in_order(issues: DataFrame, *carried: str) -> DataFrame:
@@ -123,14 +164,11 @@ def _in_order(issues: DataFrame, *carried: str) -> DataFrame:
     Issues are put in order while they are still pieces, so the hours are never sorted or held. An
     hour keeps its issue's time, its speed and the ``carried`` columns.
     """
-    piece = F.struct("issue_time", "hours", "wind_speed", *carried)
-    stretches = issues.groupBy(*_STRETCH, "phase").agg(
-        F.expr("bit_or(hours) AS hours"), F.sort_array(F.collect_list(piece)).alias("pieces")
-    )
+    stretches = _stretches(issues, "wind_speed", *carried)
     hours = expand_hours(stretches.join(_surroundings(issues), list(_STRETCH), "left")).withColumns(
         {
             "around": F.expr("around[hour_of_day]"),
-            "covering": F.expr("filter(pieces, piece -> getbit(piece.hours, hour_of_day) = 1)"),
+            "covering": F.expr(_COVERING),
         }
     )
     speed_before = "if(place = 0, around.last_speed, get(covering, place - 1).wind_speed)"
