@@ -1,6 +1,6 @@
 """Tell the rows that a join can affect from those that it can't, without shuffling either."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.operators.reuse import evaluate_once
@@ -18,6 +18,16 @@ def split_by_bloom_filter(
     many 64-bit ``cells``. Beyond some tens of keys per cell it passes nearly every row, which costs
     time but no correctness.
     """
+    probed, passes = probe_bloom_filter(rows, keys, key, *more, cells=cells)
+    possible, others = (probed.where(side).select(*rows.columns) for side in (passes, ~passes))
+    # Otherwise Catalyst would move a later join, and its shuffle, ahead of the filter.
+    return evaluate_once(possible, key, F.col(key)), others
+
+
+def probe_bloom_filter(
+    rows: DataFrame, keys: DataFrame, key: str, *more: str, cells: int = FILTER_CELLS
+) -> tuple[DataFrame, Column]:
+    """All rows with their cell of the filter, and the test whether a key may be among ``keys``."""
     hashed = f"xxhash64({', '.join((key, *more))})"
     cell = F.expr(f"pmod({hashed}, {cells})")
     bits = F.expr(
@@ -25,7 +35,4 @@ def split_by_bloom_filter(
     )
     filled = keys.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_cell_bits"))
     probed = rows.withColumn("_cell", cell).join(F.broadcast(filled), "_cell", "left")
-    passes = F.col("_cell_bits").bitwiseAND(bits).eqNullSafe(bits)
-    possible, others = (probed.where(side).select(*rows.columns) for side in (passes, ~passes))
-    # Otherwise Catalyst would move a later join, and its shuffle, ahead of the filter.
-    return evaluate_once(possible, key, F.col(key)), others
+    return probed, F.col("_cell_bits").bitwiseAND(bits).eqNullSafe(bits)

@@ -18,6 +18,18 @@ def newest_per_key(
     return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
 
 
+def newest_numbers(rows: DataFrame, keys: Sequence[str], time: str, number: str) -> DataFrame:
+    """Each key's latest ``time``, in whole seconds, with the highest integer ``number`` it has.
+
+    These are the columns of the row that :func:`newest_per_key` picks. Packed into one decimal they
+    fit a hash aggregate, so a task holds an entry per key instead of sorting all its rows.
+    """
+    seconds = f"CAST(coalesce(unix_seconds({time}), {-(10**13)}) AS DECIMAL(14, 0))"
+    rank = F.expr(f"{seconds} * {10**20} + coalesce({number}, {-(10**19)})")
+    ranked = rows.withColumn("_rank", rank).groupBy(*keys)
+    return ranked.agg(F.max(time).alias(time), F.max_by(number, "_rank").alias(number))
+
+
 def decide_hours(
     pieces: DataFrame,
     keys: Sequence[str],

@@ -6,6 +6,7 @@ bulletin wins an hour, so the other two are usually typed afterwards, for the wi
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from hourcast.functions import clouds, parsing, utc
 from hourcast.operators.latest import newest_per_key
@@ -49,6 +50,11 @@ TYPED_COLUMNS = (
 )
 
 
+def is_numbered(bulletins: DataFrame) -> bool:
+    """Whether ``seq`` is an integer, and not a line's place among files."""
+    return isinstance(bulletins.schema["seq"].dataType, IntegralType)
+
+
 def with_validity(bulletins: DataFrame) -> DataFrame:
     """Add the timestamps ``valid_from`` and ``valid_to``; the raw columns stay as they are."""
     return bulletins.withColumns(

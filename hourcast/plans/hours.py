@@ -6,13 +6,23 @@ hours*: the same validity covers 05:00, 06:00 and 07:00. Both are held as day pi
 :mod:`hourcast.operators.day_pieces`).
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions import utc
+from hourcast.operators.bloom import probe_bloom_filter
 from hourcast.operators.day_pieces import cut_into_days, expand_hours
-from hourcast.operators.latest import decide_hours
-from hourcast.plans.bulletins import IS_USABLE, RANK, with_times, with_validity, with_wind
+from hourcast.operators.latest import decide_hours, newest_numbers
+from hourcast.plans.bulletins import (
+    IS_USABLE,
+    RANK,
+    is_numbered,
+    with_times,
+    with_validity,
+    with_wind,
+)
 
 STATION = ("station_id",)
 STATION_DAY = ("station_id", "day")
@@ -45,6 +55,37 @@ def clock_pieces(bulletins: DataFrame, *, need_issue_time: bool = False) -> Data
     return cut_into_days(timed, "valid_from", "valid_to", keep=keep, on_clock=True)
 
 
+def station_winners(
+    bulletins: DataFrame,
+    cut: Callable[[DataFrame], DataFrame],
+    *,
+    masks: Sequence[str] = ("hours",),
+    colocate: Sequence[str] = STATION_DAY,
+) -> DataFrame:
+    """The pieces that ``cut`` makes of the bulletins, with the hours they win at their station.
+
+    A first pass over a few columns finds the winners at hubs, so that their losers can be dropped
+    as they are read. No task then has to sort its share of the input, however large that is.
+    """
+    bulletins = with_station(bulletins)
+    if not is_numbered(bulletins):
+        return decide_hours(cut(bulletins), STATION, RANK, masks=masks, colocate=colocate)
+    busiest = F.broadcast(hubs(bulletins).toDF("_hub"))
+    marked = bulletins.join(busiest, F.expr("station_id = _hub"), "left")
+    winning = _winning_numbers(cut(marked.where("_hub IS NOT NULL")), STATION, masks)
+    probed, may_win = probe_bloom_filter(marked, winning, "seq")
+    left = probed.where(F.isnull("_hub") | may_win).select(*bulletins.columns)
+    return decide_hours(cut(left), STATION, RANK, masks=masks, colocate=colocate, hot_keys=False)
+
+
+def _winning_numbers(
+    pieces: DataFrame, keys: Sequence[str], masks: Sequence[str] = ("hours",)
+) -> DataFrame:
+    """The ``seq`` of each piece that wins an hour. The calendar bounds what a key takes."""
+    newest = newest_numbers(pieces, [*keys, "day", "phase", *masks], *RANK)
+    return decide_hours(newest, keys, RANK, masks=masks, hot_keys=False).select("seq")
+
+
 def grid_winners(bulletins: DataFrame, *, per_station: bool) -> DataFrame:
     """The grid hours that each bulletin wins, against its own station's bulletins or all."""
     if per_station:

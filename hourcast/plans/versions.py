@@ -23,6 +23,7 @@ from hourcast.plans.hours import (
     grid_pieces,
     grid_winners,
     hubs,
+    station_winners,
     with_station,
 )
 from hourcast.plans.summary import MEASURES, with_measures
@@ -44,10 +45,10 @@ def as_known_ahead(bulletins: DataFrame, lead_hours: int = 6) -> DataFrame:
     """
     arrival_hour = f"(arrival + pmod(-arrival, {_HOUR_MICROS})) DIV {_HOUR_MICROS}"
     arrived = bulletins.withColumn("arrival", F.unix_micros(utc.as_instant("received_at")))
-    pieces = clock_pieces(arrived).withColumns(
-        {"in_hindsight": F.col("hours"), "hours": hours_from(f"{arrival_hour} + {lead_hours}")}
+    masks = {"in_hindsight": F.col("hours"), "hours": hours_from(f"{arrival_hour} + {lead_hours}")}
+    winners = station_winners(
+        arrived, lambda rows: clock_pieces(rows).withColumns(masks), masks=tuple(masks)
     )
-    winners = decide_hours(pieces, STATION, RANK, masks=("hours", "in_hindsight"))
     return expand_hours(with_clouds(with_wind(winners.where("hours != 0")))).selectExpr(
         "station_id",
         "hour_label",

@@ -1,7 +1,10 @@
 """A task that reads a file it can't split doesn't hold it. All input is made up for the tests."""
 
+from itertools import combinations, product
+
 import pytest
 
+from hourcast.operators import latest
 from hourcast.plans import hours
 from hourcast.queries import catalog
 from tests.made_up import write_data_folder
@@ -35,6 +38,7 @@ def sorted_while_reading(rows):
     [
         "forecast_stability",
         "forecast_revision_history",
+        "fixed_lead_forecast",
     ],
 )
 def test_a_query_does_not_sort_its_input(spark, large_dir, name):
@@ -45,8 +49,18 @@ def test_a_query_does_not_sort_its_input(spark, large_dir, name):
     "name",
     [
         "forecast_stability",
+        "fixed_lead_forecast",
     ],
 )
 def test_rows_do_not_depend_on_which_stations_are_hubs(spark, sample_dir, monkeypatch, name):
     monkeypatch.setattr(hours, "HUB_BULLETINS", 200)
     assert_same_rows(catalog()[name](spark, sample_dir).toArrow(), stated(name, sample_dir))
+
+
+def test_packed_ranks_keep_their_order_at_the_extremes(spark):
+    ranks = product([None, -62_135_596_800, -1, 0, 253_402_300_799], [None, -(2**63), 0, 2**63 - 1])
+    pairs = [(key, *rank) for key, pair in enumerate(combinations(ranks, 2)) for rank in pair]
+    rows = spark.createDataFrame(pairs, "key INT, seconds BIGINT, seq BIGINT")
+    timed = rows.selectExpr("key", "timestamp_seconds(seconds) AS issued", "seq")
+    newest = latest.newest_numbers(timed, ["key"], "issued", "seq")
+    assert sorted(newest.selectExpr("key", "unix_seconds(issued)", "seq").collect()) == pairs[1::2]
