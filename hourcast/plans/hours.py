@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions import utc
-from hourcast.operators.bloom import probe_bloom_filter
+from hourcast.operators.bloom import probe_bloom_filter, split_by_bloom_filter
 from hourcast.operators.day_pieces import cut_into_days, expand_hours
 from hourcast.operators.latest import decide_hours, newest_numbers
 from hourcast.plans.bulletins import (
@@ -78,6 +78,17 @@ def station_winners(
     return decide_hours(cut(left), STATION, RANK, masks=masks, colocate=colocate, hot_keys=False)
 
 
+def overall_winners(bulletins: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The grid hours that each bulletin wins against those of all stations with the same ``keys``.
+
+    A first pass over the times finds the winners, so hardly any other bulletin is sorted.
+    """
+    if is_numbered(bulletins):
+        winning = _winning_numbers(grid_pieces(bulletins), keys)
+        bulletins, _ = split_by_bloom_filter(bulletins, winning, "seq")
+    return decide_hours(grid_pieces(bulletins), keys, RANK)
+
+
 def _winning_numbers(
     pieces: DataFrame, keys: Sequence[str], masks: Sequence[str] = ("hours",)
 ) -> DataFrame:

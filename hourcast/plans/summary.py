@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.operators.day_pieces import cut_into_days, expand_hours
-from hourcast.operators.latest import decide_hours
 from hourcast.plans.bulletins import IS_USABLE, RANK, layer_rows, with_clouds, with_times, with_wind
-from hourcast.plans.hours import grid_pieces, grid_winners
+from hourcast.plans.hours import grid_winners, overall_winners
 
 # The four published measures, from the one bulletin that wins an hour.
 _MEASURE_SQL = {
@@ -46,7 +45,7 @@ def summarise_by_day(bulletins: DataFrame, *, per_station: bool) -> DataFrame:
 
 def summarise_each(bulletins: DataFrame, group: str) -> DataFrame:
     """The summary of all stations together, decided separately for each value of ``group``."""
-    return expand_hours(with_measures(decide_hours(grid_pieces(bulletins), [group], RANK)))
+    return expand_hours(with_measures(overall_winners(bulletins, [group])))
 
 
 def winners_with_candidates(bulletins: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 from itertools import combinations, product
 
 import pytest
+from pyspark.sql import DataFrame
 
+from hourcast.jobs import publishing
 from hourcast.operators import latest
 from hourcast.plans import hours
 from hourcast.queries import catalog
@@ -64,3 +66,21 @@ def test_packed_ranks_keep_their_order_at_the_extremes(spark):
     timed = rows.selectExpr("key", "timestamp_seconds(seconds) AS issued", "seq")
     newest = latest.newest_numbers(timed, ["key"], "issued", "seq")
     assert sorted(newest.selectExpr("key", "unix_seconds(issued)", "seq").collect()) == pairs[1::2]
+
+
+@pytest.mark.parametrize(
+    ("name", "owner", "step"),
+    [
+        ("summary_append_runs", publishing, "checkpointed"),
+    ],
+)
+def test_a_job_does_not_sort_its_input(spark, large_dir, monkeypatch, name, owner, step):
+    held, run = [], getattr(owner, step)
+
+    def watched(*given):
+        held.extend(sorted_while_reading(rows) for rows in given if isinstance(rows, DataFrame))
+        return run(*given)
+
+    monkeypatch.setattr(owner, step, watched)
+    assert_same_rows(catalog()[name](spark, large_dir).toArrow(), stated(name, large_dir))
+    assert max(held) < ONE_PAGE
