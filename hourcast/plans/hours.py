@@ -105,14 +105,19 @@ def grid_winners(bulletins: DataFrame, *, per_station: bool) -> DataFrame:
     return decide_hours(grid_pieces(bulletins), (), RANK)
 
 
-def current_forecast(bulletins: DataFrame) -> DataFrame:
+def current_forecast(bulletins: DataFrame, *, read_once: bool = False) -> DataFrame:
     """The clock hours that each bulletin wins at its station, with typed wind.
 
     This is what the reports take as ``forecast``; cache or store it to feed several of them. It
     has at most 24 rows per station and day, however often a station re-issues, so it is safe to
     partition by station, and reports per station then need no shuffle of their own.
+
+    With ``read_once`` there is a single scan, which a later filter on stations narrows. Each task
+    then sorts what it reads, so that suits reports that leave out the long cloud texts.
     """
-    return with_wind(decide_hours(clock_pieces(bulletins), STATION, RANK, colocate=STATION))
+    if read_once:
+        return with_wind(decide_hours(clock_pieces(bulletins), STATION, RANK, colocate=STATION))
+    return with_wind(station_winners(bulletins, clock_pieces, colocate=STATION))
 
 
 def validity_pieces(bulletins: DataFrame) -> DataFrame:

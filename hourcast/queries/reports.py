@@ -60,7 +60,7 @@ def nearest_alternate_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's share of hours by direction sector and speed band."""
-    return stations.wind_rose(_forecast(spark, data_dir))
+    return stations.wind_rose(current_forecast(read_bulletins(spark, data_dir), read_once=True))
 
 
 def cloud_base_profile(spark: SparkSession, data_dir: str) -> DataFrame:
