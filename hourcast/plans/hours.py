@@ -100,8 +100,7 @@ def _winning_numbers(
 def grid_winners(bulletins: DataFrame, *, per_station: bool) -> DataFrame:
     """The grid hours that each bulletin wins, against its own station's bulletins or all."""
     if per_station:
-        pieces = grid_pieces(with_station(bulletins))
-        return decide_hours(pieces, STATION, RANK, colocate=STATION_DAY)
+        return station_winners(bulletins, grid_pieces)
     return decide_hours(grid_pieces(bulletins), (), RANK)
 
 

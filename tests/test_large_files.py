@@ -9,6 +9,7 @@ from hourcast.jobs import publishing
 from hourcast.operators import latest
 from hourcast.plans import hours
 from hourcast.queries import catalog
+from hourcast.storage.tables import Table
 from tests.made_up import write_data_folder
 from tests.plain_sql import assert_same_rows, stated
 from tests.test_footprint import network
@@ -54,6 +55,7 @@ def test_a_query_does_not_sort_its_input(spark, large_dir, name):
         "forecast_stability",
         "fixed_lead_forecast",
         "clock_hour_forecast",
+        "station_hourly_summary",
     ],
 )
 def test_rows_do_not_depend_on_which_stations_are_hubs(spark, sample_dir, monkeypatch, name):
@@ -74,6 +76,7 @@ def test_packed_ranks_keep_their_order_at_the_extremes(spark):
     ("name", "owner", "step"),
     [
         ("summary_append_runs", publishing, "checkpointed"),
+        ("station_hourly_summary", Table, "replace_partitions"),
     ],
 )
 def test_a_job_does_not_sort_its_input(spark, large_dir, monkeypatch, name, owner, step):
