@@ -34,8 +34,8 @@ log = logging.getLogger(__name__)
 def publish_hourly_summary(spark: SparkSession, source: str, table: str) -> SummaryTable:
     """Append one row per hour, decided over all stations together, and compact the table.
 
-    Every run adds its rows, so give each run new bulletins only. The source is read once. It may
-    also be JSON Lines under the feed's keys, as for ``publish-files``.
+    Every run adds its rows, so give each run new bulletins only. The source may also be JSON
+    Lines under the feed's keys, as for ``publish-files``.
     """
     if holds_feed_records(spark, source):
         return publish_file_summary(spark, source, table)

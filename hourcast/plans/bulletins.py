@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from hourcast.functions import clouds, parsing, utc
-from hourcast.operators.latest import newest_per_key
+from hourcast.operators.bloom import split_by_bloom_filter
+from hourcast.operators.latest import newest_numbers, newest_per_key
 from hourcast.operators.numbering import number_rows
 from hourcast.operators.reuse import evaluate_once, filter_once
 from hourcast.sources.schemas import BULLETIN_TEXTS
@@ -124,11 +125,15 @@ def newest_per_validity(bulletins: DataFrame) -> DataFrame:
 
     What is left gives the same summary of all stations together, and all unusable bulletins stay.
     The usable ones are bounded by the calendar, so the result is cheap to keep for several writes.
+    A first pass over the times finds them, so hardly any other bulletin is sorted.
     """
-    checked = with_validity(bulletins).withColumns(
-        {"_issued": parsing.parse_time("issue_time"), "_own": F.expr(f"if({IS_USABLE}, NULL, seq)")}
-    )
-    newest = newest_per_key(checked, ("valid_from", "valid_to", "_own"), ("_issued", "seq"))
+    keys, rank = ("valid_from", "valid_to", "_own"), ("_issued", "seq")
+    own = F.expr(f"if({IS_USABLE}, NULL, seq)")
+    added = {"_issued": parsing.parse_time("issue_time"), "_own": own}
+    if is_numbered(bulletins):
+        staying = newest_numbers(with_validity(bulletins).withColumns(added), keys, *rank)
+        bulletins, _ = split_by_bloom_filter(bulletins, staying, "seq")
+    newest = newest_per_key(with_validity(bulletins).withColumns(added), keys, rank)
     return newest.select(*bulletins.columns)
 
 

@@ -78,6 +78,7 @@ def test_packed_ranks_keep_their_order_at_the_extremes(spark):
         ("summary_append_runs", publishing, "checkpointed"),
         ("station_hourly_summary", Table, "replace_partitions"),
         ("summary_period_read", Table, "replace_partitions"),
+        ("hourly_summary", publishing, "cached"),
     ],
 )
 def test_a_job_does_not_sort_its_input(spark, large_dir, monkeypatch, name, owner, step):
