@@ -101,7 +101,7 @@ def grid_winners(bulletins: DataFrame, *, per_station: bool) -> DataFrame:
     """The grid hours that each bulletin wins, against its own station's bulletins or all."""
     if per_station:
         return station_winners(bulletins, grid_pieces)
-    return decide_hours(grid_pieces(bulletins), (), RANK)
+    return overall_winners(bulletins)
 
 
 def current_forecast(bulletins: DataFrame, *, read_once: bool = False) -> DataFrame:

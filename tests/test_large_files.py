@@ -43,6 +43,7 @@ def sorted_while_reading(rows):
         "forecast_revision_history",
         "fixed_lead_forecast",
         "clock_hour_forecast",
+        "hour_layers",
     ],
 )
 def test_a_query_does_not_sort_its_input(spark, large_dir, name):
