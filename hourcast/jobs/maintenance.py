@@ -111,6 +111,8 @@ def migrate_legacy_table(spark: SparkSession, source: str, table: str) -> Summar
     """
     last_runs = (
         scan_legacy_hours(spark, source)
+        # An hour has few rows. Reducing them ahead of the shuffle would sort all that a task reads.
+        .repartition("station_id", "hour_label")
         .groupBy("station_id", "hour_label")
         .agg(
             F.max(F.struct("run_id", *MEASURES)).alias("last_run"),

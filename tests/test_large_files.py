@@ -21,8 +21,11 @@ ONE_PAGE = 1.5e6
 
 @pytest.fixture(scope="module")
 def large_dir(tmp_path_factory):
-    """A thousand stations' bulletins in a single row group."""
-    return write_data_folder(tmp_path_factory.mktemp("large"), files=1, bulletins=network(24_000))
+    """A thousand stations' bulletins, and as many old hours, each in a single row group."""
+    old = {"run_id": 1, "hour_label": "2024-09-01 00:00:00"}
+    legacy = [old | {"station_id": str(number)} for number in range(24_000)]
+    folder = tmp_path_factory.mktemp("large")
+    return write_data_folder(folder, files=1, bulletins=network(24_000), legacy_hours=legacy)
 
 
 def reads_files(step):
@@ -80,6 +83,7 @@ def test_packed_ranks_keep_their_order_at_the_extremes(spark):
         ("station_hourly_summary", Table, "replace_partitions"),
         ("summary_period_read", Table, "replace_partitions"),
         ("hourly_summary", publishing, "cached"),
+        ("summary_month_backfill", Table, "replace_partitions"),
     ],
 )
 def test_a_job_does_not_sort_its_input(spark, large_dir, monkeypatch, name, owner, step):
