@@ -12,6 +12,7 @@ from hourcast.plans import coverage
 from hourcast.plans.bulletins import layers, typed
 from hourcast.plans.hours import spine
 from hourcast.plans.summary import day_documents, summarise, winner_layers
+from hourcast.session import partitioned_write
 from hourcast.sources.inputs import scan_bulletins
 from hourcast.storage.releases import swapping_in
 from hourcast.storage.tables import Table
@@ -60,6 +61,7 @@ def read_period(spark: SparkSession, table: str, start: str, end: str) -> DataFr
     return numbered.select("row_no", *STATION_HOUR_COLUMNS)
 
 
+@partitioned_write()
 def export_station_days(
     spark: SparkSession, source: str, folder: str, *, compression: str = "gzip"
 ) -> None:

@@ -1,6 +1,7 @@
 """The Spark session that the command line uses, and the folder that all executors share."""
 
 import tempfile
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -21,6 +22,13 @@ _TASK_SHARES = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
+# A task keeps a file open for each of a few partitions, instead of sorting all its rows by them.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
+_writes_lock = threading.Lock()
+_running_writes: set[object] = set()
+_set_for_writes: list[tuple[SparkSession, str]] = []
+
 
 def build_session(
     name: str = "hourcast", settings: Mapping[str, str] | None = None
@@ -47,6 +55,33 @@ def defaulting(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(key)
 
 
+@contextmanager
+def partitioned_write() -> Iterator[None]:
+    """Keep the setting of another thread's :func:`unsorted_write` until this block has ended too.
+
+    Spark reads it both to plan a write and to run it, and fails if it is taken back in between.
+    """
+    write = object()
+    with _writes_lock:
+        _running_writes.add(write)
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            _running_writes.remove(write)
+            while _set_for_writes and not _running_writes:
+                spark, key = _set_for_writes.pop()
+                spark.conf.unset(key)
+
+
+@contextmanager
+def unsorted_write(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a write to a few partitions doesn't sort its rows."""
+    with partitioned_write():
+        _set_for_writes.extend((spark, key) for key in set_missing(spark, _WITHOUT_SORTING))
+        yield
+
+
 def keep_tasks_small(spark: SparkSession) -> None:
     """Limit the share of the data that one task gets, unless the deployment has done so.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.operators.numbering import number_rows
+from hourcast.session import partitioned_write
 from hourcast.sources.schemas import FEED_KEYS
 from hourcast.storage.folders import Folder
 
@@ -89,6 +90,7 @@ def stored_names(lines: DataFrame) -> DataFrame:
     return numbered.selectExpr("file_name", stored_name, "first_landed")
 
 
+@partitioned_write()
 def restore_feed_folder(lines: DataFrame, names: DataFrame, folder: str) -> None:
     """Write back those files of archived lines that :func:`stored_names` lists, into a new folder.
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from hourcast.functions.literals import is_one_of, sql_text
+from hourcast.session import partitioned_write
 from hourcast.storage import own_files
 from hourcast.storage.folders import Folder, fresh_name
 
@@ -95,6 +96,7 @@ class Table:
         return table
 
     @classmethod
+    @partitioned_write()
     def save_apart(cls, rows: DataFrame, by: str, names: Mapping[str, str]) -> dict[str, Self]:
         """Fill several tables in one pass. ``names`` has the table for each value of ``by``."""
         spark, schema = rows.sparkSession, rows.drop(by).schema
@@ -123,6 +125,7 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({self._declare(missing)})")
             self.schema = self.read().schema
 
+    @partitioned_write()
     def append(
         self, rows: DataFrame, *, evolve: bool = False, into: Collection | None = None
     ) -> None:
@@ -151,6 +154,7 @@ class Table:
         self._conform(rows).write.parquet(version)
         self._point_at(version)
 
+    @partitioned_write()
     def replace_partitions(self, rows: DataFrame, including: Collection = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and leave the files of the others alone.
 

@@ -8,15 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions import utc
-from hourcast.session import defaulting
+from hourcast.session import unsorted_write
 from hourcast.storage.folders import Folder
 from hourcast.storage.workspace import Workspace
 
 Result = TypeVar("Result")
 
-# A task keeps a file open for each of a few deliveries, instead of sorting all its rows by them.
-_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
-
 
 def replay(
     history: Mapping[str, DataFrame],
@@ -45,7 +42,7 @@ def replay(
     waiting = {inbox: workspace.path(f"waiting-{number}") for number, inbox in enumerate(history)}
     for inbox, rows in history.items():
         dealt = rows.withColumn("delivery", delivery)
-        with defaulting(spark, _WITHOUT_SORTING):
+        with unsorted_write(spark):
             dealt.write.partitionBy("delivery").parquet(waiting[inbox])
         Folder(spark, inbox).create()
 

@@ -1,15 +1,19 @@
 """A task that reads a file it can't split doesn't hold it. All input is made up for the tests."""
 
+from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations, product
+from threading import Event
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from hourcast.jobs import publishing
 from hourcast.operators import latest
 from hourcast.plans import hours
 from hourcast.queries import catalog
+from hourcast.sources.inputs import scan_bulletins
 from hourcast.storage.tables import Table
+from hourcast.streaming.replay import replay
 from tests.made_up import write_data_folder
 from tests.plain_sql import assert_same_rows, stated
 from tests.test_footprint import network
@@ -96,3 +100,28 @@ def test_a_job_does_not_sort_its_input(spark, large_dir, monkeypatch, name, owne
     monkeypatch.setattr(owner, step, watched)
     assert_same_rows(catalog()[name](spark, large_dir).toArrow(), stated(name, large_dir))
     assert max(held) < ONE_PAGE
+
+
+def test_a_replay_keeps_its_setting_for_a_running_write(spark, stored, table, monkeypatch):
+    setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    source, dealing, writing = stored(network(3)), Event(), Event()
+    history = scan_bulletins(spark, source)
+
+    def overlapping(self, path):
+        if "waiting-" in path:
+            dealing.set()
+            assert writing.wait(60)
+        else:
+            seen.append(spark.conf.get(setting))
+            writing.set()
+            replaying.result(60)
+            seen.append(spark.conf.get(setting))
+        write(self, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", overlapping)
+    with ThreadPoolExecutor(1) as pool:
+        replaying = pool.submit(replay, {f"{source}-inbox": history}, "received_at", lambda: None)
+        assert dealing.wait(60)
+        assert Table.save(history, table, "station_id").read().count() == 3
+    assert seen == ["8", "8"]
+    assert spark.conf.get(setting, None) is None
