@@ -82,7 +82,8 @@ def publish_feed_summary(spark: SparkSession, source: str, table: str) -> Summar
         rejected = feed.rejected_lines(parsed, lines.columns, need_station=True)
         Table.save(rejected.hint("rebalance"), f"{table}_quarantine")
         summary = ensure_summary(spark, table, *STATION_HOUR_COLUMNS, *RANK, "line_id", "file_name")
-        summary.replace(summary.pick(summarise_by_day(feed.as_bulletins(parsed), per_station=True)))
+        rows = summarise_by_day(feed.as_bulletins(parsed), per_station=True)
+        summary.replace(summary.pick(rows, dated=True))
     return summary
 
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourcast.functions import utc
 from hourcast.functions.literals import sql_text
 from hourcast.jobs.summary_tables import (
     DATE_OF_HOUR,
@@ -19,10 +20,11 @@ from hourcast.jobs.summary_tables import (
 )
 from hourcast.jobs.withdrawal import without_withdrawn
 from hourcast.operators.bloom import split_by_bloom_filter
+from hourcast.operators.day_pieces import expand_hours, expand_hours_by_date
 from hourcast.operators.upsert import upsert
 from hourcast.plans.bulletins import RANK
 from hourcast.plans.hours import covered_dates
-from hourcast.plans.summary import MEASURES, summarise_by_day
+from hourcast.plans.summary import MEASURES, summarise_by_day, winners_by_day
 from hourcast.sources.inputs import scan_bulletins, scan_legacy_hours
 from hourcast.storage.compaction import FileCounts, compact
 from hourcast.storage.tables import Table
@@ -98,9 +100,9 @@ def backfill_month(spark: SparkSession, source: str, table: str, month: str) ->
     if not re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])", month):
         raise ValueError(f"{month!r} is not a month of the form yyyy-MM.")
     summary = ensure_summary(spark, table, *STATION_HOUR_COLUMNS, *RANK)
-    rows = summarise_by_day(scan_bulletins(spark, source), per_station=True)
+    rows = summarise_by_day(scan_bulletins(spark, source), per_station=True, month=month)
     replaced = [value for value in summary.partitions() if value.startswith(month)]
-    summary.replace_partitions(summary.pick(rows.where(F.col("year_month") == month)), replaced)
+    summary.replace_partitions(summary.pick(rows, dated=True), replaced)
     return summary
 
 
@@ -137,18 +139,21 @@ def list_retired(spark: SparkSession, table: str) -> list[str]:
 
 def _merge(summary: SummaryTable, bulletins: DataFrame, load_id: str, on_match: str) -> None:
     per_station = summary.is_per_station()
-    fresh = summarise_by_day(bulletins, per_station=per_station)
-    rows = summary.pick(fresh.withColumn("load_id", F.lit(load_id)))
+    fresh = winners_by_day(bulletins, per_station=per_station).withColumn("load_id", F.lit(load_id))
     dates = [date for (date,) in covered_dates(bulletins, per_station=per_station).collect()]
 
     def merged(stored: DataFrame) -> DataFrame:
         if not per_station:
+            rows = summary.pick(expand_hours(fresh))
             return summary.gathered(upsert(stored, rows, ("hour_label",), on_match))
         # The hours of a station day that the table lacks need no join, and are in place already.
-        contested, new = split_by_bloom_filter(rows, stored, "station_id", DATE_OF_HOUR)
-        decided = upsert(stored, contested, ("station_id", "hour_label"), on_match)
+        fresh_days = fresh.withColumn("_date", utc.day_label("day"))
+        stored_days = stored.withColumn("_date", F.expr(DATE_OF_HOUR))
+        contested, new = split_by_bloom_filter(fresh_days, stored_days, "station_id", "_date")
+        rows = summary.pick(expand_hours(contested))
+        decided = upsert(stored, rows, ("station_id", "hour_label"), on_match)
         inserted = new.withColumn("change", F.lit("inserted"))
-        return summary.gathered(decided).unionByName(inserted, allowMissingColumns=True)
+        return expand_hours_by_date(inserted, among=summary.gathered(decided))
 
     summary.rewrite_days(dates, lambda stored: merged(stored).select(*stored.columns))
 

@@ -13,6 +13,7 @@ from hourcast.functions import utc
 from hourcast.functions.literals import is_one_of
 from hourcast.jobs.feed_hours import publish_file_summary
 from hourcast.jobs.summary_tables import (
+    BY_DAY,
     BY_MONTH,
     HOUR_COLUMNS,
     STATION_HOUR_COLUMNS,
@@ -59,7 +60,7 @@ def publish_station_summary(spark: SparkSession, source: str, table: str) -> Sum
 def store_station_summary(bulletins: DataFrame, table: str) -> SummaryTable:
     """Replace the table's rows. Each keeps its winner's rank, so later loads can compete for it."""
     summary = ensure_summary(bulletins.sparkSession, table, *STATION_HOUR_COLUMNS, *RANK)
-    summary.replace(summary.pick(summarise_by_day(bulletins, per_station=True)))
+    summary.replace(summary.pick(summarise_by_day(bulletins, per_station=True), dated=True))
     return summary
 
 
@@ -104,12 +105,16 @@ def append_station_summary(
     """
     rows = summarise_by_day(scan_bulletins(spark, source), per_station=True)
     further = [name.strip() for name in carry.split(",") if name.strip()]
-    return append_station_hours(rows.select(*STATION_HOUR_COLUMNS, *further), table)
+    carried = rows.select(*STATION_HOUR_COLUMNS, *further, *BY_DAY)
+    return append_station_hours(carried, table, dated=True)
 
 
-def append_station_hours(rows: DataFrame, table: str) -> SummaryTable:
-    """Append station summary rows; columns that the table lacks are added, and null in old rows."""
+def append_station_hours(rows: DataFrame, table: str, *, dated: bool = False) -> SummaryTable:
+    """Append station summary rows; columns that the table lacks are added, and null in old rows.
+
+    The month and day of ``dated`` rows only place them in the table's partitions.
+    """
     summary = ensure_summary(rows.sparkSession, table, *STATION_HOUR_COLUMNS, partition_by=BY_MONTH)
-    summary.widen(rows.schema)
-    summary.append(summary.pick(rows))
+    summary.widen((rows.drop(*BY_DAY) if dated else rows).schema)
+    summary.append(summary.pick(rows, dated=dated))
     return summary

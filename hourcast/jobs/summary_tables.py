@@ -63,13 +63,16 @@ class SummaryTable(Table):
         """Whether a row stands for one station's hour, not for an hour of all stations."""
         return "station_id" in self.schema.names
 
-    def pick(self, rows: DataFrame) -> DataFrame:
-        """Those columns of ``rows`` that the table has, with the month and day of their hour."""
-        dated = rows.withColumns(
-            {"year_month": utc.month_of_label("hour_label"), "forecast_date": F.expr(DATE_OF_HOUR)}
-        )
-        offered = set(dated.columns)
-        return dated.select(*(column for column in self.schema.names if column in offered))
+    def pick(self, rows: DataFrame, *, dated: bool = False) -> DataFrame:
+        """Those columns of ``rows`` that the table has, with the month and day of their hour.
+
+        ``dated`` rows keep their own month and day, so a write can tell if they are in that order.
+        """
+        if not dated:
+            month, date = utc.month_of_label("hour_label"), F.expr(DATE_OF_HOUR)
+            rows = rows.withColumns({"year_month": month, "forecast_date": date})
+        offered = set(rows.columns)
+        return rows.select(*(column for column in self.schema.names if column in offered))
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Bring scattered rows together by day if the table is kept so; a day gets few files."""

@@ -21,6 +21,11 @@ from hourcast.functions import utc
 
 _HOUR_TEXTS = "array(" + ", ".join(f"' {hour:02}'" for hour in range(24)) + ")"
 
+_HOUR_SQL = {
+    "hour": "day * 24 + hour_of_day",
+    "hour_label": f"concat(_date, {_HOUR_TEXTS}[hour_of_day], _past)",
+}
+
 
 def cut_into_days(
     rows: DataFrame, start: str, end: str, *, keep: str = "true", on_clock: bool = False
@@ -72,17 +77,41 @@ def expand_hours(pieces: DataFrame) -> DataFrame:
     Adds ``hour_of_day``, ``hour`` (counted from 1970), ``hour_label`` and ``year_month``. The date
     and the minutes are formatted once per piece, not once per hour.
     """
+    return explode_bits(_with_label_parts(pieces), "hours", "hour_of_day").selectExpr(
+        "* EXCEPT (_date, _past)",
+        *(f"{sql} AS {name}" for name, sql in _HOUR_SQL.items()),
+        "substr(_date, 1, 7) AS year_month",
+    )
+
+
+def expand_hours_by_date(pieces: DataFrame, *, among: DataFrame | None = None) -> DataFrame:
+    """:func:`expand_hours`, with each task's rows in order of ``year_month`` and ``forecast_date``.
+
+    A write partitioned by these columns then needs no sort of its own, so a task holds its pieces
+    instead of up to 24 times as many hours. The rows of ``among`` are single hours already; they
+    are sorted in unchanged, since a later union would lose the order.
+    """
+    dates = {"year_month": F.substring("_date", 1, 7), "forecast_date": F.substring("_date", 1, 10)}
+    rows = _with_label_parts(pieces).withColumns(dates | {"_mask": F.col("hours")})
+    if among is not None:
+        rows = among.unionByName(rows, allowMissingColumns=True)
+    # Catalyst drops a sort ahead of a join, unless a filter that it can't predict lies between.
+    in_order = rows.sortWithinPartitions(*dates).where("spark_partition_id() >= 0")
+    # It knows that a broadcast join keeps the order, but not that explode does.
+    clock = F.broadcast(pieces.sparkSession.range(0, 24, 1, 1).selectExpr("int(id) AS _bit"))
+    hours = in_order.join(clock, F.expr("getbit(_mask, _bit) = 1"), "left")
+    for name, sql in {"hour_of_day": "_bit", **_HOUR_SQL}.items():
+        value = f"if(_mask IS NULL, {name}, {sql})" if name in rows.columns else sql
+        hours = hours.withColumn(name, F.expr(value))
+    return hours.where("_mask IS NULL OR _bit IS NOT NULL").drop("_date", "_past", "_mask", "_bit")
+
+
+def _with_label_parts(pieces: DataFrame) -> DataFrame:
     minutes = "lpad(string(phase DIV 60), 2, '0')"
     seconds = "lpad(string(phase % 60), 2, '0')"
-    labelled = pieces.withColumns(
+    return pieces.withColumns(
         {"_date": utc.day_label("day"), "_past": F.expr(f"concat(':', {minutes}, ':', {seconds})")}
     )
-    return explode_bits(labelled, "hours", "hour_of_day").selectExpr(
-        "* EXCEPT (_date, _past)",
-        "day * 24 + hour_of_day AS hour",
-        f"concat(_date, {_HOUR_TEXTS}[hour_of_day], _past) AS hour_label",
-        "substr(_date, 1, 7) AS year_month",
-    )
 
 
 def expand_stretches(pieces: DataFrame) -> DataFrame:

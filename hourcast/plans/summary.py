@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.operators.day_pieces import cut_into_days, expand_hours
+from hourcast.functions import utc
+from hourcast.operators.day_pieces import cut_into_days, expand_hours, expand_hours_by_date
 from hourcast.plans.bulletins import IS_USABLE, RANK, layer_rows, with_clouds, with_times, with_wind
 from hourcast.plans.hours import grid_winners, overall_winners
 
@@ -34,13 +35,26 @@ def summarise(bulletins: DataFrame, *, per_station: bool) -> DataFrame:
     return expand_hours(with_measures(grid_winners(bulletins, per_station=per_station)))
 
 
-def summarise_by_day(bulletins: DataFrame, *, per_station: bool) -> DataFrame:
-    """:func:`summarise` for writing: a task gets whole days, or an even share of a large one.
+def summarise_by_day(
+    bulletins: DataFrame, *, per_station: bool, month: str | None = None
+) -> DataFrame:
+    """:func:`summarise` for writing, with each hour's ``forecast_date``; of one ``month`` if given.
 
-    So a day has few files. The winners are moved while they are still pieces, not yet hours.
+    The winners are moved and sorted while they are still pieces, not yet hours.
+    """
+    winners = winners_by_day(bulletins, per_station=per_station)
+    if month:
+        winners = winners.where(utc.month_of_day("day") == month)
+    return expand_hours_by_date(winners)
+
+
+def winners_by_day(bulletins: DataFrame, *, per_station: bool) -> DataFrame:
+    """The winning pieces with their measures, laid out so that a day is written to few files.
+
+    A task gets whole days, or an even share of a large one.
     """
     winners = grid_winners(bulletins, per_station=per_station)
-    return expand_hours(with_measures(winners.hint("rebalance", "day") if per_station else winners))
+    return with_measures(winners.hint("rebalance", "day") if per_station else winners)
 
 
 def summarise_each(bulletins: DataFrame, group: str) -> DataFrame:
