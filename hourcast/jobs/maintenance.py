@@ -5,6 +5,7 @@ All jobs rewrite only the partitions that they touch, and can be run again after
 
 import re
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from hourcast.jobs.summary_tables import (
 from hourcast.jobs.withdrawal import without_withdrawn
 from hourcast.operators.bloom import split_by_bloom_filter
 from hourcast.operators.day_pieces import expand_hours, expand_hours_by_date
+from hourcast.operators.reuse import cached_adaptively
 from hourcast.operators.upsert import upsert
 from hourcast.plans.bulletins import RANK
 from hourcast.plans.hours import covered_dates
@@ -140,6 +142,7 @@ def list_retired(spark: SparkSession, table: str) -> list[str]:
 def _merge(summary: SummaryTable, bulletins: DataFrame, load_id: str, on_match: str) -> None:
     per_station = summary.is_per_station()
     fresh = winners_by_day(bulletins, per_station=per_station).withColumn("load_id", F.lit(load_id))
+    fresh = fresh.drop(*set(fresh.columns) - {"day", "phase", "hours", *summary.schema.names})
     dates = [date for (date,) in covered_dates(bulletins, per_station=per_station).collect()]
 
     def merged(stored: DataFrame) -> DataFrame:
@@ -155,7 +158,10 @@ def _merge(summary: SummaryTable, bulletins: DataFrame, load_id: str, on_match:
         inserted = new.withColumn("change", F.lit("inserted"))
         return expand_hours_by_date(inserted, among=summary.gathered(decided))
 
-    summary.rewrite_days(dates, lambda stored: merged(stored).select(*stored.columns))
+    # Contested and new station days both read the winners. Spark shares no shuffle above a cache,
+    # such as a stream's batch, so each side would decide and parse them for itself.
+    with cached_adaptively(fresh, eager=True) if per_station else nullcontext():
+        summary.rewrite_days(dates, lambda stored: merged(stored).select(*stored.columns))
 
 
 def _side(side: str, columns: Sequence[str]) -> str:

@@ -7,7 +7,9 @@ from urllib.parse import urlparse
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.session import shared_folder
+from hourcast.session import defaulting, shared_folder
+
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 @contextmanager
@@ -20,6 +22,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def cached_adaptively(rows: DataFrame, *, eager: bool = False) -> Iterator[DataFrame]:
+    """:func:`cached`, in partitions that are sized to the data.
+
+    By default a cache keeps the partitions of its last shuffle as they are: small ones are not
+    merged, and a rebalance doesn't split large ones. An ``eager`` cache is filled at once, as the
+    branches of one query would otherwise each begin to fill it.
+    """
+    with defaulting(rows.sparkSession, _ADAPTIVE_CACHE), cached(rows):
+        if eager:
+            rows.count()
+        yield rows
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and read them from the shared folder, where they outlive executors."""
     context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
