@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hourcast.functions import utc
 from hourcast.operators.bloom import split_by_bloom_filter
 from hourcast.operators.latest import newest_per_key
-from hourcast.operators.reuse import cached
+from hourcast.operators.reuse import cached, cached_adaptively
 from hourcast.plans import verification
 from hourcast.plans.verification import WIND
 from hourcast.sources.schemas import BULLETINS, OBSERVATIONS
@@ -39,7 +39,8 @@ def update_alerts(
     files are opened. Repeats in the history change no alert, which makes a repeated batch harmless.
 
     One Bloom filter picks the station days, of both history and alerts, so neither is shuffled for
-    that. A day that it picks needlessly just gets the same alerts again.
+    that. A day that it picks needlessly just gets the same alerts again. The history is read once
+    per batch, before the batch is added to it, so new rows are not read back.
     """
     forecasts = verification.candidates(read_inbox(spark, bulletin_inbox, BULLETINS), WIND)
     reports = verification.reports(read_inbox(spark, observation_inbox, OBSERVATIONS), WIND)
@@ -47,16 +48,10 @@ def update_alerts(
     history = Table.ensure(spark, f"{table}_history", arrivals.schema, "date")
     alerts = Table.ensure(spark, table, _ALERTS, "date")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        with (
-            cached(_without_resends(batch)) as new,
-            cached(new.select(*_STATION_DAY).distinct()) as touched,
-        ):
-            dates = [date for (date,) in touched.select("date").distinct().collect()]
-            history.append(new.hint("rebalance", "date"), into=dates)
-            measured = history.read(dates).where("obs_id IS NOT NULL")
-            issued = history.read(dates).where("obs_id IS NULL")
-            checked, _ = split_by_bloom_filter(measured, touched, *_STATION_DAY)
+    def check_again(known: DataFrame, touched: DataFrame, dates: list[str]) -> None:
+        checked = known.where("obs_id IS NOT NULL").select(*reports.columns, "date")
+        issued = known.where("obs_id IS NULL")
+        with cached_adaptively(checked, eager=True):
             offered, _ = split_by_bloom_filter(issued, checked, *_STATION_DAY)
             raised = _busts(checked.select(*reports.columns), offered.select(*forecasts.columns))
             _, standing = split_by_bloom_filter(alerts.read(dates), touched, *_STATION_DAY)
@@ -64,6 +59,17 @@ def update_alerts(
             current = standing.select(*columns).union(raised.select(*columns))
             alerts.replace_partitions(current.hint("rebalance", "date"), dates)
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with (
+            cached_adaptively(_without_resends(batch)) as new,
+            cached_adaptively(new.select(*_STATION_DAY).distinct()) as touched,
+        ):
+            dates = [date for (date,) in touched.select("date").distinct().collect()]
+            earlier, _ = split_by_bloom_filter(history.read(dates), touched, *_STATION_DAY)
+            with cached(earlier):
+                check_again(earlier.unionByName(new), touched, dates)
+            history.append(new.hint("rebalance", "date"), into=dates)
+
     run_stream(arrivals, apply, checkpoint, interval)
     return alerts.read().drop("date")
 

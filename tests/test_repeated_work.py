@@ -3,11 +3,15 @@
 from collections import Counter
 from contextlib import contextmanager
 from functools import partial
+from unittest.mock import patch
+
+import pytest
 
 from hourcast.jobs import maintenance, publishing
-from hourcast.streaming import summary
-from tests.made_up import bulletin, label
-from tests.outcomes import files, has_cached_data, listed
+from hourcast.storage.tables import Table
+from hourcast.streaming import busts, summary
+from tests.made_up import bulletin, label, observation
+from tests.outcomes import files, has_cached_data, listed, stopped_after_append
 from tests.test_footprint import STATIONS, network
 from tests.test_streaming import Inbox
 
@@ -69,3 +73,50 @@ def test_a_load_shares_a_large_day_between_tasks(spark, stored, table, settings)
     )
     loaded = maintenance.load_bulletins(spark, stored(network(STATIONS)), table, "first")
     assert len(files(loaded, "2024-10-01")) > 1
+
+
+@pytest.fixture
+def alerting(spark, table, tmp_path):
+    """The inboxes of bulletins and of reports, and the alert job on them."""
+    issued, measured = Inbox(tmp_path, "bulletins"), Inbox(tmp_path, "observations")
+    places = (issued.path, measured.path, table, str(tmp_path / "done"))
+    return issued, measured, partial(busts.update_alerts, spark, *places)
+
+
+def test_alerts_read_a_batch_and_its_history_once(spark, alerting):
+    issued, measured, run = alerting
+    gales = [
+        observation(number, "10-01 05:20", station_id=str(number % STATIONS), wind_speed="40")
+        for number in range(2 * STATIONS)
+    ]
+    issued.deliver(*network(STATIONS))
+    measured.deliver(*gales[:STATIONS])
+    run()
+    measured.deliver(*gales[STATIONS:])
+    with counted(spark) as rows:
+        alerts = run()
+    batch, history, earlier_alerts = STATIONS, 2 * STATIONS, STATIONS
+    assert rows["read"] == pytest.approx(batch + history + earlier_alerts, rel=0.1)
+    assert listed(alerts, "obs_id") == list(range(2 * STATIONS))
+    assert not has_cached_data(spark)
+
+
+def test_alerts_take_nulls_repeats_and_stops_around_the_history_write(spark, alerting):
+    issued, measured, run = alerting
+    gale = observation(1, "10-01 05:20", wind_speed="40")
+    texts = ("station_id", "observed_time", "wind_speed")
+    blank = [gale | {"obs_id": number, text: None} for number, text in enumerate(texts, 2)]
+    calm = bulletin(1, "10-01 00:00", "10-01 23:00")
+    measured.deliver(gale, gale, *blank)
+    issued.deliver(calm, calm, calm | {"seq": 2, "issue_time": None})
+    stop = InterruptedError("stopped by the test")
+    with patch.object(Table, "append", side_effect=stop), pytest.raises(Exception, match=str(stop)):
+        run()
+    with stopped_after_append(1):
+        run()
+    assert not has_cached_data(spark)
+    assert listed(run(), "obs_id", "seq", "speed_error") == [(1, 1, -35)]
+    issued.deliver()
+    assert listed(run(), "obs_id", "seq", "speed_error") == [(1, 1, -35)]
+    issued.deliver(calm | {"seq": 3, "wind_speed": "60"}, calm | {"seq": 4, "station_id": None})
+    assert listed(run(), "obs_id", "seq", "speed_error") == [(1, 3, 20)]
