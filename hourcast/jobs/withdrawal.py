@@ -44,7 +44,10 @@ def withdraw(bulletins: DataFrame, withdrawals: DataFrame, table: str) -> Summar
     history.append(lost.join(history.read(), _KEY, "left_anti"))
 
     dates = [date for (date,) in lost.selectExpr(DATE_OF_HOUR).distinct().collect()]
-    remaining = without_withdrawn(_contenders(bulletins, lost), table)
+    if not dates:
+        return summary
+    # Deciding hours takes three passes, and each would read and parse all bulletins to find these.
+    remaining = checkpointed(without_withdrawn(_contenders(bulletins, lost), table))
     winners = summarise(remaining, per_station=True)
     winners = winners.where(utc.day_label("day").isin(dates))
     next_best = summary.pick(winners).join(lost, _KEY, "left_semi")

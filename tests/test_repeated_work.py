@@ -7,7 +7,7 @@ from unittest.mock import patch
 
 import pytest
 
-from hourcast.jobs import maintenance, publishing
+from hourcast.jobs import maintenance, publishing, withdrawal
 from hourcast.storage.tables import Table
 from hourcast.streaming import busts, summary
 from tests.made_up import bulletin, label, observation
@@ -120,3 +120,29 @@ def test_alerts_take_nulls_repeats_and_stops_around_the_history_write(spark, ale
     assert listed(run(), "obs_id", "seq", "speed_error") == [(1, 1, -35)]
     issued.deliver(calm | {"seq": 3, "wind_speed": "60"}, calm | {"seq": 4, "station_id": None})
     assert listed(run(), "obs_id", "seq", "speed_error") == [(1, 3, 20)]
+
+
+def test_a_withdrawal_reads_the_bulletins_once_and_a_repeat_not_at_all(spark, stored, table):
+    issues = [bulletin(seq, "10-01 00:00", "10-01 00:00") for seq in range(1000)]
+    source, newest = stored(issues), stored(issues[-1:])
+    publishing.publish_station_summary(spark, source, table)
+    for scans in (1, 0):
+        with counted(spark) as rows:
+            left = withdrawal.withdraw_listed(spark, source, newest, table)
+        assert rows["read"] // len(issues) == scans
+        assert listed(left, "seq") == [998]
+
+
+def test_a_withdrawal_takes_nulls_repeats_and_an_empty_list(spark, stored, table):
+    undated = bulletin(1, "10-01 00:00", "10-01 00:00", issued=None, wind_speed=None)
+    wrong = bulletin(2, "10-01 00:00", "10-01 01:00")
+    nameless = wrong | {"seq": 3, "station_id": None}
+    source = stored([undated, undated, wrong, wrong, nameless])
+    publishing.publish_station_summary(spark, source, table)
+    # The table now holds each hour twice, once without a rank.
+    publishing.append_station_summary(spark, source, table)
+    untouched = withdrawal.withdraw_listed(spark, source, stored([]), table)
+    assert listed(untouched, "seq") == [None, None, 2, 2]
+    left = withdrawal.withdraw_listed(spark, source, stored([wrong, wrong, nameless]), table)
+    report = listed(withdrawal.withdrawal_report(left), "seq", "average_wind_speed", "change")
+    assert report == [(None, None, "deleted"), (1, None, "replaced")]
